@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions import profiles as fields
+from starcast.operators.ids import restrict
 from starcast.operators.pca import CounterPca, IndicatorPca
 from starcast.operators.vocabulary import Vocabulary
-from starcast.runtime import in_parallel, materialize
+from starcast.runtime import as_lookup, in_parallel, materialize, materialize_counted
 from starcast.sources import files
 from starcast.sources.schemas import COMPLIMENTS
 
@@ -193,8 +194,18 @@ class Encoders:
         return FEATURE_COLUMNS[:place] + states + FEATURE_COLUMNS[place + 1 :]
 
     def encode(self, users: DataFrame, businesses: DataFrame) -> ProfileFeatures:
-        """The features of user and business profiles."""
-        return ProfileFeatures(self.users.encode(users), self.businesses.encode(businesses), self.feature_names())
+        """The features of user and business profiles, computed once."""
+        *tables, names = in_parallel(
+            users.sparkSession,
+            lambda: as_lookup(*materialize_counted(self.users.encode(users))),
+            lambda: as_lookup(*materialize_counted(self.businesses.encode(businesses))),
+            self.feature_names,
+        )
+        return ProfileFeatures(*tables, names)
+
+    def encode_for(self, pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> ProfileFeatures:
+        """The features of only those profiles that the pairs refer to."""
+        return self.encode(restrict(users, "user_id", pairs), restrict(businesses, "business_id", pairs))
 
 
 @dataclass(frozen=True)
@@ -205,19 +216,13 @@ class ProfileFeatures:
     businesses: DataFrame
     names: list[str]
 
-    def materialized(self) -> ProfileFeatures:
-        """The same features computed once, for use in many batches."""
-        spark = self.users.sparkSession
-        stored = in_parallel(spark, lambda: materialize(self.users), lambda: materialize(self.businesses))
-        return ProfileFeatures(*stored, self.names)
-
     def matrix(self, estimates: DataFrame) -> DataFrame:
-        """Add ``FEATURE_COLUMNS`` and their vector ``features`` to rows with both ids and ``cf_pred``.
+        """Add ``FEATURE_COLUMNS`` and their vector ``features`` to pairs with their neighbour estimate.
 
         A missing profile leaves its columns null and its positions in the vector NaN; the row stays.
         """
         rows = estimates.join(self.users, "user_id", "left").join(self.businesses, "business_id", "left")
-        others = [column for column in estimates.columns if column != "cf_pred"]
+        others = [column for column in estimates.columns if column not in ("branch", "cf_pred")]
         return rows.select(*others, *FEATURE_COLUMNS, self._vector().alias("features"))
 
     def _vector(self) -> Column:

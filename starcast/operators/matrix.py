@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.stars import DEFAULT_STARS
 from starcast.operators.cleaning import PAIR
 from starcast.runtime import (
-    broadcast_if_small,
+    as_lookup,
     in_parallel,
     materialize,
     materialize_counted,
@@ -76,8 +76,8 @@ class RatingMatrix:
             lambda: materialize_counted(by_business),
         )
         cells = (
-            ratings.join(broadcast_if_small(businesses, n_businesses), "business_id")
-            .join(broadcast_if_small(users, sizes["n_users"]), "user_id")
+            ratings.join(as_lookup(businesses, n_businesses), "business_id")
+            .join(as_lookup(users, sizes["n_users"]), "user_id")
             .select("rater", "business", "stars", "user_n", "business_n")
         )
         return cls(ratings, materialize(cells), users, businesses, n_ratings=n_ratings, n_businesses=n_businesses, **sizes)
@@ -102,8 +102,8 @@ class RatingMatrix:
 
     def business_lookup(self, *columns: str) -> DataFrame:
         """SQL expressions over ``businesses``, ready to be joined to a larger table."""
-        return broadcast_if_small(self.businesses.selectExpr(*columns), self.n_businesses)
+        return as_lookup(self.businesses.selectExpr(*columns), self.n_businesses)
 
     def _with_totals(self, rows: DataFrame, user_column: str, business_column: str) -> DataFrame:
-        users = broadcast_if_small(self.users, self.n_users)
+        users = as_lookup(self.users, self.n_users)
         return rows.join(self.business_lookup("*"), business_column, "left").join(users, user_column, "left")

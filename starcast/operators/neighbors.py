@@ -19,15 +19,25 @@ from starcast.operators.cleaning import PAIR
 from starcast.operators.co_ratings import TERMS, co_rating_sums, every_block, own_block
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_k
-from starcast.operators.similarity import MIN_COMMON, Weighting, with_businesses, with_similarity
-from starcast.runtime import broadcast_if_small, materialize_counted
+from starcast.operators.similarity import BUSINESS_PAIR, MIN_COMMON, Weighting, with_businesses, with_similarity
+from starcast.runtime import (
+    as_lookup,
+    broadcast_if_small,
+    is_small,
+    materialize_counted,
+    materialize_measured,
+    task_count,
+)
 
 # How an estimate came about, in the order in which the cases are tried.
 BRANCHES = ("default", "cold_user", "cold_item", "no_neighbors", "few_neighbors", "gated", "weighted")
 COLD_BRANCHES = BRANCHES[:3]
 
-# While no history is longer than this, every pair simply goes through its user's history.
-SHORT_HISTORY = 256
+# Choosing a route per pair costs a few passes over the ratings and links. It pays off once going through
+# every user's history would give this many times as many rows.
+ROUTING_GAIN = 16
+
+CANDIDATES_PER_TASK = 100_000
 
 _TARGET = ["rater", "a"]
 
@@ -67,8 +77,8 @@ NEAREST = VoteRule(lowest=False, gate=NOISE)
 class NeighborModel:
     """The rating matrix and the links between businesses, computed once and used for any number of pairs.
 
-    ``links`` holds the pair sums and means from business ``a`` to business ``b``, in both directions and
-    from each business to itself, because a business that the user has rated is its own neighbour.
+    ``links`` holds the pair sums and means of the businesses with keys ``a <= b``. Each business is linked
+    to itself, because a business that the user has already rated is its own neighbour.
     """
 
     matrix: RatingMatrix
@@ -99,11 +109,8 @@ class NeighborModel:
             *(f"business_squares AS {name}" for name in ("sum_aa", "sum_bb", "sum_ab")),
         )
         sums = with_businesses(co_rating_sums(matrix, min_common, around).unionByName(loops), matrix)
-        forward, n_forward = materialize_counted(sums.drop("business_a", "business_b"))
-        mirror = {"a": "b", "sum_a": "sum_b", "sum_aa": "sum_bb", "mean_a": "mean_b"}
-        mirror |= {second: first for first, second in mirror.items()}
-        backward = forward.where("a < b").toDF(*(mirror.get(name, name) for name in forward.columns))
-        return cls(matrix, forward.unionByName(backward), 2 * n_forward, min_common, weighting)
+        links, n_links = materialize_counted(sums.drop(*BUSINESS_PAIR))
+        return cls(matrix, links, n_links, min_common, weighting)
 
     def estimate(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """Add ``branch`` and the unclamped estimate ``cf_pred`` to rows with a user and a business id."""
@@ -111,8 +118,8 @@ class NeighborModel:
 
     def estimate_many(self, pairs: DataFrame, rules: Mapping[str, VoteRule]) -> DataFrame:
         """Add a struct ``(branch, cf_pred)`` per named rule, and both means. Neighbours are found once."""
-        located, targets, n_rows = self._locate(pairs)
-        votes = broadcast_if_small(self._votes(self._neighbors(targets), rules), n_rows)
+        located, neighbors, n_rows = self._locate(pairs)
+        votes = as_lookup(self._votes(neighbors, rules), n_rows)
         rows = located.join(votes, _TARGET, "left").withColumns(
             {"user_mean": F.expr("user_total / user_n"), "business_mean": F.expr("business_total / business_n")}
         )
@@ -129,9 +136,14 @@ class NeighborModel:
         targets = cells.where(f"business_n > {rule.min_common}").selectExpr(
             "rater", "business AS a", "user_n", "stars AS stars_a"
         )
-        reached = self._reach(targets, self.links.where(f"a != b AND n > {rule.min_common}"))
+        links = self.links.where(f"a < b AND n > {rule.min_common}")
+        reached = self._reach(targets, links, self.matrix.history_squares / 2, one_way=True)
         others = reached.withColumns({name: F.expr(f"{name} - {term}") for name, term in TERMS.items()})
-        votes = self._votes(with_similarity(others, self.weighting), {"_cf": rule})
+        # Hiding either rating takes the same rater out of the pair, so one weight serves both.
+        neighbors = with_similarity(others, self.weighting).selectExpr(
+            "rater", "stack(2, a, b, stars_b, b, a, stars_a) AS (a, b, stars_b)", "n", "weight"
+        )
+        votes = as_lookup(self._votes(neighbors, {"_cf": rule}), self.matrix.n_ratings)
         voted = cells.selectExpr("rater", "business AS a", "stars").join(votes, _TARGET, "left")
         rows = self.matrix.name(voted.withColumnRenamed("a", "business")).withColumns(
             {
@@ -143,8 +155,8 @@ class NeighborModel:
 
     def voters(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """The neighbours selected for each distinct pair, in order, with the user's stars and their weights."""
-        _, targets, _ = self._locate(pairs)
-        selected = self._select(self._neighbors(targets), [rule])
+        _, neighbors, _ = self._locate(pairs)
+        selected = self._select(neighbors, [rule])
         names = self.matrix.business_lookup("business AS b", "business_id AS neighbor_id")
         return self.matrix.name(selected.join(names, "b").withColumnRenamed("a", "business")).select(
             *PAIR,
@@ -157,11 +169,11 @@ class NeighborModel:
 
     def tallies(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """For each distinct pair, its counts of candidates and neighbours and its vote before the gate."""
-        located, targets, n_rows = self._locate(pairs.select(PAIR).distinct())
-        neighbors = self._neighbors(targets).where(f"n >= {rule.min_common}")
+        located, neighbors, n_rows = self._locate(pairs.select(PAIR).distinct())
+        neighbors = neighbors.where(f"n >= {rule.min_common}")
         votes = self._votes(neighbors, {"_cf": rule}).join(neighbors.groupBy(_TARGET).count(), _TARGET)
         num, den = F.expr("coalesce(_cf_num, 0)"), F.expr("coalesce(_cf_den, 0)")
-        return located.join(broadcast_if_small(votes, n_rows), _TARGET, "left").select(
+        return located.join(as_lookup(votes, n_rows), _TARGET, "left").select(
             *PAIR,
             F.expr("coalesce(user_n, 0) AS n_candidates"),
             F.expr("coalesce(count, 0) AS n_neighbors"),
@@ -173,46 +185,63 @@ class NeighborModel:
     def similarities(self) -> DataFrame:
         """``(business_a, business_b, n, sim)`` of the linked businesses, without pairing the ratings again."""
         pairs = with_businesses(self.links.where("a < b").drop("mean_a", "mean_b"), self.matrix)
-        return with_similarity(pairs, self.weighting).select("business_a", "business_b", "n", "sim")
+        return with_similarity(pairs, self.weighting).select(*BUSINESS_PAIR, "n", "sim")
 
     def _locate(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """The pairs with their keys and totals, the distinct ones that can have neighbours, and the count."""
-        located, n_rows = materialize_counted(self.matrix.locate(pairs).withColumnRenamed("business", "a"))
+        """The pairs with their keys and totals, the weighted neighbours of the distinct ones, and the row count."""
+        located, sizes = materialize_measured(
+            self.matrix.locate(pairs).withColumnRenamed("business", "a"),
+            n_rows=F.expr("count(*)"),
+            n_candidates=F.expr("coalesce(sum(double(user_n)), 0)"),
+        )
         known = located.where(f"rater IS NOT NULL AND business_n >= {self.min_common}")
-        return located, known.select(*_TARGET, "user_n").distinct(), n_rows
-
-    def _neighbors(self, targets: DataFrame) -> DataFrame:
-        return self._reach(targets, with_similarity(self.links, self.weighting).select("a", "b", "n", "weight"))
+        weights = with_similarity(self.links, self.weighting).select("a", "b", "n", "weight")
+        both_ways = weights.union(weights.where("a < b").select("b", "a", "n", "weight"))
+        targets = known.select(*_TARGET, "user_n").distinct()
+        return located, self._reach(targets, both_ways, sizes["n_candidates"]), sizes["n_rows"]
 
-    def _reach(self, targets: DataFrame, links: DataFrame) -> DataFrame:
+    def _reach(self, targets: DataFrame, links: DataFrame, n_candidates: float, one_way: bool = False) -> DataFrame:
         """Join each target ``(rater, a)`` to the links from ``a`` to a business ``b`` that the user rated.
 
-        That is the intersection of two lists, the user's history and the business's links. Each target walks
-        the shorter one and looks into the other, so neither a tireless user nor a business linked to all
-        others multiplies the rows.
+        That is the intersection of two lists, the user's history and the business's links. If the histories
+        add up to many candidates, each target walks the shorter list and looks into the other. Then neither a
+        tireless user nor a business linked to all others multiplies the rows.
+
+        ``links`` runs in both directions, or with ``one_way`` only from the smaller key to the larger.
         """
+        n_ratings, n_links = self.matrix.n_ratings, self.n_links * (1 if one_way else 2)
         rated = self.matrix.cells.where(f"business_n >= {self.min_common}").select(
             "rater", own_block("business").alias("block"), F.expr("business AS b"), F.expr("stars AS stars_b")
         )
-        rated = broadcast_if_small(rated, self.matrix.n_ratings)
-        linked = broadcast_if_small(links, self.n_links)
+        if is_small(rated, n_ratings):
+            # No shuffle will spread the targets, and Spark would size their tasks by the few rows going in.
+            tasks = task_count(self.matrix.spark, n_candidates, CANDIDATES_PER_TASK)
+            targets = targets.repartition(tasks, "rater")
 
         def through_history(some: DataFrame) -> DataFrame:
-            return some.withColumn("block", every_block()).join(rated, ["rater", "block"]).join(linked, ["a", "b"])
+            blocks = some.withColumn("block", every_block())
+            candidates = blocks.join(broadcast_if_small(rated, n_ratings), ["rater", "block"])
+            candidates = candidates.where("a < b") if one_way else candidates
+            return candidates.join(as_lookup(links, n_links), ["a", "b"])
+
+        def through_links(some: DataFrame) -> DataFrame:
+            candidates = some.join(broadcast_if_small(links, n_links), "a")
+            return candidates.join(as_lookup(rated, n_ratings), ["rater", "b"])
 
-        if self.matrix.longest_history <= SHORT_HISTORY:
+        if n_candidates <= ROUTING_GAIN * (n_ratings + n_links):
             return through_history(targets)
         degrees = links.groupBy("a").agg(F.expr("count(*) AS degree"))
-        routed = targets.join(broadcast_if_small(degrees, self.matrix.n_businesses), "a")
-        through_links = routed.where("degree < user_n").join(linked, "a").join(rated, ["rater", "b"])
-        return through_history(routed.where("degree >= user_n")).unionByName(through_links)
+        routed = targets.join(as_lookup(degrees, self.matrix.n_businesses), "a")
+        return through_history(routed.where("degree >= user_n")).unionByName(
+            through_links(routed.where("degree < user_n"))
+        )
 
     def _select(self, neighbors: DataFrame, rules: list[VoteRule]) -> DataFrame:
         """Rank each target's neighbours once per distinct ``(min_common, sign)``, keeping those that vote."""
         if min(rule.min_common for rule in rules) < self.min_common:
             raise ValueError(f"This model links only businesses with {self.min_common} or more shared raters.")
         rankings = sorted({_ranking(rule) for rule in rules})
-        group = list(_TARGET)
+        group = ["spread", *_TARGET]
         if len(rankings) == 1:
             columns = [f"{rankings[0][0]} AS min_common", f"{rankings[0][1]} AS sign"]
         else:
@@ -220,6 +249,8 @@ class NeighborModel:
             columns = [f"stack({len(rankings)}, {values}) AS (min_common, sign)"]
             group += ["min_common", "sign"]
         eligible = neighbors.selectExpr(*_TARGET, "b", "stars_b", "n", "weight", *columns).where("n >= min_common")
+        # Spark sorts fastest when the first key alone tells most rows apart, which a hash of both keys does.
+        eligible = eligible.withColumn("spread", F.xxhash64(*_TARGET))
         order = [comparable(F.expr("sign * weight")), "b"]
         return top_k(eligible, group, order, max(rule.k for rule in rules), "neighbor_rank")
 
@@ -234,7 +265,7 @@ class NeighborModel:
                 F.expr(f"sum(weight * stars_b) {voting} AS {name}_num"),
                 F.expr(f"sum(abs(weight)) {voting} AS {name}_den"),
             ]
-        return self._select(neighbors, list(rules.values())).groupBy(_TARGET).agg(*sums)
+        return self._select(neighbors, list(rules.values())).groupBy("spread", *_TARGET).agg(*sums).drop("spread")
 
 
 def fallback_mean(default: float = DEFAULT_STARS) -> Column:

@@ -10,8 +10,9 @@ from starcast.operators.factors import FactorModel, OffsetModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import CAUTIOUS, NEAREST, NeighborModel, VoteRule
 from starcast.plans.workspace import Data, Workspace
-from starcast.runtime import in_parallel
+from starcast.runtime import in_parallel, materialize
 from starcast.sources import csv_export
+from starcast.sources.tables import Table
 
 
 def baseline_predict(spark: SparkSession, data: Data) -> DataFrame:
@@ -20,10 +21,20 @@ def baseline_predict(spark: SparkSession, data: Data) -> DataFrame:
     return means.mean_estimates(work.unlabelled_requests(), work.ratings())
 
 
-def cf_predict(spark: SparkSession, data: Data, work_dir: str | None = None, rule: VoteRule = CAUTIOUS) -> DataFrame:
-    """Store the neighbour estimate of every request; ``branch`` says whether a vote or a fallback decided."""
+def cf_predict(
+    spark: SparkSession,
+    data: Data,
+    work_dir: str | None = None,
+    output: str | None = None,
+    rule: VoteRule = CAUTIOUS,
+) -> DataFrame:
+    """Store the neighbour estimate of every request; ``branch`` says whether a vote or a fallback decided.
+
+    The table goes to ``output``, by default ``estimates`` in the work folder.
+    """
     work = Workspace(spark, data, work_dir)
-    return work.store("estimates", NeighborModel.fit(work.ratings(), rule.min_common).estimate(work.unlabelled_requests(), rule))
+    estimated = NeighborModel.fit(work.ratings(), rule.min_common).estimate(work.unlabelled_requests(), rule)
+    return Table(spark, output or work.path("estimates")).replace(estimated)
 
 
 def cf_predict_nearest(spark: SparkSession, data: Data) -> DataFrame:
@@ -55,7 +66,7 @@ def write_predictions_csv(
 ) -> DataFrame:
     """Export the nearest-neighbour estimates as a predictions CSV, and return its lines as read back."""
     work = Workspace(spark, data, work_dir)
-    estimates = cf_predict_nearest(spark, work.inputs).withColumnRenamed("cf_pred", "stars")
+    estimates = materialize(cf_predict_nearest(spark, work.inputs).withColumnRenamed("cf_pred", "stars"))
     output = work.path("nearest_predictions")
     csv_export.write_predictions(estimates, output, single_file)
     return csv_export.read_predictions(spark, output)

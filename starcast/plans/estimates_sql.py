@@ -10,20 +10,26 @@ FALLBACK = "coalesce(business_mean, user_mean, 3.75)"
 def ranked_neighbors(
     pairs: str, ratings: str = CLEAN_RATINGS, min_common: int = 3, order: str = "ASC", hide_own: bool = False
 ) -> str:
-    """All neighbours of the distinct pairs, ranked. The sums are taken afresh for every pair and neighbour."""
+    """All neighbours of the distinct pairs, ranked; ``hide_own`` leaves each pair's own rating out."""
     return f"""
     WITH scaled AS ({deviations(ratings)}),
-    shared AS (
-        SELECT a.user_id AS rater, a.business_id, b.business_id AS neighbor_id, a.deviation AS x, b.deviation AS y
-        FROM scaled a JOIN scaled b USING (user_id)),
-    sums AS (
-        SELECT p.user_id, p.business_id, neighbor_id, own.stars AS neighbor_stars, count(*) AS n_shared,
-               sum(x * y) AS xy, sum(x * x) AS xx, sum(y * y) AS yy
+    shared AS MATERIALIZED (
+        SELECT a.business_id, b.business_id AS neighbor_id, count(*) AS n,
+               sum(a.deviation * b.deviation) AS xy, sum(a.deviation * a.deviation) AS xx,
+               sum(b.deviation * b.deviation) AS yy
+        FROM scaled a JOIN scaled b USING (user_id) GROUP BY ALL),
+    candidates AS MATERIALIZED (
+        SELECT p.user_id, p.business_id, rated.business_id AS neighbor_id, rated.stars AS neighbor_stars,
+               CAST(own.stars IS NOT NULL AS INTEGER) AS hidden, coalesce(own.deviation, 0) AS x,
+               hidden * rated.deviation AS y
         FROM (SELECT DISTINCT user_id, business_id FROM ({pairs})) p
-        JOIN scaled own ON own.user_id = p.user_id
-        JOIN shared ON shared.business_id = p.business_id AND neighbor_id = own.business_id
-        WHERE NOT ({hide_own} AND (rater = p.user_id OR neighbor_id = p.business_id))
-        GROUP BY ALL HAVING n_shared >= {min_common})
+        LEFT JOIN (FROM scaled WHERE {hide_own}) own USING (user_id, business_id)
+        JOIN scaled rated ON rated.user_id = p.user_id
+        WHERE NOT ({hide_own} AND rated.business_id = p.business_id)),
+    sums AS (
+        SELECT user_id, business_id, neighbor_id, neighbor_stars, n - hidden AS n_shared,
+               xy - x * y AS xy, xx - x * x AS xx, yy - y * y AS yy
+        FROM candidates JOIN shared USING (business_id, neighbor_id) WHERE n_shared >= {min_common})
     SELECT *, CAST(row_number() OVER ranking AS INTEGER) AS neighbor_rank
     FROM (SELECT *, {SIM} AS sim, {WEIGHT} AS weight FROM sums)
     WINDOW ranking AS (PARTITION BY user_id, business_id ORDER BY round(weight, 9) {order}, neighbor_id)

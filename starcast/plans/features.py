@@ -5,6 +5,7 @@ Encoders are fitted on the profiles in use: those that a rating or a request ref
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 from itertools import accumulate
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import denoise
 from starcast.functions.profiles import category_set
 from starcast.operators import features, quality
-from starcast.operators.features import BusinessEncoder, Encoders, ProfileFeatures, UserEncoder
+from starcast.operators.features import TENURE_DATE, BusinessEncoder, Encoders, ProfileFeatures, UserEncoder
 from starcast.operators.hybrid import Preparation
 from starcast.operators.ids import KINDS
 from starcast.operators.vocabulary import Vocabulary
@@ -126,13 +127,13 @@ def business_feature_table(spark: SparkSession, data: Data, work_dir: str | None
     return work.store("business_features", encoder.encode(profiles))
 
 
-def prepare(work: Workspace) -> Preparation:
+def prepare(work: Workspace, as_of: date = TENURE_DATE) -> Preparation:
     """Fit the neighbour model and the encoders on a run's inputs."""
 
     def encode_profiles() -> tuple[Encoders, ProfileFeatures]:
         profiles = in_parallel(work.spark, *(partial(work.profiles_in_use, kind) for kind in KINDS))
-        encoders = Encoders.fit(*profiles)
-        return encoders, encoders.encode(*profiles).materialized()
+        encoders = Encoders.fit(*profiles, as_of)
+        return encoders, encoders.encode(*profiles)
 
     neighbors, encoded = in_parallel(work.spark, lambda: work.neighbors, encode_profiles)
     return Preparation(neighbors, *encoded)

@@ -72,10 +72,12 @@ def plain_business_features(profiles: str) -> str:
     """
 
 
+_SUMMARISED = [*PLAIN_USER_FEATURES, *PLAIN_BUSINESS_FEATURES, *DAY_FLAGS, "cf_pred"]
+
 _FEATURE_VALUES = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, stars,
                CASE WHEN isfinite(CAST({name} AS DOUBLE)) THEN CAST({name} AS DOUBLE) END AS value FROM matrix"""
-    for name in (*PLAIN_USER_FEATURES, *PLAIN_BUSINESS_FEATURES, *DAY_FLAGS, "cf_pred")
+    for name in _SUMMARISED
 )
 
 FEATURE_SUMMARY = f"""
@@ -83,8 +85,8 @@ WITH matrix AS MATERIALIZED (
     FROM ({LEFT_OUT_ESTIMATES})
     LEFT JOIN ({plain_user_features("FROM user_profiles")}) USING (user_id)
     LEFT JOIN ({plain_business_features("FROM business_profiles")}) USING (business_id))
-SELECT feature, count(value) AS n_present, count(*) - count(value) AS n_missing, min(value) AS min_value,
+SELECT feature, count(value) AS n_present, count(stars) - count(value) AS n_missing, min(value) AS min_value,
        max(value) AS max_value, {denoised("avg(value)")} AS mean_value, stddev_pop(value) AS std_value,
        {denoised("nullif(corr(value, stars), 'NaN')")} AS label_corr
-FROM ({_FEATURE_VALUES}) GROUP BY feature
+FROM unnest({_SUMMARISED}) names(feature) LEFT JOIN ({_FEATURE_VALUES}) USING (feature) GROUP BY feature
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from datetime import date
 from functools import partial
 from itertools import product
 
@@ -15,10 +15,9 @@ from starcast.operators.boosting import BoostedTrees, TrainingSet, TreeSettings
 from starcast.operators.cleaning import PAIR
 from starcast.operators.evaluation import error, labelled, rmse
 from starcast.operators.external import ExternalTrees
-from starcast.operators.features import Encoders
+from starcast.operators.features import TENURE_DATE, Encoders, ProfileFeatures
 from starcast.operators.hybrid import HybridModel
 from starcast.operators.linear import LinearBlend
-from starcast.operators.neighbors import NeighborModel
 from starcast.plans.features import prepare
 from starcast.plans.workspace import MAIN_INPUTS, Data, Workspace
 from starcast.runtime import in_parallel, literal_table, materialize
@@ -26,14 +25,19 @@ from starcast.sources import csv_export, versions
 
 
 def train_rating_model(
-    spark: SparkSession, data: Data, work_dir: str | None = None, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    data: Data,
+    work_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+    as_of: date = TENURE_DATE,
 ) -> DataFrame:
     """Train the model and publish it with its encoders. Returns each rating with its score, ``fitted``.
 
     The scores come from the model as loaded again, so they show what later runs will get.
     """
-    work = Workspace(spark, data, work_dir)
-    training = _train(work, settings)
+    work = Workspace(spark, data, work_dir, model_dir)
+    training = _train(work, settings, as_of)
     scored = saved_model(work).regressor.score(training.rows, training.names)
     return scored.selectExpr(*PAIR, "stars", "cf_pred", "raw_score AS fitted")
 
@@ -41,12 +45,12 @@ def train_rating_model(
 def saved_model(work: Workspace) -> HybridModel:
     """Load the published model, training one first if there is none."""
     if not versions.is_published(work.spark, work.model_folder):
-        _train(work, TreeSettings())
+        _train(work, TreeSettings(), TENURE_DATE)
     return HybridModel.load(work.spark, versions.current(work.spark, work.model_folder).path)
 
 
-def _train(work: Workspace, settings: TreeSettings) -> TrainingSet:
-    prepared = prepare(work)
+def _train(work: Workspace, settings: TreeSettings, as_of: date) -> TrainingSet:
+    prepared = prepare(work, as_of)
     training = prepared.training_set()
     model = HybridModel(prepared.encoders, BoostedTrees.fit(training, settings))
     with versions.publish(work.spark, work.model_folder) as path:
@@ -55,16 +59,21 @@ def _train(work: Workspace, settings: TreeSettings) -> TrainingSet:
 
 
 def _score(work: Workspace, pairs: DataFrame) -> DataFrame:
-    """Add ``cf_pred``, ``raw_score`` and ``stars`` to rows with both ids."""
-    model = saved_model(work)
-    estimates = work.neighbors.estimate(pairs).drop("branch")
-    return model.predict(estimates, work.profiles("user"), work.profiles("business"))
+    """Add ``cf_pred``, ``raw_score`` and ``stars`` to rows with both ids, using the saved model."""
+
+    def load_and_encode() -> tuple[ProfileFeatures, BoostedTrees]:
+        model = saved_model(work)
+        return model.encoders.encode_for(pairs, work.profiles("user"), work.profiles("business")), model.regressor
+
+    estimates, loaded = in_parallel(work.spark, lambda: work.neighbors.estimate(pairs), load_and_encode)
+    return hybrid.predict(estimates, *loaded)
 
 
 def predict_ratings(
     spark: SparkSession,
     data: Data,
     work_dir: str | None = None,
+    model_dir: str | None = None,
     output: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
@@ -74,61 +83,85 @@ def predict_ratings(
     ``output``, by default ``predictions`` in the work folder, and ``single_file`` are as in
     ``csv_export.write_predictions``.
     """
-    work = Workspace(spark, data, work_dir)
-    work.set_invalid_rows_aside(*MAIN_INPUTS)
-    predictions = materialize(_score(work, work.unlabelled_requests()).drop("raw_score"))
+    work = Workspace(spark, data, work_dir, model_dir)
+    predictions, _ = in_parallel(
+        spark,
+        lambda: materialize(_score(work, work.unlabelled_requests()).drop("raw_score")),
+        lambda: work.set_invalid_rows_aside(*MAIN_INPUTS),
+    )
     csv_export.write_predictions(predictions, output or work.path("predictions"), single_file)
     return predictions
 
 
-def evaluate_predictions(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
+def evaluate_predictions(
+    spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Run the whole job and report on the CSV it wrote: absolute errors by bucket, and the overall error.
 
     Raises unless the file holds exactly one prediction for every request.
     """
-    work = Workspace(spark, data, work_dir)
+    work = Workspace(spark, data, work_dir, model_dir)
     output = work.path("predictions")
-    estimates = predict_ratings(spark, work.inputs, work_dir, output).select("line_no", "cf_pred")
-    matched = evaluation.match_predictions(work.requests(), csv_export.read_predictions(spark, output))
-    rows = labelled(matched).join(estimates, "line_no")
-    return evaluation.error_histogram(rows, error("stars"), rmse=rmse(error("stars")), cf_rmse=rmse(error("cf_pred")))
+    predictions = predict_ratings(spark, work.inputs, work.folder, work.model_folder, output)
+    requests = work.requests().join(predictions.select("line_no", "cf_pred"), "line_no", "left")
+    rows = labelled(evaluation.match_predictions(requests, csv_export.read_predictions(spark, output)))
+    errors = error("stars")
+    return evaluation.error_histogram(rows, errors, rmse=rmse(errors), cf_rmse=rmse(error("cf_pred")))
 
 
-def score_with_saved_model(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Score a later batch, the distinct pairs of the rating events, with the saved model. Nothing is refitted."""
-    work = Workspace(spark, data, work_dir)
+def score_with_saved_model(
+    spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score a later batch, the distinct pairs of the rating events, with the saved model, refitting nothing."""
+    work = Workspace(spark, data, work_dir, model_dir)
     pairs = work.inputs.table("rating_events").where(has_ids()).select(PAIR).distinct()
     return work.store("scores", _score(work, pairs))
 
 
-def score_with_external_model(spark: SparkSession, data: Data, work_dir: str, model_file: str) -> DataFrame:
-    """Predict and export every request with an XGBoost JSON model that was trained on the training matrix.
+def score_with_external_model(
+    spark: SparkSession,
+    data: Data,
+    model_file: str,
+    work_dir: str | None = None,
+    output: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Predict and export every request with a regressor that was trained elsewhere and handed over as a file.
 
-    ``work_dir`` is the folder in which ``training_matrix`` stored that matrix and its encoders.
+    Give the ``work_dir`` in which ``training_matrix`` stored the rows it was trained on, so that the same
+    encoders are used. Failing that they are fitted on this run's inputs, which is right only while those
+    are the training inputs.
     """
     work = Workspace(spark, data, work_dir)
     regressor = ExternalTrees.load(spark, model_file)
-    encoders = Encoders.load(spark, work.published("encoders"))
-    estimates = work.neighbors.estimate(work.unlabelled_requests()).drop("branch")
-    encoded = encoders.encode(work.profiles("user"), work.profiles("business"))
-    predictions = materialize(hybrid.predict(estimates, encoded, regressor))
-    csv_export.write_predictions(predictions, work.path("external_predictions"))
+    requests = work.unlabelled_requests()
+    if work.is_published("encoders"):
+        encoders = Encoders.load(spark, work.published("encoders"))
+        encoded = encoders.encode_for(requests, work.profiles("user"), work.profiles("business"))
+    else:
+        encoded = prepare(work).features
+    predictions = materialize(hybrid.predict(work.neighbors.estimate(requests), encoded, regressor))
+    csv_export.write_predictions(predictions, output or work.path("external_predictions"), single_file)
     return predictions
 
 
-def rerank_recommendations(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
+def rerank_recommendations(
+    spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Reorder each user's recommended businesses by the stars that the full model predicts, and store them."""
-    work = Workspace(spark, data, work_dir)
+    work = Workspace(spark, data, work_dir, model_dir)
     similar = similarity.most_similar(work.neighbors.similarities())
-    lists = recommend.recommend(work.neighbors.matrix.ratings, similar).select(*PAIR, "list_rank")
+    lists = materialize(recommend.recommend(work.neighbors.matrix.ratings, similar).select(*PAIR, "list_rank"))
     model_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("stars"), "list_rank"))
     reranked = _score(work, lists).drop("raw_score").withColumn("model_rank", model_rank)
     return work.store("reranked_recommendations", reranked)
 
 
-def feature_importance(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rank the saved model's features by how much of the error their splits remove, and mark the top ten."""
-    regressor = saved_model(Workspace(spark, data, work_dir)).regressor
+    regressor = saved_model(Workspace(spark, data, work_dir, model_dir)).regressor
     shares = regressor.importances()
     ranking = sorted(range(len(shares)), key=lambda number: (-shares[number], number))
     lines = [
@@ -160,7 +193,7 @@ def tune_rating_model(spark: SparkSession, data: Data, work_dir: str | None = No
         )
         return regressor, measured.first()
 
-    grid = [replace(TreeSettings(), max_depth=depth, n_trees=trees) for depth, trees in product((3, 5), (10, 30))]
+    grid = [TreeSettings(max_depth, n_trees) for max_depth, n_trees in product((3, 5), (10, 30))]
     trials = in_parallel(spark, *(partial(trial, settings) for settings in grid))
     # The grid runs from small to large models and ``min`` keeps the first of equals.
     chosen, _ = min(trials, key=lambda result: result[1].validation_rmse or 0.0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import cleaning
 from starcast.operators.ids import restrict
 from starcast.operators.neighbors import NeighborModel
-from starcast.runtime import in_parallel, materialize, shared_folder
+from starcast.runtime import in_parallel, materialize, once, shared_folder
 from starcast.sources import files, parsing, versions
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
@@ -42,25 +42,22 @@ class Workspace:
     that names none gets a new folder under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, data: Data, work_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None) -> None:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(spark, str(data))
-        self._work_dir = work_dir
-
-    @cached_property
-    def folder(self) -> str:
-        """The work folder."""
-        return str(self._work_dir or f"{self._application_folder}/run-{uuid.uuid4().hex}")
+        self.folder = str(work_dir or f"{self._application_folder}/run-{uuid.uuid4().hex}")
+        self._model_dir = model_dir or (work_dir and self.path("model"))
+        self._neighbors = once(lambda: NeighborModel.fit(self.ratings()))
 
     @cached_property
     def model_folder(self) -> str:
-        """Where the rating model is published.
+        """Where the rating model is published: ``model_dir``, else ``model`` in the ``work_dir``.
 
-        Without a ``work_dir``, the jobs of one Spark application share the model trained on the same
+        With neither, the jobs of one Spark application share the model trained on the same
         unchanged inputs, so that they all give a pair the same stars.
         """
-        if self._work_dir:
-            return self.path("model")
+        if self._model_dir:
+            return str(self._model_dir)
         state = "\n".join(files.describe(self.spark, self.inputs.path(name)) for name in MAIN_INPUTS)
         return f"{self._application_folder}/model-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
 
@@ -108,6 +105,10 @@ class Workspace:
             fitted.save(self.spark, path)
         return fitted
 
+    def is_published(self, name: str) -> bool:
+        """Whether anything has been published under ``name``."""
+        return versions.is_published(self.spark, self.path(name))
+
     def published(self, name: str) -> str:
         """The path of what was last published under ``name``."""
         return versions.current(self.spark, self.path(name)).path
@@ -120,10 +121,10 @@ class Workspace:
         """The clean ratings: one per user and business."""
         return cleaning.clean_ratings(self.inputs.csv_rows("ratings"))
 
-    @cached_property
+    @property
     def neighbors(self) -> NeighborModel:
         """The neighbour model of the clean ratings, fitted when a job first needs it."""
-        return NeighborModel.fit(self.ratings())
+        return self._neighbors()
 
     def requests(self) -> DataFrame:
         """The pairs to score, with ``line_no`` and any ``true_stars``."""

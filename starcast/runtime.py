@@ -6,7 +6,9 @@ import math
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import cache
+from threading import Lock
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,10 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A table is broadcast only up to this many values (rows times columns): some tens of megabytes.
+# Limits in values, that is rows times columns, for a broadcast table and for the hash table of one task.
+# Either is some tens of megabytes.
 BROADCAST_VALUES = 2_000_000
+HASHED_VALUES = 4_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,21 +64,38 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def is_small(table: DataFrame, max_rows: int) -> bool:
+    """Whether a table of at most ``max_rows`` rows may be broadcast; never if the session forbids that."""
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and max_rows * len(table.columns) <= BROADCAST_VALUES
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a join side of at most ``max_rows`` rows for broadcast if that is small; else it is shuffled.
+    """Mark a join side of at most ``max_rows`` rows for broadcast if that is small; else it is shuffled."""
+    return F.broadcast(table) if is_small(table, max_rows) else table
 
-    Nothing is marked in a session that has turned broadcast joins off.
+
+def as_lookup(table: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a join side of at most ``max_rows`` rows, one per key, so that the other side need not be sorted.
+
+    Unique keys spread evenly, so a table that is too large to broadcast can often still be hashed one shuffle
+    partition at a time. Beyond that Spark sorts and merges, which can spill.
     """
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(table) if allowed and max_rows * len(table.columns) <= BROADCAST_VALUES else table
+    if BROADCAST_VALUES < max_rows * len(table.columns) <= HASHED_VALUES * _shuffle_partitions(table.sparkSession):
+        return table.hint("shuffle_hash")
+    return broadcast_if_small(table, max_rows)
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """Number of partitions for a step whose cost Spark cannot tell from the size of its input."""
-    available = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    available = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return max(1, min(available, math.ceil(work / work_per_task)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that their stages share the cluster."""
     shared_folder(spark)
@@ -81,6 +104,17 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Defer ``compute`` to its first use and keep the result, also if parallel actions ask at the same time."""
+    remembered, lock = cache(compute), Lock()
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few known rows as a DataFrame, such as the fixed lines of a report. No Python worker is started."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import is_header
+from starcast.runtime import once
 from starcast.sources import files, parsing, schemas
 from starcast.sources.text import read_lines
 
@@ -46,8 +49,8 @@ class Inputs:
             raise ValueError(f"Unknown inputs {unknown}; expected some of {sorted(SCHEMAS)}.")
         self.spark = spark
         self._folder = folder
-        self._paths = {name: path.rstrip("/") for name, path in paths.items() if path}
-        self._lines: dict[str, DataFrame] = {}
+        self._paths = {name: str(path).rstrip("/") for name, path in paths.items() if path}
+        self._text = {name: once(partial(self._read_text, name)) for name in TEXT_SUFFIXES}
 
     def path(self, name: str) -> str:
         """Where the input lies."""
@@ -70,13 +73,13 @@ class Inputs:
 
     def lines(self, name: str) -> DataFrame:
         """An upload or export as numbered, unparsed lines."""
-        return self.table(name) if self.is_table(name) else self._text(name).select(SCHEMAS[name].names)
+        return self.table(name) if self.is_table(name) else self._text[name]().select(SCHEMAS[name].names)
 
     def csv_rows(self, name: str) -> DataFrame:
         """Ratings or requests as ``(line_no, user_id, business_id, stars)``, the fields still text."""
         if self.is_table(name):
             return self.table(name)
-        rows = parsing.split_csv_lines(self._text(name))
+        rows = parsing.split_csv_lines(self._text[name]())
         # A header may have any number of columns; its last one keeps it recognisable as a row.
         last_field = F.substring_index("raw_line", ",", -1)
         stars = F.when(is_header("raw_line"), last_field).otherwise(F.col("stars"))
@@ -90,7 +93,7 @@ class Inputs:
 
     def parsed_profiles(self, name: str) -> DataFrame:
         """Every line of a JSON-lines profile file, with its status."""
-        return parsing.parse_profile_lines(self._text(name).drop("file_name"), SCHEMAS[name])
+        return parsing.parse_profile_lines(self._text[name]().drop("file_name"), SCHEMAS[name])
 
     def check_schema(self, name: str) -> None:
         """Raise if a Parquet input lacks a column or has it with another type."""
@@ -99,7 +102,5 @@ class Inputs:
             if problems:
                 raise ValueError(f"{self.path(name)}: {'; '.join(problems)}.")
 
-    def _text(self, name: str) -> DataFrame:
-        if name not in self._lines:
-            self._lines[name] = read_lines(self.spark, self.path(name))
-        return self._lines[name]
+    def _read_text(self, name: str) -> DataFrame:
+        return read_lines(self.spark, self.path(name))

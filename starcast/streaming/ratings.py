@@ -28,12 +28,17 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 def stream_ingest_rating_files(
     spark: SparkSession, data: Data, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append each accepted line of the uploaded files to the ratings log, and each rejected one to a quarantine.
+    """Watch the folder of uploaded rating files and take in every line of every file exactly once."""
+    work = Workspace(spark, data, work_dir)
+    return ingest_uploads(work, upload_stream(work.inputs), every)
+
+
+def ingest_uploads(work: Workspace, uploads: DataFrame, every: str | None = None) -> DataFrame:
+    """Append the accepted lines of a ``(file_name, raw_line)`` stream to the ratings log; quarantine the rejected.
 
     Returns a summary of both per file.
     """
-    work = Workspace(spark, data, work_dir)
-    lines = parsing.parse_rating_lines(upload_stream(work.inputs))
+    lines = parsing.parse_rating_lines(uploads)
     accepted, log = parsing.accepted(lines), work.path("logs/ratings")
     rejected, quarantine = parsing.rejected(lines), work.path("logs/rejected_uploads")
     run_streams(work, every, accepted_uploads=to_log(accepted, log), rejected_uploads=to_log(rejected, quarantine))
