@@ -62,11 +62,12 @@ def co_rating_sums(
         around: Rows with a ``business_id``. If given, only pairs with one of these businesses are computed.
         hold_back: Overrides which ratings are looked up. It changes the cost and never the result.
     """
-    hold_back = hold_back or _dominant_users(matrix, min_common)
+    limit, n_dominant, n_pairs = _pairing_load(matrix)
+    hold_back = hold_back or HoldBack(raters=min(n_dominant, min_common - 1), longer_than=limit)
     if not 0 <= hold_back.raters < min_common:
         raise ValueError("A business must hold back fewer raters than a pair needs.")
     cells = _mark_wanted(matrix, around).where(f"business_n >= {min_common} AND user_n > 1")
-    tasks = task_count(matrix.spark, matrix.history_squares / 2, PAIRS_PER_TASK)
+    tasks = task_count(matrix.spark, n_pairs, PAIRS_PER_TASK)
     if hold_back.raters:
         sums = _sums_with_lookups(cells, tasks, min_common, hold_back)
     else:
@@ -84,10 +85,13 @@ def every_block() -> Column:
     return F.expr(f"explode(sequence(0, int(ceil(user_n / {TILE})) - 1))")
 
 
-def _dominant_users(matrix: RatingMatrix, min_common: int) -> HoldBack:
+def _pairing_load(matrix: RatingMatrix) -> tuple[int, int, float]:
+    """The history length above which a user dominates, how many do, and about how many pairs the others have."""
     limit = max(TILE, math.isqrt(DOMINANCE * matrix.n_ratings))
-    n_dominant = matrix.users.where(f"user_n > {limit}").count() if matrix.longest_history > limit else 0
-    return HoldBack(raters=min(n_dominant, min_common - 1), longer_than=limit)
+    if matrix.longest_history <= limit:
+        return limit, 0, matrix.history_squares / 2
+    measures = f"count_if(user_n > {limit})", f"sum(pow(least(user_n, {limit}), 2)) / 2"
+    return limit, *matrix.users.selectExpr(*measures).first()
 
 
 def _mark_wanted(matrix: RatingMatrix, around: DataFrame | None) -> DataFrame:

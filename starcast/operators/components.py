@@ -10,25 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.runtime import broadcast_if_small, materialize, materialize_counted
+from starcast.runtime import broadcast_if_small, materialize, write_through
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the two-column ``edges``; a component is named after any member."""
-    edges, n_edges = materialize_counted(edges.toDF("x", "y").where("x != y"))
+    edges, n_edges = write_through(edges.toDF("x", "y").where("x != y"))
     if n_edges == 0:
         return edges.toDF("node", "component")
     merges = []
     while n_edges:
         merge = materialize(_choose_representatives(edges, seed=len(merges)))
         merges.append((merge, 2 * n_edges))
-        edges, n_edges = materialize_counted(_contract(edges, broadcast_if_small(merge, 2 * n_edges)))
+        edges, n_edges = write_through(_contract(edges, broadcast_if_small(merge, 2 * n_edges)))
 
     components, max_rows = merges.pop()
     for merge, max_merge_rows in reversed(merges):
         later = broadcast_if_small(components.toDF("component", "final"), max_rows)
-        components = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
-        max_rows = max_merge_rows
+        followed = merge.join(later, "component", "left")
+        components, max_rows = followed.selectExpr("node", "coalesce(final, component) AS component"), max_merge_rows
     return components
 
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import denoise
 from starcast.functions.stars import DEFAULT_STARS, clamp_stars
+from starcast.operators.co_ratings import own_block
 from starcast.operators.matrix import RatingMatrix
-from starcast.runtime import broadcast_if_small, materialize
+from starcast.runtime import as_lookup, materialize
 
 # An offset is shrunk as if its owner had this many further ratings that it explains nothing of.
 OFFSET_PENALTY = 5.0
@@ -43,9 +44,9 @@ class OffsetModel:
 
         with_users = matrix.cells.withColumn("shift", F.lit(0.0))
         for _ in range(iterations):
-            businesses = broadcast_if_small(refit("business", with_users), matrix.n_businesses)
+            businesses = as_lookup(refit("business", with_users), matrix.n_businesses)
             users = materialize(refit("rater", matrix.cells.join(businesses, "business")))
-            users = broadcast_if_small(users, matrix.n_users)
+            users = as_lookup(users, matrix.n_users)
             with_users = matrix.cells.join(users, "rater")
         return cls(matrix, users.toDF("rater", "user_offset"), businesses.toDF("business", "business_offset"))
 
@@ -83,10 +84,16 @@ class FactorModel:
         start += [f"xxhash64({seed}, {place}, business_id) / pow(2, 64)" for place in range(rank)]
         businesses = matrix.businesses.selectExpr("business", f"array({', '.join(start)}) AS weights")
         penalties = [OFFSET_PENALTY] + [penalty] * rank
-        centred = matrix.cells.selectExpr("rater", "business", f"stars - {mean} AS centred")
+        # With a user's ratings in one task, their sums are complete before they are shuffled.
+        by_user = matrix.cells.repartition("rater", own_block("business"))
+        centred = materialize(by_user.selectExpr("rater", "business", f"stars - {mean} AS centred"))
+
+        def refit(key: str, other_key: str, others: DataFrame, n_others: int) -> DataFrame:
+            return _solve(centred.join(as_lookup(others, n_others * rank), other_key), key, penalties)
+
         for _ in range(iterations):
-            users = _solve(centred.join(broadcast_if_small(businesses, matrix.n_businesses * rank), "business"), "rater", penalties)
-            businesses = _solve(centred.join(broadcast_if_small(users, matrix.n_users * rank), "rater"), "business", penalties)
+            users = refit("rater", "business", businesses, matrix.n_businesses)
+            businesses = refit("business", "rater", users, matrix.n_users)
         factors = f"slice(weights, 2, {rank})"
         return cls(
             matrix.users.join(users, "rater").selectExpr(
@@ -109,17 +116,25 @@ def _solve(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:
     """Each ``key``'s best ``weights``, an offset and then its factors, given the other side's ``weights``."""
     size = len(penalties)
     rows, columns = np.triu_indices(size)
-    inputs = ["1D", *(f"weights[{place}]" for place in range(1, size))]
+    factors = [f"factor_{place}" for place in range(1, size)]
+    # Nothing here is null. Saying so keeps the code that Spark generates for the many sums short enough to be
+    # compiled, which triples its speed.
+    terms = ratings.selectExpr(
+        key,
+        "coalesce(centred - weights[0], 0) AS target",
+        *(f"coalesce(weights[{place}], 0) AS {name}" for place, name in enumerate(factors, start=1)),
+    )
+    inputs = ["1D", *factors]
     moments = [f"sum({inputs[row]} * {inputs[column]})" for row, column in zip(rows, columns)]
-    moments += [f"sum({value} * (centred - weights[0]))" for value in inputs]
+    moments += [f"sum({value} * target)" for value in inputs]
 
-    @F.pandas_udf("array<double>")
-    def solve_normal_equations(sums: pd.Series) -> pd.Series:
-        values = np.stack(sums)
+    @F.arrow_udf("array<double>")
+    def solve_normal_equations(sums: pa.Array) -> pa.Array:
+        values = sums.flatten().to_numpy().reshape(len(sums), -1)
         systems = np.zeros((len(values), size, size))
         systems[:, rows, columns] = systems[:, columns, rows] = values[:, :-size]
-        solutions = np.linalg.solve(systems + np.diag(penalties), values[:, -size:, None])
-        return pd.Series(list(solutions[:, :, 0]))
+        solutions = np.linalg.solve(systems + np.diag(penalties), values[:, -size:, None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * size, solutions)
 
-    sums = ratings.groupBy(key).agg(F.expr(f"array({', '.join(moments)}) AS sums"))
+    sums = terms.groupBy(key).agg(F.expr(f"array({', '.join(moments)}) AS sums"))
     return materialize(sums.select(key, solve_normal_equations("sums").alias("weights")))

@@ -6,13 +6,16 @@ meaning that the model learned, whichever profiles are encoded later.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions import profiles as fields
+from starcast.functions.numeric import denoise, finite
 from starcast.operators.ids import restrict
 from starcast.operators.pca import CounterPca, IndicatorPca
 from starcast.operators.vocabulary import Vocabulary
@@ -50,6 +53,12 @@ BUSINESS_FEATURES = [*PLAIN_BUSINESS_FEATURES, *CITY_COMPONENTS, STATE_FLAGS, *C
 # The columns of a feature matrix in vector order. ``state_flags`` is a list and takes several positions.
 FEATURE_COLUMNS = [*USER_FEATURES, *BUSINESS_FEATURES, "cf_pred"]
 
+_USER_VALUES = f"array({', '.join(USER_FEATURES)})"
+_BUSINESS_VALUES = f"""concat(
+    array({", ".join(PLAIN_BUSINESS_FEATURES + CITY_COMPONENTS)}),
+    {STATE_FLAGS},
+    array({", ".join(CATEGORY_COMPONENTS + DAY_FLAGS)}))"""
+
 
 def with_plain_user_features(profiles: DataFrame, as_of: date = TENURE_DATE) -> DataFrame:
     """Add the user features that need no fitting."""
@@ -216,20 +225,44 @@ class ProfileFeatures:
     businesses: DataFrame
     names: list[str]
 
-    def matrix(self, estimates: DataFrame) -> DataFrame:
+    def require_names(self, expected: Sequence[str]) -> None:
+        """Refuse a model for which the positions of the vector mean something else than they do here."""
+        if list(expected) != self.names:
+            differing = sorted(set(expected) ^ set(self.names)) or "their order"
+            raise ValueError(f"The model's features differ from the input's: {differing}.")
+
+    def matrix(self, estimates: DataFrame, fills: Sequence[float] | None = None) -> DataFrame:
         """Add ``FEATURE_COLUMNS`` and their vector ``features`` to pairs with their neighbour estimate.
 
-        A missing profile leaves its columns null and its positions in the vector NaN; the row stays.
+        A missing profile leaves its columns null; the row stays. In the vector a missing value is NaN, unless
+        ``fills`` gives a stand-in for each profile feature, which then replaces whatever is not finite.
         """
-        rows = estimates.join(self.users, "user_id", "left").join(self.businesses, "business_id", "left")
+        gaps = [math.nan] * (len(self.names) - 1) if fills is None else fills
+        of_user, of_business = _doubles(gaps[: len(USER_FEATURES)]), _doubles(gaps[len(USER_FEATURES) :])
+        usable = "value IS NOT NULL" if fills is None else "abs(value) < double('Infinity')"
+
+        def with_part(profiles: DataFrame, values: str, stand_ins: str, name: str) -> DataFrame:
+            """The parts of the vector are built once per profile, so a pair only has to put them together."""
+            part = f"zip_with({values}, {stand_ins}, (value, stand_in) -> if({usable}, value, stand_in))"
+            return profiles.withColumn(name, F.expr(part))
+
+        rows = estimates.join(with_part(self.users, _USER_VALUES, of_user, "_user"), "user_id", "left").join(
+            with_part(self.businesses, _BUSINESS_VALUES, of_business, "_business"), "business_id", "left"
+        )
+        vector = f"concat(coalesce(_user, {of_user}), coalesce(_business, {of_business}), array(cf_pred))"
         others = [column for column in estimates.columns if column not in ("branch", "cf_pred")]
-        return rows.select(*others, *FEATURE_COLUMNS, self._vector().alias("features"))
+        return rows.select(*others, *FEATURE_COLUMNS, F.expr(vector).alias("features"))
+
+    def means(self) -> list[float]:
+        """The mean of each profile feature over the profiles where it is finite; 0 if there are none."""
+        values = self.users.selectExpr(f"posexplode({_USER_VALUES})", "0 AS start").union(
+            self.businesses.selectExpr(f"posexplode({_BUSINESS_VALUES})", str(len(USER_FEATURES)))
+        )
+        # Single precision hides the last bits of a mean, which depend on the order in which tasks finish.
+        mean = denoise(F.avg(finite("col"))).cast("float")
+        found = dict(values.groupBy(F.expr("start + pos")).agg(mean).collect())
+        return [found.get(place) or 0.0 for place in range(len(self.names) - 1)]
 
-    def _vector(self) -> Column:
-        def scalars(columns: list[str]) -> str:
-            return "array(" + ", ".join(f"coalesce(double({column}), double('NaN'))" for column in columns) + ")"
 
-        n_flags = len(self.names) - len(FEATURE_COLUMNS) + 1
-        flags = f"coalesce(CAST({STATE_FLAGS} AS array<double>), array_repeat(double('NaN'), {n_flags}))"
-        place = FEATURE_COLUMNS.index(STATE_FLAGS)
-        return F.expr(f"concat({scalars(FEATURE_COLUMNS[:place])}, {flags}, {scalars(FEATURE_COLUMNS[place + 1 :])})")
+def _doubles(values: Sequence[float]) -> str:
+    return "array(" + ", ".join(f"double('{value}')" for value in values) + ")"

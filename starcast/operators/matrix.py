@@ -39,8 +39,8 @@ class RatingMatrix:
     users: DataFrame
     businesses: DataFrame
     n_ratings: int
-    n_users: int
     n_businesses: int
+    n_users: int
     total_stars: int
     longest_history: int
     history_squares: float
@@ -80,7 +80,7 @@ class RatingMatrix:
             .join(as_lookup(users, sizes["n_users"]), "user_id")
             .select("rater", "business", "stars", "user_n", "business_n")
         )
-        return cls(ratings, materialize(cells), users, businesses, n_ratings=n_ratings, n_businesses=n_businesses, **sizes)
+        return cls(ratings, materialize(cells), users, businesses, n_ratings, n_businesses, **sizes)
 
     @property
     def spark(self) -> SparkSession:

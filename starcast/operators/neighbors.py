@@ -182,11 +182,6 @@ class NeighborModel:
             F.when(den >= NOISE, denoise(F.try_divide(num, den))).alias("vote"),
         )
 
-    def similarities(self) -> DataFrame:
-        """``(business_a, business_b, n, sim)`` of the linked businesses, without pairing the ratings again."""
-        pairs = with_businesses(self.links.where("a < b").drop("mean_a", "mean_b"), self.matrix)
-        return with_similarity(pairs, self.weighting).select(*BUSINESS_PAIR, "n", "sim")
-
     def _locate(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """The pairs with their keys and totals, the weighted neighbours of the distinct ones, and the row count."""
         located, sizes = materialize_measured(

@@ -91,22 +91,16 @@ def approx_sizes(sources: Mapping[str, DataFrame], together: str) -> DataFrame:
 
     Only fixed-size sketches are shuffled. They depend on the set of values alone, not on order or repeats.
     """
-    counted = {"n_users": "user_id", "n_businesses": "business_id", "n_pairs": "user_id, business_id"}
-    sketches = (
+    counted = {"n_users": ["user_id"], "n_businesses": ["business_id"], "n_pairs": PAIR}
+    sketched = (F.theta_sketch_agg(F.xxhash64(*ids), SKETCH_LOG_SIZE).alias(name) for name, ids in counted.items())
+    estimated = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_LOG_SIZE)).alias(name) for name in counted)
+    sizes = (
         _by_source(sources)
         .groupBy("source")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            *(F.expr(f"theta_sketch_agg(xxhash64({ids}), {SKETCH_LOG_SIZE}) AS {name}") for name, ids in counted.items()),
-        )
-    )
-    sizes = (
-        sketches.withColumn("source", F.explode(F.array("source", F.lit(together))))
+        .agg(F.count("*").alias("n_rows"), *sketched)
+        .withColumn("source", F.explode(F.array("source", F.lit(together))))
         .groupBy("source")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            *(F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_LOG_SIZE})) AS {name}") for name in counted),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"), *estimated)
     )
     names = literal_table(sizes.sparkSession, [(name,) for name in [*sources, together]], "source string")
     return names.join(sizes, "source", "left").fillna(0)

@@ -18,6 +18,9 @@ from starcast.operators.ordering import top_k
 # Shared raters that two businesses need before their similarity means anything.
 MIN_COMMON = 3
 
+# The length of a business's list of similar businesses.
+N_CLOSEST = 10
+
 BUSINESS_PAIR = ["business_a", "business_b"]
 
 # Histories up to this length cost less to pair than to look up.
@@ -44,7 +47,7 @@ def with_businesses(sums: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return sums
 
 
-def with_similarity(sums: DataFrame, weighting: Weighting) -> DataFrame:
+def with_similarity(sums: DataFrame, weighting: Weighting = Weighting()) -> DataFrame:
     """Add the centred sums ``xy``, ``xx`` and ``yy``, ``sim`` and ``weight`` to pair sums with their means.
 
     Each centred sum is the spread around the shared raters' own mean plus that mean's distance from the
@@ -62,9 +65,19 @@ def with_similarity(sums: DataFrame, weighting: Weighting) -> DataFrame:
     )
 
 
+def pair_sums(
+    matrix: RatingMatrix,
+    min_common: int = MIN_COMMON,
+    around: DataFrame | None = None,
+    hold_back: HoldBack | None = None,
+) -> DataFrame:
+    """The result of ``co_rating_sums`` with the ids and means of both businesses."""
+    return with_businesses(co_rating_sums(matrix, min_common, around, hold_back), matrix)
+
+
 def pair_support(matrix: RatingMatrix, min_common: int = MIN_COMMON) -> DataFrame:
     """``(business_a, business_b, n)`` for every two businesses with at least ``min_common`` shared raters."""
-    return with_businesses(co_rating_sums(matrix, min_common), matrix).select(*BUSINESS_PAIR, "n")
+    return pair_sums(matrix, min_common).select(*BUSINESS_PAIR, "n")
 
 
 def similarities(
@@ -78,7 +91,7 @@ def similarities(
 
     ``around`` and ``hold_back`` are as in ``co_rating_sums``.
     """
-    sums = with_businesses(co_rating_sums(matrix, min_common, around, hold_back), matrix)
+    sums = pair_sums(matrix, min_common, around, hold_back)
     measures = (denoise(name).alias(name) for name in ("xy", "xx", "yy", "sim", "weight"))
     return with_similarity(sums, weighting).select(*BUSINESS_PAIR, "n", *measures)
 
@@ -98,13 +111,21 @@ def strong_pairs(matrix: RatingMatrix, min_common: int = 10, min_sim: float = 0.
     return at_least(similarities(matrix, min_common, hold_back=hold_back if hold_back.raters else None), min_sim)
 
 
-def most_similar(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """Each business's ``k`` most similar partners among positive similarities; more shared raters win ties."""
-    both_ways = pairs.where(F.col("sim") > NOISE).selectExpr(
-        "stack(2, business_a, business_b, business_b, business_a) AS (business_id, similar_id)",
-        "n AS n_shared",
-        "sim",
+def closest(sums: DataFrame, k: int = N_CLOSEST) -> DataFrame:
+    """``(business, partner, n, sim, place)``: each business's ``k`` most similar others, by their keys.
+
+    ``sums`` are pair sums with their means. Only positive similarities count, and more shared raters win ties.
+    """
+    pairs = with_similarity(sums).where((F.col("sim") > NOISE) & F.expr("a != b"))
+    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (business, partner)", "n", "sim")
+    return top_k(both_ways, ["business"], [comparable("sim").desc(), F.desc("n"), "partner"], k, "place")
+
+
+def most_similar(matrix: RatingMatrix, k: int = N_CLOSEST) -> DataFrame:
+    """``closest`` by ids: ``(business_id, similar_rank, similar_id, n_shared, sim)``."""
+    return (
+        closest(pair_sums(matrix), k)
+        .join(matrix.business_lookup("business", "business_id"), "business")
+        .join(matrix.business_lookup("business AS partner", "business_id AS similar_id"), "partner")
+        .selectExpr("business_id", "place AS similar_rank", "similar_id", "n AS n_shared", "sim")
     )
-    order = [comparable("sim").desc(), F.desc("n_shared"), "similar_id"]
-    ranked = top_k(both_ways, ["business_id"], order, k, "similar_rank")
-    return ranked.select("business_id", "similar_rank", "similar_id", "n_shared", "sim")

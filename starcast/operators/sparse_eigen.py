@@ -42,8 +42,10 @@ def leading_eigenvectors(ones: DataFrame, means: DataFrame, n_rows: int, k: int)
     n_known, eigenvalues = 0, np.zeros(width)
     for _ in range(MAX_ITERATIONS):
         state = materialize(state)
-        columns = state.join(_multiply(ones, state, width), "idx")
-        columns = materialize(columns.selectExpr("idx", "concat(known, fresh, image) AS entries"))
+        # A join would square Spark's guess of the table's size in every iteration; a union only adds to it.
+        parts = state.unionByName(_multiply(ones, state, width), allowMissingColumns=True).groupBy("idx")
+        entries = F.expr("concat(first(known, true), first(fresh, true), first(image, true)) AS entries")
+        columns = materialize(parts.agg(entries))
         gram = _inner_products(columns)
         directions, images = _search_space(gram, n_known, width, n_rows)
         residuals = np.sqrt(np.diag(directions.T @ gram @ directions)[n_known : n_known + k])

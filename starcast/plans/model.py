@@ -38,7 +38,7 @@ def train_rating_model(
     """
     work = Workspace(spark, data, work_dir, model_dir)
     training = _train(work, settings, as_of)
-    scored = saved_model(work).regressor.score(training.rows, training.names)
+    scored = saved_model(work).regressor.score_inputs(training.rows)
     return scored.selectExpr(*PAIR, "stars", "cf_pred", "raw_score AS fitted")
 
 
@@ -150,8 +150,8 @@ def rerank_recommendations(
 ) -> DataFrame:
     """Reorder each user's recommended businesses by the stars that the full model predicts, and store them."""
     work = Workspace(spark, data, work_dir, model_dir)
-    similar = similarity.most_similar(work.neighbors.similarities())
-    lists = materialize(recommend.recommend(work.neighbors.matrix.ratings, similar).select(*PAIR, "list_rank"))
+    lists = recommend.recommend(work.neighbors.matrix, similarity.closest(work.neighbors.links))
+    lists = materialize(lists.select(*PAIR, "list_rank"))
     model_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("stars"), "list_rank"))
     reranked = _score(work, lists).drop("raw_score").withColumn("model_rank", model_rank)
     return work.store("reranked_recommendations", reranked)
@@ -165,7 +165,7 @@ def feature_importance(
     shares = regressor.importances()
     ranking = sorted(range(len(shares)), key=lambda number: (-shares[number], number))
     lines = [
-        (number, regressor.feature_names[number], shares[number], rank, rank <= 10)
+        (number, regressor.inputs.feature_names[number], shares[number], rank, rank <= 10)
         for rank, number in enumerate(ranking, start=1)
     ]
     schema = "feature_no int, feature string, importance double, importance_rank int, top_ten boolean"
@@ -184,7 +184,7 @@ def tune_rating_model(spark: SparkSession, data: Data, work_dir: str | None = No
     def trial(settings: TreeSettings) -> tuple[BoostedTrees, Row]:
         regressor = BoostedTrees.fit(training, settings)
         errors = error(clamp_stars("raw_score"))
-        measured = regressor.score(held_out, training.names).agg(
+        measured = regressor.score_inputs(held_out).agg(
             F.count_if(validating).alias("n_validation"),
             F.count_if(~validating).alias("n_test"),
             rmse(F.when(validating, errors)).alias("validation_rmse"),
@@ -209,19 +209,21 @@ def tune_rating_model(spark: SparkSession, data: Data, work_dir: str | None = No
 
 def feature_block_ablation(spark: SparkSession, data: Data) -> DataFrame:
     """Measure what each block of features adds, by training once without it and comparing held-out errors."""
-    _, training, held_out = _experiment(Workspace(spark, data))
+    work = Workspace(spark, data)
+    _, training, held_out = _experiment(work)
+    mean_label = F.lit(work.neighbors.matrix.mean_stars)
     left_out = {
         "full": [],
         "no_cf": ["cf_pred"],
         "no_user": features.USER_FEATURES,
-        "no_business": [name for name in training.names if name not in (*features.USER_FEATURES, "cf_pred")],
+        "no_business": set(training.inputs.feature_names) - {*features.USER_FEATURES, "cf_pred"},
         "no_components": features.COMPLIMENT_COMPONENTS + features.CITY_COMPONENTS + features.CATEGORY_COMPONENTS,
     }
 
     def trial(variant: str) -> tuple:
         regressor = BoostedTrees.fit(training, without=left_out[variant])
-        measured = regressor.score(held_out, training.names).agg(
-            F.count("*"), rmse(error(clamp_stars("raw_score"))), rmse(error(F.lit(training.mean_label)))
+        measured = regressor.score_inputs(held_out).agg(
+            F.count("*"), rmse(error(clamp_stars("raw_score"))), rmse(error(mean_label))
         )
         return variant, len(regressor.used), *measured.first()
 
@@ -230,15 +232,12 @@ def feature_block_ablation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _experiment(work: Workspace) -> tuple[Encoders, TrainingSet, DataFrame]:
-    """The encoders, the training set and the labelled requests' features, built once for several trials."""
+    """The encoders, the training set and the labelled requests' inputs, built once for several trials."""
     prepared = prepare(work)
-    requests = labelled(work.requests())
-    training, held_out = in_parallel(
-        work.spark,
-        prepared.training_set,
-        lambda: materialize(prepared.scoring_matrix(requests).select("line_no", "true_stars", "cf_pred", "features")),
+    training, estimates = in_parallel(
+        work.spark, prepared.training_set, lambda: work.neighbors.estimate(labelled(work.requests()))
     )
-    return prepared.encoders, training, held_out
+    return prepared.encoders, training, materialize(training.inputs.add_to(estimates, prepared.features))
 
 
 def linear_stack_predict(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:

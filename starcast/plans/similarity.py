@@ -26,7 +26,7 @@ def business_similarity(spark: SparkSession, data: Data, work_dir: str | None =
 
 def similar_businesses(spark: SparkSession, data: Data) -> DataFrame:
     """List each business's ten most similar businesses."""
-    return similarity.most_similar(similarity.similarities(RatingMatrix.of(Workspace(spark, data).ratings())))
+    return similarity.most_similar(RatingMatrix.of(Workspace(spark, data).ratings()))
 
 
 def approx_similar_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -57,8 +57,9 @@ def recommendation_hit_rate(spark: SparkSession, data: Data) -> DataFrame:
     work = Workspace(spark, data)
     matrix = RatingMatrix.of(work.ratings())
     liked = changes.newest_events(work.events()).where(f"stars >= {LIKED_STARS}")
-    return recommend.hit_rates(_recommendations(matrix), liked.join(matrix.ratings, PAIR, "left_anti"))
+    liked = materialize(liked.select(PAIR).join(matrix.ratings, PAIR, "left_anti"))
+    return recommend.hit_rates(_recommendations(matrix, users=liked), liked)
 
 
-def _recommendations(matrix: RatingMatrix) -> DataFrame:
-    return recommend.recommend(matrix.ratings, similarity.most_similar(similarity.similarities(matrix)))
+def _recommendations(matrix: RatingMatrix, users: DataFrame | None = None) -> DataFrame:
+    return recommend.recommend(matrix, similarity.closest(similarity.pair_sums(matrix)), users=users)

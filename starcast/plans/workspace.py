@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from functools import cached_property
 from os import PathLike
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import cleaning
 from starcast.operators.ids import restrict
 from starcast.operators.neighbors import NeighborModel
-from starcast.runtime import in_parallel, materialize, once, shared_folder
+from starcast.runtime import in_parallel, materialize, once, scratch_folder
 from starcast.sources import files, parsing, versions
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
@@ -42,10 +41,12 @@ class Workspace:
     that names none gets a new folder under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
+    ) -> None:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(spark, str(data))
-        self.folder = str(work_dir or f"{self._application_folder}/run-{uuid.uuid4().hex}")
+        self.folder = str(work_dir or scratch_folder(spark))
         self._model_dir = model_dir or (work_dir and self.path("model"))
         self._neighbors = once(lambda: NeighborModel.fit(self.ratings()))
 
@@ -59,11 +60,7 @@ class Workspace:
         if self._model_dir:
             return str(self._model_dir)
         state = "\n".join(files.describe(self.spark, self.inputs.path(name)) for name in MAIN_INPUTS)
-        return f"{self._application_folder}/model-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
-
-    @property
-    def _application_folder(self) -> str:
-        return f"{shared_folder(self.spark)}/starcast/{self.spark.sparkContext.applicationId}"
+        return scratch_folder(self.spark, f"model-{hashlib.sha256(state.encode()).hexdigest()}")
 
     def path(self, name: str) -> str:
         """The place of an output."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -26,6 +27,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_VALUES = 2_000_000
 HASHED_VALUES = 4_000_000
 
+# The ratio between the largest and the smallest worthwhile task, and the most tasks for one step.
+TASK_SPAN = 16
+MAX_TASKS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure Spark checkpoints into it.
@@ -64,6 +69,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
+    """A place in the shared folder that belongs to this Spark application; a new one unless it is named."""
+    return f"{shared_folder(spark)}/starcast/{spark.sparkContext.applicationId}/{name or uuid.uuid4().hex}"
+
+
+def write_through(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize_counted``, but by way of a Parquet table.
+
+    A checkpoint inherits the size that Spark guessed for its plan. A loop that joins its state with itself
+    multiplies those guesses until planning takes minutes; a table has its true size.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    path = scratch_folder(spark)
+    rows.observe(observation, F.expr("count(*) AS n_rows")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get["n_rows"]
+
+
 def is_small(table: DataFrame, max_rows: int) -> bool:
     """Whether a table of at most ``max_rows`` rows may be broadcast; never if the session forbids that."""
     allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -86,10 +108,15 @@ def as_lookup(table: DataFrame, max_rows: int) -> DataFrame:
     return broadcast_if_small(table, max_rows)
 
 
-def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
-    """Number of partitions for a step whose cost Spark cannot tell from the size of its input."""
-    available = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(1, min(available, math.ceil(work / work_per_task)))
+def task_count(spark: SparkSession, work: float, least_per_task: float) -> int:
+    """Number of partitions for a step whose cost Spark cannot tell from the size of its input.
+
+    That is the session's usual number, unless a task would then get less than ``least_per_task`` of the work
+    or more than ``TASK_SPAN`` times that.
+    """
+    usual = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    most = max(math.ceil(work / least_per_task), 1)
+    return min(max(usual, most // TASK_SPAN), most, MAX_TASKS)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

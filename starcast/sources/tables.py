@@ -1,4 +1,4 @@
-"""Stored Parquet tables that can be replaced, appended to and upserted into without a moment of disorder."""
+"""Stored Parquet tables that can be replaced, appended to and upserted into, each time all at once."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ MAX_LAYERS = 16
 class Table:
     """A full copy of the rows plus the changes written since, each one a version of the same folder.
 
-    With ``keys``, a later row replaces the earlier one of its key. A ``batch_id`` makes a write
-    idempotent: when a stream replays its last micro-batch, the table does not take it twice.
+    With ``keys``, which only a writer has to give, a later row replaces the earlier one of its key. A ``batch_id``
+    makes a write idempotent: when a stream replays its last micro-batch, the table does not take it twice.
     """
 
     spark: SparkSession
@@ -46,9 +46,8 @@ class Table:
         layers = self._layers()
         if not layers:
             raise FileNotFoundError(f"There is no table in {self.path}.")
-        if not self.keys:
-            return self._scan(*layers)
-        return self._overlay(*(self._scan(layer) for layer in layers))
+        keys = layers[-1].manifest["keys"]
+        return _overlay(keys, *map(self._scan, layers)) if keys else self._scan(*layers)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -75,10 +74,10 @@ class Table:
         if len(self._layers()) < MAX_LAYERS:
             self._write(rows, whole=False, batch_id=batch_id)
         else:
-            self._write(self._overlay(self.read(), rows), whole=True, batch_id=batch_id)
+            self._write(_overlay(self.keys, self.read(), rows), whole=True, batch_id=batch_id)
 
     def _write(self, rows: DataFrame, whole: bool, batch_id: int | None = None) -> DataFrame:
-        manifest = {"whole": whole, "batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        manifest = {"whole": whole, "keys": list(self.keys), "batch_id": batch_id, "schema": rows.schema.jsonValue()}
         with versions.publish(self.spark, self.path, **manifest) as path:
             rows.write.parquet(path)
         return self._scan(Version(path, manifest))
@@ -96,14 +95,15 @@ class Table:
         schema = StructType.fromJson(layers[0].manifest["schema"])
         return self.spark.read.schema(schema).parquet(*(layer.path for layer in layers))
 
-    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
-        """Lay changes, oldest first, over the base. Few changes are broadcast, and the base stays put."""
-        if not changes:
-            return base
-        newest = changes[0]
-        if len(changes) > 1:
-            numbered = [change.withColumn("_layer", F.lit(layer)) for layer, change in enumerate(changes)]
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-            newest = reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1")
-        kept = base.join(newest, list(self.keys), "left_anti")
-        return kept.select(base.columns).union(newest.select(base.columns))
+
+def _overlay(keys: Sequence[str], base: DataFrame, *changes: DataFrame) -> DataFrame:
+    """Lay changes, oldest first, over the base. While they are few, Spark need not shuffle the base."""
+    if not changes:
+        return base
+    newest = changes[0]
+    if len(changes) > 1:
+        numbered = [change.withColumn("_layer", F.lit(layer)) for layer, change in enumerate(changes)]
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+        newest = reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1")
+    kept = base.join(newest, list(keys), "left_anti")
+    return kept.select(base.columns).union(newest.select(base.columns))

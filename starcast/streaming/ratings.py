@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast.operators import changes, cleaning, ids, means
 from starcast.operators.cleaning import PAIR
-from starcast.operators.co_ratings import co_rating_sums
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.similarity import BUSINESS_PAIR, MIN_COMMON, with_businesses
+from starcast.operators.similarity import BUSINESS_PAIR, pair_sums
 from starcast.plans.workspace import Data, Workspace
 from starcast.runtime import materialize_counted
 from starcast.sources import parsing
@@ -129,8 +128,7 @@ def stream_co_rating_support(
 def _support(rated: DataFrame, around: DataFrame | None = None) -> DataFrame:
     """With 1 for an initial rating and 0 for a later one, the sum of products counts the initial raters."""
     matrix = RatingMatrix.of(rated.selectExpr(*PAIR, "int(initial) AS stars"))
-    sums = with_businesses(co_rating_sums(matrix, MIN_COMMON, around), matrix)
-    return sums.selectExpr(*BUSINESS_PAIR, "n", "sum_ab AS old_n")
+    return pair_sums(matrix, around=around).selectExpr(*BUSINESS_PAIR, "n", "sum_ab AS old_n")
 
 
 def stream_daily_business_ratings(

@@ -12,6 +12,7 @@ from starcast.plans.workspace import Workspace
 from starcast.runtime import materialize
 from starcast.sources.tables import Table
 
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 POLL_SECONDS = 1
 
 
@@ -21,9 +22,19 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -
     The rows are materialized first. So ``apply`` may read them repeatedly, or not at all when it finds a
     replayed batch already written, and the stream's state is still advanced exactly once.
     """
-    return stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: apply(materialize(batch), batch_id)
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, settings = materialize(batch), batch.sparkSession.conf
+        # A stream with state has adaptive execution off in its own session. The batch work that follows
+        # has no state and needs it to split the joins of hot keys.
+        before = settings.get(ADAPTIVE_SETTING)
+        settings.set(ADAPTIVE_SETTING, stream.sparkSession.conf.get(ADAPTIVE_SETTING))
+        try:
+            apply(rows, batch_id)
+        finally:
+            settings.set(ADAPTIVE_SETTING, before)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def to_log(stream: DataFrame, path: str) -> DataStreamWriter:

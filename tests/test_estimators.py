@@ -76,8 +76,8 @@ def test_the_linear_blend_is_ordinary_least_squares(spark, messy, tmp_path):
 
 
 def test_the_blend_copes_with_constant_absent_and_repeated_inputs(spark):
-    rows = spark.range(50).selectExpr("id AS x", "2 * id AS twice", "0.1D AS same", "double(NULL) AS absent", "1 + id AS y")
-    blend = LinearBlend.fit(rows, ["x", "twice", "same", "absent"], "y")
+    rows = spark.range(50).selectExpr("id", "2 * id AS twice", "0.1D AS same", "double(NULL) AS absent", "1 + id AS y")
+    blend = LinearBlend.fit(rows, ["id", "twice", "same", "absent"], "y")
     assert [row[0] for row in rows.select(blend.score()).collect()] == pytest.approx(list(range(1, 51)))
 
 

@@ -8,6 +8,7 @@ import math
 import pytest
 
 from starcast.operators.external import ExternalTrees
+from starcast.operators.features import ProfileFeatures
 from starcast.plans import features, model
 from starcast.runtime import literal_table
 from starcast.sources.tables import Table
@@ -41,9 +42,9 @@ def model_file(folder, trees=(TWO_SPLITS, ONE_LEAF), n_features=2, **overrides):
 
 
 def test_trees_are_walked_in_single_precision_with_defaults_for_gaps(spark, tmp_path):
-    cases = [([0.0, 9.0], 0.75), ([math.nan, 0.0], 0.75), ([0.1, 1.0], 2.75), ([1.0, 2.0], 5.75), ([1.0, math.nan], 5.75)]
+    cases = [([0, 9], 0.75), ([math.nan, 0], 0.75), ([0.1, 1], 2.75), ([1, 2], 5.75), ([1, math.nan], 5.75)]
     rows = literal_table(spark, cases, "features array<double>, expected double")
-    scored = ExternalTrees.load(spark, model_file(tmp_path)).score(rows, ["x", "y"]).collect()
+    scored = ExternalTrees.load(spark, model_file(tmp_path)).score_vectors(rows).collect()
     assert [row.raw_score for row in scored] == [row.expected for row in scored]
 
 
@@ -60,8 +61,9 @@ def test_trees_are_walked_in_single_precision_with_defaults_for_gaps(spark, tmp_
 )
 def test_models_that_would_be_scored_wrongly_are_refused(spark, tmp_path, difference):
     rows = literal_table(spark, [], "features array<double>")
+    encoded = ProfileFeatures(rows, rows, ["x", "y"])
     with pytest.raises(ValueError):
-        ExternalTrees.load(spark, model_file(tmp_path, **difference)).score(rows, ["x", "y"])
+        ExternalTrees.load(spark, model_file(tmp_path, **difference)).score(rows, encoded)
 
 
 def test_later_requests_go_through_the_encoders_of_the_exported_matrix(spark, small, messy, tmp_path):

@@ -52,7 +52,8 @@ def test_newer_events_first_then_older_ones_with_a_stop(spark, messy, tmp_path,
 def test_extending_the_dictionaries_again_adds_nothing(spark, messy, tmp_path):
     ratings.extend_id_dictionaries(spark, messy, str(tmp_path))
     again = ratings.extend_id_dictionaries(spark, messy, str(tmp_path))
-    assert_same_rows(again, run_sql(f"SELECT * REPLACE (false AS is_new) FROM ({ratings_sql.EXTENDED_DICTIONARIES})", messy))
+    none_new = f"SELECT * REPLACE (false AS is_new) FROM ({ratings_sql.EXTENDED_DICTIONARIES})"
+    assert_same_rows(again, run_sql(none_new, messy))
 
 
 def test_applying_an_export_again_leaves_the_profiles_as_they_are(spark, messy, tmp_path):

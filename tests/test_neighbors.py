@@ -145,7 +145,7 @@ def test_the_measures_against_skew_change_no_estimate(cluster_like, monkeypatch)
     pairs = list(product(["heavy30", "heavy19", "u1", "u2", "u3"], {business for _, business in ratings}))
     model = NeighborModel.fit(as_frame(cluster_like, ratings))
     requested, hidden = model.estimate(as_pairs(cluster_like, pairs), NEAREST), model.estimate_left_out(LENIENT)
-    assert_similarities(model.similarities(), ratings)
+    assert_similarities(similarity.similarities(model.matrix), ratings)
     assert_matches_brute_force(requested.collect(), ratings, NEAREST)
     assert_matches_brute_force(hidden.collect(), ratings, LENIENT, hide=True)
     for plan in map(physical_plan, (requested, hidden)):
@@ -173,6 +173,6 @@ def test_a_user_with_a_third_of_all_ratings_is_not_paired(spark):
         "int(1 + id % 5) AS stars",
     )
     model = NeighborModel.fit(ratings)
-    assert model.similarities().groupBy("n").count().collect() == [(3, 50_000)]
+    assert model.links.where("a < b").groupBy("n").count().collect() == [(3, 50_000)]
     branches = model.estimate(ratings.where("user_id = 'tireless'")).groupBy("branch").count()
     assert branches.collect() == [("few_neighbors", 100_000)]

@@ -42,7 +42,7 @@ def test_json_profiles_read_like_their_table(spark, small, tmp_path, name):
 
 
 def test_a_ratings_file_is_cleaned_and_its_bad_rows_are_kept_with_their_reason(spark, tmp_path):
-    lines = ["user_id,business_id,stars", "ann,cafe,2.0", "ann,cafe,5,extra", "a,b,4,stars", "ann,cafe,9", ",bar,3", "x"]
+    lines = ["who,what,stars", "ann,cafe,2.0", "ann,cafe,5,extra", "a,b,4,stars", "ann,cafe,9", ",bar,3", "x"]
     (tmp_path / "ratings.csv").write_text("\n".join(lines))
     clean = ingest.load_ratings(spark, tmp_path, f"{tmp_path}/work")
     assert clean.collect() == [("ann", "cafe", 5, 3, 2)]
