@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.boosting import TreeSettings
 from starcast.operators.features import TENURE_DATE
-from starcast.operators.neighbors import CAUTIOUS, NEAREST
+from starcast.operators.voting import CAUTIOUS, NEAREST
 from starcast.plans import accuracy, estimates, features, ingest, maintenance, model, ratings, similarity
 from starcast.session import cluster_session, local_session
 from starcast.sources.inputs import Inputs
@@ -49,6 +50,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starcast").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -99,7 +102,7 @@ def _list(_: Namespace) -> None:
 
 
 def _inputs(options: Namespace, folder: str | None, **paths: str) -> Inputs:
-    return Inputs(_session(options), folder, **dict(options.input) | paths)
+    return Inputs(_session(options), folder, dict(options.json_key), **dict(options.input) | paths)
 
 
 def _session(options: Namespace) -> SparkSession:
@@ -117,14 +120,9 @@ def _parser() -> ArgumentParser:
             sub.add_argument(positional, help=meaning)
         sub.add_argument("--work-dir", help="folder for tables, quarantines and stream positions")
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        sub.add_argument(
-            "--input",
-            nargs=2,
-            action="append",
-            default=[],
-            metavar=("NAME", "PATH"),
-            help="read an input from elsewhere than the data folder",
-        )
+        pairs = {"nargs": 2, "action": "append", "default": []}
+        sub.add_argument("--input", **pairs, metavar=("NAME", "PATH"), help="read an input from another place")
+        sub.add_argument("--json-key", **pairs, metavar=("FIELD", "KEY"), help="read a profile field from another key")
         return sub
 
     files = {"data": "folder with the ratings and profiles", "requests": "file of pairs to score"}

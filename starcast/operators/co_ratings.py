@@ -20,9 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.ids import restrict
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_k
-from starcast.runtime import broadcast_if_small, materialize, materialize_counted, task_count
+from starcast.runtime import materialize, stored_lookup, task_count
 
 TILE = 1024
 PAIRS_PER_TASK = 250_000
@@ -97,9 +98,8 @@ def _pairing_load(matrix: RatingMatrix) -> tuple[int, int, float]:
 def _mark_wanted(matrix: RatingMatrix, around: DataFrame | None) -> DataFrame:
     if around is None:
         return matrix.cells.withColumn("wanted", F.lit(True))
-    wanted = matrix.businesses.join(around.select("business_id").distinct(), "business_id")
-    wanted, n_wanted = materialize_counted(wanted.selectExpr("business", "true AS wanted"))
-    return matrix.cells.join(broadcast_if_small(wanted, n_wanted), "business", "left").fillna({"wanted": False})
+    wanted = stored_lookup(restrict(matrix.businesses, "business_id", around).selectExpr("business", "true AS wanted"))
+    return matrix.cells.join(wanted, "business", "left").fillna({"wanted": False})
 
 
 def _co_ratings(cells: DataFrame, tasks: int) -> DataFrame:

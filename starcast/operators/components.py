@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.runtime import broadcast_if_small, materialize, write_through
+from starcast.runtime import broadcast_if_small, materialize, stored_lookup, write_through
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nodes.join(components, key, "left").withColumn("component", F.coalesce("component", key))
     )
     summary = members.groupBy("component").agg(F.min(key).alias("cluster_id"), F.expr("count(*) AS cluster_size"))
-    return members.join(summary, "component").drop("component")
+    return members.join(stored_lookup(summary), "component").drop("component")
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:

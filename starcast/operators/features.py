@@ -204,13 +204,15 @@ class Encoders:
 
     def encode(self, users: DataFrame, businesses: DataFrame) -> ProfileFeatures:
         """The features of user and business profiles, computed once."""
-        *tables, names = in_parallel(
+        (users, n_users), (businesses, n_businesses), names = in_parallel(
             users.sparkSession,
-            lambda: as_lookup(*materialize_counted(self.users.encode(users))),
-            lambda: as_lookup(*materialize_counted(self.businesses.encode(businesses))),
+            lambda: materialize_counted(self.users.encode(users)),
+            lambda: materialize_counted(self.businesses.encode(businesses)),
             self.feature_names,
         )
-        return ProfileFeatures(*tables, names)
+        # A long list of state flags makes one row as large as several.
+        weight = math.ceil(self.businesses.states.size / len(BUSINESS_FEATURES)) or 1
+        return ProfileFeatures(as_lookup(users, n_users), as_lookup(businesses, n_businesses * weight), names)
 
     def encode_for(self, pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> ProfileFeatures:
         """The features of only those profiles that the pairs refer to."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import number_within
+from starcast.runtime import broadcast_if_small
 
 KINDS = ("user", "business")
 ENTRY = ["kind", "id"]
@@ -41,8 +42,9 @@ def new_entries(dictionaries: DataFrame, rows: DataFrame) -> DataFrame:
     """``(kind, id, idx)`` for the ids of ``rows`` that the dictionaries lack, continuing their numbering."""
     unknown = by_kind(rows).distinct().join(dictionaries, ENTRY, "left_anti")
     next_free = dictionaries.groupBy("kind").agg(F.expr("max(idx) + 1 AS next_free"))
-    numbered = number_within(unknown, "kind", ["id"], "place").join(F.broadcast(next_free), "kind", "left")
-    return numbered.selectExpr(*ENTRY, "coalesce(next_free, 0) + place AS idx")
+    numbered = number_within(unknown, "kind", ["id"], "place")
+    continued = numbered.join(broadcast_if_small(next_free, len(KINDS)), "kind", "left")
+    return continued.selectExpr(*ENTRY, "coalesce(next_free, 0) + place AS idx")
 
 
 def encode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import DEFAULT_STARS
 from starcast.operators.cleaning import PAIR
-from starcast.runtime import (
-    as_lookup,
-    in_parallel,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-)
+from starcast.runtime import as_lookup, in_parallel, is_small, materialize, materialize_counted, materialize_measured
+from starcast.sources import files
+
+log = logging.getLogger(__name__)
+
+_TABLES = ("ratings", "cells", "users", "businesses")
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,7 @@ class RatingMatrix:
             ),
             lambda: materialize_counted(by_business),
         )
+        log.info("%d ratings by %d users of %d businesses", n_ratings, sizes["n_users"], n_businesses)
         cells = (
             ratings.join(as_lookup(businesses, n_businesses), "business_id")
             .join(as_lookup(users, sizes["n_users"]), "user_id")
@@ -82,6 +84,18 @@ class RatingMatrix:
         )
         return cls(ratings, materialize(cells), users, businesses, n_ratings, n_businesses, **sizes)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingMatrix:
+        """Read what ``save`` wrote."""
+        tables = {name: spark.read.parquet(f"{path}/{name}") for name in _TABLES}
+        return cls(**tables, **files.read_json(spark, f"{path}/sizes.json"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tables and their sizes to a new folder."""
+        in_parallel(spark, *(partial(vars(self)[name].write.parquet, f"{path}/{name}") for name in _TABLES))
+        sizes = {name: value for name, value in vars(self).items() if name not in _TABLES}
+        files.write_json(spark, f"{path}/sizes.json", sizes)
+
     @property
     def spark(self) -> SparkSession:
         """The session that the matrix lives in."""
@@ -93,17 +107,26 @@ class RatingMatrix:
         return self.total_stars / self.n_ratings if self.n_ratings else DEFAULT_STARS
 
     def locate(self, pairs: DataFrame) -> DataFrame:
-        """Add the keys and totals of both ids to rows with ``user_id`` and ``business_id``; null if unrated."""
-        return self._with_totals(pairs, "user_id", "business_id")
+        """Add the keys and totals of both ids to rows with ``user_id`` and ``business_id``; null if unrated.
+
+        A few pairs, such as a micro-batch, are sent to a large matrix so that it need not be shuffled.
+        """
+        lookups = {"business_id": (self.businesses, self.n_businesses), "user_id": (self.users, self.n_users)}
+        large = [key for key, lookup in lookups.items() if not is_small(*lookup)]
+        if large:
+            pairs, n_pairs = materialize_counted(pairs)
+        located = pairs
+        for key, (table, n_rows) in lookups.items():
+            if key in large and is_small(table, n_pairs):
+                table, n_rows = table.join(F.broadcast(pairs.select(key)), key, "left_semi"), n_pairs
+            located = located.join(as_lookup(table, n_rows), key, "left")
+        return located
 
     def name(self, keyed: DataFrame) -> DataFrame:
         """Add the ids and totals of both keys to rows with ``rater`` and ``business``."""
-        return self._with_totals(keyed, "rater", "business")
+        users = as_lookup(self.users, self.n_users)
+        return keyed.join(self.business_lookup("*"), "business", "left").join(users, "rater", "left")
 
     def business_lookup(self, *columns: str) -> DataFrame:
         """SQL expressions over ``businesses``, ready to be joined to a larger table."""
         return as_lookup(self.businesses.selectExpr(*columns), self.n_businesses)
-
-    def _with_totals(self, rows: DataFrame, user_column: str, business_column: str) -> DataFrame:
-        users = as_lookup(self.users, self.n_users)
-        return rows.join(self.business_lookup("*"), business_column, "left").join(users, user_column, "left")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stars import DEFAULT_STARS
 from starcast.operators.cleaning import PAIR
+from starcast.operators.ids import ENTRY, KINDS, by_kind
 from starcast.operators.ordering import number_within
+from starcast.runtime import stored_lookup
 
 RATERS_PER_BLOCK = 1000
 
@@ -25,7 +27,7 @@ def means_by(ratings: DataFrame, *keys: str) -> DataFrame:
 def center_ratings(ratings: DataFrame) -> DataFrame:
     """Each rating with its business's mean and its distance from that mean."""
     means = means_by(ratings, "business_id").selectExpr("business_id", "mean_stars AS business_mean")
-    return ratings.join(means, "business_id").selectExpr(
+    return ratings.join(stored_lookup(means), "business_id").selectExpr(
         *PAIR, "stars", "business_mean", "stars - business_mean AS centered"
     )
 
@@ -50,8 +52,9 @@ def mean_estimates(pairs: DataFrame, ratings: DataFrame, default: float = DEFAUL
 
 
 def flag_cold_start(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add whether the user, the business and this very pair have any rating."""
-    rated = ratings.selectExpr(*PAIR, "true AS rated")
+    """Add whether the user, the business and this very pair have any rating. Ratings may repeat a pair."""
+    both = pairs.select(PAIR).distinct().join(ratings.select(PAIR).distinct(), PAIR)
+    rated = stored_lookup(both.withColumn("rated", F.lit(True)))
     return (
         _with_totals(pairs, ratings)
         .join(rated, PAIR, "left")
@@ -91,8 +94,9 @@ def rater_blocks(ratings: DataFrame, size: int = RATERS_PER_BLOCK) -> DataFrame:
 
 
 def _with_totals(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    for kind in ("business", "user"):
-        key = f"{kind}_id"
-        totals = means_by(ratings, key).selectExpr(key, f"n AS {kind}_n", f"total AS {kind}_total")
-        pairs = pairs.join(totals, key, "left")
+    """Add ``<kind>_n`` and ``<kind>_total`` of both ids. One pass over the ratings gives the totals of both kinds."""
+    totals = stored_lookup(means_by(by_kind(ratings, "stars"), *ENTRY).drop("mean_stars"))
+    for kind in KINDS:
+        renamed = f"id AS {kind}_id", f"n AS {kind}_n", f"total AS {kind}_total"
+        pairs = pairs.join(totals.where(f"kind = '{kind}'").selectExpr(*renamed), f"{kind}_id", "left")
     return pairs

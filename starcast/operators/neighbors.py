@@ -8,69 +8,20 @@ the estimate falls back to a mean.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import NOISE, comparable, denoise
-from starcast.functions.stars import DEFAULT_STARS
+from starcast.functions.numeric import NOISE, denoise
+from starcast.operators.candidates import rated_links
 from starcast.operators.cleaning import PAIR
-from starcast.operators.co_ratings import TERMS, co_rating_sums, every_block, own_block
+from starcast.operators.co_ratings import TERMS, co_rating_sums
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ordering import top_k
 from starcast.operators.similarity import BUSINESS_PAIR, MIN_COMMON, Weighting, with_businesses, with_similarity
-from starcast.runtime import (
-    as_lookup,
-    broadcast_if_small,
-    is_small,
-    materialize_counted,
-    materialize_measured,
-    task_count,
-)
-
-# How an estimate came about, in the order in which the cases are tried.
-BRANCHES = ("default", "cold_user", "cold_item", "no_neighbors", "few_neighbors", "gated", "weighted")
-COLD_BRANCHES = BRANCHES[:3]
-
-# Choosing a route per pair costs a few passes over the ratings and links. It pays off once going through
-# every user's history would give this many times as many rows.
-ROUTING_GAIN = 16
-
-CANDIDATES_PER_TASK = 100_000
-
-_TARGET = ["rater", "a"]
-
-
-@dataclass(frozen=True)
-class VoteRule:
-    """Which neighbours vote, and when their vote is trusted.
-
-    The defaults are deliberately cautious: the five *lowest* weights vote, and their weighted stars must sum
-    to more than 25. So the vote replaces the business's mean only if even the least similar neighbours agree
-    strongly. ``NEAREST`` is the usual method (Sarwar et al., WWW 2001).
-
-    Attributes:
-        k: How many neighbours vote. With fewer there is no vote.
-        min_common: Shared raters that make a rated business a neighbour.
-        lowest: Whether the lowest weights vote, rather than the highest.
-        gate: The vote counts only if the sum of weight times stars is above this.
-        default: The estimate where neither the user nor the business has a rating.
-    """
-
-    k: int = 5
-    min_common: int = MIN_COMMON
-    lowest: bool = True
-    gate: float = 25.0
-    default: float = DEFAULT_STARS
-
-    def __post_init__(self) -> None:
-        if self.k < 1 or self.min_common < 1 or self.gate < 0:
-            raise ValueError("k and min_common must be at least 1, and the gate must not be negative.")
-
-
-CAUTIOUS = VoteRule()
-NEAREST = VoteRule(lowest=False, gate=NOISE)
+from starcast.operators.voting import CAUTIOUS, TARGET, VoteRule, count_votes, decide, select_voters
+from starcast.runtime import as_lookup, materialize_counted, materialize_measured
+from starcast.sources import files
 
 
 @dataclass(frozen=True)
@@ -112,18 +63,33 @@ class NeighborModel:
         links, n_links = materialize_counted(sums.drop(*BUSINESS_PAIR))
         return cls(matrix, links, n_links, min_common, weighting)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NeighborModel:
+        """Read what ``save`` wrote."""
+        saved = files.read_json(spark, f"{path}/links.json")
+        matrix, links = RatingMatrix.load(spark, f"{path}/matrix"), spark.read.parquet(f"{path}/links")
+        return cls(matrix, links, saved["n_links"], saved["min_common"], Weighting(**saved["weighting"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the matrix and the links to a new folder."""
+        self.matrix.save(spark, f"{path}/matrix")
+        self.links.write.parquet(f"{path}/links")
+        facts = {"n_links": self.n_links, "min_common": self.min_common, "weighting": asdict(self.weighting)}
+        files.write_json(spark, f"{path}/links.json", facts)
+
     def estimate(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """Add ``branch`` and the unclamped estimate ``cf_pred`` to rows with a user and a business id."""
         return self.estimate_many(pairs, {"_cf": rule}).select(*pairs.columns, "_cf.*")
 
     def estimate_many(self, pairs: DataFrame, rules: Mapping[str, VoteRule]) -> DataFrame:
         """Add a struct ``(branch, cf_pred)`` per named rule, and both means. Neighbours are found once."""
+        self._require_links(*rules.values())
         located, neighbors, n_rows = self._locate(pairs)
-        votes = as_lookup(self._votes(neighbors, rules), n_rows)
-        rows = located.join(votes, _TARGET, "left").withColumns(
+        votes = as_lookup(count_votes(neighbors, rules), n_rows * len(rules))
+        rows = located.join(votes, TARGET, "left").withColumns(
             {"user_mean": F.expr("user_total / user_n"), "business_mean": F.expr("business_total / business_n")}
         )
-        estimates = (_decide(name, rule).alias(name) for name, rule in rules.items())
+        estimates = (decide(name, rule).alias(name) for name, rule in rules.items())
         return rows.select(*pairs.columns, "user_mean", "business_mean", *estimates)
 
     def estimate_left_out(self, rule: VoteRule = CAUTIOUS) -> DataFrame:
@@ -132,31 +98,33 @@ class NeighborModel:
         Nothing is recomputed per rating; its own terms are subtracted from the sums and the fallback means.
         The means used for centring still include it.
         """
+        self._require_links(rule)
         cells = self.matrix.cells
         targets = cells.where(f"business_n > {rule.min_common}").selectExpr(
             "rater", "business AS a", "user_n", "stars AS stars_a"
         )
         links = self.links.where(f"a < b AND n > {rule.min_common}")
-        reached = self._reach(targets, links, self.matrix.history_squares / 2, one_way=True)
+        reached = rated_links(targets, self.matrix.history_squares, self.matrix, links, self.n_links, one_way=True)
         others = reached.withColumns({name: F.expr(f"{name} - {term}") for name, term in TERMS.items()})
         # Hiding either rating takes the same rater out of the pair, so one weight serves both.
         neighbors = with_similarity(others, self.weighting).selectExpr(
             "rater", "stack(2, a, b, stars_b, b, a, stars_a) AS (a, b, stars_b)", "n", "weight"
         )
-        votes = as_lookup(self._votes(neighbors, {"_cf": rule}), self.matrix.n_ratings)
-        voted = cells.selectExpr("rater", "business AS a", "stars").join(votes, _TARGET, "left")
+        votes = as_lookup(count_votes(neighbors, {"_cf": rule}), self.matrix.n_ratings)
+        voted = cells.selectExpr("rater", "business AS a", "stars").join(votes, TARGET, "left")
         rows = self.matrix.name(voted.withColumnRenamed("a", "business")).withColumns(
             {
                 "user_mean": F.expr("try_divide(user_total - stars, user_n - 1)"),
                 "business_mean": F.expr("try_divide(business_total - stars, business_n - 1)"),
             }
         )
-        return rows.withColumn("_cf", _decide("_cf", rule)).select(*PAIR, "stars", "_cf.*")
+        return rows.withColumn("_cf", decide("_cf", rule)).select(*PAIR, "stars", "_cf.*")
 
     def voters(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """The neighbours selected for each distinct pair, in order, with the user's stars and their weights."""
+        self._require_links(rule)
         _, neighbors, _ = self._locate(pairs)
-        selected = self._select(neighbors, [rule])
+        selected = select_voters(neighbors, [rule])
         names = self.matrix.business_lookup("business AS b", "business_id AS neighbor_id")
         return self.matrix.name(selected.join(names, "b").withColumnRenamed("a", "business")).select(
             *PAIR,
@@ -169,11 +137,12 @@ class NeighborModel:
 
     def tallies(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """For each distinct pair, its counts of candidates and neighbours and its vote before the gate."""
+        self._require_links(rule)
         located, neighbors, n_rows = self._locate(pairs.select(PAIR).distinct())
         neighbors = neighbors.where(f"n >= {rule.min_common}")
-        votes = self._votes(neighbors, {"_cf": rule}).join(neighbors.groupBy(_TARGET).count(), _TARGET)
-        num, den = F.expr("coalesce(_cf_num, 0)"), F.expr("coalesce(_cf_den, 0)")
-        return located.join(as_lookup(votes, n_rows), _TARGET, "left").select(
+        votes = count_votes(neighbors, {"_cf": rule}).join(neighbors.groupBy(TARGET).count(), TARGET)
+        num, den = F.expr("coalesce(_cf.num, 0)"), F.expr("coalesce(_cf.den, 0)")
+        return located.join(as_lookup(votes, n_rows), TARGET, "left").select(
             *PAIR,
             F.expr("coalesce(user_n, 0) AS n_candidates"),
             F.expr("coalesce(count, 0) AS n_neighbors"),
@@ -192,99 +161,10 @@ class NeighborModel:
         known = located.where(f"rater IS NOT NULL AND business_n >= {self.min_common}")
         weights = with_similarity(self.links, self.weighting).select("a", "b", "n", "weight")
         both_ways = weights.union(weights.where("a < b").select("b", "a", "n", "weight"))
-        targets = known.select(*_TARGET, "user_n").distinct()
-        return located, self._reach(targets, both_ways, sizes["n_candidates"]), sizes["n_rows"]
+        targets = known.select(*TARGET, "user_n").distinct()
+        neighbors = rated_links(targets, sizes["n_candidates"], self.matrix, both_ways, 2 * self.n_links)
+        return located, neighbors, sizes["n_rows"]
 
-    def _reach(self, targets: DataFrame, links: DataFrame, n_candidates: float, one_way: bool = False) -> DataFrame:
-        """Join each target ``(rater, a)`` to the links from ``a`` to a business ``b`` that the user rated.
-
-        That is the intersection of two lists, the user's history and the business's links. If the histories
-        add up to many candidates, each target walks the shorter list and looks into the other. Then neither a
-        tireless user nor a business linked to all others multiplies the rows.
-
-        ``links`` runs in both directions, or with ``one_way`` only from the smaller key to the larger.
-        """
-        n_ratings, n_links = self.matrix.n_ratings, self.n_links * (1 if one_way else 2)
-        rated = self.matrix.cells.where(f"business_n >= {self.min_common}").select(
-            "rater", own_block("business").alias("block"), F.expr("business AS b"), F.expr("stars AS stars_b")
-        )
-        if is_small(rated, n_ratings):
-            # No shuffle will spread the targets, and Spark would size their tasks by the few rows going in.
-            tasks = task_count(self.matrix.spark, n_candidates, CANDIDATES_PER_TASK)
-            targets = targets.repartition(tasks, "rater")
-
-        def through_history(some: DataFrame) -> DataFrame:
-            blocks = some.withColumn("block", every_block())
-            candidates = blocks.join(broadcast_if_small(rated, n_ratings), ["rater", "block"])
-            candidates = candidates.where("a < b") if one_way else candidates
-            return candidates.join(as_lookup(links, n_links), ["a", "b"])
-
-        def through_links(some: DataFrame) -> DataFrame:
-            candidates = some.join(broadcast_if_small(links, n_links), "a")
-            return candidates.join(as_lookup(rated, n_ratings), ["rater", "b"])
-
-        if n_candidates <= ROUTING_GAIN * (n_ratings + n_links):
-            return through_history(targets)
-        degrees = links.groupBy("a").agg(F.expr("count(*) AS degree"))
-        routed = targets.join(as_lookup(degrees, self.matrix.n_businesses), "a")
-        return through_history(routed.where("degree >= user_n")).unionByName(
-            through_links(routed.where("degree < user_n"))
-        )
-
-    def _select(self, neighbors: DataFrame, rules: list[VoteRule]) -> DataFrame:
-        """Rank each target's neighbours once per distinct ``(min_common, sign)``, keeping those that vote."""
-        if min(rule.min_common for rule in rules) < self.min_common:
+    def _require_links(self, *rules: VoteRule) -> None:
+        if any(rule.min_common < self.min_common for rule in rules):
             raise ValueError(f"This model links only businesses with {self.min_common} or more shared raters.")
-        rankings = sorted({_ranking(rule) for rule in rules})
-        group = ["spread", *_TARGET]
-        if len(rankings) == 1:
-            columns = [f"{rankings[0][0]} AS min_common", f"{rankings[0][1]} AS sign"]
-        else:
-            values = ", ".join(f"{min_common}, {sign}" for min_common, sign in rankings)
-            columns = [f"stack({len(rankings)}, {values}) AS (min_common, sign)"]
-            group += ["min_common", "sign"]
-        eligible = neighbors.selectExpr(*_TARGET, "b", "stars_b", "n", "weight", *columns).where("n >= min_common")
-        # Spark sorts fastest when the first key alone tells most rows apart, which a hash of both keys does.
-        eligible = eligible.withColumn("spread", F.xxhash64(*_TARGET))
-        order = [comparable(F.expr("sign * weight")), "b"]
-        return top_k(eligible, group, order, max(rule.k for rule in rules), "neighbor_rank")
-
-    def _votes(self, neighbors: DataFrame, rules: Mapping[str, VoteRule]) -> DataFrame:
-        """Per target and rule: ``<name>_voters``, weighted stars ``<name>_num``, weights ``<name>_den``."""
-        sums = []
-        for name, rule in rules.items():
-            min_common, sign = _ranking(rule)
-            voting = f"FILTER (WHERE min_common = {min_common} AND sign = {sign} AND neighbor_rank <= {rule.k})"
-            sums += [
-                F.expr(f"count(*) {voting} AS {name}_voters"),
-                F.expr(f"sum(weight * stars_b) {voting} AS {name}_num"),
-                F.expr(f"sum(abs(weight)) {voting} AS {name}_den"),
-            ]
-        return self._select(neighbors, list(rules.values())).groupBy("spread", *_TARGET).agg(*sums).drop("spread")
-
-
-def fallback_mean(default: float = DEFAULT_STARS) -> Column:
-    """The estimate without a vote, from the columns ``business_mean`` and ``user_mean``."""
-    return F.expr(f"coalesce(business_mean, user_mean, {default}D)")
-
-
-def _ranking(rule: VoteRule) -> tuple[int, int]:
-    return rule.min_common, 1 if rule.lowest else -1
-
-
-def _decide(name: str, rule: VoteRule) -> Column:
-    """The struct ``(branch, cf_pred)`` from a row's two means and its vote under the rule called ``name``."""
-    passes = F.expr(f"{name}_voters = {rule.k}") & (comparable(F.expr(f"{name}_num")) > round(rule.gate / NOISE))
-    branch = F.expr(
-        f"""CASE WHEN user_mean IS NULL AND business_mean IS NULL THEN 'default'
-                 WHEN user_mean IS NULL THEN 'cold_user'
-                 WHEN business_mean IS NULL THEN 'cold_item'
-                 WHEN coalesce({name}_voters, 0) = 0 THEN 'no_neighbors'
-                 WHEN {name}_voters < {rule.k} THEN 'few_neighbors'
-                 ELSE 'gated' END"""
-    )
-    fallback = fallback_mean(rule.default)
-    return F.struct(
-        F.when(passes, "weighted").otherwise(branch).alias("branch"),
-        F.when(passes, F.expr(f"try_divide({name}_num, {name}_den)")).otherwise(fallback).alias("cf_pred"),
-    )

@@ -8,12 +8,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.runtime import materialize
+from starcast.functions.positions import position_in_partition
+from starcast.runtime import materialize, stored_lookup
 
-
-def position_in_partition() -> Column:
-    """A row's position in its partition, from 0: the lower 33 bits of ``monotonically_increasing_id``."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+STRETCH = 10_000
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -33,8 +31,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[Da
 def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0. Unlike a window, this spreads a large group over many tasks."""
     numbered, _ = number_rows(rows, [group, *order_by], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
-    return numbered.join(firsts, group).withColumn(name, F.expr(f"{name} - _first")).drop("_first")
+    # A group's first number is joined back per stretch of rows, so that no join key is hot.
+    numbered = numbered.withColumn("_stretch", F.expr(f"{name} div {STRETCH}"))
+    stretches = numbered.groupBy(group, "_stretch").agg(F.min(name).alias("_first"))
+    firsts = stored_lookup(stretches.withColumn("_first", F.min("_first").over(Window.partitionBy(group))))
+    joined = numbered.join(firsts, [group, "_stretch"])
+    return joined.withColumn(name, F.expr(f"{name} - _first")).drop("_first", "_stretch")
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], k: int, name: str) -> DataFrame:

@@ -111,15 +111,16 @@ def feature_summary(rows: DataFrame, features: Sequence[str], label: str) -> Dat
     values = rows.select(
         F.posexplode(F.array([finite(name) for name in features])).alias("position", "value"),
         F.col(label).alias("label"),
-    )
+    ).withColumn("label", F.expr("if(value IS NULL, NULL, label)"))
     moments = values.groupBy("position").agg(
         F.expr("count(value) AS n_present"),
         F.expr("count(*) - count(value) AS n_missing"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
         F.expr("avg(value) AS mean_value"),
-        F.expr("stddev_pop(value) AS std_value"),
-        F.expr("stddev_pop(label) FILTER (WHERE value IS NOT NULL) AS std_label"),
+        # Merging partial results can leave a constant with a spread of rounding noise.
+        F.expr("if(min(value) = max(value), 0, stddev_pop(value)) AS std_value"),
+        F.expr("if(min(label) = max(label), 0, stddev_pop(label)) AS std_label"),
         F.expr("covar_pop(value, label) AS covariance"),
     )
     moments = moments.withColumn("label_corr", F.expr("try_divide(covariance, std_value * std_label)"))

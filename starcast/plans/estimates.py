@@ -8,7 +8,7 @@ from starcast.operators import means
 from starcast.operators.cleaning import PAIR
 from starcast.operators.factors import FactorModel, OffsetModel
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbors import CAUTIOUS, NEAREST, NeighborModel, VoteRule
+from starcast.operators.voting import CAUTIOUS, NEAREST, VoteRule
 from starcast.plans.workspace import Data, Workspace
 from starcast.runtime import in_parallel, materialize
 from starcast.sources import csv_export
@@ -33,14 +33,13 @@ def cf_predict(
     The table goes to ``output``, by default ``estimates`` in the work folder.
     """
     work = Workspace(spark, data, work_dir)
-    estimated = NeighborModel.fit(work.ratings(), rule.min_common).estimate(work.unlabelled_requests(), rule)
-    return Table(spark, output or work.path("estimates")).replace(estimated)
+    return Table(spark, output or work.path("estimates")).replace(work.estimate(work.unlabelled_requests(), rule))
 
 
-def cf_predict_nearest(spark: SparkSession, data: Data) -> DataFrame:
+def cf_predict_nearest(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Estimate each request the usual way: from its five most similar neighbours, without the high gate."""
-    work = Workspace(spark, data)
-    return work.neighbors.estimate(work.unlabelled_requests(), NEAREST)
+    work = Workspace(spark, data, work_dir)
+    return work.estimate(work.unlabelled_requests(), NEAREST)
 
 
 def cf_predict_leave_one_out(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
@@ -49,15 +48,15 @@ def cf_predict_leave_one_out(spark: SparkSession, data: Data, work_dir: str | No
     return work.store("left_out_estimates", work.neighbors.estimate_left_out())
 
 
-def request_neighbors(spark: SparkSession, data: Data) -> DataFrame:
+def request_neighbors(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Explain each requested pair's estimate by listing the neighbours it selected."""
-    work = Workspace(spark, data)
+    work = Workspace(spark, data, work_dir)
     return work.neighbors.voters(work.unlabelled_requests())
 
 
-def neighbor_votes(spark: SparkSession, data: Data) -> DataFrame:
+def neighbor_votes(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Show for each requested pair how many rated businesses are neighbours, and their vote before the gate."""
-    work = Workspace(spark, data)
+    work = Workspace(spark, data, work_dir)
     return work.neighbors.tallies(work.unlabelled_requests())
 
 
@@ -66,7 +65,7 @@ def write_predictions_csv(
 ) -> DataFrame:
     """Export the nearest-neighbour estimates as a predictions CSV, and return its lines as read back."""
     work = Workspace(spark, data, work_dir)
-    estimates = materialize(cf_predict_nearest(spark, work.inputs).withColumnRenamed("cf_pred", "stars"))
+    estimates = materialize(work.estimate(work.unlabelled_requests(), NEAREST).withColumnRenamed("cf_pred", "stars"))
     output = work.path("nearest_predictions")
     csv_export.write_predictions(estimates, output, single_file)
     return csv_export.read_predictions(spark, output)

@@ -162,9 +162,9 @@ def scoring_matrix(spark: SparkSession, data: Data, work_dir: str | None = None)
     return work.store("scoring_matrix", prepare(work).scoring_matrix(work.unlabelled_requests())).drop("features")
 
 
-def feature_summary(spark: SparkSession, data: Data) -> DataFrame:
+def feature_summary(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Profile the training features that need no fitting: gaps, range, spread and correlation with the stars."""
-    work = Workspace(spark, data)
+    work = Workspace(spark, data, work_dir)
     of_user, of_business = features.PLAIN_USER_FEATURES, features.PLAIN_BUSINESS_FEATURES + features.DAY_FLAGS
     users = features.with_plain_user_features(work.profiles("user")).select("user_id", *of_user)
     businesses = features.with_plain_business_features(work.profiles("business")).select("business_id", *of_business)

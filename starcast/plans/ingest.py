@@ -8,7 +8,7 @@ from starcast.functions.json_fields import sorted_entries
 from starcast.operators import quality
 from starcast.plans.workspace import MAIN_INPUTS, Data, Workspace
 from starcast.runtime import in_parallel, materialize
-from starcast.sources import parsing, schemas
+from starcast.sources import parsing
 
 
 def load_ratings(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
@@ -34,14 +34,14 @@ def parse_rating_lines(spark: SparkSession, data: Data, work_dir: str | None = N
 def parse_user_lines(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Read a JSON-lines export of users into typed fields; broken lines are quarantined with their text."""
     work = Workspace(spark, data, work_dir)
-    parsed = parsing.parse_profile_lines(work.inputs.lines("user_lines"), schemas.USER_PROFILES)
+    parsed = work.inputs.parse_as("user_profiles", work.inputs.lines("user_lines"))
     return _sort_lines(work, "user_lines", parsed)
 
 
 def parse_business_lines(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Read a JSON-lines export of businesses into typed fields; the result lists opening hours by key."""
     work = Workspace(spark, data, work_dir)
-    parsed = parsing.parse_profile_lines(work.inputs.lines("business_lines"), schemas.BUSINESS_PROFILES)
+    parsed = work.inputs.parse_as("business_profiles", work.inputs.lines("business_lines"))
     return _sort_lines(work, "business_lines", parsed).withColumn("hours", sorted_entries("hours"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 from itertools import product
@@ -23,6 +24,8 @@ from starcast.plans.workspace import MAIN_INPUTS, Data, Workspace
 from starcast.runtime import in_parallel, literal_table, materialize
 from starcast.sources import csv_export, versions
 
+log = logging.getLogger(__name__)
+
 
 def train_rating_model(
     spark: SparkSession,
@@ -45,6 +48,7 @@ def train_rating_model(
 def saved_model(work: Workspace) -> HybridModel:
     """Load the published model, training one first if there is none."""
     if not versions.is_published(work.spark, work.model_folder):
+        log.info("There is no model in %s yet; training one", work.model_folder)
         _train(work, TreeSettings(), TENURE_DATE)
     return HybridModel.load(work.spark, versions.current(work.spark, work.model_folder).path)
 
@@ -58,14 +62,21 @@ def _train(work: Workspace, settings: TreeSettings, as_of: date) -> TrainingSet:
     return training
 
 
-def _score(work: Workspace, pairs: DataFrame) -> DataFrame:
-    """Add ``cf_pred``, ``raw_score`` and ``stars`` to rows with both ids, using the saved model."""
+def _score(work: Workspace, pairs: DataFrame, all_links: bool = False) -> DataFrame:
+    """Add ``cf_pred``, ``raw_score`` and ``stars`` to rows with both ids, using the saved model.
+
+    ``all_links`` says that the job links all businesses anyway, as it also does if it has to train.
+    """
+    all_links = all_links or not versions.is_published(work.spark, work.model_folder)
+
+    def estimate() -> DataFrame:
+        return work.neighbors.estimate(pairs) if all_links else work.estimate(pairs)
 
     def load_and_encode() -> tuple[ProfileFeatures, BoostedTrees]:
         model = saved_model(work)
         return model.encoders.encode_for(pairs, work.profiles("user"), work.profiles("business")), model.regressor
 
-    estimates, loaded = in_parallel(work.spark, lambda: work.neighbors.estimate(pairs), load_and_encode)
+    estimates, loaded = in_parallel(work.spark, estimate, load_and_encode)
     return hybrid.predict(estimates, *loaded)
 
 
@@ -102,7 +113,7 @@ def evaluate_predictions(
     """
     work = Workspace(spark, data, work_dir, model_dir)
     output = work.path("predictions")
-    predictions = predict_ratings(spark, work.inputs, work.folder, work.model_folder, output)
+    predictions = predict_ratings(spark, work.inputs, work_dir, work.model_folder, output)
     requests = work.requests().join(predictions.select("line_no", "cf_pred"), "line_no", "left")
     rows = labelled(evaluation.match_predictions(requests, csv_export.read_predictions(spark, output)))
     errors = error("stars")
@@ -153,7 +164,7 @@ def rerank_recommendations(
     lists = recommend.recommend(work.neighbors.matrix, similarity.closest(work.neighbors.links))
     lists = materialize(lists.select(*PAIR, "list_rank"))
     model_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("stars"), "list_rank"))
-    reranked = _score(work, lists).drop("raw_score").withColumn("model_rank", model_rank)
+    reranked = _score(work, lists, all_links=True).drop("raw_score").withColumn("model_rank", model_rank)
     return work.store("reranked_recommendations", reranked)
 
 
@@ -207,9 +218,9 @@ def tune_rating_model(spark: SparkSession, data: Data, work_dir: str | None = No
     return literal_table(spark, lines, schema)
 
 
-def feature_block_ablation(spark: SparkSession, data: Data) -> DataFrame:
+def feature_block_ablation(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Measure what each block of features adds, by training once without it and comparing held-out errors."""
-    work = Workspace(spark, data)
+    work = Workspace(spark, data, work_dir)
     _, training, held_out = _experiment(work)
     mean_label = F.lit(work.neighbors.matrix.mean_stars)
     left_out = {

@@ -33,18 +33,18 @@ def ratings_by_business(spark: SparkSession, data: Data) -> DataFrame:
 
 def center_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Subtract each business's mean from its ratings, the form in which similarity compares them."""
-    return means.center_ratings(Workspace(spark, data).ratings())
+    return means.center_ratings(materialize(Workspace(spark, data).ratings()))
 
 
 def leave_one_out_means(spark: SparkSession, data: Data) -> DataFrame:
     """Give each rating its business's and its user's mean without it, so that neither reveals the rating."""
-    return means.leave_one_out_means(Workspace(spark, data).ratings())
+    return means.leave_one_out_means(materialize(Workspace(spark, data).ratings()))
 
 
 def flag_cold_start(spark: SparkSession, data: Data) -> DataFrame:
     """Mark the requests whose user or business has no rating yet, and those that are already rated."""
     work = Workspace(spark, data)
-    return means.flag_cold_start(work.unlabelled_requests(), work.ratings())
+    return means.flag_cold_start(work.unlabelled_requests(), work.valid_ratings())
 
 
 def holdout_split(

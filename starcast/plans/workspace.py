@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import cached_property
 from os import PathLike
@@ -13,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import cleaning
 from starcast.operators.ids import restrict
 from starcast.operators.neighbors import NeighborModel
+from starcast.operators.similarity import MIN_COMMON
+from starcast.operators.voting import CAUTIOUS, VoteRule
 from starcast.runtime import in_parallel, materialize, once, scratch_folder
-from starcast.sources import files, parsing, versions
+from starcast.sources import parsing, versions
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
 
@@ -47,8 +48,9 @@ class Workspace:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(spark, str(data))
         self.folder = str(work_dir or scratch_folder(spark))
+        self._lasting = bool(work_dir)
         self._model_dir = model_dir or (work_dir and self.path("model"))
-        self._neighbors = once(lambda: NeighborModel.fit(self.ratings()))
+        self._neighbors = once(self._load_or_fit_neighbors)
 
     @cached_property
     def model_folder(self) -> str:
@@ -59,8 +61,7 @@ class Workspace:
         """
         if self._model_dir:
             return str(self._model_dir)
-        state = "\n".join(files.describe(self.spark, self.inputs.path(name)) for name in MAIN_INPUTS)
-        return scratch_folder(self.spark, f"model-{hashlib.sha256(state.encode()).hexdigest()}")
+        return scratch_folder(self.spark, f"model-{self.inputs.fingerprint(*MAIN_INPUTS)}")
 
     def path(self, name: str) -> str:
         """The place of an output."""
@@ -96,15 +97,15 @@ class Workspace:
         elif not self.inputs.is_table(name):
             self.set_aside(name, self.inputs.parsed_profiles(name))
 
-    def publish(self, name: str, fitted: Fitted) -> Fitted:
+    def publish(self, name: str, fitted: Fitted, **facts: str) -> Fitted:
         """Save a fitted encoder or model as the next version of its folder, and hand it back."""
-        with versions.publish(self.spark, self.path(name)) as path:
+        with versions.publish(self.spark, self.path(name), **facts) as path:
             fitted.save(self.spark, path)
         return fitted
 
-    def is_published(self, name: str) -> bool:
-        """Whether anything has been published under ``name``."""
-        return versions.is_published(self.spark, self.path(name))
+    def is_published(self, name: str, **facts: str) -> bool:
+        """Whether anything has been published under ``name``, and last with these ``facts``."""
+        return versions.is_published(self.spark, self.path(name), **facts)
 
     def published(self, name: str) -> str:
         """The path of what was last published under ``name``."""
@@ -120,9 +121,32 @@ class Workspace:
 
     @property
     def neighbors(self) -> NeighborModel:
-        """The neighbour model of the clean ratings, fitted when a job first needs it."""
+        """The neighbour model of the clean ratings, fitted when a job first needs it.
+
+        It is the costliest step of most jobs, so a ``work_dir`` keeps it until the ratings change.
+        """
         return self._neighbors()
 
+    def estimate(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
+        """The neighbour estimates of one batch. Unless all links are at hand, only its businesses' are computed."""
+        if rule.min_common >= MIN_COMMON and self._has_current_neighbors():
+            return self.neighbors.estimate(pairs, rule)
+        return NeighborModel.fit(self.ratings(), rule.min_common, around=pairs).estimate(pairs, rule)
+
+    def _load_or_fit_neighbors(self) -> NeighborModel:
+        if not self._lasting:
+            return NeighborModel.fit(self.ratings())
+        if not self._has_current_neighbors():
+            self.publish("neighbors", NeighborModel.fit(self.ratings()), ratings=self._ratings_state)
+        return NeighborModel.load(self.spark, self.published("neighbors"))
+
+    def _has_current_neighbors(self) -> bool:
+        return self._lasting and self.is_published("neighbors", ratings=self._ratings_state)
+
+    @cached_property
+    def _ratings_state(self) -> str:
+        return self.inputs.fingerprint("ratings")
+
     def requests(self) -> DataFrame:
         """The pairs to score, with ``line_no`` and any ``true_stars``."""
         return cleaning.clean_requests(self.inputs.csv_rows("score_requests"))

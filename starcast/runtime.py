@@ -108,6 +108,15 @@ def as_lookup(table: DataFrame, max_rows: int) -> DataFrame:
     return broadcast_if_small(table, max_rows)
 
 
+def stored_lookup(table: DataFrame) -> DataFrame:
+    """Compute a table with one row per key, such as totals that are to be joined back, and mark it ``as_lookup``.
+
+    Storing it first also matters beyond the broadcast limit: adaptive execution splits a hot key only in a join
+    of two fresh shuffles, not in one that carries on from an aggregation.
+    """
+    return as_lookup(*materialize_counted(table))
+
+
 def task_count(spark: SparkSession, work: float, least_per_task: float) -> int:
     """Number of partitions for a step whose cost Spark cannot tell from the size of its input.
 

@@ -14,6 +14,13 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The streams remember every event, which would outgrow the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 # With little data, a task's time goes into allocating memory pages and loading generated classes.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
@@ -26,7 +33,7 @@ LOCAL_SETTINGS = {
 
 def cluster_session() -> SparkSession:
     """A session that takes its master, resources and ``spark.checkpoint.dir`` from ``spark-submit``."""
-    return SparkSession.builder.appName("starcast").config(map=SETTINGS).getOrCreate()
+    return SparkSession.builder.appName("starcast").config(map=SETTINGS | CLUSTER_SETTINGS).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

@@ -34,12 +34,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def describe(spark: SparkSession, path: str) -> str:
-    """The full path, total size and modification time, which change when the content is replaced."""
-    system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    size = system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A code for the names, sizes and modification times of all files under ``paths``. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +43,23 @@ class Inputs:
 
     An input is ``<name>.parquet`` if that exists and its text form otherwise; either may be one file or a
     folder of files. ``paths`` names inputs that lie elsewhere, for example ``score_requests="today.csv"``.
+    ``json_keys`` gives the key of each profile field that the exports call differently.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str | None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        json_keys: Mapping[str, str] | None = None,
+        **paths: str | PathLike,
+    ) -> None:
         unknown = sorted(set(paths) - set(SCHEMAS))
         if unknown:
             raise ValueError(f"Unknown inputs {unknown}; expected some of {sorted(SCHEMAS)}.")
         self.spark = spark
         self._folder = folder
-        self._paths = {name: str(path).rstrip("/") for name, path in paths.items() if path}
+        self._paths = {name: str(path).rstrip("/") for name, path in paths.items()}
+        self._json_keys = dict(json_keys or {})
         self._text = {name: once(partial(self._read_text, name)) for name in TEXT_SUFFIXES}
 
     def path(self, name: str) -> str:
@@ -93,7 +103,15 @@ class Inputs:
 
     def parsed_profiles(self, name: str) -> DataFrame:
         """Every line of a JSON-lines profile file, with its status."""
-        return parsing.parse_profile_lines(self._text[name]().drop("file_name"), SCHEMAS[name])
+        return self.parse_as(name, self._text[name]().drop("file_name"))
+
+    def parse_as(self, name: str, lines: DataFrame) -> DataFrame:
+        """Parse JSON lines, such as those of a later export, into the fields of the named profile input."""
+        return parsing.parse_profile_lines(lines, SCHEMAS[name], self._json_keys)
+
+    def fingerprint(self, *names: str) -> str:
+        """A code that changes whenever a file of the named inputs does."""
+        return files.fingerprint(self.spark, *map(self.path, names))
 
     def check_schema(self, name: str) -> None:
         """Raise if a Parquet input lacks a column or has it with another type."""

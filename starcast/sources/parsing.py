@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, MapType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, MapType, StructType
 
 from starcast.functions import json_fields
 from starcast.functions.stars import has_ids, is_header, is_id, parse_stars
@@ -45,13 +47,14 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return _with_values(split_csv_lines(lines).withColumn("status", status), lines.columns, values)
 
 
-def parse_profile_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_profile_lines(lines: DataFrame, schema: StructType, json_keys: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``status`` to each JSON ``raw_line`` and, where that is ``ok``, the fields of ``schema``.
 
     A line is ``malformed`` unless it is exactly one JSON object, and ``missing_id`` without a value for the
-    schema's first field. A value of the wrong type nulls that field only.
+    schema's first field. A value of the wrong type nulls that field only. A field's key is its name, unless
+    ``json_keys`` gives another.
     """
-    keys = schema.fieldNames()
+    keys = [(json_keys or {}).get(name, name) for name in schema.names]
     parsed = F.col("_parsed")
     record = F.get(parsed, 0)
     status = (
@@ -59,7 +62,7 @@ def parse_profile_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(~is_id(record[keys[0]]), "missing_id")
         .otherwise(OK)
     )
-    values = {field.name: _typed(record[field.name], field) for field in schema}
+    values = {field.name: _typed(record, key, field.dataType) for key, field in zip(keys, schema)}
     # Filters are not pushed through a generator, so a later filter cannot make Spark parse a line twice.
     once = F.explode_outer(F.array(json_fields.json_object("raw_line", keys)))
     return _with_values(lines.withColumn("_parsed", once).withColumn("status", status), lines.columns, values)
@@ -72,13 +75,14 @@ def newest_profiles(parsed: DataFrame, schema: StructType) -> DataFrame:
     return accepted(parsed).groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, LongType):
+def _typed(record: Column, key: str, data_type: DataType) -> Column:
+    text = record[key]
+    if isinstance(data_type, LongType):
         return json_fields.to_long(text)
-    if isinstance(field.dataType, DoubleType):
+    if isinstance(data_type, DoubleType):
         return json_fields.to_double(text)
-    if isinstance(field.dataType, MapType):
-        return json_fields.to_text_map("raw_line", field.name, text)
+    if isinstance(data_type, MapType):
+        return json_fields.to_text_map("raw_line", key, text)
     return text
 
 

@@ -36,10 +36,7 @@ class Table:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the newest write was this micro-batch."""
-        if batch_id is None:
-            return False
-        newest = next(versions.newest_first(self.spark, self.path), None)
-        return newest is not None and newest.manifest["batch_id"] == batch_id
+        return batch_id is not None and versions.is_published(self.spark, self.path, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned DataFrame."""
@@ -49,6 +46,10 @@ class Table:
         keys = layers[-1].manifest["keys"]
         return _overlay(keys, *map(self._scan, layers)) if keys else self._scan(*layers)
 
+    def rows_for(self, keyed: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``keyed``. While those are few, Spark only scans the table."""
+        return self.read().join(keyed, list(self.keys), "left_semi")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         return self._write(rows, whole=True)

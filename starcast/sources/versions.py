@@ -7,6 +7,7 @@ see half of an output, and nothing has to be deleted. Each folder must have one
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from starcast.sources import files
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 VERSION_NAME = re.compile(r"v[0-9]{8}")
 
@@ -41,16 +44,18 @@ def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
             yield Version(f"{folder}/{name}", files.read_json(spark, manifest))
 
 
-def is_published(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds a complete version."""
-    return any(newest_first(spark, folder))
+def is_published(spark: SparkSession, folder: str, **facts: Any) -> bool:
+    """Whether the folder has a version in use, and that version was published with the given ``facts``."""
+    version = next(newest_first(spark, folder), None)
+    return version is not None and all(version.manifest.get(name) == value for name, value in facts.items())
 
 
 def current(spark: SparkSession, folder: str) -> Version:
     """The version in use."""
-    for version in newest_first(spark, folder):
-        return version
-    raise FileNotFoundError(f"Nothing has been published in {folder}.")
+    version = next(newest_first(spark, folder), None)
+    if version is None:
+        raise FileNotFoundError(f"Nothing has been published in {folder}.")
+    return version
 
 
 @contextmanager
@@ -61,3 +66,4 @@ def publish(spark: SparkSession, folder: str, **manifest: Any) -> Iterator[str]:
     path = f"{folder}/v{number:08d}"
     yield path
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
+    log.info("Published %s", path)

@@ -10,7 +10,7 @@ from starcast.operators.cleaning import PAIR
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import BUSINESS_PAIR, pair_sums
 from starcast.plans.workspace import Data, Workspace
-from starcast.runtime import materialize_counted
+from starcast.runtime import materialize_counted, stored_lookup
 from starcast.sources import parsing
 from starcast.streaming.sinks import add_to_totals, for_each_batch, read_log, run_streams, to_log
 from starcast.streaming.sources import table_stream, upload_stream
@@ -82,7 +82,7 @@ def stream_rating_means(
     totals.read_or_create(lambda: means.means_by(ids.by_kind(stored, "stars"), *ids.ENTRY).drop("mean_stars"))
 
     def apply(current: DataFrame, batch_id: int) -> None:
-        compared = current.join(counted.read().withColumnRenamed("stars", "old_stars"), PAIR, "left")
+        compared = current.join(counted.rows_for(current).withColumnRenamed("stars", "old_stars"), PAIR, "left")
         increments = ids.by_kind(compared, "int(old_stars IS NULL) AS n", "stars - coalesce(old_stars, 0) AS total")
         # The totals come first: until they are written, a replay must still find the ratings as they were.
         add_to_totals(totals, increments, batch_id)
@@ -108,15 +108,15 @@ def stream_co_rating_support(
     support.read_or_create(lambda: _support(stored))
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        known = rated.read()
-        added = events.select(PAIR).distinct().join(known, PAIR, "left_anti").withColumn("initial", F.lit(False))
-        added, n_added = materialize_counted(added)
+        added = events.distinct().join(rated.rows_for(events.distinct()), PAIR, "left_anti")
+        added, n_added = materialize_counted(added.withColumn("initial", F.lit(False)))
         if not n_added:
             return
         # The counts come first: until they are written, a replay must still find these ratings new.
         if not support.has_batch(batch_id):
-            ratings = known.unionByName(added)
-            affected = ids.restrict(ratings, "user_id", ids.restrict(ratings, "business_id", added))
+            ratings = rated.read().unionByName(added)
+            gained = ratings.join(stored_lookup(ids.distinct_ids("business_id", added)), "business_id")
+            affected = ratings.join(stored_lookup(ids.distinct_ids("user_id", gained)), "user_id")
             support.upsert(_support(affected, around=added), batch_id)
         rated.upsert(added, batch_id)
 

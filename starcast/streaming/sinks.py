@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcast.plans.workspace import Workspace
-from starcast.runtime import materialize
+from starcast.runtime import broadcast_if_small, materialize, materialize_counted
 from starcast.sources.tables import Table
 
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
@@ -53,7 +53,8 @@ def add_to_totals(table: Table, increments: DataFrame, batch_id: int) -> None:
     sums = [F.sum(column).alias(column) for column in increments.columns if column not in keys]
     totals = increments.groupBy(keys).agg(*sums)
     if table.exists():
-        totals = _add(totals, table.read(), keys)
+        totals, n_totals = materialize_counted(totals)
+        totals = _add(totals, table.rows_for(broadcast_if_small(totals, n_totals)), keys)
     table.upsert(totals, batch_id)
 
 

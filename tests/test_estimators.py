@@ -29,6 +29,13 @@ def test_size_estimates_are_close_and_blind_to_repeats(spark):
     assert sizes["once"] == sizes["again"] == sizes["all"] == pytest.approx((70_001, 50, 200_000), rel=0.03)
 
 
+def test_a_constant_feature_or_label_has_no_spread_and_no_correlation(spark):
+    rows = spark.range(0, 1000, 1, 7).selectExpr("1e11 / 3 AS same", "if(id % 5 = 3, id, NULL) AS rare", "id % 5 AS y")
+    summary = {row.feature: row for row in quality.feature_summary(rows, ["same", "rare"], "y").collect()}
+    assert (summary["same"].std_value, summary["same"].label_corr) == (0, None)
+    assert (summary["rare"].n_missing, summary["rare"].label_corr) == (800, None)
+
+
 def test_error_quantiles_hold_their_positions(spark, messy):
     errors = run_sql(accuracy_sql.REQUEST_ERRORS, messy).to_pandas()
     groups = {branch: rows.error.abs() for branch, rows in errors.groupby("branch")} | {"all": errors.error.abs()}

@@ -48,6 +48,10 @@ def test_trees_are_walked_in_single_precision_with_defaults_for_gaps(spark, tmp_
     assert [row.raw_score for row in scored] == [row.expected for row in scored]
 
 
+def test_trees_after_the_best_iteration_are_left_out(spark, tmp_path):
+    assert len(ExternalTrees.load(spark, model_file(tmp_path, attributes={"best_iteration": "0"})).trees) == 1
+
+
 @pytest.mark.parametrize(
     "difference",
     [

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from starcast.operators.cleaning import PAIR
-from starcast.operators.similarity import BUSINESS_PAIR
-from starcast.plans import estimates_sql, ingest_sql, maintenance, maintenance_sql, ratings, ratings_sql, similarity_sql
+from starcast.plans import (
+    estimates,
+    estimates_sql,
+    ingest_sql,
+    maintenance,
+    maintenance_sql,
+    ratings,
+    ratings_sql,
+    similarity_sql,
+)
+from starcast.sources import versions
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
 from tests import folders
@@ -16,17 +24,14 @@ from tests.failures import Interrupted, stop_after_writing
 AFTER_ALL_EVENTS = {
     maintenance.merge_rating_events: (
         "merged_ratings",
-        PAIR,
         f"SELECT user_id, business_id, stars, event_id FROM ({maintenance_sql.MERGED_RATINGS})",
     ),
     maintenance.refresh_similarity: (
         "maintained_similarity",
-        BUSINESS_PAIR,
         similarity_sql.similarities(maintenance_sql.MERGED_RATINGS),
     ),
     maintenance.refresh_cf_estimates: (
         "maintained_estimates",
-        ["line_no"],
         f"""SELECT line_no, branch, cf_pred
             FROM ({estimates_sql.estimates(ingest_sql.REQUESTS, maintenance_sql.MERGED_RATINGS)})""",
     ),
@@ -35,7 +40,7 @@ AFTER_ALL_EVENTS = {
 
 @pytest.mark.parametrize("job", AFTER_ALL_EVENTS)
 def test_newer_events_first_then_older_ones_with_a_stop(spark, messy, tmp_path, job):
-    name, keys, sql = AFTER_ALL_EVENTS[job]
+    name, sql = AFTER_ALL_EVENTS[job]
     events = sorted(folders.read_rows(messy, "rating_events"), key=lambda event: event["received_at"])
     older, newer = (
         Inputs(spark, messy, rating_events=folders.deliver(tmp_path / half / "rating_events.parquet", rows))
@@ -46,7 +51,19 @@ def test_newer_events_first_then_older_ones_with_a_stop(spark, messy, tmp_path,
         job(spark, older, str(tmp_path))
     job(spark, older, str(tmp_path))
     expected = run_sql(sql, messy)
-    assert_same_rows(Table(spark, f"{tmp_path}/{name}", keys).read().select(expected.column_names), expected)
+    assert_same_rows(Table(spark, f"{tmp_path}/{name}").read().select(expected.column_names), expected)
+
+
+def test_links_are_reused_until_the_ratings_change(spark, small, tmp_path):
+    data, work_dir = folders.write_tables(tmp_path / "data", base=small), f"{tmp_path}/work"
+    estimates.neighbor_votes(spark, data, work_dir)
+    assert_same_rows(estimates.cf_predict(spark, data, work_dir), run_sql(estimates_sql.REQUEST_ESTIMATES, data))
+    assert len(list(versions.newest_first(spark, f"{work_dir}/neighbors"))) == 1
+
+    folders.write_tables(tmp_path / "data", base=small, ratings=folders.ODD_ROWS["ratings"])
+    hidden = estimates.cf_predict_leave_one_out(spark, data, work_dir)
+    assert_same_rows(hidden, run_sql(estimates_sql.LEFT_OUT_ESTIMATES, data))
+    assert len(list(versions.newest_first(spark, f"{work_dir}/neighbors"))) == 2
 
 
 def test_extending_the_dictionaries_again_adds_nothing(spark, messy, tmp_path):

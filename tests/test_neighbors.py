@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.operators import co_ratings, neighbors, similarity
+from starcast import runtime
+from starcast.operators import candidates, co_ratings, similarity
 from starcast.operators.co_ratings import HoldBack
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbors import CAUTIOUS, NEAREST, NeighborModel, VoteRule
+from starcast.operators.neighbors import NeighborModel
+from starcast.operators.voting import CAUTIOUS, NEAREST, VoteRule
 from starcast.runtime import literal_table
 from tests import brute_force
 from tests.comparing import physical_plan
@@ -140,7 +142,7 @@ def test_any_ratings_and_rule_match_brute_force(spark, ratings, rule):
 def test_the_measures_against_skew_change_no_estimate(cluster_like, monkeypatch):
     monkeypatch.setattr(co_ratings, "TILE", 4)
     monkeypatch.setattr(co_ratings, "DOMINANCE", 1)
-    monkeypatch.setattr(neighbors, "ROUTING_GAIN", 0)
+    monkeypatch.setattr(candidates, "ROUTING_GAIN", 0)
     ratings = skewed_ratings()
     pairs = list(product(["heavy30", "heavy19", "u1", "u2", "u3"], {business for _, business in ratings}))
     model = NeighborModel.fit(as_frame(cluster_like, ratings))
@@ -153,6 +155,17 @@ def test_the_measures_against_skew_change_no_estimate(cluster_like, monkeypatch)
         assert not any(word in plan for word in ("Broadcast", "Cartesian", "Python", "SinglePartition"))
 
 
+def test_a_small_batch_does_not_shuffle_a_large_matrix(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_VALUES", 100)
+    ratings, pairs = skewed_ratings(), [("u1", "b1"), ("u2", "hot"), ("u3", "b7"), ("u0", "b2"), ("new", "b1")]
+    requests = as_pairs(spark, pairs)
+    estimates = NeighborModel.fit(as_frame(spark, ratings), around=requests).estimate(requests, LENIENT)
+    assert not any(join in physical_plan(estimates) for join in ("SortMergeJoin", "ShuffledHashJoin"))
+    rows = estimates.collect()
+    assert len(rows) == len(pairs) and "weighted" in {row.branch for row in rows}
+    assert_matches_brute_force(rows, ratings, LENIENT)
+
+
 @pytest.mark.parametrize(
     ("min_common", "hold_back"), [(3, HoldBack(0, 0)), (3, HoldBack(1, 10)), (3, HoldBack(2, 0)), (5, HoldBack(4, 2))]
 )

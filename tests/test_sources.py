@@ -41,6 +41,12 @@ def test_json_profiles_read_like_their_table(spark, small, tmp_path, name):
     assert_same_rows(from_files.profiles(name), Inputs(spark, small).profiles(name), tolerance=0)
 
 
+def test_a_profile_field_can_come_from_another_key(spark, tmp_path):
+    (tmp_path / "user_profiles.json").write_text('{"user_id": "ann", "joined.on": "2020-01-02", "member_since": "x"}')
+    users = Inputs(spark, str(tmp_path), json_keys={"member_since": "joined.on"}).profiles("user_profiles")
+    assert users.select("user_id", "member_since").collect() == [("ann", "2020-01-02")]
+
+
 def test_a_ratings_file_is_cleaned_and_its_bad_rows_are_kept_with_their_reason(spark, tmp_path):
     lines = ["who,what,stars", "ann,cafe,2.0", "ann,cafe,5,extra", "a,b,4,stars", "ann,cafe,9", ",bar,3", "x"]
     (tmp_path / "ratings.csv").write_text("\n".join(lines))
