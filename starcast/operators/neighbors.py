@@ -23,6 +23,9 @@ from starcast.operators.voting import CAUTIOUS, TARGET, VoteRule, count_votes, d
 from starcast.runtime import as_lookup, materialize_counted, materialize_measured
 from starcast.sources import files
 
+# With less pairing work than this, computing all links is quicker than finding out which are needed.
+WORTH_NARROWING = 100_000_000
+
 
 @dataclass(frozen=True)
 class NeighborModel:
@@ -48,10 +51,12 @@ class NeighborModel:
     ) -> NeighborModel:
         """Link the businesses of clean ratings.
 
-        With ``around``, only the links of those rows' businesses are computed, and the model must be asked
-        about no others.
+        ``around`` promises that the model will be asked only about those rows' businesses, so that the links of
+        all others need not be computed.
         """
         matrix = RatingMatrix.of(ratings)
+        if matrix.history_squares < WORTH_NARROWING:
+            around = None
         loops = matrix.businesses.where(f"business_n >= {min_common}").selectExpr(
             "business AS a",
             "business AS b",

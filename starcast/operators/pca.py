@@ -21,9 +21,9 @@ from starcast.operators.vocabulary import ENTRIES_SCHEMA, Vocabulary
 from starcast.runtime import broadcast_if_small, literal_table, materialize, materialize_measured
 from starcast.sources import files
 
-# Up to this many indicators the covariance matrix is collected and decomposed directly. Beyond it the
-# axes are found by iteration, and nothing as long as the vocabulary leaves the cluster.
-DIRECT_LIMIT = 3000
+# Up to this many indicators the covariance matrix, of at most 300 MB, is collected and decomposed directly.
+# Beyond it the axes are found by iteration, and nothing as long as the vocabulary leaves the cluster.
+DIRECT_LIMIT = 6000
 
 # An eigenvalue this far below the largest is rounding noise: the data has no such dimension.
 RANK_TOLERANCE = 1e-13
@@ -137,20 +137,11 @@ class IndicatorPca:
     @classmethod
     def _fit_directly(cls, sets: DataFrame, n_rows: int, vocabulary: Vocabulary, k: int) -> IndicatorPca:
         entries = sorted(vocabulary.entries.collect(), key=lambda entry: entry.idx)
-        position = {entry.value: entry.idx for entry in entries}
-        together = (
-            sets.selectExpr("explode(members) AS x", "members")
-            .selectExpr("x", "explode(members) AS y")
-            .where("x < y")
-            .groupBy("x", "y")
-            .count()
-            .toArrow()
-        )
-        x, y = ([position[value] for value in together[side].to_pylist()] for side in ("x", "y"))
         counts = np.array([entry.n for entry in entries], dtype=float)
         products = np.diag(counts)
-        products[x, y] = products[y, x] = together["count"].to_numpy()
-        covariance = (n_rows * products - np.outer(counts, counts)) / max(n_rows * (n_rows - 1), 1)
+        x, y, together = (column.to_numpy() for column in _co_occurrences(sets, vocabulary).toArrow().columns)
+        products[x, y] = products[y, x] = together
+        covariance = (n_rows * products - np.outer(counts, counts)) / max(n_rows * (n_rows - 1.0), 1)
         eigenvalues, axes = principal_axes(covariance, k)
         axes = np.rint(axes / LOADING_STEP) * LOADING_STEP
         table = literal_table(
@@ -216,3 +207,12 @@ class IndicatorPca:
             name: denoise(F.expr(f"coalesce({total}, 0) - {offset!r}D"))
             for name, total, offset in zip(outputs, sums, self.offsets)
         }
+
+
+def _co_occurrences(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(x, y, count)``: how many rows hold both values, by their indexes. The vocabulary's size bounds it."""
+    pairs = sets.selectExpr("explode(members) AS x", "members").selectExpr("x", "explode(members) AS y")
+    counted = pairs.where("x < y").groupBy("x", "y").count()
+    for side in ("x", "y"):
+        counted = vocabulary.one_hot(counted, side).drop(side).withColumnRenamed("idx", side)
+    return counted.select("x", "y", "count")

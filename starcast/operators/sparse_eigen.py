@@ -24,7 +24,7 @@ MAX_ITERATIONS = 500
 TOLERANCE = 1e-11
 
 # Search directions that are independent of the others only to this degree are left out.
-INDEPENDENCE = 1e-10
+INDEPENDENCE = 1e-8
 
 
 def leading_eigenvectors(ones: DataFrame, means: DataFrame, n_rows: int, k: int) -> tuple[np.ndarray, DataFrame]:
@@ -37,63 +37,65 @@ def leading_eigenvectors(ones: DataFrame, means: DataFrame, n_rows: int, k: int)
     """
     width = k + SPARE_VECTORS
     start = ", ".join(f"xxhash64(idx, {place}) / pow(2, 63)" for place in range(width))
-    # ``known`` is [mean | directions | their images]; ``fresh`` holds directions still to be multiplied.
-    state = means.selectExpr("idx", "array(mean) AS known", f"array({start}) AS fresh")
-    n_known, eigenvalues = 0, np.zeros(width)
+    state = means.selectExpr("idx", f"array(mean, {start}) AS entries")
+    n_directions, eigenvalues = width, None
     for _ in range(MAX_ITERATIONS):
-        state = materialize(state)
-        # A join would square Spark's guess of the table's size in every iteration; a union only adds to it.
-        parts = state.unionByName(_multiply(ones, state, width), allowMissingColumns=True).groupBy("idx")
-        entries = F.expr("concat(first(known, true), first(fresh, true), first(image, true)) AS entries")
-        columns = materialize(parts.agg(entries))
+        columns = _with_images(materialize(state), ones, n_directions)
         gram = _inner_products(columns)
-        directions, images = _search_space(gram, n_known, width, n_rows)
-        residuals = np.sqrt(np.diag(directions.T @ gram @ directions)[n_known : n_known + k])
-        # No covariance of 0/1 columns has a largest eigenvalue between 0 and 1 / n_rows.
-        negligible = TOLERANCE * max(eigenvalues[0], 1 / n_rows)
-        if n_known and residuals.max() <= negligible:
-            in_rank = eigenvalues[:k] > negligible
-            vector = ", ".join(f"entries[{1 + place}]" if kept else "0D" for place, kept in enumerate(in_rank))
-            return np.where(in_rank, eigenvalues[:k], 0), columns.selectExpr("idx", f"array({vector}) AS vector")
-
-        eigenvalues, best = _best_combinations(directions.T @ gram @ directions, directions.T @ gram @ images, width)
-        if n_known:
-            steps = best.copy()
-            steps[:width] = 0
-            best = np.hstack([best, steps])
-        mean = np.eye(len(gram), 1)
-        fresh = images @ best[:, :width] - directions @ best[:, :width] * eigenvalues
-        state = _recombine(columns, np.hstack([mean, directions @ best, images @ best]), fresh)
-        n_known = best.shape[1]
+        mean, directions, images = _search_space(gram, n_rows)
+        overlap = directions.T @ gram @ directions
+        # The directions are the best vectors so far, the steps that led to them, and last their residuals.
+        if eigenvalues is not None:
+            # No covariance of 0/1 columns has a largest eigenvalue between 0 and 1 / n_rows.
+            negligible = TOLERANCE * max(eigenvalues[0], 1 / n_rows)
+            if np.diag(overlap)[-width:][:k].max() <= negligible**2:
+                return _result(columns, np.where(eigenvalues[:k] > negligible, eigenvalues[:k], 0))
+        eigenvalues, kept = _best_combinations(overlap, directions.T @ gram @ images, width)
+        residuals = images @ kept[:, :width] - directions @ kept[:, :width] * eigenvalues
+        state = _recombine(columns, np.hstack([mean, directions @ kept, residuals]))
+        n_directions = kept.shape[1] + width
     raise ArithmeticError(f"The principal axes did not settle within {MAX_ITERATIONS} iterations.")
 
 
-def _multiply(ones: DataFrame, state: DataFrame, width: int) -> DataFrame:
-    """``(idx, image)``: the fresh directions multiplied by the matrix and then by its transpose."""
-    total = F.expr(f"array({', '.join(f'sum(fresh[{place}])' for place in range(width))})")
-    by_row = ones.join(state, "idx").groupBy("row").agg(total.alias("fresh"))
-    return ones.join(by_row, "row").groupBy("idx").agg(total.alias("image"))
+def _result(columns: DataFrame, eigenvalues: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    vector = ", ".join(f"entries[{place}]" if value else "0D" for place, value in enumerate(eigenvalues, start=1))
+    return eigenvalues, columns.selectExpr("idx", f"array({vector}) AS vector")
 
 
-def _search_space(gram: np.ndarray, n_known: int, width: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """All directions and their images under the covariance, as combinations of the stored columns."""
-    bounds = np.cumsum([1, n_known, n_known, width])
-    mean, known, known_images, fresh, uncentred = np.split(np.eye(len(gram)), bounds, axis=1)
-    fresh_images = (uncentred - n_rows * mean @ (mean.T @ gram @ fresh)) / max(n_rows - 1, 1)
-    return np.hstack([known, fresh]), np.hstack([known_images, fresh_images])
+def _with_images(state: DataFrame, ones: DataFrame, n_directions: int) -> DataFrame:
+    """Extend ``entries``, a mean and directions, by the directions multiplied by the matrix and its transpose."""
+    places = range(1, 1 + n_directions)
+    terms = state.selectExpr("idx", *(f"entries[{place}] AS term_{place}" for place in places))
+    sums = [F.expr(f"sum(coalesce(term_{place}, 0)) AS term_{place}") for place in places]
+    by_row = ones.join(terms, "idx").groupBy("row").agg(*sums)
+    images = ones.join(by_row, "row").groupBy("idx").agg(F.array(sums).alias("images"))
+    # A join would square Spark's guess of the table's size in every iteration; a union only adds to it.
+    both = state.unionByName(images, allowMissingColumns=True).groupBy("idx")
+    return materialize(both.agg(F.expr("concat(first(entries, true), first(images, true)) AS entries")))
+
+
+def _search_space(gram: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean, the directions and their images under the covariance, as combinations of the stored entries."""
+    mean, directions, uncentred = np.split(np.eye(len(gram)), [1, 1 + len(gram) // 2], axis=1)
+    return mean, directions, (uncentred - n_rows * mean @ (mean.T @ gram @ directions)) / max(n_rows - 1, 1)
 
 
 def _best_combinations(overlap: np.ndarray, projected: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The Rayleigh-Ritz step: the orthonormal combinations of the directions with the largest variances."""
+    """The Rayleigh-Ritz step: the ``width`` largest variances, and the combinations of the directions to keep.
+
+    The first ``width`` combinations have those variances, and the others span the step that led to them. All are
+    orthonormal, which keeps the iteration stable as the steps shrink (Hetmaniuk and Lehoucq, J. Comput. Phys. 2006).
+    """
     lengths = np.sqrt(np.diag(overlap))
     scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
     weights, rotation = np.linalg.eigh(overlap * np.outer(scale, scale))
     independent = weights > INDEPENDENCE * weights[-1]
     basis = scale[:, None] * rotation[:, independent] / np.sqrt(weights[independent])
     variances, combinations = np.linalg.eigh(basis.T @ (projected + projected.T) / 2 @ basis)
-    missing = max(width - len(variances), 0)
-    best = (basis @ combinations)[:, ::-1][:, :width]
-    return np.pad(variances[::-1][:width], (0, missing)), np.pad(best, ((0, 0), (0, missing)))
+    best, others = np.split((basis @ combinations)[:, ::-1], [width], axis=1)
+    steps = others @ np.linalg.qr(others.T @ overlap[:, :width])[0]
+    missing = width - best.shape[1]
+    return np.pad(variances[::-1][:width], (0, missing)), np.hstack([np.pad(best, ((0, 0), (0, missing))), steps])
 
 
 def _inner_products(columns: DataFrame) -> np.ndarray:
@@ -108,10 +110,9 @@ def _inner_products(columns: DataFrame) -> np.ndarray:
     return products["product"].to_numpy().reshape(side, side)
 
 
-def _recombine(columns: DataFrame, known: np.ndarray, fresh: np.ndarray) -> DataFrame:
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            block = np.stack(batch["entries"])
-            yield pd.DataFrame({"idx": batch["idx"], "known": list(block @ known), "fresh": list(block @ fresh)})
+def _recombine(columns: DataFrame, combinations: np.ndarray) -> DataFrame:
+    @F.pandas_udf("array<double>")
+    def combine(entries: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(entries) @ combinations))
 
-    return columns.mapInPandas(per_partition, "idx int, known array<double>, fresh array<double>")
+    return columns.withColumn("entries", combine("entries"))

@@ -124,7 +124,7 @@ def task_count(spark: SparkSession, work: float, least_per_task: float) -> int:
     or more than ``TASK_SPAN`` times that.
     """
     usual = max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    most = max(math.ceil(work / least_per_task), 1)
+    most = max(math.ceil(work / least_per_task), 2)
     return min(max(usual, most // TASK_SPAN), most, MAX_TASKS)
 
 

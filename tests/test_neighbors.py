@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast import runtime
-from starcast.operators import candidates, co_ratings, similarity
+from starcast.operators import candidates, co_ratings, neighbors, similarity
 from starcast.operators.co_ratings import HoldBack
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
@@ -157,6 +157,7 @@ def test_the_measures_against_skew_change_no_estimate(cluster_like, monkeypatch)
 
 def test_a_small_batch_does_not_shuffle_a_large_matrix(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_VALUES", 100)
+    monkeypatch.setattr(neighbors, "WORTH_NARROWING", 0)
     ratings, pairs = skewed_ratings(), [("u1", "b1"), ("u2", "hot"), ("u3", "b7"), ("u0", "b2"), ("new", "b1")]
     requests = as_pairs(spark, pairs)
     estimates = NeighborModel.fit(as_frame(spark, ratings), around=requests).estimate(requests, LENIENT)

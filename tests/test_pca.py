@@ -55,6 +55,13 @@ def test_equally_frequent_values_tie(spark, tmp_path, direct_limit):
     assert (scores[:60] == scores[60:120]).all()
 
 
+def test_the_iteration_settles_with_one_dominant_value_and_many_alike(spark, tmp_path):
+    rare = np.random.default_rng(5).integers(0, 200, 600)
+    sets = [{"capital"}] * 6000 + [{f"v{value}"} for value in rare]
+    _, scores = project_sets(spark, sets, 0, tmp_path)
+    brute_force.assert_principal(scores, brute_force.indicators(sets))
+
+
 @pytest.mark.parametrize("sets", [[{"a"}], [set(), set()], [{"a", "b"}] * 3])
 def test_without_variance_all_components_are_zero(spark, tmp_path, sets):
     spectrum, scores = project_sets(spark, sets, DIRECT_LIMIT, tmp_path)
