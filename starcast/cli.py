@@ -97,8 +97,8 @@ def _run(options: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the jobs."""
-    for name, job in jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    lines = (f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+    print("\n".join(lines).replace("``", ""))
 
 
 def _inputs(options: Namespace, folder: str | None, **paths: str) -> Inputs:

@@ -21,47 +21,53 @@ CANDIDATES_PER_TASK = 100_000
 
 
 def rated_links(
-    targets: DataFrame,
-    n_candidates: float,
-    matrix: RatingMatrix,
-    links: DataFrame,
-    n_links: int,
-    one_way: bool = False,
+    targets: DataFrame, n_candidates: float, matrix: RatingMatrix, links: DataFrame, n_links: int, both_ways: bool
 ) -> DataFrame:
     """Join each target to the links from ``a`` to a business ``b`` that the user rated, adding ``stars_b``.
 
     Args:
         targets: Distinct ``(rater, a)`` with ``user_n``, the length of the user's history.
         n_candidates: At least the sum of those lengths.
-        links: At most ``n_links`` rows with distinct ``(a, b)``.
-        one_way: Whether all links have ``a < b``, which rules out half of the candidates before any shuffle.
+        links: At most ``n_links`` rows with distinct keys ``a <= b``.
+        both_ways: Whether a link also leads from ``b`` to ``a``, with its other columns unchanged. If not,
+            links from a business to itself are not followed either.
     """
     rated = matrix.cells.select(
         "rater", own_block("business").alias("block"), F.expr("business AS b"), F.expr("stars AS stars_b")
     )
-    routing_limit = ROUTING_GAIN * (matrix.n_ratings + n_links)
+    by_ends = links.withColumnsRenamed({"a": "low", "b": "high"})
+    is_linked = F.expr("low = least(a, b) AND high = greatest(a, b)")
+
+    def possible(candidates: DataFrame) -> DataFrame:
+        return candidates if both_ways else candidates.where("a < b")
+
+    def through_history(some: DataFrame) -> DataFrame:
+        blocks = some.withColumn("block", every_block())
+        candidates = possible(blocks.join(broadcast_if_small(rated, matrix.n_ratings), ["rater", "block"]))
+        return candidates.join(as_lookup(by_ends, n_links), is_linked).drop("low", "high")
+
+    routing_limit = ROUTING_GAIN * (matrix.n_ratings + 2 * n_links)
     if is_small(rated, matrix.n_ratings):
         # No shuffle will spread the targets, and Spark would size their tasks by the few rows going in.
         tasks = task_count(matrix.spark, min(n_candidates, routing_limit), CANDIDATES_PER_TASK)
         targets = targets.repartition(tasks, "rater")
     elif is_small(rated, n_candidates):
         # A small batch is sent to the ratings and the links, which are then only scanned.
-        return F.broadcast(F.broadcast(targets).join(rated, "rater")).join(links, ["a", "b"])
-
-    def through_history(some: DataFrame) -> DataFrame:
-        blocks = some.withColumn("block", every_block())
-        candidates = blocks.join(broadcast_if_small(rated, matrix.n_ratings), ["rater", "block"])
-        candidates = candidates.where("a < b") if one_way else candidates
-        return candidates.join(as_lookup(links, n_links), ["a", "b"])
-
-    def through_links(some: DataFrame) -> DataFrame:
-        candidates = some.join(broadcast_if_small(links, n_links), "a")
-        return candidates.join(as_lookup(rated, matrix.n_ratings), ["rater", "b"])
-
-    if n_candidates / (2 if one_way else 1) <= routing_limit:
+        candidates = possible(F.broadcast(targets).join(rated, "rater"))
+        return F.broadcast(candidates).join(by_ends, is_linked).drop("low", "high")
+    if n_candidates <= routing_limit:
         return through_history(targets)
+
     # Each target walks its shorter list and looks into the other, so neither a tireless user nor a business
     # linked to all others multiplies the rows.
-    degrees = stored_lookup(links.groupBy("a").agg(F.expr("count(*) AS degree")))
+    outgoing = links
+    if both_ways:
+        outgoing = links.unionByName(by_ends.where("low < high").withColumnsRenamed({"high": "a", "low": "b"}))
+    degrees = stored_lookup(outgoing.groupBy("a").agg(F.expr("count(*) AS degree")))
     routed = materialize(targets.join(degrees, "a"))
-    return through_history(routed.where("degree >= user_n")).unionByName(through_links(routed.where("degree < user_n")))
+    through_links = (
+        routed.where("degree < user_n")
+        .join(broadcast_if_small(outgoing, 2 * n_links), "a")
+        .join(as_lookup(rated, matrix.n_ratings), ["rater", "b"])
+    )
+    return through_history(routed.where("degree >= user_n")).unionByName(through_links)

@@ -109,7 +109,7 @@ class NeighborModel:
             "rater", "business AS a", "user_n", "stars AS stars_a"
         )
         links = self.links.where(f"a < b AND n > {rule.min_common}")
-        reached = rated_links(targets, self.matrix.history_squares, self.matrix, links, self.n_links, one_way=True)
+        reached = rated_links(targets, self.matrix.history_squares, self.matrix, links, self.n_links, both_ways=False)
         others = reached.withColumns({name: F.expr(f"{name} - {term}") for name, term in TERMS.items()})
         # Hiding either rating takes the same rater out of the pair, so one weight serves both.
         neighbors = with_similarity(others, self.weighting).selectExpr(
@@ -165,9 +165,8 @@ class NeighborModel:
         )
         known = located.where(f"rater IS NOT NULL AND business_n >= {self.min_common}")
         weights = with_similarity(self.links, self.weighting).select("a", "b", "n", "weight")
-        both_ways = weights.union(weights.where("a < b").select("b", "a", "n", "weight"))
         targets = known.select(*TARGET, "user_n").distinct()
-        neighbors = rated_links(targets, sizes["n_candidates"], self.matrix, both_ways, 2 * self.n_links)
+        neighbors = rated_links(targets, sizes["n_candidates"], self.matrix, weights, self.n_links, both_ways=True)
         return located, neighbors, sizes["n_rows"]
 
     def _require_links(self, *rules: VoteRule) -> None:

@@ -16,7 +16,10 @@ from starcast.sources.tables import Table
 
 
 def baseline_predict(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate each request by its business's mean, else its user's, else a constant."""
+    """Estimate each request by its business's mean, else its user's, else a constant.
+
+    Returns each request with its ``estimate`` and its ``basis``: ``business``, ``user`` or ``default``.
+    """
     work = Workspace(spark, data)
     return means.mean_estimates(work.unlabelled_requests(), work.ratings())
 
@@ -30,32 +33,47 @@ def cf_predict(
 ) -> DataFrame:
     """Store the neighbour estimate of every request; ``branch`` says whether a vote or a fallback decided.
 
-    The table goes to ``output``, by default ``estimates`` in the work folder.
+    The table goes to ``output``, by default ``estimates`` in the work folder. It has one row per request, repeats
+    included: ``(line_no, user_id, business_id, branch, cf_pred)``.
     """
     work = Workspace(spark, data, work_dir)
     return Table(spark, output or work.path("estimates")).replace(work.estimate(work.unlabelled_requests(), rule))
 
 
 def cf_predict_nearest(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Estimate each request the usual way: from its five most similar neighbours, without the high gate."""
+    """Estimate each request the usual way: from its five most similar neighbours, without the high gate.
+
+    Returns the columns of ``cf_predict``. Negative weights can take an estimate below one star.
+    """
     work = Workspace(spark, data, work_dir)
     return work.estimate(work.unlabelled_requests(), NEAREST)
 
 
 def cf_predict_leave_one_out(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store the estimate of every rating with that rating hidden: the feature that the regressor trains on."""
+    """Store the estimate of every rating with that rating hidden: the feature that the regressor trains on.
+
+    Returns ``(user_id, business_id, stars, branch, cf_pred)``.
+    """
     work = Workspace(spark, data, work_dir)
     return work.store("left_out_estimates", work.neighbors.estimate_left_out())
 
 
 def request_neighbors(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Explain each requested pair's estimate by listing the neighbours it selected."""
+    """Explain each requested pair's estimate by listing the neighbours it selected.
+
+    Returns up to five rows per distinct pair, lowest weight first, with ``neighbor_rank``, ``neighbor_id``, the
+    user's ``neighbor_stars``, ``n_shared`` raters and ``weight``.
+    """
     work = Workspace(spark, data, work_dir)
     return work.neighbors.voters(work.unlabelled_requests())
 
 
 def neighbor_votes(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Show for each requested pair how many rated businesses are neighbours, and their vote before the gate."""
+    """Show for each requested pair how many rated businesses are neighbours, and their vote before the gate.
+
+    Returns each distinct pair with ``n_candidates``, ``n_neighbors``, the voters' weighted stars ``num``, their
+    absolute weights ``den`` and the ratio ``vote``.
+    """
     work = Workspace(spark, data, work_dir)
     return work.neighbors.tallies(work.unlabelled_requests())
 
@@ -63,7 +81,10 @@ def neighbor_votes(spark: SparkSession, data: Data, work_dir: str | None = None)
 def write_predictions_csv(
     spark: SparkSession, data: Data, work_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Export the nearest-neighbour estimates as a predictions CSV, and return its lines as read back."""
+    """Export the nearest-neighbour estimates as a predictions CSV, and return its lines as read back.
+
+    Returns ``(row_no, user_id, business_id, stars)``, the stars limited to the star range.
+    """
     work = Workspace(spark, data, work_dir)
     estimates = materialize(work.estimate(work.unlabelled_requests(), NEAREST).withColumnRenamed("cf_pred", "stars"))
     output = work.path("nearest_predictions")
@@ -72,13 +93,20 @@ def write_predictions_csv(
 
 
 def bias_baseline_predict(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate each request from the overall mean, its user's generosity and its business's appeal."""
+    """Estimate each request from the overall mean, its user's generosity and its business's appeal.
+
+    Returns each request with ``user_offset``, ``business_offset`` and their sum with the mean, ``stars``.
+    """
     work = Workspace(spark, data)
     return OffsetModel.fit(RatingMatrix.of(work.ratings())).predict(work.unlabelled_requests())
 
 
 def latent_factor_predict(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Learn and store ten factors per user and business, and predict from them; unrated ids get the means."""
+    """Learn and store ten factors per user and business, and predict from them; unrated ids get the means.
+
+    Returns each request with the estimate from the means, ``baseline``, and with ``stars``, whose ``basis`` is
+    ``factors`` or ``baseline``.
+    """
     work = Workspace(spark, data, work_dir)
     matrix = RatingMatrix.of(work.ratings())
     fitted = FactorModel.fit(matrix)

@@ -25,7 +25,10 @@ from starcast.sources.schemas import COMPLIMENTS
 
 
 def category_vocabulary(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Save and list all business categories, each with its index and its number of businesses."""
+    """Save and list all business categories, each with its index and its number of businesses.
+
+    Returns ``(category, idx, n_businesses)``, numbered in byte order.
+    """
     work = Workspace(spark, data, work_dir)
     vocabulary = work.publish("category_vocabulary", _fit_categories(work.profiles_in_use("business", "categories")))
     return vocabulary.entries.selectExpr("value AS category", "idx", "n AS n_businesses")
@@ -44,7 +47,10 @@ def _fit_categories(profiles: DataFrame) -> Vocabulary:
 
 
 def city_one_hot(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Encode each business's city as the one indicator ``idx`` among ``width``, and save the cities."""
+    """Encode each business's city as the one indicator ``idx`` among ``width``, and save the cities.
+
+    Cities are numbered in byte order and compared exactly. ``idx`` is null for a business without a city.
+    """
     work = Workspace(spark, data, work_dir)
     profiles = work.profiles_in_use("business", "city")
     vocabulary = work.publish("city_vocabulary", Vocabulary.fit(profiles, "city"))
@@ -52,7 +58,10 @@ def city_one_hot(spark: SparkSession, data: Data, work_dir: str | None = None) -
 
 
 def state_dummies(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Encode each business's state as one flag per state but the last, and save the states."""
+    """Encode each business's state as one flag per state but the last, and save the states.
+
+    The last state is left out because the other flags imply it. Returns ``(business_id, state, state_flags)``.
+    """
     work = Workspace(spark, data, work_dir)
     profiles = work.profiles_in_use("business", "state")
     vocabulary = work.publish("state_vocabulary", Vocabulary.fit(profiles, "state"))
@@ -60,7 +69,10 @@ def state_dummies(spark: SparkSession, data: Data, work_dir: str | None = None)
 
 
 def compliment_pca(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Reduce each user's eleven correlated compliment counters to five components, and save the axes."""
+    """Reduce each user's eleven correlated compliment counters to five components, and save the axes.
+
+    Returns ``user_id`` and ``compliment_0`` to ``compliment_4``, by falling variance.
+    """
     work = Workspace(spark, data, work_dir)
     profiles = work.profiles_in_use("user", *COMPLIMENTS)
     pca = work.publish("compliment_pca", features.fit_compliment_pca(profiles))
@@ -68,7 +80,10 @@ def compliment_pca(spark: SparkSession, data: Data, work_dir: str | None = None)
 
 
 def city_pca(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Reduce each business's city indicators to ten components, and save the axes."""
+    """Reduce each business's city indicators to ten components, and save the axes.
+
+    Returns ``business_id``, ``city`` and ``city_0`` to ``city_9``, by falling variance.
+    """
     work = Workspace(spark, data, work_dir)
     profiles = work.profiles_in_use("business", "city")
     pca = work.publish("city_pca", features.fit_city_pca(profiles))
@@ -77,7 +92,10 @@ def city_pca(spark: SparkSession, data: Data, work_dir: str | None = None) -> Da
 
 
 def category_pca(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Reduce each business's category indicators to ten components, and save the axes."""
+    """Reduce each business's category indicators to ten components, and save the axes.
+
+    Returns ``business_id`` and ``category_0`` to ``category_9``, by falling variance.
+    """
     work = Workspace(spark, data, work_dir)
     profiles = work.profiles_in_use("business", "categories")
     pca = work.publish("category_pca", features.fit_category_pca(profiles))
@@ -85,7 +103,10 @@ def category_pca(spark: SparkSession, data: Data, work_dir: str | None = None) -
 
 
 def pca_explained_variance(spark: SparkSession, data: Data) -> DataFrame:
-    """Show how much of the compliment, city and category variance each kept component retains."""
+    """Show how much of the compliment, city and category variance each kept component retains.
+
+    Returns ``(block, component, n_inputs, eigenvalue, share, cumulative_share)``.
+    """
     work = Workspace(spark, data)
     businesses = work.profiles_in_use("business", "city", "categories")
     fitted = in_parallel(
@@ -111,7 +132,10 @@ def pca_explained_variance(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def user_feature_table(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store the model's 13 features of each user, and save the encoder that later profiles must go through."""
+    """Store the model's 13 features of each user, and save the encoder that later profiles must go through.
+
+    Returns ``user_id`` and ``features.USER_FEATURES``.
+    """
     work = Workspace(spark, data, work_dir)
     work.set_invalid_rows_aside("user_profiles")
     profiles = work.profiles_in_use("user")
@@ -119,7 +143,10 @@ def user_feature_table(spark: SparkSession, data: Data, work_dir: str | None = N
 
 
 def business_feature_table(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store each business's stars, place, city, state, categories and open days as numbers; save the encoder."""
+    """Store each business's stars, place, city, state, categories and open days as numbers; save the encoder.
+
+    Returns ``business_id`` and ``features.BUSINESS_FEATURES``.
+    """
     work = Workspace(spark, data, work_dir)
     work.set_invalid_rows_aside("business_profiles")
     profiles = work.profiles_in_use("business")
@@ -142,7 +169,8 @@ def prepare(work: Workspace, as_of: date = TENURE_DATE) -> Preparation:
 def training_matrix(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Store every rating with its features, also as one vector, together with their names and the encoders.
 
-    This is all that training needs, here or in another tool.
+    This is all that training needs, here or in another tool. Returns both ids, the label ``stars`` and
+    ``features.FEATURE_COLUMNS``.
     """
     work = Workspace(spark, data, work_dir)
     prepared = prepare(work)
@@ -157,13 +185,19 @@ def training_matrix(spark: SparkSession, data: Data, work_dir: str | None = None
 
 
 def scoring_matrix(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store every request with its features, also as one vector laid out as in the training matrix."""
+    """Store every request with its features, also as one vector laid out as in the training matrix.
+
+    Returns ``line_no``, both ids and ``features.FEATURE_COLUMNS``; those of a missing profile are null.
+    """
     work = Workspace(spark, data, work_dir)
     return work.store("scoring_matrix", prepare(work).scoring_matrix(work.unlabelled_requests())).drop("features")
 
 
 def feature_summary(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Profile the training features that need no fitting: gaps, range, spread and correlation with the stars."""
+    """Profile the training features that need no fitting: gaps, range, spread and correlation with the stars.
+
+    Returns one row per feature, over the training rows, so a profile weighs as much as it has ratings.
+    """
     work = Workspace(spark, data, work_dir)
     of_user, of_business = features.PLAIN_USER_FEATURES, features.PLAIN_BUSINESS_FEATURES + features.DAY_FLAGS
     users = features.with_plain_user_features(work.profiles("user")).select("user_id", *of_user)

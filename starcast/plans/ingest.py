@@ -12,34 +12,52 @@ from starcast.sources import parsing
 
 
 def load_ratings(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store each pair's last valid rating. Headers are dropped and invalid rows quarantined with a reason."""
+    """Store each pair's last valid rating. Headers are dropped and invalid rows quarantined with a reason.
+
+    Returns ``(user_id, business_id, stars, line_no, n_lines)``: the line that counts, and how many valid lines the
+    pair has.
+    """
     work = Workspace(spark, data, work_dir)
     work.set_invalid_rows_aside("ratings")
     return work.store("clean_ratings", work.ratings())
 
 
 def load_requests(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store the pairs to score with their order, repeats and true ratings. Rows without an id are quarantined."""
+    """Store the pairs to score with their order, repeats and true ratings. Rows without an id are quarantined.
+
+    Returns ``(line_no, user_id, business_id, true_stars)``; ``true_stars`` is null unless it is well formed.
+    """
     work = Workspace(spark, data, work_dir)
     work.set_invalid_rows_aside("score_requests")
     return work.store("requests", work.requests())
 
 
 def parse_rating_lines(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Say of each uploaded line whether it is a rating, a header or why it is rejected, and store both kinds."""
+    """Say of each uploaded line whether it is a rating, a header or why it is rejected, and store both kinds.
+
+    Returns every line's ``line_no``, ``file_name`` and ``status`` (``ok``, ``header``, ``short``, ``missing_id`` or
+    ``bad_stars``), with both ids and the stars where it is ``ok``.
+    """
     work = Workspace(spark, data, work_dir)
     return _sort_lines(work, "rating_lines", parsing.parse_rating_lines(work.inputs.lines("rating_lines")))
 
 
 def parse_user_lines(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Read a JSON-lines export of users into typed fields; broken lines are quarantined with their text."""
+    """Read a JSON-lines export of users into typed fields; broken lines are quarantined with their text.
+
+    Returns every line's ``line_no`` and ``status`` (``ok``, ``malformed`` or ``missing_id``), with the profile's
+    fields where it is ``ok``.
+    """
     work = Workspace(spark, data, work_dir)
     parsed = work.inputs.parse_as("user_profiles", work.inputs.lines("user_lines"))
     return _sort_lines(work, "user_lines", parsed)
 
 
 def parse_business_lines(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Read a JSON-lines export of businesses into typed fields; the result lists opening hours by key."""
+    """Read a JSON-lines export of businesses into typed fields; the result lists opening hours by key.
+
+    Returns every line's ``line_no`` and ``status``, as ``parse_user_lines`` does, with the profile's fields.
+    """
     work = Workspace(spark, data, work_dir)
     parsed = work.inputs.parse_as("business_profiles", work.inputs.lines("business_lines"))
     return _sort_lines(work, "business_lines", parsed).withColumn("hours", sorted_entries("hours"))
@@ -59,7 +77,8 @@ def _sort_lines(work: Workspace, name: str, parsed: DataFrame) -> DataFrame:
 def validate_inputs(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Count the rows of the four main inputs that a run would drop, replace or find incomplete.
 
-    Raises if an input lacks a column or has it with another type.
+    Raises if an input lacks a column or has it with another type. Returns ``(check_name, n_rows, n_failed)`` for
+    each of ten checks.
     """
     work = Workspace(spark, data, work_dir)
     for name in MAIN_INPUTS:
@@ -74,13 +93,21 @@ def validate_inputs(spark: SparkSession, data: Data, work_dir: str | None = None
 
 
 def profile_coverage(spark: SparkSession, data: Data) -> DataFrame:
-    """Show how many ratings and requests have both profiles, one or none; the model must guess the rest."""
+    """Show how many ratings and requests have both profiles, one or none; the model must guess the rest.
+
+    Returns ``n_rows``, ``n_users`` and ``n_businesses`` for each ``source`` and each of the four cases, empty ones
+    too.
+    """
     work = Workspace(spark, data)
     sources = {"rating": work.ratings(), "request": work.requests()}
     return quality.profile_coverage(sources, work.profiles("user"), work.profiles("business"))
 
 
 def approx_distinct_ids(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate the distinct users, businesses and pairs in one scan, to size a run before starting it."""
+    """Estimate the distinct users, businesses and pairs in one scan, to size a run before starting it.
+
+    Returns the exact ``n_rows`` and the estimated ``n_users``, ``n_businesses`` and ``n_pairs`` for the sources
+    ``rating``, ``request`` and ``both``.
+    """
     work = Workspace(spark, data)
     return quality.approx_sizes({"rating": work.valid_ratings(), "request": work.requests()}, together="both")

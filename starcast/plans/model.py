@@ -35,12 +35,15 @@ def train_rating_model(
     settings: TreeSettings = TreeSettings(),
     as_of: date = TENURE_DATE,
 ) -> DataFrame:
-    """Train the model and publish it with its encoders. Returns each rating with its score, ``fitted``.
+    """Train the model on all clean ratings and publish it with its encoders. Invalid input rows are quarantined.
 
-    The scores come from the model as loaded again, so they show what later runs will get.
+    Returns ``(user_id, business_id, stars, cf_pred, fitted)``. The unclamped score ``fitted`` comes from the model
+    as loaded again, so it shows what later runs will get.
     """
     work = Workspace(spark, data, work_dir, model_dir)
-    training = _train(work, settings, as_of)
+    training, _ = in_parallel(
+        spark, lambda: _train(work, settings, as_of), lambda: work.set_invalid_rows_aside(*MAIN_INPUTS)
+    )
     scored = saved_model(work).regressor.score_inputs(training.rows)
     return scored.selectExpr(*PAIR, "stars", "cf_pred", "raw_score AS fitted")
 
@@ -90,9 +93,9 @@ def predict_ratings(
 ) -> DataFrame:
     """The whole job: predict the stars of every request and export them as CSV, in request order.
 
-    Invalid input rows are quarantined, and the saved model is used, or trained first if there is none.
-    ``output``, by default ``predictions`` in the work folder, and ``single_file`` are as in
-    ``csv_export.write_predictions``.
+    Invalid input rows are quarantined, and the saved model is used, or trained first if there is none. ``output``,
+    by default ``predictions`` in the work folder, and ``single_file`` are as in ``csv_export.write_predictions``.
+    Returns ``(line_no, user_id, business_id, cf_pred, stars)``.
     """
     work = Workspace(spark, data, work_dir, model_dir)
     predictions, _ = in_parallel(
@@ -109,7 +112,9 @@ def evaluate_predictions(
 ) -> DataFrame:
     """Run the whole job and report on the CSV it wrote: absolute errors by bucket, and the overall error.
 
-    Raises unless the file holds exactly one prediction for every request.
+    Raises unless the file holds exactly one prediction for every request. Returns
+    ``(bucket, n, n_total, rmse, cf_rmse)`` for five whole-star buckets; ``cf_rmse`` is the error of the neighbour
+    estimate alone.
     """
     work = Workspace(spark, data, work_dir, model_dir)
     output = work.path("predictions")
@@ -123,7 +128,10 @@ def evaluate_predictions(
 def score_with_saved_model(
     spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score a later batch, the distinct pairs of the rating events, with the saved model, refitting nothing."""
+    """Score a later batch, the distinct pairs of the rating events, with the saved model, refitting nothing.
+
+    Stores and returns ``(user_id, business_id, cf_pred, raw_score, stars)``.
+    """
     work = Workspace(spark, data, work_dir, model_dir)
     pairs = work.inputs.table("rating_events").where(has_ids()).select(PAIR).distinct()
     return work.store("scores", _score(work, pairs))
@@ -159,7 +167,11 @@ def score_with_external_model(
 def rerank_recommendations(
     spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Reorder each user's recommended businesses by the stars that the full model predicts, and store them."""
+    """Reorder each user's recommended businesses by the stars that the full model predicts, and store them.
+
+    Returns ``(user_id, business_id, list_rank, cf_pred, stars, model_rank)``: the old and the new place in the
+    list.
+    """
     work = Workspace(spark, data, work_dir, model_dir)
     lists = recommend.recommend(work.neighbors.matrix, similarity.closest(work.neighbors.links))
     lists = materialize(lists.select(*PAIR, "list_rank"))
@@ -171,7 +183,10 @@ def rerank_recommendations(
 def feature_importance(
     spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Rank the saved model's features by how much of the error their splits remove, and mark the top ten."""
+    """Rank the saved model's features by how much of the error their splits remove, and mark the top ten.
+
+    Returns ``(feature_no, feature, importance, importance_rank, top_ten)``; the importances sum to 1.
+    """
     regressor = saved_model(Workspace(spark, data, work_dir, model_dir)).regressor
     shares = regressor.importances()
     ranking = sorted(range(len(shares)), key=lambda number: (-shares[number], number))
@@ -186,7 +201,8 @@ def feature_importance(
 def tune_rating_model(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
     """Choose the depth and number of trees, and publish the chosen model as ``tuned_model``.
 
-    Labelled requests on even lines make the choice; those on odd lines only report the error.
+    Labelled requests on even lines make the choice; those on odd lines only report the error. Returns one row per
+    setting with both errors and ``chosen``.
     """
     work = Workspace(spark, data, work_dir)
     encoders, training, held_out = _experiment(work)
@@ -219,7 +235,11 @@ def tune_rating_model(spark: SparkSession, data: Data, work_dir: str | None = No
 
 
 def feature_block_ablation(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Measure what each block of features adds, by training once without it and comparing held-out errors."""
+    """Measure what each block of features adds, by training once without it and comparing held-out errors.
+
+    Returns ``(variant, n_features, n, rmse, mean_rmse)``; ``mean_rmse`` is the error of always predicting the mean
+    rating.
+    """
     work = Workspace(spark, data, work_dir)
     _, training, held_out = _experiment(work)
     mean_label = F.lit(work.neighbors.matrix.mean_stars)
@@ -252,7 +272,10 @@ def _experiment(work: Workspace) -> tuple[Encoders, TrainingSet, DataFrame]:
 
 
 def linear_stack_predict(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Predict by a least-squares blend of the neighbour estimate and both profile averages; save the blend."""
+    """Predict by a least-squares blend of the neighbour estimate and both profile averages; save the blend.
+
+    It is a yardstick for the trees that can be read and explained. Returns the columns of ``predict_ratings``.
+    """
     work = Workspace(spark, data, work_dir)
     users = work.profiles("user").select("user_id", "average_stars")
     businesses = work.profiles("business").selectExpr("business_id", "stars AS business_stars")

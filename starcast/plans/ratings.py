@@ -12,37 +12,58 @@ from starcast.sources import csv_export, versions
 
 
 def business_means(spark: SparkSession, data: Data) -> DataFrame:
-    """Count and average each business's ratings; that mean is the usual fallback of an estimate."""
+    """Count and average each business's ratings; that mean is the usual fallback of an estimate.
+
+    Returns ``(business_id, n, total, mean_stars)``.
+    """
     return means.means_by(Workspace(spark, data).ratings(), "business_id")
 
 
 def user_means(spark: SparkSession, data: Data) -> DataFrame:
-    """Count and average each user's ratings; that mean stands in for businesses that nobody has rated."""
+    """Count and average each user's ratings; that mean stands in for businesses that nobody has rated.
+
+    Returns ``(user_id, n, total, mean_stars)``.
+    """
     return means.means_by(Workspace(spark, data).ratings(), "user_id")
 
 
 def ratings_by_user(spark: SparkSession, data: Data) -> DataFrame:
-    """Give each user's whole history as one row, with their mean."""
+    """Give each user's whole history as one row, with their mean.
+
+    Returns ``(user_id, n, total, mean_stars, business_ids, stars)``, both lists ordered by business id.
+    """
     return means.user_histories(Workspace(spark, data).ratings())
 
 
 def ratings_by_business(spark: SparkSession, data: Data) -> DataFrame:
-    """List each business's raters in blocks of 1,000, so that even the most popular one fits in rows."""
+    """List each business's raters in blocks of 1,000, so that even the most popular one fits in rows.
+
+    Returns ``(business_id, block_no, n, user_ids, stars)``, ordered by user id within and across blocks.
+    """
     return means.rater_blocks(Workspace(spark, data).ratings())
 
 
 def center_ratings(spark: SparkSession, data: Data) -> DataFrame:
-    """Subtract each business's mean from its ratings, the form in which similarity compares them."""
+    """Subtract each business's mean from its ratings, the form in which similarity compares them.
+
+    Returns ``(user_id, business_id, stars, business_mean, centered)``.
+    """
     return means.center_ratings(materialize(Workspace(spark, data).ratings()))
 
 
 def leave_one_out_means(spark: SparkSession, data: Data) -> DataFrame:
-    """Give each rating its business's and its user's mean without it, so that neither reveals the rating."""
+    """Give each rating its business's and its user's mean without it, so that neither reveals the rating.
+
+    Returns ``(user_id, business_id, stars, business_mean, user_mean)``; a mean of no other ratings is null.
+    """
     return means.leave_one_out_means(materialize(Workspace(spark, data).ratings()))
 
 
 def flag_cold_start(spark: SparkSession, data: Data) -> DataFrame:
-    """Mark the requests whose user or business has no rating yet, and those that are already rated."""
+    """Mark the requests whose user or business has no rating yet, and those that are already rated.
+
+    Returns each request with ``user_known``, ``business_known`` and ``already_rated``.
+    """
     work = Workspace(spark, data)
     return means.flag_cold_start(work.unlabelled_requests(), work.valid_ratings())
 
@@ -50,7 +71,11 @@ def flag_cold_start(spark: SparkSession, data: Data) -> DataFrame:
 def holdout_split(
     spark: SparkSession, data: Data, work_dir: str | None = None, fraction: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """Split the ratings repeatably and publish both sides together, as CSV folders ``train`` and ``test``."""
+    """Split the ratings repeatably and publish both sides together, as CSV folders ``train`` and ``test``.
+
+    Returns ``(user_id, business_id, stars, side)``. Either folder can be given to other jobs as their ratings or
+    requests.
+    """
     work = Workspace(spark, data, work_dir)
     split = materialize(evaluation.holdout_split(work.ratings().drop("n_lines"), fraction, seed))
     with versions.publish(spark, work.path("holdout"), fraction=fraction, seed=seed) as path:
@@ -63,13 +88,20 @@ def holdout_split(
 
 
 def id_dictionaries(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Give every user and business of the ratings and requests a dense index, and store the dictionaries."""
+    """Give every user and business of the ratings and requests a dense index, and store the dictionaries.
+
+    Returns ``(kind, id, idx, in_ratings, in_requests)``. All ids are numbered afresh; ``extend_id_dictionaries``
+    keeps the numbers.
+    """
     work = Workspace(spark, data, work_dir)
     return work.store("id_dictionaries", ids.build_dictionaries(work.valid_ratings(), work.requests()))
 
 
 def encode_ids(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store ratings and requests with indexes in place of ids. Raises unless decoding restores every id."""
+    """Store ratings and requests with indexes in place of ids. Raises unless decoding restores every id.
+
+    Returns ``(source, line_no, user_idx, business_idx, stars)``; requests have no stars.
+    """
     work = Workspace(spark, data, work_dir)
     ratings = work.ratings().selectExpr("'rating' AS source", "line_no", *PAIR, "stars")
     requests = work.requests().selectExpr("'request'", "line_no", *PAIR, "NULL")
@@ -85,7 +117,10 @@ def encode_ids(spark: SparkSession, data: Data, work_dir: str | None = None) ->
 
 
 def extend_id_dictionaries(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Add the ids of new rating events to the stored dictionaries. No known id is ever renumbered."""
+    """Add the ids of new rating events to the stored dictionaries. No known id is ever renumbered.
+
+    Returns all entries as ``(kind, id, idx, is_new)``.
+    """
     work = Workspace(spark, data, work_dir)
     table = work.table("id_dictionaries")
     stored = table.read_or_create(lambda: ids.build_dictionaries(work.valid_ratings(), work.requests()))

@@ -15,18 +15,28 @@ LIKED_STARS = 4
 
 
 def co_rating_support(spark: SparkSession, data: Data) -> DataFrame:
-    """Count the raters that each two businesses share, for the pairs with enough of them to be neighbours."""
+    """Count the raters that each two businesses share, for the pairs with enough of them to be neighbours.
+
+    Returns ``(business_a, business_b, n)``, the smaller id first.
+    """
     return similarity.pair_support(RatingMatrix.of(Workspace(spark, data).ratings()))
 
 
 def business_similarity(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store the similarity and vote weight of every two businesses with at least three shared raters."""
+    """Store the similarity and vote weight of every two businesses with at least three shared raters.
+
+    Returns ``(business_a, business_b, n, xy, xx, yy, sim, weight)``, the smaller id first. ``xy``, ``xx`` and
+    ``yy`` sum the products and squares of the centred ratings of the ``n`` shared raters.
+    """
     work = Workspace(spark, data, work_dir)
     return work.store("similarity", similarity.similarities(RatingMatrix.of(work.ratings())))
 
 
 def similar_businesses(spark: SparkSession, data: Data) -> DataFrame:
-    """List each business's ten most similar businesses."""
+    """List each business's ten most similar businesses.
+
+    Returns ``(business_id, similar_rank, similar_id, n_shared, sim)``. Only positive similarities are listed.
+    """
     return similarity.most_similar(RatingMatrix.of(Workspace(spark, data).ratings()))
 
 
@@ -41,20 +51,31 @@ def approx_similar_pairs(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def similarity_clusters(spark: SparkSession, data: Data, min_sim: float = 0.9) -> DataFrame:
-    """Group the rated businesses that chains of strong similarity connect, however long the chains are."""
+    """Group the rated businesses that chains of strong similarity connect, however long the chains are.
+
+    Returns ``(business_id, cluster_id, cluster_size)``; a cluster is named after its smallest id.
+    """
     matrix = RatingMatrix.of(Workspace(spark, data).ratings())
     links = similarity.at_least(similarity.similarities(matrix), min_sim).select(similarity.BUSINESS_PAIR)
     return components.clusters(matrix.businesses.select("business_id"), links)
 
 
 def recommend_businesses(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
-    """Store for every user the ten unrated businesses that are most like those they rated well."""
+    """Store for every user the ten unrated businesses that are most like those they rated well.
+
+    Returns ``(user_id, list_rank, business_id, n_links, score)``. ``n_links`` counts the user's ratings that lead
+    to the business, and ``score`` is their mean weighted by similarity.
+    """
     work = Workspace(spark, data, work_dir)
     return work.store("recommendations", _recommendations(RatingMatrix.of(work.ratings())))
 
 
 def recommendation_hit_rate(spark: SparkSession, data: Data) -> DataFrame:
-    """Check the recommendations against the businesses that users later rated for the first time and liked."""
+    """Check the recommendations against the businesses that users later rated for the first time and liked.
+
+    Returns, for lists cut at ``k`` = 1, 5 and 10, the counts of users, liked pairs and hits, the share of users
+    with a hit (``hit_rate``) and the share of liked pairs that were listed (``recall``).
+    """
     work = Workspace(spark, data)
     matrix = RatingMatrix.of(work.ratings())
     liked = changes.newest_events(work.events()).where(f"stars >= {LIKED_STARS}")

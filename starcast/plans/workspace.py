@@ -47,7 +47,7 @@ class Workspace:
     ) -> None:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(spark, str(data))
-        self.folder = str(work_dir or scratch_folder(spark))
+        self.folder = str(work_dir or scratch_folder(spark)).rstrip("/")
         self._lasting = bool(work_dir)
         self._model_dir = model_dir or (work_dir and self.path("model"))
         self._neighbors = once(self._load_or_fit_neighbors)
@@ -60,7 +60,7 @@ class Workspace:
         unchanged inputs, so that they all give a pair the same stars.
         """
         if self._model_dir:
-            return str(self._model_dir)
+            return str(self._model_dir).rstrip("/")
         return scratch_folder(self.spark, f"model-{self.inputs.fingerprint(*MAIN_INPUTS)}")
 
     def path(self, name: str) -> str:

@@ -1,8 +1,11 @@
-"""Small operations on any file system that Spark can reach. Nothing here removes or overwrites a file."""
+"""Small operations on any file system that Spark can reach. No existing file is removed or overwritten."""
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -49,6 +52,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """Make a new folder next to ``beside``, so that files can be moved there cheaply, and remove it afterwards."""
+    path = f"{beside}.{uuid.uuid4().hex}.staging"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = 256 << 20) -> bytes:
     """The content of a small file, such as settings or a model."""
     system, location = _locate(spark, path)

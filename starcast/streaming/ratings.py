@@ -27,7 +27,10 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 def stream_ingest_rating_files(
     spark: SparkSession, data: Data, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Watch the folder of uploaded rating files and take in every line of every file exactly once."""
+    """Watch the folder of uploaded rating files and take in every line of every file exactly once.
+
+    Returns ``(file_name, n_accepted, n_rejected, n_pairs, stars_total)``, read from the log and the quarantine.
+    """
     work = Workspace(spark, data, work_dir)
     return ingest_uploads(work, upload_stream(work.inputs), every)
 
@@ -57,7 +60,10 @@ def ingest_uploads(work: Workspace, uploads: DataFrame, every: str | None = None
 def stream_upsert_ratings(
     spark: SparkSession, data: Data, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the stored ratings current: each pair holds its latest valid event and its number of events."""
+    """Keep the stored ratings current: each pair holds its latest valid event and its number of events.
+
+    Returns ``(user_id, business_id, stars, event_id, n_events)``. Invalid events are logged with their reason.
+    """
     work = Workspace(spark, data, work_dir)
     table = work.table("live_ratings", PAIR)
     table.read_or_create(lambda: changes.as_stored_ratings(work.ratings()).selectExpr("*", "0L AS n_events"))
@@ -74,7 +80,10 @@ def stream_upsert_ratings(
 def stream_rating_means(
     spark: SparkSession, data: Data, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every user's and business's mean current. A changed rating moves the total and not the count."""
+    """Keep every user's and business's mean current. A changed rating moves the total and not the count.
+
+    Returns ``(kind, id, n, total, mean_stars)``.
+    """
     work = Workspace(spark, data, work_dir)
     counted = work.table("live_means_ratings", PAIR)
     totals = work.table("live_means", ids.ENTRY)
@@ -134,13 +143,16 @@ def _support(rated: DataFrame, around: DataFrame | None = None) -> DataFrame:
 def stream_daily_business_ratings(
     spark: SparkSession, data: Data, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count and average each business's incoming ratings per day. Late ones are counted and logged apart."""
+    """Count and average each business's incoming ratings per day. Late ones are counted and logged apart.
+
+    Returns ``(business_id, rated_on, n_on_time, n_late, mean_stars)``, the mean over the events on time.
+    """
     work = Workspace(spark, data, work_dir)
     table = work.table("daily_business_ratings", ["business_id", "rated_on"])
-    events = first_deliveries(table_stream(work.inputs, "rating_events")).withColumns(
+    events = table_stream(work.inputs, "rating_events").withColumns(
         {"rated_on": F.to_date("rated_at"), "late": F.expr(f"received_at > rated_at + {LATENESS}")}
     )
-    daily = events.groupBy(*table.keys).agg(
+    daily = first_deliveries(events).groupBy(*table.keys).agg(
         F.expr("count_if(NOT late) AS n_on_time"),
         F.expr("count_if(late) AS n_late"),
         F.expr("avg(if(late, NULL, stars)) AS mean_stars"),
@@ -149,6 +161,6 @@ def stream_daily_business_ratings(
         work,
         every,
         daily_business_ratings=for_each_batch(daily, table.upsert),
-        late_events=to_log(events.where("late").drop("late"), work.path("logs/late_events")),
+        late_events=to_log(first_deliveries(events.where("late").drop("late")), work.path("logs/late_events")),
     )
     return table.read_or_empty(daily.schema)

@@ -43,7 +43,7 @@ def small() -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    """20,000 ratings, with enough labelled requests to judge accuracy."""
+    """20,000 ratings, with enough labelled requests to measure accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -143,3 +143,4 @@ def test_a_named_csv_file_is_written_as_such_and_never_overwritten(spark, tmp_pa
     with pytest.raises(FileExistsError):
         csv_export.write_predictions(table.limit(0), str(path))
     assert path.read_text() == "user_id, business_id, stars\nann,cafe,4.25\n"
+    assert not any(entry.is_dir() for entry in tmp_path.iterdir())
