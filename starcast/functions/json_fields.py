@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -14,24 +15,22 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def json_object(line: Column | str, keys: Sequence[str]) -> Column:
-    """An array holding the line's top-level ``keys`` as a struct of text; see ``is_json_object``.
+def with_json_object(rows: DataFrame, line: str, keys: Sequence[str], output: str) -> DataFrame:
+    """Add ``output``: the top-level ``keys`` of column ``line`` as text, or null unless it is one valid JSON object.
 
-    ``from_json`` stops after the first value and would accept whatever follows it. So the line is parsed
-    as the first element of an array, followed by an end mark that only a parser in step can reach.
+    Left to itself, ``from_json`` recovers from some syntax errors and ignores whatever follows the first value. So
+    any complaint of the parser counts, and the line is followed by an end mark that only a parser in step reaches.
     """
-    schema = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{keys[0]}":"'), _end_mark(line), F.lit('"}]'))
-    return F.from_json(wrapped, schema, STRICT_JSON)
-
-
-def is_json_object(line: Column | str, parsed: Column, keys: Sequence[str]) -> Column:
-    """Whether the line is exactly one valid JSON object, given ``parsed = json_object(line, keys)``."""
-    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[keys[0]].eqNullSafe(_end_mark(line))
-
-
-def _end_mark(line: Column | str) -> Column:
-    return F.xxhash64(line).cast("string")
+    record = StructType([StructField(key, StringType()) for key in keys])
+    schema = StructType([StructField("items", ArrayType(record)), StructField("complaint", StringType())])
+    mark = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{{json.dumps(keys[0])}:"'), mark, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "complaint"})
+    # Filters are not pushed through a generator, so a later filter cannot make Spark parse a line twice.
+    rows = rows.withColumn(output, F.explode_outer(F.array(parsed)))
+    items = F.col(output)["items"]
+    intact = F.col(output)["complaint"].isNull() & (F.get(items, 1)[keys[0]] == mark)
+    return rows.withColumn(output, F.when(intact, F.get(items, 0)))
 
 
 def to_double(text: Column | str) -> Column:
@@ -45,7 +44,8 @@ def to_long(text: Column | str) -> Column:
     column = as_column(text)
     number = column.try_cast("double")
     truncated = F.when(F.abs(number) < 2.0**63, number.try_cast("long"))
-    return F.when(column.rlike(NUMBER_PATTERN), F.coalesce(column.try_cast("long"), truncated))
+    whole_part = F.regexp_replace(column, r"\.[0-9]*\z", "").try_cast("long")
+    return F.when(column.rlike(NUMBER_PATTERN), F.coalesce(whole_part, truncated))
 
 
 def to_text_map(line: Column | str, key: str, text: Column) -> Column:

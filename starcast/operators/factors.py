@@ -23,6 +23,10 @@ from starcast.runtime import as_lookup, materialize
 # An offset is shrunk as if its owner had this many further ratings that it explains nothing of.
 OFFSET_PENALTY = 5.0
 
+# Factors are also shrunk in proportion to their owner's ratings (Zhou et al., AAIM 2008). Otherwise those of a very
+# popular business could grow almost freely, and with them fit the noise in every one of its raters.
+PENALTY_PER_RATING = 0.1
+
 
 @dataclass(frozen=True)
 class OffsetModel:
@@ -125,7 +129,10 @@ def _solve(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:
         *(f"coalesce(weights[{place}], 0) AS {name}" for place, name in enumerate(factors, start=1)),
     )
     inputs = ["1D", *factors]
-    moments = [f"sum({inputs[row]} * {inputs[column]})" for row, column in zip(rows, columns)]
+    moments = [
+        f"sum({inputs[row]} * {inputs[column]} + {PENALTY_PER_RATING if 0 < row == column else 0}D)"
+        for row, column in zip(rows, columns)
+    ]
     moments += [f"sum({value} * target)" for value in inputs]
 
     @F.arrow_udf("array<double>")

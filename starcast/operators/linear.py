@@ -34,8 +34,9 @@ class LinearBlend:
             rows.select([finite(name).alias(name) for name in columns]),
             **{name: F.expr(f"coalesce(avg({name}), {DEFAULT_STARS}D)") for name in columns},
         )
-        covariances = (f"coalesce(covar_pop({x}, {y}), 0)" for x in inputs for y in columns)
-        moments = np.reshape(stored.fillna(means).selectExpr(*covariances).first(), (len(inputs), len(columns)))
+        centred = {name: f"coalesce({name} - {means[name]!r}D, 0)" for name in columns}
+        covariances = (f"coalesce(avg({centred[x]} * {centred[y]}), 0)" for x in inputs for y in columns)
+        moments = np.reshape(stored.selectExpr(*covariances).first(), (len(inputs), len(columns)))
         spreads = np.sqrt(np.diag(moments))
         scale = np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads > NOISE)
         correlations = moments[:, :-1] * np.outer(scale, scale)

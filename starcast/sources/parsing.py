@@ -55,17 +55,23 @@ def parse_profile_lines(lines: DataFrame, schema: StructType, json_keys: Mapping
     ``json_keys`` gives another.
     """
     keys = [(json_keys or {}).get(name, name) for name in schema.names]
-    parsed = F.col("_parsed")
-    record = F.get(parsed, 0)
-    status = (
-        F.when(~json_fields.is_json_object("raw_line", parsed, keys), "malformed")
-        .when(~is_id(record[keys[0]]), "missing_id")
-        .otherwise(OK)
-    )
-    values = {field.name: _typed(record, key, field.dataType) for key, field in zip(keys, schema)}
-    # Filters are not pushed through a generator, so a later filter cannot make Spark parse a line twice.
-    once = F.explode_outer(F.array(json_fields.json_object("raw_line", keys)))
-    return _with_values(lines.withColumn("_parsed", once).withColumn("status", status), lines.columns, values)
+    parsed, record = json_fields.with_json_object(lines, "raw_line", keys, "_record"), F.col("_record")
+    status = F.when(record.isNull(), "malformed").when(~is_id(record[keys[0]]), "missing_id").otherwise(OK)
+    # The many counters are converted in one loop; spelled out, Spark's generated code would be too long to compile.
+    counters = [key for key, field in zip(keys, schema) if isinstance(field.dataType, LongType)]
+    counts = F.transform(F.array([record[key] for key in counters]), json_fields.to_long)
+
+    def typed(key: str, data_type: DataType) -> Column:
+        if key in counters:
+            return F.col("_counts")[counters.index(key)]
+        if isinstance(data_type, DoubleType):
+            return json_fields.to_double(record[key])
+        if isinstance(data_type, MapType):
+            return json_fields.to_text_map("raw_line", key, record[key])
+        return record[key]
+
+    values = {field.name: typed(key, field.dataType) for key, field in zip(keys, schema)}
+    return _with_values(parsed.withColumns({"status": status, "_counts": counts}), lines.columns, values)
 
 
 def newest_profiles(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -75,17 +81,6 @@ def newest_profiles(parsed: DataFrame, schema: StructType) -> DataFrame:
     return accepted(parsed).groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")
 
 
-def _typed(record: Column, key: str, data_type: DataType) -> Column:
-    text = record[key]
-    if isinstance(data_type, LongType):
-        return json_fields.to_long(text)
-    if isinstance(data_type, DoubleType):
-        return json_fields.to_double(text)
-    if isinstance(data_type, MapType):
-        return json_fields.to_text_map("raw_line", key, text)
-    return text
-
-
 def _with_values(rows: DataFrame, kept: list[str], values: dict[str, Column]) -> DataFrame:
     is_ok = F.col("status") == OK
     return rows.select(*kept, "status", *(F.when(is_ok, value).alias(name) for name, value in values.items()))

@@ -109,3 +109,11 @@ def test_factors_find_tastes_that_offsets_cannot(spark):
     fitted = FactorModel.fit(RatingMatrix.of(split.where("side = 'train'")), rank=2)
     predicted = fitted.predict(split.where("side = 'test'").withColumnRenamed("stars", "true_stars"))
     assert predicted.agg(evaluation.rmse(evaluation.error("stars"))).first()[0] < 0.5
+
+
+def test_a_very_popular_business_does_not_let_factors_memorise_noise(spark):
+    noise = spark.range(20_000).selectExpr(
+        "string(id) AS user_id", "'hot' AS business_id", "int(1 + pmod(xxhash64(id), 5)) AS stars"
+    )
+    predicted = FactorModel.fit(RatingMatrix.of(noise), rank=2).predict(noise.drop("stars"))
+    assert predicted.selectExpr("stddev(stars)").first()[0] < 0.5

@@ -67,6 +67,7 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
     good = '{"business_id": "x"}'
     lines = ["", " ", "null", "7", '"x"', "[]", f"[{good}]", good[:-1], good + "x", good + good, f"{good},{good}"]
     lines += [f"{good}]", good.replace('"', "'"), '{"business_id": "x",}', '{"business_id": "x", "stars": NaN}']
+    lines += ['{"business_id": "x", "state": [1*]}', '{"business_id": "x", "hours": {]"a": "1"}}', good + "]}"]
     rows = parse_businesses(spark, *lines)
     assert [(row.status, row.business_id) for row in rows] == [("malformed", None)] * len(lines)
     assert [row.status for row in parse_businesses(spark, f"\t{good} ", "{}")] == ["ok", "missing_id"]
