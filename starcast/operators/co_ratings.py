@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starcast.operators.ids import restrict
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_k
-from starcast.runtime import materialize, stored_lookup, task_count
+from starcast.runtime import broadcast_if_small, materialize, materialize_counted, stored_lookup, task_count
 
 TILE = 1024
 PAIRS_PER_TASK = 250_000
@@ -132,19 +132,20 @@ def _sums_with_lookups(cells: DataFrame, tasks: int, min_common: int, hold_back:
     All businesses rank their raters in the same order, so two businesses together hold back at most
     ``hold_back.raters`` of the raters they share.
     """
-    heavy = cells.where(f"user_n > {hold_back.longer_than}")
-    held = top_k(heavy, ["business"], [F.desc("user_n"), "rater"], hold_back.raters, "place")
-    marked = materialize(cells.join(held.select("rater", "business", "place"), ["rater", "business"], "left"))
-    held, paired = marked.where("place IS NOT NULL"), marked.where("place IS NULL")
-    found = materialize(_add_up(_terms(_co_ratings(paired, tasks))).where(f"n >= {min_common - hold_back.raters}"))
+    is_heavy = F.expr(f"user_n > {hold_back.longer_than}")
+    heavy, cell = cells.where(is_heavy), ["rater", "business"]
+    places = top_k(heavy, ["business"], [F.desc("user_n"), "rater"], hold_back.raters, "place")
+    heavy, n_heavy = materialize_counted(heavy.join(places.select(*cell, "place"), cell, "left"))
+    held, not_held = heavy.where("place IS NOT NULL"), heavy.where("place IS NULL").drop("place")
+    paired = _add_up(_terms(_co_ratings(cells.where(~is_heavy).unionByName(not_held), tasks)))
+    found = materialize(paired.where(f"n >= {min_common - hold_back.raters}"))
 
     def side(ratings: DataFrame, key: str) -> DataFrame:
-        return ratings.selectExpr("rater", f"business AS {key}", f"stars AS stars_{key}")
+        return broadcast_if_small(ratings.selectExpr("rater", f"business AS {key}", f"stars AS stars_{key}"), n_heavy)
 
-    is_heavy = f"user_n > {hold_back.longer_than}"
     pairs = found.select("a", "b")
-    held_by_a = pairs.join(side(held, "a"), "a").join(side(marked.where(is_heavy), "b"), ["rater", "b"])
-    only_by_b = pairs.join(side(held, "b"), "b").join(side(paired.where(is_heavy), "a"), ["rater", "a"])
+    held_by_a = pairs.join(side(held, "a"), "a").join(side(heavy, "b"), ["rater", "b"])
+    only_by_b = pairs.join(side(held, "b"), "b").join(side(not_held, "a"), ["rater", "a"])
     return _add_up(found.unionByName(_terms(held_by_a)).unionByName(_terms(only_by_b)))
 
 

@@ -109,6 +109,7 @@ def stream_co_rating_support(
 
     Only supported pairs are stored, a small part of all pairs. So a batch cannot add to stored counts; it
     counts again the pairs of the businesses that gained a rater, among the users who rated those.
+    Returns ``(business_a, business_b, n, old_n)``; ``old_n`` counts the shared raters before any event.
     """
     work = Workspace(spark, data, work_dir)
     rated = work.table("live_support_ratings", PAIR)
@@ -152,7 +153,8 @@ def stream_daily_business_ratings(
     events = table_stream(work.inputs, "rating_events").withColumns(
         {"rated_on": F.to_date("rated_at"), "late": F.expr(f"received_at > rated_at + {LATENESS}")}
     )
-    daily = first_deliveries(events).groupBy(*table.keys).agg(
+    by_day = first_deliveries(events).groupBy(*table.keys)
+    daily = by_day.agg(
         F.expr("count_if(NOT late) AS n_on_time"),
         F.expr("count_if(late) AS n_late"),
         F.expr("avg(if(late, NULL, stars)) AS mean_stars"),
