@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+import zipfile
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.sources import files
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,6 +80,35 @@ def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
     return f"{shared_folder(spark)}/starcast/{spark.sparkContext.applicationId}/{name or uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once per application, unless it came as an archive."""
+    package, archive = Path(__file__).parent, scratch_folder(spark, "starcast-workers.zip")
+    if not package.is_dir() or files.exists(spark, archive):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as zipped:
+        for module in package.rglob("*.py"):
+            zipped.write(module, module.relative_to(package.parent))
+    files.write_bytes(spark, archive, content.getvalue())
+    spark.sparkContext.addPyFile(archive)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions started inside the block, and restore the caller's afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def write_through(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize_counted``, but by way of a Parquet table.
 

@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it names the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -81,13 +87,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a new JSON file that appears under its name only once it is complete."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears under its name only once it is complete."""
     draft = f"{path}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new JSON file that appears under its name only once it is complete."""
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
