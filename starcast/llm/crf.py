@@ -111,7 +111,7 @@ class SkipChainCrf:
         errors = np.tile(truth - beliefs.tokens, len(graph.features))
         unary = np.column_stack([np.bincount(places, error, len(buckets)) for error in errors])
 
-        def along(potential: np.ndarray, ends: Sequence[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        def along(potential: np.ndarray, ends: Sequence, first: np.ndarray, second: np.ndarray) -> np.ndarray:
             factors, (one, other) = np.exp(potential), map(_scaled, ends)
             normalised = one / (one * (factors @ other)).sum(axis=0)
             return truth[:, first] @ truth[:, second].T - factors * (normalised @ other.T)

@@ -65,10 +65,10 @@ class Shard:
         rows, dimensions, impacts = rows[order], dimensions[order], impacts[order]
         starts = np.flatnonzero(run_starts(dimensions) | run_starts(impacts))
         values, bounds = impacts[starts] * steps[dimensions[starts]], np.append(starts, len(rows))
-        return cls(ids, vectors.ravel(), dimensions[starts].astype("i4"), values, bounds.astype("i4"), rows.astype("i4"))
+        return cls(ids, vectors.ravel(), np.int32(dimensions[starts]), values, np.int32(bounds), np.int32(rows))
 
     def search(self, query: np.ndarray, k: int, excluded_id: int | None = None, floor: float = -np.inf) -> Hits:
-        """The ``k`` rows with the highest inner product, ties to the smaller id. Rows below ``floor`` may be left out."""
+        """The ``k`` highest inner products, ties to the smaller id. Rows below ``floor`` may be left out."""
         query = np.pad(query, (0, self._width - len(query))) if len(query) < self._width else query[: self._width]
         contributions = query[self.dimensions] * self.values
         unread = np.abs(contributions)

@@ -138,7 +138,8 @@ class LanguageModel:
         whole = softmax(logits[: len(held_back)] / temperature)
         confidences = whole.max(axis=1)[whole.argmax(axis=1) == labels[: len(held_back)]]
         quantile = np.quantile(confidences, self.settings.false_rejections) if len(confidences) else 1.0
-        return replace(self, temperature=temperature, threshold=float(np.clip(quantile, *self.settings.threshold_range)))
+        threshold = float(np.clip(quantile, *self.settings.threshold_range))
+        return replace(self, temperature=temperature, threshold=threshold)
 
 
 def subword_shares(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:

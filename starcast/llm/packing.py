@@ -1,7 +1,7 @@
 """Packing documents into training sequences by best-fit decreasing (Ding et al., ICML 2024).
 
 Only a document that is longer than a sequence is cut. The pieces are dealt at random into groups of some thousand
-sequences' worth, so every group has the corpus's mix of lengths and packing them apart wastes less than one sequence
+sequences' worth, so every group has the corpus's mix of lengths and packing them apart wastes about one sequence
 each. Spark sorts a group by length, and it streams through a packer that remembers only how full each sequence is.
 """
 
@@ -112,7 +112,8 @@ def pack_documents(
     docs: DataFrame, encoder: DocumentEncoder, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``cut_into_pieces``, each with its place from ``pack_pieces``. Other columns are left out."""
-    return pack_pieces(cut_into_pieces(docs, encoder, capacity, id_col, text_col), group_count(docs, text_col), capacity)
+    pieces = cut_into_pieces(docs, encoder, capacity, id_col, text_col)
+    return pack_pieces(pieces, group_count(docs, text_col), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -128,10 +128,12 @@ class _Writer(random.Random):
             return " ".join(self.word(2).capitalize() for _ in range(self.choice((1, 1, 2, 2, 2, 3))))
         if kind == "secret":
             letters = self.choice(("abcdef", string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase))
-            return self.draw(letters + string.digits, 5, self.choice((12, 40))) + self.choice(letters) + self.digits("#")
+            body = self.draw(letters + string.digits, 5, self.choice((12, 40)))
+            return body + self.choice(letters) + self.digits("#")
         if kind == "account":
             country = self.draw(string.ascii_uppercase, 2, 2)
-            return self.digits(self.choice(("###-##-####", "#" * self.randint(7, 14), country + "#" * self.randint(7, 22))))
+            layouts = "###-##-####", "#" * self.randint(7, 14), country + "#" * self.randint(7, 22)
+            return self.digits(self.choice(layouts))
         if kind == "local_phone":
             return self.digits(self.choice(("###-####", "###-###-####", "#### ######", "## ## ## ## ##", "#" * 10)))
         house, name = self.draw(string.digits, 1, 4), self.word(2).capitalize()

@@ -135,7 +135,7 @@ def ablate(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once; the optimiser might otherwise recompute it for each array element."""
+    """``use(value)`` with ``value`` computed once; the optimiser might otherwise redo it for each array element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
@@ -173,7 +173,8 @@ def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
     """Sorting a text's windows brings equal ones together; sorting their starts then shows how they overlap."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[start + skip] for skip in range(width))).alias("text"), start.alias("at"))
+        text = F.concat_ws(" ", *(words[start + skip] for skip in range(width)))
+        return F.struct(text.alias("text"), start.alias("at"))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(own: Column, rank: Column) -> Column:

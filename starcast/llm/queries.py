@@ -21,7 +21,7 @@ from starcast.llm.quality_classifier import QualityClassifier
 from starcast.llm.token_store import TokenStore
 from starcast.llm.tokenizing import TOKEN_ID, DocumentEncoder, vocabulary_file
 from starcast.llm.vector_search import ImpactIndex, to_fixed_point
-from starcast.runtime import scratch_folder
+from starcast.runtime import scratch_folder, stored_lookup
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is good, and 1 if that is 0.3 or more. A fifth are held out of training."""
     docs = _documents(spark, data_dir).withColumn("held_out", is_held_out())
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").distinct()
-    classifier = QualityClassifier.fit(docs.where("NOT held_out").join(labels, "doc_id"))
+    classifier = QualityClassifier.fit(docs.where("NOT held_out").join(stored_lookup(labels), "doc_id"))
     return classifier.score(spread(docs)).selectExpr("doc_id", "held_out", "score", "int(score >= 0.3) AS predicted")
 
 
@@ -111,7 +111,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", spelled)
 
     found = default_tagger().find(spread(_documents(spark, data_dir)))
     return found.select(

@@ -53,7 +53,8 @@ def links_between_components(
     targets = placed.selectExpr("node", f"explode({in_column}) AS tile", "false AS is_probe")
     tiles = probes.union(targets).join(sets, "node").select(*_Member._fields)
     compare = partial(_compare_tiles, resemblance=resemblance)
-    return keep(documents.map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "x long, y long"))
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile")
+    return keep(documents.map_batches(dealt, compare, "x long, y long"))
 
 
 def _linkable_sets(texts: DataFrame, resemblance: Resemblance, keep: Store) -> DataFrame:
@@ -65,7 +66,8 @@ def _linkable_sets(texts: DataFrame, resemblance: Resemblance, keep: Store) -> D
         F.col("text"),
     )
     entries = hashed.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    counts = entries.groupBy("shingle").agg(F.expr("count(*) AS n"), F.expr("min(component) != max(component) AS mixed"))
+    mixed = F.min("component") != F.max("component")
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n"), mixed.alias("mixed"))
     useful = entries.join(keep(counts.where("mixed").drop("mixed")), "shingle")
     sets = useful.groupBy("node", "component", "size").agg(
         F.expr("sort_array(collect_list(struct(n, shingle))).shingle AS shared")

@@ -110,8 +110,9 @@ class TokenStore:
         return cls(spark, path)
 
     def index(self) -> DataFrame:
-        """``(doc_id, start, n_tokens, file, offset, size)``, where ``start`` counts the ids of all earlier documents."""
-        entries = self.spark.read.parquet(f"{self.path}/index").join(self.spark.read.parquet(f"{self.path}/files"), "file")
+        """``(doc_id, start, n_tokens, file, offset, size)``; ``start`` counts the ids of all earlier documents."""
+        frames, starts = (self.spark.read.parquet(f"{self.path}/{table}") for table in ("index", "files"))
+        entries = frames.join(starts, "file")
         return entries.selectExpr("doc_id", "file_start + before AS start", "n_tokens", "file", "offset", "size")
 
     def read(self, where: Column | str = "true") -> DataFrame:
@@ -196,5 +197,5 @@ def _read_frames(batches: Iterator[pa.RecordBatch], folder: str, codec: _Codec)
             for _, near in groupby(entries, lambda entry: entry[1] // READ_BYTES):
                 _, offsets, sizes, doc_ids, starts = zip(*near)
                 block = stream.read_at(offsets[-1] + sizes[-1] - offsets[0], offsets[0])
-                frames = [block[offset - offsets[0] : offset - offsets[0] + size] for offset, size in zip(offsets, sizes)]
+                frames = [block[at : at + size] for at, size in zip(np.subtract(offsets, offsets[0]), sizes)]
                 yield zip(doc_ids, starts, codec.unpack(frames))

@@ -29,7 +29,9 @@ BLOCK_COMPONENTS = 1 << 14
 SHARDS_PER_TASK = 4
 
 
-def to_fixed_point(rows: DataFrame, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def to_fixed_point(
+    rows: DataFrame, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
     """``(vec_id, vector)`` with each component x turned into the integer ``floor(scale * x)``.
 
     A row is left out if its id or vector is null, or if a component is null, not finite or too large for 64 bits.
@@ -74,10 +76,12 @@ class ImpactIndex:
 
         distinct = queries.select("vec_id", "vector").distinct()
         n_packers = math.ceil((distinct.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / block_components)
-        packed = documents.map_batches(distinct.repartition(n_packers), pack, "query_ids array<long>, queries array<long>")
+        layout = "query_ids array<long>, queries array<long>"
+        packed = documents.map_batches(distinct.repartition(n_packers), pack, layout)
         blocks = _numbered(packed, "block")
         n_blocks, n_lanes = max(blocks.count(), 1), max(math.ceil(self.shards.count() / SHARDS_PER_TASK), 1)
-        lanes = self.shards.selectExpr("*", f"shard % {n_lanes} AS lane", f"explode(sequence(0L, {n_blocks - 1})) AS block")
+        every_block = f"explode(sequence(0L, {n_blocks - 1})) AS block"
+        lanes = self.shards.selectExpr("*", f"shard % {n_lanes} AS lane", every_block)
         asking = blocks.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
         task = F.expr(f"int(block * {n_lanes} + lane)")
         lanes, asking = (side.withColumn("task", task).drop("block", "lane") for side in (lanes, asking))
