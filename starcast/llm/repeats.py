@@ -67,7 +67,7 @@ def find_repeats(
     ``bucket_rows`` is about the most anchors in one sort, and has no effect on the result.
     """
     spans = _spans_by_key(docs, min_length, bucket_rows, id_col, text_col)
-    joined = documents.keyed_rows(docs, id_col, text_col, without=["spans"]).join(spans, "key", "left")
+    joined = documents.keyed_rows(docs, id_col, text_col, without=["spans"]).join(_hashed(spans), "key", "left")
     return joined.select("row.*", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -95,7 +95,7 @@ def remove_repeats(
             yield rest, rest is not None and not rest.strip()
 
     spans = _spans_by_key(docs, min_length, bucket_rows, id_col, text_col)
-    marked = documents.keyed_rows(docs, id_col, text_col).join(spans, "key", "left")
+    marked = documents.keyed_rows(docs, id_col, text_col).join(_hashed(spans), "key", "left")
     affected = F.when(F.col("spans").isNull(), F.lit(b"")).otherwise(F.col("row")[text_col].cast("binary"))
     shortened = documents.annotate(marked, cut, "new_text string, emptied boolean", affected, F.col("spans"))
     return documents.with_new_texts(shortened.where("NOT emptied"), text_col)
@@ -111,6 +111,14 @@ def _spans_by_key(docs: DataFrame, min_length: int, bucket_rows: int, id_col: st
         return store(_merge_spans(_repeated_stretches(contexts, min_length, bucket_rows, keep)))
 
 
+def _hashed(lists: DataFrame) -> DataFrame:
+    """Mark one list per document for a hash join with the texts, which then need no sorting.
+
+    A task's lists are a fraction of its texts. They are never broadcast, since their files understate them manyfold.
+    """
+    return lists.hint("shuffle_hash")
+
+
 def _outside(text: bytes, spans: list[dict]) -> list[bytes]:
     edges = [0, *chain.from_iterable((span["start"], span["end"]) for span in spans), len(text)]
     return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
@@ -160,7 +168,7 @@ def _shared_contexts(texts: DataFrame, min_length: int, bucket_rows: int, keep:
     anchor = F.array("bucket", "n_parts", "start", "place", "end")
     wanted = _in_shared_buckets(anchors, bucket_rows, keep).groupBy("key").agg(F.collect_set(anchor).alias("anchors"))
     schema = documents.leading(texts, "key", "place long, before binary, after binary, bucket long, n_parts int")
-    return documents.map_batches(texts.join(keep(wanted), "key"), _cut_contexts, schema)
+    return documents.map_batches(texts.join(_hashed(keep(wanted)), "key"), _cut_contexts, schema)
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[documents.Rows]:
