@@ -23,6 +23,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, groupby
+from operator import attrgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -44,6 +45,7 @@ FAN_OUT = 8
 SORTED_AT_ONCE = 4096
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
+_PART = attrgetter("bucket", "part")
 
 
 class _Context(NamedTuple):
@@ -210,14 +212,15 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch], min_length: int, next_wi
     rows = map(_Context._make, chain.from_iterable(map(documents.tuples, batches)))
     for contexts, parts in _whole_parts(rows):
         yield [(*stretch, None, None, None, None) for stretch in _repeats_within(contexts, parts, min_length)]
-        divided = (context for context in contexts if context.n_parts > 1)
-        yield [(key, None, None, *rest) for key, *rest in _narrowed(divided, min_length, next_width)]
+        divided = groupby((context for context in contexts if context.n_parts > 1), _PART)
+        pieces = chain.from_iterable(_narrowed(members, min_length, next_width) for _, members in divided)
+        yield [(key, None, None, *rest) for key, *rest in pieces]
 
 
 def _whole_parts(rows: Iterable[_Context]) -> Iterator[tuple[list[_Context], np.ndarray]]:
     """Lists of about ``SORTED_AT_ONCE`` contexts that cut through no part, and a number for the part of each."""
     contexts, parts = [], []
-    for number, (_, members) in enumerate(groupby(rows, lambda row: (row.bucket, row.part))):
+    for number, (_, members) in enumerate(groupby(rows, _PART)):
         contexts += members
         parts += [number] * (len(contexts) - len(parts))
         if len(contexts) >= SORTED_AT_ONCE:
@@ -244,7 +247,10 @@ def _repeats_within(contexts: list[_Context], parts: np.ndarray, min_length: int
 
 
 def _narrowed(contexts: Iterable[_Context], min_length: int, width: int) -> Iterable[tuple]:
-    """Cut contexts into ranges of ``width`` offsets, and keep one of each distinct piece with its new bucket."""
+    """Cut one part's contexts into ranges of ``width`` offsets, and give each distinct piece its new bucket.
+
+    Equal pieces of one part are already known to be repeated, so one of them is enough as a witness for other parts.
+    """
     pieces = {}
     for (before, after), context in {(context.before, context.after): context for context in contexts}.items():
         for low in range((min_length - len(after)) // width * width, len(before) + 1, width):

@@ -107,7 +107,8 @@ def _count_smaller(
         common = text.common_extension(other, own, equal)
         smaller = text.byte_at(other, common) < text.byte_at(own, common)
         low[searching[smaller]], high[searching[~smaller]] = middle[smaller] + 1, middle[~smaller]
-    return low - starts
+    # Ascending suffixes find ascending places. Enforcing that keeps the merge a permutation despite collisions.
+    return np.maximum.accumulate(low) - starts
 
 
 def _is_right(text: _Text, result: SuffixArray) -> bool:
