@@ -18,7 +18,7 @@ from starcast.functions.numeric import denoise
 from starcast.functions.stars import clamp_stars
 from starcast.operators.co_ratings import own_block
 from starcast.operators.matrix import RatingMatrix
-from starcast.runtime import as_lookup, materialize
+from starcast.runtime import as_lookup, materialize, stored_lookup
 
 # An offset is shrunk as if its owner had this many further ratings that it explains nothing of.
 OFFSET_PENALTY = 5.0
@@ -48,9 +48,8 @@ class OffsetModel:
 
         with_users = matrix.cells.withColumn("shift", F.lit(0.0))
         for _ in range(iterations):
-            businesses = as_lookup(refit("business", with_users), matrix.n_businesses)
-            users = materialize(refit("rater", matrix.cells.join(businesses, "business")))
-            users = as_lookup(users, matrix.n_users)
+            businesses = stored_lookup(refit("business", with_users))
+            users = stored_lookup(refit("rater", matrix.cells.join(businesses, "business")))
             with_users = matrix.cells.join(users, "rater")
         return cls(matrix, users.toDF("rater", "user_offset"), businesses.toDF("business", "business_offset"))
 

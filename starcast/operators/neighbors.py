@@ -20,7 +20,7 @@ from starcast.operators.co_ratings import TERMS, co_rating_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import BUSINESS_PAIR, MIN_COMMON, Weighting, with_businesses, with_similarity
 from starcast.operators.voting import CAUTIOUS, TARGET, VoteRule, count_votes, decide, select_voters
-from starcast.runtime import as_lookup, materialize_counted, materialize_measured
+from starcast.runtime import as_lookup, materialize_counted, materialize_measured, stored_lookup
 from starcast.sources import files
 
 # With less pairing work than this, computing all links is quicker than finding out which are needed.
@@ -143,11 +143,11 @@ class NeighborModel:
     def tallies(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """For each distinct pair, its counts of candidates and neighbours and its vote before the gate."""
         self._require_links(rule)
-        located, neighbors, n_rows = self._locate(pairs.select(PAIR).distinct())
+        located, neighbors, _ = self._locate(pairs.select(PAIR).distinct())
         neighbors = neighbors.where(f"n >= {rule.min_common}")
         votes = count_votes(neighbors, {"_cf": rule}).join(neighbors.groupBy(TARGET).count(), TARGET)
         num, den = F.expr("coalesce(_cf.num, 0)"), F.expr("coalesce(_cf.den, 0)")
-        return located.join(as_lookup(votes, n_rows), TARGET, "left").select(
+        return located.join(stored_lookup(votes), TARGET, "left").select(
             *PAIR,
             F.expr("coalesce(user_n, 0) AS n_candidates"),
             F.expr("coalesce(count, 0) AS n_neighbors"),
