@@ -19,18 +19,20 @@ def with_json_object(rows: DataFrame, line: str, keys: Sequence[str], output: st
     """Add ``output``: the top-level ``keys`` of column ``line`` as text, or null unless it is one valid JSON object.
 
     Left to itself, ``from_json`` recovers from some syntax errors and ignores whatever follows the first value. So
-    any complaint of the parser counts, and the line is followed by an end mark that only a parser in step reaches.
+    any complaint of the parser counts, and the line must be the only item between two marks in a list. A line that
+    breaks out of the list loses a mark, and cannot forge one, since the mark is the line's own hash.
     """
     record = StructType([StructField(key, StringType()) for key in keys])
     schema = StructType([StructField("items", ArrayType(record)), StructField("complaint", StringType())])
     mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{{json.dumps(keys[0])}:"'), mark, F.lit('"}]}'))
+    marker = F.concat(F.lit(f'{{{json.dumps(keys[0])}:"'), mark, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), marker, F.lit(","), line, F.lit(","), marker, F.lit("]}"))
     parsed = F.from_json(wrapped, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "complaint"})
     # Filters are not pushed through a generator, so a later filter cannot make Spark parse a line twice.
     rows = rows.withColumn(output, F.explode_outer(F.array(parsed)))
     items = F.col(output)["items"]
-    intact = F.col(output)["complaint"].isNull() & (F.get(items, 1)[keys[0]] == mark)
-    return rows.withColumn(output, F.when(intact, F.get(items, 0)))
+    enclosed = (F.size(items) == 3) & (F.get(items, 0)[keys[0]] == mark) & (F.get(items, 2)[keys[0]] == mark)
+    return rows.withColumn(output, F.when(F.col(output)["complaint"].isNull() & enclosed, F.get(items, 1)))
 
 
 def to_double(text: Column | str) -> Column:
