@@ -1,8 +1,9 @@
-"""Small operations on any file system that Spark can reach. No existing file is removed or overwritten."""
+"""Small operations on any file system that Spark can reach. Only ``replace`` touches an existing file."""
 
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Files that are read whole, such as settings and models, may be this large unless the caller allows more.
+MAX_READ_BYTES = 256 << 20
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,7 +44,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths are joined in the JVM, as asking it for each name would take a second per thousand.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -58,19 +65,35 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name in one step, so that a reader finds either the earlier content or the new."""
+    system, destination = _locate(spark, target)
+    origin, destination = system.makeQualified(_locate(spark, source)[1]), system.makeQualified(destination)
+    if system.getUri().getScheme() == "file":
+        # Hadoop would take two steps on a local disk.
+        os.replace(origin.toUri().getPath(), destination.toUri().getPath())
+        return
+    modes = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(modes, 1)
+    overwrite[0] = modes.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(origin, destination, overwrite)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
     """Make a new folder next to ``beside``, so that files can be moved there cheaply, and remove it afterwards."""
     path = f"{beside}.{uuid.uuid4().hex}.staging"
     system, location = _locate(spark, path)
-    system.mkdirs(location)
+    if not system.mkdirs(location):
+        raise OSError(f"Nothing can be written beside {beside}.")
     try:
         yield path
     finally:
         system.delete(location, True)
 
 
-def read_bytes(spark: SparkSession, path: str, max_bytes: int = 256 << 20) -> bytes:
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_READ_BYTES) -> bytes:
     """The content of a small file, such as settings or a model."""
     system, location = _locate(spark, path)
     if system.getFileStatus(location).getLen() > max_bytes:
@@ -82,9 +105,19 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int = 256 << 20) -> by
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file of any size begins with these bytes."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str, max_bytes: int = MAX_READ_BYTES) -> Any:
     """The value in a small JSON file."""
-    return json.loads(read_bytes(spark, path))
+    return json.loads(read_bytes(spark, path, max_bytes))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from starcast.runtime import literal_table
 from starcast.sources import versions
 from starcast.sources.versions import Version
 
-# An upsert writes only its own rows until a read would have to combine this many versions.
+# An upsert writes only its own rows until a read would have to combine this many versions. As many appends are
+# merged into one layer, and as many of those into one again, so a million appends leave under 80 layers.
 MAX_LAYERS = 16
 
 
@@ -66,6 +68,7 @@ class Table:
         """Add rows to a table without keys, and return them as stored."""
         if self.has_batch(batch_id):
             return self._scan(versions.current(self.spark, self.path))
+        self._merge_appends()
         return self._write(rows, whole=False, batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -77,26 +80,43 @@ class Table:
         else:
             self._write(_overlay(self.keys, self.read(), rows), whole=True, batch_id=batch_id)
 
-    def _write(self, rows: DataFrame, whole: bool, batch_id: int | None = None) -> DataFrame:
+    def _merge_appends(self) -> None:
+        while True:
+            newest = list(islice(self._newest_layers(), MAX_LAYERS))
+            tiers = {layer.manifest.get("tier", 0) for layer in newest}
+            if len(newest) < MAX_LAYERS or len(tiers) > 1 or newest[-1].manifest["whole"]:
+                return
+            merged = {"tier": tiers.pop() + 1, "since": _since(newest[-1])}
+            self._write(self._scan(*newest), whole=False, batch_id=newest[0].manifest["batch_id"], **merged)
+
+    def _write(self, rows: DataFrame, whole: bool, batch_id: int | None = None, **merged: int) -> DataFrame:
         manifest = {"whole": whole, "keys": list(self.keys), "batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        manifest |= merged
         with versions.publish(self.spark, self.path, **manifest) as path:
             rows.write.parquet(path)
         return self._scan(Version(path, manifest))
 
     def _layers(self) -> list[Version]:
         """The newest full copy and the changes after it, oldest first."""
-        layers = []
-        for version in versions.newest_first(self.spark, self.path):
-            layers.append(version)
-            if version.manifest["whole"]:
-                break
-        return layers[::-1]
+        return list(self._newest_layers())[::-1]
+
+    def _newest_layers(self) -> Iterator[Version]:
+        """The layers from the newest on. The versions that a merged layer stands for are not even looked at."""
+        before = None
+        while layer := next(versions.newest_first(self.spark, self.path, before), None):
+            yield layer
+            before = 0 if layer.manifest["whole"] else _since(layer)
 
     def _scan(self, *layers: Version) -> DataFrame:
         schema = StructType.fromJson(layers[0].manifest["schema"])
         return self.spark.read.schema(schema).parquet(*(layer.path for layer in layers))
 
 
+def _since(layer: Version) -> int:
+    """The number of the oldest version whose rows a layer holds."""
+    return layer.manifest.get("since", layer.number)
+
+
 def _overlay(keys: Sequence[str], base: DataFrame, *changes: DataFrame) -> DataFrame:
     """Lay changes, oldest first, over the base. While they are few, Spark need not shuffle the base."""
     if not changes:

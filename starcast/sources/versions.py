@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 MANIFEST = "_manifest.json"
 VERSION_NAME = re.compile(r"v[0-9]{8}")
 
+_last_seen: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -31,17 +33,34 @@ class Version:
     path: str
     manifest: dict[str, Any]
 
+    @property
+    def number(self) -> int:
+        """Its place among the folder's versions, from 1."""
+        return int(self.path.rpartition("/v")[2])
+
+
+def _path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:08d}"
+
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.list_names(spark, folder) if VERSION_NAME.fullmatch(name)]
+def _last_number(spark: SparkSession, folder: str) -> int:
+    """The highest number taken, or 0. A folder is listed once; from then on only the next numbers are tried."""
+    number = _last_seen.get(folder, 0)
+    if not number or not files.exists(spark, _path(folder, number)):
+        names = filter(VERSION_NAME.fullmatch, files.list_names(spark, folder))
+        number = max((int(name[1:]) for name in names), default=0)
+    while files.exists(spark, _path(folder, number + 1)):
+        number += 1
+    _last_seen[folder] = number
+    return number
 
 
-def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
-    """The complete versions in a folder; those that a stopped job left unfinished are passed over."""
-    for name in reversed(_names(spark, folder)):
-        manifest = f"{folder}/{name}/{MANIFEST}"
+def newest_first(spark: SparkSession, folder: str, before: int | None = None) -> Iterator[Version]:
+    """The complete versions in a folder, or those numbered below ``before``. Unfinished ones are passed over."""
+    for number in range(_last_number(spark, folder) if before is None else before - 1, 0, -1):
+        manifest = f"{_path(folder, number)}/{MANIFEST}"
         if files.exists(spark, manifest):
-            yield Version(f"{folder}/{name}", files.read_json(spark, manifest))
+            yield Version(_path(folder, number), files.read_json(spark, manifest))
 
 
 def is_published(spark: SparkSession, folder: str, **facts: Any) -> bool:
@@ -61,9 +80,7 @@ def current(spark: SparkSession, folder: str) -> Version:
 @contextmanager
 def publish(spark: SparkSession, folder: str, **manifest: Any) -> Iterator[str]:
     """Give the path to write the next version to, and put it in use if the block ends without an error."""
-    names = _names(spark, folder)
-    number = int(names[-1][1:]) + 1 if names else 1
-    path = f"{folder}/v{number:08d}"
+    path = _path(folder, _last_number(spark, folder) + 1)
     yield path
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
     log.info("Published %s", path)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 
 from starcast.runtime import literal_table
-from starcast.sources import tables, versions
+from starcast.sources import files, tables, versions
 from starcast.sources.tables import Table
 
 
@@ -54,3 +56,25 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert content(table) == [("a", 0), ("a", 1), ("a", 2)]
     table.replace(rows(spark, b=0))
     assert content(table) == [("b", 0)]
+
+
+def test_a_late_append_costs_about_as_much_as_an_early_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    table, manifests_read = Table(spark, str(tmp_path)), {}
+    for batch_id in range(30):
+        with patch.object(files, "read_json", wraps=files.read_json) as reads:
+            for _ in range(2):
+                assert table.append(rows(spark, a=batch_id), batch_id).collect() == [("a", batch_id)]
+            table.read()
+        manifests_read[batch_id] = reads.call_count
+        monkeypatch.setattr(files, "list_names", lambda *_: pytest.fail("The versions were listed again."))
+    assert content(table) == [("a", batch_id) for batch_id in range(30)]
+    assert manifests_read[28] == manifests_read[4]
+
+
+def test_versions_older_than_the_newest_full_copy_are_not_needed(spark, tmp_path):
+    (tmp_path / "v00000041").mkdir()
+    table = Table(spark, str(tmp_path), ["key"])
+    table.replace(rows(spark, a=1))
+    table.upsert(rows(spark, b=2))
+    assert content(table) == [("a", 1), ("b", 2)] and versions.current(spark, table.path).number == 43
