@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,13 @@ from starcast.functions.numeric import denoise, finite
 from starcast.operators.ids import restrict
 from starcast.operators.pca import CounterPca, IndicatorPca
 from starcast.operators.vocabulary import Vocabulary
-from starcast.runtime import as_lookup, in_parallel, materialize, materialize_counted
+from starcast.runtime import as_lookup, in_parallel, is_small, materialize_counted
 from starcast.sources import files
 from starcast.sources.schemas import COMPLIMENTS
 
 # The day up to which a user's tenure is counted, unless another is given.
 TENURE_DATE = date(2024, 1, 1)
 
-# Every state is a feature of its own; more than this many means that the column holds something else.
-MAX_STATES = 10_000
-
 COMPLIMENT_COMPONENTS = [f"compliment_{number}" for number in range(5)]
 CITY_COMPONENTS = [f"city_{number}" for number in range(10)]
 CATEGORY_COMPONENTS = [f"category_{number}" for number in range(10)]
@@ -53,6 +51,9 @@ BUSINESS_FEATURES = [*PLAIN_BUSINESS_FEATURES, *CITY_COMPONENTS, STATE_FLAGS, *C
 # The columns of a feature matrix in vector order. ``state_flags`` is a list and takes several positions.
 FEATURE_COLUMNS = [*USER_FEATURES, *BUSINESS_FEATURES, "cf_pred"]
 
+# The profiles' own mean ratings, which a score follows most closely.
+STAR_AVERAGES = ("average_stars", "business_stars")
+
 _USER_VALUES = f"array({', '.join(USER_FEATURES)})"
 _BUSINESS_VALUES = f"""concat(
     array({", ".join(PLAIN_BUSINESS_FEATURES + CITY_COMPONENTS)}),
@@ -84,7 +85,7 @@ def fit_compliment_pca(profiles: DataFrame) -> CounterPca:
 
 def fit_city_pca(profiles: DataFrame) -> IndicatorPca:
     """The leading axes of the businesses' city indicators."""
-    return IndicatorPca.fit(profiles, F.array_compact(F.array("city")), len(CITY_COMPONENTS))
+    return IndicatorPca.fit_value(profiles, "city", len(CITY_COMPONENTS))
 
 
 def fit_category_pca(profiles: DataFrame) -> IndicatorPca:
@@ -136,13 +137,12 @@ class BusinessEncoder:
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> BusinessEncoder:
-        """Fit on one row per business."""
-        texts = materialize(profiles.select("city", "state", "categories"))
+        """Fit on one row per business. The profiles are read several times, so they should be stored."""
         fitted = in_parallel(
             profiles.sparkSession,
-            lambda: fit_city_pca(texts),
-            lambda: Vocabulary.fit(texts, "state"),
-            lambda: fit_category_pca(texts),
+            lambda: fit_city_pca(profiles),
+            lambda: Vocabulary.fit(profiles, "state"),
+            lambda: fit_category_pca(profiles),
         )
         return cls(*fitted)
 
@@ -198,7 +198,7 @@ class Encoders:
 
     def feature_names(self) -> list[str]:
         """A name for each position of the feature vector; a state's flag is ``state_<text>``."""
-        states = [f"state_{state}" for state in self.businesses.states.dummy_values(MAX_STATES)]
+        states = [f"state_{state}" for state in self.businesses.states.dummy_values()]
         place = FEATURE_COLUMNS.index(STATE_FLAGS)
         return FEATURE_COLUMNS[:place] + states + FEATURE_COLUMNS[place + 1 :]
 
@@ -210,9 +210,7 @@ class Encoders:
             lambda: materialize_counted(self.businesses.encode(businesses)),
             self.feature_names,
         )
-        # A long list of state flags makes one row as large as several.
-        weight = math.ceil(self.businesses.states.size / len(BUSINESS_FEATURES)) or 1
-        return ProfileFeatures(as_lookup(users, n_users), as_lookup(businesses, n_businesses * weight), names)
+        return ProfileFeatures(users, businesses, names, n_users, n_businesses)
 
     def encode_for(self, pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> ProfileFeatures:
         """The features of only those profiles that the pairs refer to."""
@@ -221,11 +219,25 @@ class Encoders:
 
 @dataclass(frozen=True)
 class ProfileFeatures:
-    """The encoded profiles of users and businesses, and the names of the vector that they fill."""
+    """The encoded profiles of users and businesses, the names of the vector that they fill, and their numbers."""
 
     users: DataFrame
     businesses: DataFrame
     names: list[str]
+    n_users: int
+    n_businesses: int
+
+    def narrowed_to(self, pairs: DataFrame, n_pairs: int) -> ProfileFeatures:
+        """The same features for these pairs. If they are few, a large table is then only scanned and not shuffled."""
+
+        def narrowed(table: DataFrame, key: str, n_rows: int) -> tuple[DataFrame, int]:
+            if is_small(table, n_rows) or not is_small(pairs.select(key), n_pairs):
+                return table, n_rows
+            return table.join(F.broadcast(pairs.select(key)), key, "left_semi"), min(n_rows, n_pairs)
+
+        users, n_users = narrowed(self.users, "user_id", self.n_users)
+        businesses, n_businesses = narrowed(self.businesses, "business_id", self.n_businesses)
+        return ProfileFeatures(users, businesses, self.names, n_users, n_businesses)
 
     def require_names(self, expected: Sequence[str]) -> None:
         """Refuse a model for which the positions of the vector mean something else than they do here."""
@@ -248,23 +260,35 @@ class ProfileFeatures:
             part = f"zip_with({values}, {stand_ins}, (value, stand_in) -> if({usable}, value, stand_in))"
             return profiles.withColumn(name, F.expr(part))
 
-        rows = estimates.join(with_part(self.users, _USER_VALUES, of_user, "_user"), "user_id", "left").join(
-            with_part(self.businesses, _BUSINESS_VALUES, of_business, "_business"), "business_id", "left"
-        )
+        # A long list of state flags makes one row as large as several.
+        weight = math.ceil(len(self.names) / len(FEATURE_COLUMNS))
+        users = as_lookup(with_part(self.users, _USER_VALUES, of_user, "_user"), self.n_users)
+        businesses = with_part(self.businesses, _BUSINESS_VALUES, of_business, "_business")
+        rows = estimates.join(users, "user_id", "left")
+        rows = rows.join(as_lookup(businesses, self.n_businesses * weight), "business_id", "left")
         vector = f"concat(coalesce(_user, {of_user}), coalesce(_business, {of_business}), array(cf_pred))"
         others = [column for column in estimates.columns if column not in ("branch", "cf_pred")]
         return rows.select(*others, *FEATURE_COLUMNS, F.expr(vector).alias("features"))
 
-    def means(self) -> list[float]:
-        """The mean of each profile feature over the profiles where it is finite; 0 if there are none."""
+    def stand_ins(self) -> list[float]:
+        """A value for each profile feature that can take the place of a missing one.
+
+        It lies below the feature's range, so a single split tells a missing profile from all others. Only the
+        ``STAR_AVERAGES`` get their mean: an unknown business is not a badly rated one.
+        """
         values = self.users.selectExpr(f"posexplode({_USER_VALUES})", "0 AS start").union(
             self.businesses.selectExpr(f"posexplode({_BUSINESS_VALUES})", str(len(USER_FEATURES)))
         )
+        lowest, place = F.min(finite("col")), F.expr("start + pos")
+        is_average = place.isin([self.names.index(name) for name in STAR_AVERAGES])
+        stand_in = F.when(is_average, denoise(F.avg(finite("col")))).otherwise(lowest - F.abs(lowest) - 1)
         # Single precision hides the last bits of a mean, which depend on the order in which tasks finish.
-        mean = denoise(F.avg(finite("col"))).cast("float")
-        found = dict(values.groupBy(F.expr("start + pos")).agg(mean).collect())
-        return [found.get(place) or 0.0 for place in range(len(self.names) - 1)]
+        summary = values.groupBy(place).agg(finite(stand_in.cast("float"))).toDF("place", "stand_in")
+        found = dict(summary.dropna().collect())
+        return [found.get(place, -1.0) for place in range(len(self.names) - 1)]
 
 
 def _doubles(values: Sequence[float]) -> str:
-    return "array(" + ", ".join(f"double('{value}')" for value in values) + ")"
+    """SQL for an array. Runs of equal values, such as those of thousands of states, are spelled out only once."""
+    runs = (f"array_repeat(double('{value}'), {len(list(run))})" for value, run in groupby(map(str, values)))
+    return f"concat({', '.join(runs)})"

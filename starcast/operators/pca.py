@@ -8,25 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import DECIMALS, comparable, denoise
-from starcast.operators.sparse_eigen import leading_eigenvectors
+from starcast.operators import sparse_eigen
+from starcast.operators.exact_eigen import Contrast, Root, jacobi, one_hot_axes
+from starcast.operators.ordering import top_k
 from starcast.operators.vocabulary import ENTRIES_SCHEMA, Vocabulary
-from starcast.runtime import broadcast_if_small, literal_table, materialize, materialize_measured
+from starcast.runtime import broadcast_if_small, literal_table, materialize
 from starcast.sources import files
 
-# Up to this many indicators the covariance matrix, of at most 300 MB, is collected and decomposed directly.
-# Beyond it the axes are found by iteration, and nothing as long as the vocabulary leaves the cluster.
-DIRECT_LIMIT = 6000
-
-# An eigenvalue this far below the largest is rounding noise: the data has no such dimension.
-RANK_TOLERANCE = 1e-13
+# Up to this many indicators the covariance matrix, of at most 32 MB, is collected and decomposed directly. Beyond it
+# the same axes are found by iteration, and nothing as long as the vocabulary leaves the cluster.
+DIRECT_LIMIT = 2000
 
 # Loadings are kept as whole multiples of this step. Sums of them are then exact, so equal sets of values
 # get equal components in whichever order Spark adds them up.
@@ -42,18 +40,9 @@ class Spectrum:
     total_variance: float
 
 
-def principal_axes(covariance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest eigenvalues and their unit eigenvectors as columns, zero beyond the matrix's rank.
-
-    Each axis points so that its loading of greatest magnitude, the first of equals, is positive.
-    """
-    eigenvalues, axes = np.zeros(k), np.zeros((len(covariance), k))
-    values, vectors = np.linalg.eigh(covariance)
-    for place, (value, vector) in enumerate(zip(values[::-1][:k], vectors.T[::-1])):
-        if value > max(values[-1], 0) * RANK_TOLERANCE:
-            eigenvalues[place] = value
-            axes[:, place] = vector * np.sign(vector[np.abs(vector).round(DECIMALS).argmax()])
-    return eigenvalues, axes
+def _signs(axes: np.ndarray) -> np.ndarray:
+    """For each column the sign of its loading of greatest magnitude, the first of equals. It is to be positive."""
+    return np.array([np.sign(axis[np.abs(axis).round(DECIMALS).argmax()]) if len(axis) else 0.0 for axis in axes.T])
 
 
 @dataclass(frozen=True)
@@ -67,28 +56,15 @@ class CounterPca:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], k: int) -> CounterPca:
-        """Find the ``k`` leading axes. Only the sums and the sums of products are collected."""
-        counters, rough = materialize_measured(
-            rows.selectExpr(*(f"double(coalesce({column}, 0)) AS {column}" for column in columns)),
-            **{column: F.expr(f"coalesce(rint(avg({column})), 0)") for column in columns},
-        )
-        # Shifting by a whole number near the mean avoids cancellation and keeps the sums whole, hence exact.
-        shifted = [f"({column} - {rough[column]!r}D)" for column in columns]
-        places = list(combinations_with_replacement(range(len(columns)), 2))
-        n, sums, products = counters.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'sum({value})' for value in shifted)}) AS sums",
-            f"array({', '.join(f'sum({shifted[i]} * {shifted[j]})' for i, j in places)}) AS products",
-        ).first()
-        covariance = np.zeros((len(columns), len(columns)))
-        if n > 1:
-            for (i, j), product in zip(places, products):
-                centred = Fraction(product) - Fraction(sums[i]) * Fraction(sums[j]) / n
-                covariance[i, j] = covariance[j, i] = centred / (n - 1)
-        eigenvalues, axes = principal_axes(covariance, k)
-        means = [rough[column] + total / n if n else 0.0 for column, total in zip(columns, sums)]
-        spectrum = Spectrum(len(columns), eigenvalues.tolist(), float(covariance.trace()))
-        return cls(list(columns), means, axes.T.tolist(), spectrum)
+        """Find the ``k`` leading axes in one pass. Only the exact sums and sums of products are collected."""
+        moments = _exact_moments(rows, columns)
+        n, sums, products = moments[0, 0], moments[0, 1:], moments[1:, 1:]
+        values, vectors = jacobi(n * products - np.outer(sums, sums), max(n * (n - 1), 1))
+        missing = max(k - len(columns), 0)
+        eigenvalues = np.pad(values[::-1][:k], (0, missing))
+        axes = np.pad(vectors[:, ::-1][:, :k], ((0, 0), (0, missing))) * (eigenvalues > 0)
+        spectrum = Spectrum(len(columns), eigenvalues.tolist(), float(values.sum()))
+        return cls(list(columns), (sums / max(n, 1)).tolist(), (axes * _signs(axes)).T.tolist(), spectrum)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CounterPca:
@@ -122,31 +98,65 @@ class IndicatorPca:
     offsets: list[float]
     spectrum: Spectrum
 
+    @classmethod
+    def fit_value(cls, rows: DataFrame, column: str, k: int) -> IndicatorPca:
+        """Find the ``k`` leading axes of a single-valued ``column``, from how often each value occurs.
+
+        At most ``k + 1`` values are collected for each distinct count, and n rows have under √(2n) such counts.
+        """
+        vocabulary, n_rows = Vocabulary.fit(rows, column), rows.count()
+        firsts = top_k(vocabulary.entries, ["n"], ["idx"], k + 1, "place").groupBy("n")
+        levels = firsts.agg(F.expr("sort_array(collect_list(idx))")).join(vocabulary.entries.groupBy("n").count(), "n")
+        levels = sorted(levels.collect(), reverse=True)
+        members = {count: indexes for count, indexes, _ in levels}
+        counts, n_values = np.array(list(members), np.int64), np.array([level["count"] for level in levels], np.int64)
+        by_index = np.argsort([indexes[0] for indexes in members.values()])
+
+        def loading(axis: Contrast | Root) -> tuple[str, float]:
+            """The axis as SQL over the vocabulary, and the mean that it gives a row."""
+            if isinstance(axis, Root):
+                weights = counts / (counts - axis.pole - axis.shift)
+                scale = float(_signs(weights[by_index, None])[0] / np.sqrt(n_values @ weights**2))
+                mean = float(scale * (n_values * counts) @ weights / n_rows)
+                return f"{scale!r}D * n / (n - {axis.pole} - {axis.shift!r}D)", mean
+            *earlier, last = members[axis.count][: axis.size + 1]
+            scale = (1 if axis.size == 1 else -1) / (axis.size * (axis.size + 1)) ** 0.5
+            return f"{scale!r}D * (int(idx IN ({', '.join(map(str, earlier))})) - {axis.size} * int(idx = {last}))", 0.0
+
+        found, divisor = list(islice(one_hot_axes(counts, n_values, n_rows), k)), max(n_rows - 1, 1)
+        formulas, offsets = zip(*map(loading, found), *[("0D", 0.0)] * (k - len(found)))
+        loadings = ", ".join(f"rint({formula} / {LOADING_STEP!r}D) * {LOADING_STEP!r}D" for formula in formulas)
+        eigenvalues = [axis.scatter / divisor for axis in found] + [0.0] * (k - len(found))
+        total_variance = float(n_values * counts @ (1 - counts / max(n_rows, 1)) / divisor)
+        axes = vocabulary.entries.selectExpr("*", f"array({loadings}) AS loadings")
+        return cls(axes, n_rows, list(offsets), Spectrum(vocabulary.size, eigenvalues, total_variance))
+
     @classmethod
     def fit(cls, rows: DataFrame, values: Column, k: int, direct_limit: int = DIRECT_LIMIT) -> IndicatorPca:
-        """Find the ``k`` leading axes; ``values`` is each row's array of distinct, non-null values."""
-        sets, measured = materialize_measured(
-            rows.select(F.monotonically_increasing_id().alias("row"), values.alias("members")), n=F.count("*")
-        )
-        n_rows = measured["n"]
+        """Find the ``k`` leading axes; ``values`` is each row's array of distinct, non-null values.
+
+        ``rows`` are read three times. ``direct_limit`` changes the cost and not the axes, also where variances tie.
+        """
+        sets = rows.select(values.alias("members"))
         vocabulary = Vocabulary.fit(sets, F.explode("members"))
-        if vocabulary.size <= direct_limit:
-            return cls._fit_directly(sets, n_rows, vocabulary, k)
-        return cls._fit_iteratively(sets, n_rows, vocabulary, k)
+        solve = cls._fit_directly if vocabulary.size <= direct_limit else cls._fit_iteratively
+        return solve(sets, sets.count(), vocabulary, k)
 
     @classmethod
     def _fit_directly(cls, sets: DataFrame, n_rows: int, vocabulary: Vocabulary, k: int) -> IndicatorPca:
-        entries = sorted(vocabulary.entries.collect(), key=lambda entry: entry.idx)
+        seeded = vocabulary.entries.withColumn("seeds", F.expr(sparse_eigen.seeds(range(k))))
+        entries = sorted(seeded.collect(), key=lambda entry: entry.idx)
         counts = np.array([entry.n for entry in entries], dtype=float)
         products = np.diag(counts)
         x, y, together = (column.to_numpy() for column in _co_occurrences(sets, vocabulary).toArrow().columns)
         products[x, y] = products[y, x] = together
         covariance = (n_rows * products - np.outer(counts, counts)) / max(n_rows * (n_rows - 1.0), 1)
-        eigenvalues, axes = principal_axes(covariance, k)
-        axes = np.rint(axes / LOADING_STEP) * LOADING_STEP
+        seeds = np.reshape([entry.seeds for entry in entries], (len(entries), k))
+        eigenvalues, axes = sparse_eigen.dense_eigenvectors(covariance, seeds, n_rows)
+        axes = np.rint(axes * _signs(axes) / LOADING_STEP) * LOADING_STEP
         table = literal_table(
             sets.sparkSession,
-            [(*entry, loadings) for entry, loadings in zip(entries, axes.tolist())],
+            [(*entry[:-1], loadings) for entry, loadings in zip(entries, axes.tolist())],
             f"{ENTRIES_SCHEMA}, loadings array<double>",
         )
         spectrum = Spectrum(vocabulary.size, eigenvalues.tolist(), float(covariance.trace()))
@@ -154,9 +164,11 @@ class IndicatorPca:
 
     @classmethod
     def _fit_iteratively(cls, sets: DataFrame, n_rows: int, vocabulary: Vocabulary, k: int) -> IndicatorPca:
-        ones = vocabulary.one_hot(sets.selectExpr("row", "explode(members) AS value"), "value")
+        numbered = sets.withColumn("row", F.monotonically_increasing_id())
+        members = materialize(numbered.selectExpr("row", "explode(members) AS value"))
+        ones = materialize(vocabulary.one_hot(members, "value").select("row", "idx"))
         means = vocabulary.entries.selectExpr("idx", f"n / {n_rows} AS mean")
-        eigenvalues, vectors = leading_eigenvectors(materialize(ones.select("row", "idx")), means, n_rows, k)
+        eigenvalues, vectors = sparse_eigen.leading_eigenvectors(ones, means, n_rows, k)
         entries = vocabulary.entries.join(vectors, "idx")
         components = [F.col("vector")[place] for place in range(k)]
         signs = entries.select(
@@ -209,6 +221,19 @@ class IndicatorPca:
         }
 
 
+def _exact_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The sums of the products of every two of a constant 1 and the columns, as a matrix of Python integers."""
+    values = rows.selectExpr(f"array(1L, {', '.join(columns)}) AS values")
+    firsts = values.selectExpr("posexplode(values) AS (i, x)", "values").where("x != 0")
+    pairs = firsts.selectExpr("i", "x", "posexplode(values) AS (j, y)").where("i <= j AND y != 0")
+    # With one factor taken in halves, even billions of the largest counters add up within 38 digits.
+    halves = (F.expr(f"sum(CAST(y AS decimal(19, 0)) * ({half}))") for half in ("x >> 32", f"x & {(1 << 32) - 1}"))
+    moments = np.zeros((len(columns) + 1,) * 2, dtype=object)
+    for i, j, high, low in pairs.groupBy("i", "j").agg(*halves).collect():
+        moments[i, j] = moments[j, i] = (int(high) << 32) + int(low)
+    return moments
+
+
 def _co_occurrences(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(x, y, count)``: how many rows hold both values, by their indexes. The vocabulary's size bounds it."""
     pairs = sets.selectExpr("explode(members) AS x", "members").selectExpr("x", "explode(members) AS y")

@@ -1,13 +1,19 @@
-"""Leading eigenvectors of the covariance of a sparse 0/1 matrix that is too wide to decompose directly.
+"""Leading eigenvectors of the covariance of a sparse 0/1 matrix, the same whether it is narrow or very wide.
 
-This is the locally optimal block conjugate gradient method (Knyazev, SIAM J. Sci. Comput. 2001). The
+A wide matrix takes the locally optimal block conjugate gradient method (Knyazev, SIAM J. Sci. Comput. 2001). The
 vectors are a table with one row per indicator, and multiplying them by the matrix is two joins and two
 aggregations. Only their inner products, a small square matrix, are collected.
+
+Where eigenvalues tie, any basis of their space would do. One is singled out, so that the solver cannot matter: each
+place has a fixed pseudo-random seed vector, and the seeds are projected onto that space and orthonormalised in order.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,17 +22,36 @@ from pyspark.sql import functions as F
 
 from starcast.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 # Vectors iterated beyond those asked for; they speed up convergence where eigenvalues lie close.
 SPARE_VECTORS = 14
-MAX_ITERATIONS = 500
 
-# Residuals and eigenvalues below this share of the largest eigenvalue count as zero.
+# If this many passes in a row bring the residuals no lower, they have reached the level of the rounding errors.
+PATIENCE = 100
+
+# Residuals, eigenvalues and differences of eigenvalues below this share of the largest eigenvalue count as zero.
 TOLERANCE = 1e-11
 
 # Search directions that are independent of the others only to this degree are left out.
 INDEPENDENCE = 1e-8
 
 
+def seeds(places: range) -> str:
+    """SQL for the array of an indicator's entries in the seed vectors of these places."""
+    return f"array({', '.join(f'xxhash64(idx, {place}) / pow(2, 63)' for place in places)})"
+
+
+def dense_eigenvectors(covariance: np.ndarray, seed_vectors: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """As many of the largest eigenvalues as there are seeds, and their eigenvectors; both zero beyond the rank."""
+    values, vectors = (np.flip(part, axis=-1) for part in np.linalg.eigh(covariance))
+    eigenvalues, axes = np.zeros(seed_vectors.shape[1]), np.zeros(seed_vectors.shape)
+    for tie in _ties(values, n_rows, len(eigenvalues)):
+        space, kept = vectors[:, tie], tie[: len(eigenvalues) - tie.start]
+        eigenvalues[kept], axes[:, kept] = values[kept], space @ np.linalg.qr(space.T @ seed_vectors[:, kept]).Q
+    return eigenvalues, axes
+
+
 def leading_eigenvectors(ones: DataFrame, means: DataFrame, n_rows: int, k: int) -> tuple[np.ndarray, DataFrame]:
     """The ``k`` largest eigenvalues and ``(idx, vector)``, their eigenvectors; both zero beyond the rank.
 
@@ -35,31 +60,101 @@ def leading_eigenvectors(ones: DataFrame, means: DataFrame, n_rows: int, k: int)
         means: ``(idx, mean)`` for each column.
         n_rows: The number of rows, those without any 1 included.
     """
+
+    def seeded(state: DataFrame, n_kept: int, places: range) -> DataFrame:
+        return state.selectExpr("idx", f"concat(slice(entries, 1, {1 + n_kept}), {seeds(places)}) AS entries")
+
     width = k + SPARE_VECTORS
-    start = ", ".join(f"xxhash64(idx, {place}) / pow(2, 63)" for place in range(width))
-    state = means.selectExpr("idx", f"array(mean, {start}) AS entries")
-    n_directions, eigenvalues = width, None
-    for _ in range(MAX_ITERATIONS):
+    start = seeded(means.selectExpr("idx", "array(mean) AS entries"), 0, range(width))
+    values, state = _converge(start, ones, n_rows, width, n_wanted=k + 1)
+    eigenvalues, axes = np.zeros(k), means.select("idx")
+    for tie in _ties(values, n_rows, k):
+        kept = tie[: k - tie.start]
+        eigenvalues[kept] = values[kept]
+        if len(tie) == 1:
+            found = state.selectExpr("idx", f"array(entries[{1 + tie.start}])")
+        else:
+            found = _project_seeds(seeded(state, tie.start, kept), ones, n_rows, values, kept)
+        axes = axes.join(found.toDF("idx", f"from_{tie.start}"), "idx")
+    beyond_rank = F.array_repeat(F.lit(0.0), k - int(np.count_nonzero(eigenvalues)))
+    return eigenvalues, materialize(axes.select("idx", F.concat(*axes.columns[1:], beyond_rank).alias("vector")))
+
+
+def _negligible(eigenvalues: np.ndarray, n_rows: int) -> float:
+    """No covariance of 0/1 columns has a largest eigenvalue between 0 and 1 / n_rows."""
+    return TOLERANCE * eigenvalues.max(initial=1 / max(n_rows, 1))
+
+
+def _ties(eigenvalues: np.ndarray, n_rows: int, k: int) -> list[range]:
+    """The runs of equal values among descending eigenvalues that are not zero and start in the first ``k``."""
+    negligible = _negligible(eigenvalues, n_rows)
+    real = eigenvalues[eigenvalues > negligible]
+    starts = np.flatnonzero(-np.diff(real, prepend=np.inf) > negligible).tolist()
+    return [range(start, stop) for start, stop in pairwise([*starts, len(real)]) if start < k]
+
+
+class _Progress:
+    """Tells from an iteration's residuals when it is done."""
+
+    def __init__(self) -> None:
+        self._lowest, self._stalled = math.inf, 0
+
+    def is_done(self, residual: float, negligible: float) -> bool:
+        self._lowest, self._stalled = min(self._lowest, residual), 0 if residual < self._lowest else self._stalled + 1
+        if self._stalled == PATIENCE:
+            log.warning("The principal axes settled at a residual of %g", residual)
+        return self._stalled == PATIENCE or residual <= negligible
+
+
+def _converge(
+    state: DataFrame, ones: DataFrame, n_rows: int, width: int, n_wanted: int
+) -> tuple[np.ndarray, DataFrame]:
+    """Improve ``entries``, a mean and ``width`` vectors, until the first ``n_wanted`` of those are eigenvectors."""
+    n_directions, eigenvalues, progress = width, None, _Progress()
+    while True:
         columns = _with_images(materialize(state), ones, n_directions)
         gram = _inner_products(columns)
         mean, directions, images = _search_space(gram, n_rows)
         overlap = directions.T @ gram @ directions
         # The directions are the best vectors so far, the steps that led to them, and last their residuals.
         if eigenvalues is not None:
-            # No covariance of 0/1 columns has a largest eigenvalue between 0 and 1 / n_rows.
-            negligible = TOLERANCE * max(eigenvalues[0], 1 / n_rows)
-            if np.diag(overlap)[-width:][:k].max() <= negligible**2:
-                return _result(columns, np.where(eigenvalues[:k] > negligible, eigenvalues[:k], 0))
+            residual = math.sqrt(np.diag(overlap)[-width:][:n_wanted].max())
+            if progress.is_done(residual, _negligible(eigenvalues, n_rows)):
+                return eigenvalues, columns.selectExpr("idx", f"slice(entries, 1, {1 + width}) AS entries")
         eigenvalues, kept = _best_combinations(overlap, directions.T @ gram @ images, width)
         residuals = images @ kept[:, :width] - directions @ kept[:, :width] * eigenvalues
         state = _recombine(columns, np.hstack([mean, directions @ kept, residuals]))
         n_directions = kept.shape[1] + width
-    raise ArithmeticError(f"The principal axes did not settle within {MAX_ITERATIONS} iterations.")
 
 
-def _result(columns: DataFrame, eigenvalues: np.ndarray) -> tuple[np.ndarray, DataFrame]:
-    vector = ", ".join(f"entries[{place}]" if value else "0D" for place, value in enumerate(eigenvalues, start=1))
-    return eigenvalues, columns.selectExpr("idx", f"array({vector}) AS vector")
+def _project_seeds(state: DataFrame, ones: DataFrame, n_rows: int, eigenvalues: np.ndarray, tie: range) -> DataFrame:
+    """The axes of a tie, from ``entries`` that hold the mean, the axes before the tie, and the tie's seeds.
+
+    Take the earlier axes out of the covariance and subtract it from the tied eigenvalue: the result is positive
+    on all but the tie's space. So conjugate gradients towards zero leave exactly a seed's part in that space.
+    """
+    n_directions, progress, negligible = tie.stop, _Progress(), _negligible(eigenvalues, n_rows)
+    while True:
+        columns = _with_images(materialize(state), ones, n_directions)
+        gram = _inner_products(columns)
+        mean, directions, images = _search_space(gram, n_rows)
+        earlier, own = np.split(directions, [tie.start], axis=1)
+        deflated = images[:, tie.start :] - earlier * eigenvalues[: tie.start] @ (earlier.T @ gram @ own)
+        shifted = (eigenvalues[tie.start] * own - deflated)[:, -len(tie) :]
+        if n_directions == tie.stop:
+            vectors, residuals, steps = own, -shifted, -shifted
+        else:
+            vectors, residuals, steps = np.split(own, 3, axis=1)
+            overlap, squares = vectors.T @ gram @ vectors, np.diag(residuals.T @ gram @ residuals)
+            errors = np.sqrt(squares / np.diag(overlap))
+            if progress.is_done(errors.max(), negligible):
+                return _recombine(columns, vectors @ np.linalg.inv(np.linalg.cholesky(overlap).T))
+            moving = errors > negligible
+            lengths = squares / np.where(moving, np.diag(steps.T @ gram @ shifted), np.inf)
+            vectors, residuals = vectors + lengths * steps, residuals - lengths * shifted
+            steps = residuals + np.diag(residuals.T @ gram @ residuals) / np.where(moving, squares, np.inf) * steps
+        state = _recombine(columns, np.hstack([mean, earlier, vectors, residuals, steps]))
+        n_directions = tie.start + 3 * len(tie)
 
 
 def _with_images(state: DataFrame, ones: DataFrame, n_directions: int) -> DataFrame:

@@ -60,8 +60,6 @@ class Vocabulary:
         added = {output: F.expr(flags), f"{column}_unseen": F.expr(f"{column} IS NOT NULL AND idx IS NULL")}
         return self.one_hot(rows, column).withColumns(added).drop("idx")
 
-    def dummy_values(self, limit: int) -> list[str]:
-        """The values that have a flag, in order. Raises if there are more than ``limit``."""
-        if self.n_dummies > limit:
-            raise ValueError(f"{self.size} distinct values are too many to give each a feature of its own.")
+    def dummy_values(self) -> list[str]:
+        """The values that have a flag, in order: as many as a single encoded row has flags."""
         return [value for _, value in sorted(self.entries.select("idx", "value").collect())][: self.n_dummies]

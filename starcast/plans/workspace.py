@@ -164,10 +164,12 @@ class Workspace:
         return self.inputs.profiles(f"{kind}_profiles")
 
     def profiles_in_use(self, kind: str, *columns: str) -> DataFrame:
-        """The profiles that a rating or a request refers to, computed once: encoders are fitted on these.
+        """The profiles that a rating or a request refers to: encoders are fitted on these.
 
-        ``columns`` narrows them to the id and those fields.
+        ``columns`` narrows them to the id and those fields. Businesses are stored, because their encoder reads them
+        several times. Users, whose friend lists are long, are fitted in one pass and stored only once encoded.
         """
         key, profiles = f"{kind}_id", self.profiles(kind)
         fields = profiles.select(key, *columns) if columns else profiles
-        return materialize(restrict(fields, key, self.valid_ratings(), self.requests()))
+        in_use = restrict(fields, key, self.valid_ratings(), self.requests())
+        return materialize(in_use) if kind == "business" else in_use

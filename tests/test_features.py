@@ -12,7 +12,7 @@ from starcast.plans import estimates_sql, features, features_sql, maintenance
 from starcast.sources.inputs import Inputs
 from starcast.sources.schemas import COMPLIMENTS
 from starcast.sources.tables import Table
-from tests import brute_force
+from tests import brute_force, folders
 from tests.comparing import assert_same_rows, run_sql
 
 BLOCKS = {
@@ -115,3 +115,17 @@ def test_new_businesses_are_encoded_without_refitting(spark, messy, businesses,
     stored = Table(spark, f"{tmp_path}/business_features", ["business_id"]).read()
     assert (stored.count(), stored.where("business_stars = 0.5").count()) == (businesses.count() + 3, 1)
     assert Table(spark, f"{tmp_path}/quarantine/business_lines").read().collect() == [(5, "not JSON", "malformed")]
+
+
+def test_any_number_of_states_gets_its_flags(spark, tmp_path):
+    names = [f"place {number:05}" for number in range(10_002)]
+    data = folders.write_tables(
+        tmp_path / "data",
+        ratings=[(1, "ann", names[7], "4"), (2, "ann", "unknown", "2")],
+        score_requests=[(line, "ann", name, None) for line, name in enumerate(names)],
+        business_profiles=[{"business_id": name, "state": name} for name in names],
+    )
+    features.training_matrix(spark, data, str(tmp_path))
+    known, unknown = Table(spark, f"{tmp_path}/training_matrix").read().orderBy("business_id").collect()
+    assert len(known.features) == len(unknown.features) == 44 + len(names)
+    assert np.flatnonzero(known.state_flags).tolist() == [7] and unknown.state_flags is None

@@ -23,6 +23,12 @@ def project_sets(spark, sets, direct_limit, folder):
     return pca.spectrum, np.array(projected.collect())
 
 
+def project_values(spark, values, outputs=OUTPUTS):
+    rows = literal_table(spark, list(enumerate(values)), "key int, city string")
+    pca = IndicatorPca.fit_value(rows, "city", len(outputs))
+    return pca.spectrum, np.array(pca.project_value(rows, "city", outputs).orderBy("key").select(outputs).collect())
+
+
 def project_counters(spark, counters):
     rows = literal_table(spark, counters, "x long, y long")
     return np.array(CounterPca.fit(rows, ["x", "y"], len(OUTPUTS)).project(rows, OUTPUTS).select(OUTPUTS).collect())
@@ -47,12 +53,43 @@ def test_components_beyond_the_rank_are_zero(spark, tmp_path, direct_limit):
     assert scores.tolist() == [[pytest.approx(0.5**0.5), 0, 0], [pytest.approx(-(0.5**0.5)), 0, 0]]
 
 
-@BOTH_METHODS
-def test_equally_frequent_values_tie(spark, tmp_path, direct_limit):
-    sets = [{f"v{number % 60}"} for number in range(120)] + [set()]
-    _, scores = project_sets(spark, sets, direct_limit, tmp_path)
-    brute_force.assert_principal(scores, brute_force.indicators(sets))
-    assert (scores[:60] == scores[60:120]).all()
+@pytest.mark.parametrize(
+    "sets",
+    [
+        [{f"v{number % 60}"} for number in range(120)] + [set()],
+        [{f"v{number % 60}"} for number in range(120)] + [{"capital"}] * 40,
+    ],
+    ids=["all tied", "tied after the first"],
+)
+def test_both_methods_choose_the_same_axes_of_a_tie(spark, tmp_path, sets):
+    direct, iterative = (project_sets(spark, sets, limit, tmp_path / str(limit))[1] for limit in (DIRECT_LIMIT, 0))
+    for scores in (direct, iterative):
+        brute_force.assert_principal(scores, brute_force.indicators(sets))
+        assert (scores[:60] == scores[60:120]).all()
+    np.testing.assert_allclose(iterative, direct, atol=1e-8)
+
+
+@pytest.mark.parametrize("n_without", [0, 7])
+def test_single_values_are_decomposed_from_their_counts(spark, n_without):
+    values = [name for name, count in zip("ebdac", (400, 31, 30, 5, 1)) for _ in range(count)] + [None] * n_without
+    inputs, outputs = brute_force.indicators([{value} - {None} for value in values]), list("uvwxyz")
+    variances, expected = brute_force.principal_components(inputs, len(outputs))
+    spectrum, scores = project_values(spark, values, outputs)
+    np.testing.assert_allclose(scores, expected, atol=1e-9)
+    np.testing.assert_allclose(spectrum.eigenvalues, variances, atol=1e-12)
+    assert spectrum.total_variance == pytest.approx(sum(variances))
+
+
+@pytest.mark.parametrize("values", [[f"v{number % 60}" for number in range(120)], [*"aaabbbccd", None]])
+def test_equally_frequent_single_values_tie(spark, values):
+    _, scores = project_values(spark, values)
+    brute_force.assert_principal(scores, brute_force.indicators([{value} - {None} for value in values]))
+
+
+@pytest.mark.parametrize("values", [[], ["a"], ["a", "a"], [None, None]])
+def test_a_single_value_without_variance_has_no_component(spark, values):
+    spectrum, scores = project_values(spark, values)
+    assert spectrum.total_variance == 0 and not scores.any()
 
 
 def test_the_iteration_settles_with_one_dominant_value_and_many_alike(spark, tmp_path):
@@ -77,3 +114,21 @@ def test_huge_counters_with_a_small_spread_keep_their_precision(spark):
 def test_proportional_counters_have_one_component(spark):
     scores = project_counters(spark, [(number, 3 * number) for number in (1, 10, 700_001)])
     assert scores[:, 0].all() and not scores[:, 1:].any()
+
+
+@pytest.mark.parametrize("n_extreme", [1, 2])
+def test_one_extreme_row_blanks_no_component(spark, n_extreme):
+    counters = np.random.default_rng(1).poisson([3, 40, 25, 9, 5, 2], (300, 6))
+    counters[0, :n_extreme] = 2**31 - 1
+    columns, outputs = list("abcdef"), list("vwxyz")
+    rows = literal_table(spark, counters.tolist(), ", ".join(f"{column} long" for column in columns))
+    pca = CounterPca.fit(rows, columns, len(outputs))
+    left, singular, _ = np.linalg.svd(counters - counters.mean(axis=0), full_matrices=False)
+    np.testing.assert_allclose(pca.spectrum.eigenvalues, singular[:5] ** 2 / 299, rtol=1e-6)
+    scores = pca.project(rows, outputs).select(outputs).collect()
+    np.testing.assert_allclose(np.abs(scores), np.abs(left * singular)[:, :5], rtol=1e-6, atol=1e-4)
+
+
+def test_the_largest_counters_do_not_overflow(spark):
+    scores = project_counters(spark, [(2**63 - 1, 0), (-(2**63), 0), (0, 3), (0, -3)] * 2)
+    assert np.abs(scores[:4, :2]).round().tolist() == [[2.0**63, 0], [2.0**63, 0], [0, 3], [0, 3]]
