@@ -63,7 +63,7 @@ def clean_ratings(rows: DataFrame) -> DataFrame:
 def clean_requests(rows: DataFrame) -> DataFrame:
     """The pairs to score, repeats included. ``true_stars`` is the held-out rating, where one is given."""
     usable = rows.where(has_ids() & ~_is_request_header())
-    return usable.select("line_no", *PAIR, parse_stars("stars").alias("true_stars"))
+    return usable.withColumn("true_stars", parse_stars("stars")).drop("stars")
 
 
 def _is_request_header() -> Column:

@@ -9,7 +9,6 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.stars import is_header
 from starcast.runtime import once
 from starcast.sources import files, parsing, schemas
 from starcast.sources.text import read_lines
@@ -26,6 +25,7 @@ SCHEMAS = {
     "rating_lines": schemas.UPLOADED_LINES,
     "user_lines": schemas.EXPORTED_LINES,
     "business_lines": schemas.EXPORTED_LINES,
+    "model_trees": schemas.MODEL_TREES,
 }
 TEXT_SUFFIXES = {
     "ratings": ".csv",
@@ -35,7 +35,9 @@ TEXT_SUFFIXES = {
     "rating_lines": ".csv",
     "user_lines": ".json",
     "business_lines": ".json",
+    "model_trees": ".jsonl",
 }
+CSV_ROWS = ("ratings", "score_requests")
 
 
 class Inputs:
@@ -87,13 +89,7 @@ class Inputs:
 
     def csv_rows(self, name: str) -> DataFrame:
         """Ratings or requests as ``(line_no, user_id, business_id, stars)``, the fields still text."""
-        if self.is_table(name):
-            return self.table(name)
-        rows = parsing.split_csv_lines(self._text[name]())
-        # A header may have any number of columns; its last one keeps it recognisable as a row.
-        last_field = F.substring_index("raw_line", ",", -1)
-        stars = F.when(is_header("raw_line"), last_field).otherwise(F.col("stars"))
-        return rows.withColumn("stars", stars).select(SCHEMAS[name].names)
+        return self.table(name) if self.is_table(name) else self._text[name]().select(SCHEMAS[name].names)
 
     def profiles(self, name: str) -> DataFrame:
         """User or business profiles, one per id. In a JSON-lines file the last line of an id counts."""
@@ -102,13 +98,19 @@ class Inputs:
         return parsing.newest_profiles(self.parsed_profiles(name), SCHEMAS[name]).drop("line_no")
 
     def parsed_profiles(self, name: str) -> DataFrame:
-        """Every line of a JSON-lines profile file, with its status."""
-        return self.parse_as(name, self._text[name]().drop("file_name"))
+        """Every line of a JSON-lines profile file, with its status. Only rejected lines keep their text."""
+        return self._text[name]().drop("file_name")
 
     def parse_as(self, name: str, lines: DataFrame) -> DataFrame:
         """Parse JSON lines, such as those of a later export, into the fields of the named profile input."""
         return parsing.parse_profile_lines(lines, SCHEMAS[name], self._json_keys)
 
+    def model_trees(self) -> DataFrame:
+        """The trees of a model trained elsewhere, one per row. A damaged line is an error: half a model is none."""
+        if self.is_table("model_trees"):
+            return self.table("model_trees")
+        return self.spark.read.json(self.path("model_trees"), SCHEMAS["model_trees"], mode="FAILFAST")
+
     def fingerprint(self, *names: str) -> str:
         """A code that changes whenever a file of the named inputs does."""
         return files.fingerprint(self.spark, *map(self.path, names))
@@ -121,4 +123,11 @@ class Inputs:
                 raise ValueError(f"{self.path(name)}: {'; '.join(problems)}.")
 
     def _read_text(self, name: str) -> DataFrame:
-        return read_lines(self.spark, self.path(name))
+        """Read a text input, and parse it if it is one of the main ones, once for the whole run."""
+
+        def typed(lines: DataFrame) -> DataFrame:
+            if_rejected = F.when(F.col("status") != parsing.OK, F.col("raw_line"))
+            return self.parse_as(name, lines).withColumn("raw_line", if_rejected)
+
+        convert = typed if name.endswith("_profiles") else None
+        return read_lines(self.spark, self.path(name), convert=parsing.csv_fields if name in CSV_ROWS else convert)

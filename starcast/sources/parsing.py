@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ def split_csv_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.get(fields, position) for position, name in enumerate(CSV_FIELDS)})
 
 
+def csv_fields(lines: DataFrame) -> DataFrame:
+    """Replace ``raw_line`` by the three fields of a rating or request, still as text."""
+    # A header may have any number of columns; its last one keeps it recognisable as a row.
+    stars = F.when(is_header("raw_line"), F.substring_index("raw_line", ",", -1)).otherwise(F.col("stars"))
+    return split_csv_lines(lines).withColumn("stars", stars).drop("raw_line")
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` to each ``raw_line`` and, where that is ``ok``, its ids and whole stars."""
     status = (
@@ -74,10 +81,10 @@ def parse_profile_lines(lines: DataFrame, schema: StructType, json_keys: Mapping
     return _with_values(parsed.withColumns({"status": status, "_counts": counts}), lines.columns, values)
 
 
-def newest_profiles(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """Of parsed profile lines, each id's accepted line with the highest ``line_no``."""
+def newest_profiles(parsed: DataFrame, schema: StructType, order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Of parsed profile lines, each id's accepted line that comes last by the columns of ``order``."""
     key, *fields = schema.fieldNames()
-    newest = F.max_by(F.struct(*fields, "line_no"), "line_no")
+    newest = F.max_by(F.struct(*fields, *order), F.struct(*order))
     return accepted(parsed).groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     MapType,
     StringType,
@@ -73,6 +75,18 @@ UPLOADED_LINES = _schema(line_no=LongType(), file_name=StringType(), raw_line=St
 
 EXPORTED_LINES = _schema(line_no=LongType(), raw_line=StringType())
 
+# A tree's nodes start with its root. A node without a feature is a leaf; a split names the positions to go on at.
+TREE_NODE = _schema(
+    feature=StringType(),
+    threshold=DoubleType(),
+    yes_node=IntegerType(),
+    no_node=IntegerType(),
+    missing_node=IntegerType(),
+    value=DoubleType(),
+)
+
+MODEL_TREES = _schema(tree_no=LongType(), nodes=ArrayType(TREE_NODE))
+
 
 def schema_problems(found: StructType, expected: StructType) -> list[str]:
     """Describe each expected column that is absent or has another type. Further columns are no problem."""

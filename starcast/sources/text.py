@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.runtime import broadcast_if_small, literal_table, materialize
+from starcast.runtime import materialize, stored_lookup, write_through
+
+Convert = Callable[[DataFrame], DataFrame]
+
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def unescape_path(path: Column) -> Column:
@@ -13,30 +19,36 @@ def unescape_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
+def with_splits(text: DataFrame) -> DataFrame:
+    """Each ``raw_line`` of a text source, batch or stream, with the split of the file that it was read from."""
+    return text.select(*(f"_metadata.{name}" for name in _SPLIT), F.col("value").alias("raw_line"))
+
+
+def read_lines(spark: SparkSession, path: str, skip: str | None = None, convert: Convert | None = None) -> DataFrame:
     """Read a file or folder as ``(line_no, file_name, raw_line)``, counted from 1 through files by name.
 
-    Lines equal to ``skip`` are neither returned nor counted. The splits of the files are read in parallel
-    and the lines are not shuffled: one count per split is enough to know where each split starts.
+    Lines equal to ``skip`` are neither returned nor counted. ``convert`` may turn ``raw_line`` into other columns.
+    The files are read and converted once, into a Parquet table from which later steps take the columns they need.
     """
-    lines = spark.read.text(path)
+    text = spark.read.text(path)
     if skip is not None:
-        lines = lines.where(F.col("value") != skip)
-    lines = materialize(
-        lines.select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    split = ["file_path", "file_block_start"]
-    shifts, lines_before = [], 0
-    for file, start, first, size in sorted(lines.groupBy(split).agg(F.min("serial"), F.count("*")).collect()):
-        shifts.append((file, start, lines_before + 1 - first))
-        lines_before += size
-    splits = literal_table(spark, shifts, "file_path string, file_block_start long, shift long")
-    splits = splits.withColumn("file_name", unescape_path(F.substring_index("file_path", "/", -1)))
-    return lines.join(broadcast_if_small(splits, len(shifts)), split).selectExpr(
-        "serial + shift AS line_no", "file_name", "raw_line"
-    )
+        text = text.where(F.col("value") != skip)
+    lines = with_splits(text).withColumn("serial", F.monotonically_increasing_id())
+    stored, _ = write_through(convert(lines) if convert else lines)
+    return _numbered(stored, restart_for=[])
+
+
+def number_by_file(batch: DataFrame) -> DataFrame:
+    """A micro-batch of ``with_splits`` as ``(line_no, file_name, raw_line)``, each file counted from 1."""
+    return _numbered(materialize(batch.withColumn("serial", F.monotonically_increasing_id())), ["file_path"])
+
+
+def _numbered(lines: DataFrame, restart_for: list[str]) -> DataFrame:
+    """The lines are not sorted: one count per split is enough to know where each split starts."""
+    splits = lines.groupBy(_SPLIT).agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy(*restart_for).orderBy(*_SPLIT)) - F.col("size")
+    file_name = unescape_path(F.substring_index("file_path", "/", -1))
+    shifts = splits.select(*_SPLIT, file_name.alias("file_name"), (before + 1 - F.col("first")).alias("shift"))
+    line_no = F.expr("serial + shift AS line_no")
+    others = lines.drop(*_SPLIT, "serial").columns
+    return lines.join(stored_lookup(shifts), _SPLIT).select(line_no, "file_name", *others)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starcast.operators import changes, cleaning, ids, means
 from starcast.operators.cleaning import PAIR
-from starcast.operators.matrix import RatingMatrix
-from starcast.operators.similarity import BUSINESS_PAIR, pair_sums
+from starcast.operators.similarity import BUSINESS_PAIR
+from starcast.operators.support import changed_support, count_support
 from starcast.plans.workspace import Data, Workspace
-from starcast.runtime import materialize_counted, stored_lookup
+from starcast.runtime import materialize_counted
 from starcast.sources import parsing
 from starcast.streaming.sinks import add_to_totals, for_each_batch, read_log, run_streams, to_log
 from starcast.streaming.sources import table_stream, upload_stream
@@ -107,15 +107,14 @@ def stream_co_rating_support(
 ) -> DataFrame:
     """Keep the counts of shared raters current. ``old_n`` below 3 marks businesses that became neighbours.
 
-    Only supported pairs are stored, a small part of all pairs. So a batch cannot add to stored counts; it
-    counts again the pairs of the businesses that gained a rater, among the users who rated those.
+    A batch costs as much as the histories of its own users, however popular the businesses that they rate.
     Returns ``(business_a, business_b, n, old_n)``; ``old_n`` counts the shared raters before any event.
     """
     work = Workspace(spark, data, work_dir)
     rated = work.table("live_support_ratings", PAIR)
     support = work.table("live_support", BUSINESS_PAIR)
     stored = rated.read_or_create(lambda: work.ratings().selectExpr(*PAIR, "true AS initial"))
-    support.read_or_create(lambda: _support(stored))
+    support.read_or_create(lambda: count_support(stored))
 
     def apply(events: DataFrame, batch_id: int) -> None:
         added = events.distinct().join(rated.rows_for(events.distinct()), PAIR, "left_anti")
@@ -124,10 +123,7 @@ def stream_co_rating_support(
             return
         # The counts come first: until they are written, a replay must still find these ratings new.
         if not support.has_batch(batch_id):
-            ratings = rated.read().unionByName(added)
-            gained = ratings.join(stored_lookup(ids.distinct_ids("business_id", added)), "business_id")
-            affected = ratings.join(stored_lookup(ids.distinct_ids("user_id", gained)), "user_id")
-            support.upsert(_support(affected, around=added), batch_id)
+            support.upsert(changed_support(support.read(), rated.read(), added), batch_id)
         rated.upsert(added, batch_id)
 
     events = cleaning.valid_events(table_stream(work.inputs, "rating_events"))
@@ -135,12 +131,6 @@ def stream_co_rating_support(
     return support.read()
 
 
-def _support(rated: DataFrame, around: DataFrame | None = None) -> DataFrame:
-    """With 1 for an initial rating and 0 for a later one, the sum of products counts the initial raters."""
-    matrix = RatingMatrix.of(rated.selectExpr(*PAIR, "int(initial) AS stars"))
-    return pair_sums(matrix, around=around).selectExpr(*BUSINESS_PAIR, "n", "sum_ab AS old_n")
-
-
 def stream_daily_business_ratings(
     spark: SparkSession, data: Data, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcast.plans.workspace import Workspace
-from starcast.runtime import broadcast_if_small, materialize, materialize_counted
+from starcast.runtime import broadcast_if_small, materialize, materialize_counted, session_settings
 from starcast.sources.tables import Table
 
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 POLL_SECONDS = 1
 
+# The streams remember every event, which would outgrow the executors' heaps. With a change log, a micro-batch
+# uploads only the state that it changed.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each micro-batch's new or updated rows, with the batch's id, to ``apply``.
@@ -24,15 +32,11 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, settings = materialize(batch), batch.sparkSession.conf
+        rows = materialize(batch)
         # A stream with state has adaptive execution off in its own session. The batch work that follows
         # has no state and needs it to split the joins of hot keys.
-        before = settings.get(ADAPTIVE_SETTING)
-        settings.set(ADAPTIVE_SETTING, stream.sparkSession.conf.get(ADAPTIVE_SETTING))
-        try:
+        with session_settings(batch.sparkSession, {ADAPTIVE_SETTING: stream.sparkSession.conf.get(ADAPTIVE_SETTING)}):
             apply(rows, batch_id)
-        finally:
-            settings.set(ADAPTIVE_SETTING, before)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
@@ -66,13 +70,16 @@ def _add(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def run_streams(work: Workspace, every: str | None, **writers: DataStreamWriter) -> None:
     """Run the named streams from their checkpoints, until they have caught up or, with ``every``, for good.
 
-    If one fails or is stopped, all are stopped; a failure is raised.
+    If one fails or is stopped, all are stopped; a failure is raised. State is kept in RocksDB in place of Spark's
+    default, the heap; a session that has chosen any other store keeps it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    on_heap = work.spark.conf.get(STATE_PROVIDER).endswith(".HDFSBackedStateStoreProvider")
     queries = []
     try:
-        for name, writer in writers.items():
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=work.path(f"streams/{name}")))
+        with session_settings(work.spark, STATE_ON_DISK if on_heap else {}):
+            for name, writer in writers.items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=work.path(f"streams/{name}")))
         finished = any if every else all
         while not finished([query.awaitTermination(POLL_SECONDS) for query in queries]):
             pass

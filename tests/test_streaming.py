@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcast.operators.features import UserEncoder
+from starcast.operators.matrix import RatingMatrix
 from starcast.plans import estimates_sql, features_sql, ingest_sql, maintenance_sql
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
-from starcast.streaming import ratings, ratings_sql, scoring, scoring_sql
+from starcast.streaming import ratings, ratings_sql, scoring, scoring_sql, sinks
 from tests import folders
 from tests.comparing import assert_same_rows, run_sql
 from tests.failures import stop_after_writing
@@ -42,12 +45,12 @@ SIDE_OUTPUTS = {
         "late_events",
         f"SELECT event_id FROM ({ingest_sql.VALID_EVENTS}) WHERE received_at > rated_at + INTERVAL 1 DAY",
     ),
-    scoring.stream_cf_scoring: (
-        "streamed_estimates_rejected",
-        f"SELECT line_no FROM score_requests WHERE NOT {ingest_sql.HAS_IDS} AND NOT {ingest_sql.REQUEST_HEADER}",
-    ),
 }
 
+REQUESTS_WITHOUT_IDS = f"""
+SELECT line_no FROM score_requests WHERE NOT {ingest_sql.HAS_IDS} AND NOT {ingest_sql.REQUEST_HEADER}
+"""
+
 
 def run_roughly(spark, job, data, name, table, folder):
     """Deliver input ``name`` shuffled in three parts, and stop between writing the second and recording it."""
@@ -72,6 +75,49 @@ def test_no_input_is_lost_or_repeated(spark, messy, tmp_path, job):
         log, sql = SIDE_OUTPUTS[job]
         expected = run_sql(sql, messy)
         assert_same_rows(spark.read.parquet(f"{tmp_path}/logs/{log}").select(expected.column_names), expected)
+    if job is scoring.stream_cf_scoring:
+        quarantine = Table(spark, f"{tmp_path}/quarantine/{table}").read()
+        assert_same_rows(quarantine.select("line_no"), run_sql(REQUESTS_WITHOUT_IDS, messy))
+    if job is ratings.stream_upsert_ratings:
+        assert any(tmp_path.glob("streams/*/state/**/*.changelog"))
+        assert "HDFSBacked" in spark.conf.get(sinks.STATE_PROVIDER)
+
+
+def test_small_batches_on_a_hot_business_add_to_the_support_without_a_new_matrix(spark, medium, tmp_path, monkeypatch):
+    events, data = folders.read_rows(medium, "rating_events"), tmp_path / "data"
+    folders.deliver(data / "ratings.parquet", folders.read_rows(medium, "ratings"))
+    ((hot, _),) = Counter(row["business_id"] for row in folders.read_rows(medium, "ratings")).most_common(1)
+    for delivery in ([], events[:100], events[100:200]):
+        assert not delivery or hot in {event["business_id"] for event in delivery}
+        folders.deliver(data / "rating_events.parquet", delivery)
+        counts = ratings.stream_co_rating_support(spark, data, str(tmp_path))
+        monkeypatch.setattr(RatingMatrix, "of", None)
+    assert_same_rows(counts, run_sql(ratings_sql.CURRENT_SUPPORT, data))
+    assert counts.where("old_n < 3").count() > 0
+
+
+def test_json_files_are_ordered_by_name_and_line_whenever_they_arrive(spark, unrated, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    deliveries = {"day 2.json": [("ann", 1), ("ann", 2)], "day 1.json": [("bob", 3), ("", 4), ("ann", 5)]}
+    for name, users in deliveries.items():
+        (exports / name).write_text("\n".join(json.dumps({"user_id": user, "cool": cool}) for user, cool in users))
+        table = scoring.stream_user_features(spark, Inputs(spark, unrated, user_lines=exports), str(tmp_path))
+    found = sorted(table.select("user_id", "cool", "file_name", "line_no").collect())
+    assert found == [("ann", 2, "day 2.json", 2), ("bob", 3, "day 1.json", 1)]
+    assert Table(spark, f"{tmp_path}/quarantine/streamed_user_lines").read().first()[:2] == (2, "day 1.json")
+
+
+def test_csv_requests_keep_their_file_and_line_across_splits(cluster_like, unrated, tmp_path):
+    requests = tmp_path / "requests"
+    requests.mkdir()
+    for name in ("b.csv", "a.csv"):
+        (requests / name).write_text("user_id,business_id\n" + "".join(f"{line},{name}\n" for line in range(2, 1500)))
+        inputs = Inputs(cluster_like, unrated, score_requests=requests)
+        answers = scoring.stream_cf_scoring(cluster_like, inputs, str(tmp_path))
+    rows = answers.collect()
+    assert len(set(rows)) == len(rows) == 2 * 1498
+    assert all(row == (int(row.user_id), row.business_id, *row[2:4], "default", 3.75) for row in rows)
 
 
 def test_user_features_follow_the_newest_line_with_the_first_encoder(spark, messy, tmp_path):
