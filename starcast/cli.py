@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators.boosting import TreeSettings
 from starcast.operators.features import TENURE_DATE
 from starcast.operators.voting import CAUTIOUS, NEAREST
-from starcast.plans import accuracy, estimates, features, ingest, maintenance, model, ratings, similarity
+from starcast.plans import accuracy, estimates, features, ingest, lifecycle, maintenance, model, ratings, similarity
 from starcast.session import cluster_session, local_session
 from starcast.sources.inputs import Inputs
 from starcast.streaming import ratings as rating_streams
@@ -21,6 +21,7 @@ from starcast.streaming import scoring as scoring_streams
 
 JOB_MODULES = (
     model,
+    lifecycle,
     estimates,
     similarity,
     features,
@@ -60,15 +61,22 @@ def _predict(options: Namespace) -> None:
     inputs = _inputs(options, options.data, score_requests=options.requests)
     export = {"output": options.output, "single_file": options.single_file}
     if options.external_model:
-        model.score_with_external_model(inputs.spark, inputs, options.external_model, options.work_dir, **export)
+        model.score_with_external_model(inputs.spark, inputs, options.work_dir, options.external_model, **export)
     else:
         model.predict_ratings(inputs.spark, inputs, options.work_dir, options.model_dir, **export)
 
 
+def _refresh(options: Namespace) -> None:
+    """Take in the later deliveries, score the requests again with a model trained elsewhere, and replace the CSV."""
+    inputs = _inputs(options, options.data, score_requests=options.requests)
+    lifecycle.refresh_predictions(inputs.spark, inputs, options.work_dir, options.external_model, options.output)
+
+
 def _train(options: Namespace) -> None:
     """Train the model and publish it, with its encoders, in a model folder."""
     inputs = _inputs(options, options.data, score_requests=options.requests)
-    settings = TreeSettings(options.max_depth, options.trees, options.step_size)
+    coarseness = {"min_leaf_rows": options.min_leaf_rows, "estimate_step": options.estimate_step}
+    settings = TreeSettings(options.max_depth, options.trees, options.step_size, **coarseness)
     model.train_rating_model(inputs.spark, inputs, options.work_dir, options.model_dir, settings, options.as_of)
 
 
@@ -127,16 +135,21 @@ def _parser() -> ArgumentParser:
 
     files = {"data": "folder with the ratings and profiles", "requests": "file of pairs to score"}
 
-    predict = command("predict", _predict, **files, output="folder, or new .csv file, for the predictions")
+    predict = command("predict", _predict, **files, output="folder, or .csv file, for the predictions")
     predict.add_argument("--single-file", action="store_true", help="write one file into the output folder")
     source = predict.add_mutually_exclusive_group()
     source.add_argument("--model-dir", help="folder of the saved model")
     source.add_argument("--external-model", metavar="FILE", help="score with a model trained elsewhere")
 
+    refresh = command("refresh", _refresh, **files, output="folder, or .csv file, for the predictions")
+    refresh.add_argument("--external-model", metavar="FILE", help="the model, if it is not the input model_trees")
+
     train = command("train", _train, **files, model_dir="folder to publish the model in")
     train.add_argument("--max-depth", type=int, default=TreeSettings.max_depth)
     train.add_argument("--trees", type=int, default=TreeSettings.n_trees)
     train.add_argument("--step-size", type=float, default=TreeSettings.step_size)
+    train.add_argument("--min-leaf-rows", type=int, default=TreeSettings.min_leaf_rows)
+    train.add_argument("--estimate-step", type=float, default=TreeSettings.estimate_step)
     train.add_argument("--as-of", type=date.fromisoformat, default=TENURE_DATE, help="last day of users' tenure")
 
     estimate = command(

@@ -79,15 +79,17 @@ def neighbor_votes(spark: SparkSession, data: Data, work_dir: str | None = None)
 
 
 def write_predictions_csv(
-    spark: SparkSession, data: Data, work_dir: str | None = None, single_file: bool = False
+    spark: SparkSession, data: Data, work_dir: str | None = None, single_file: bool = False, output: str | None = None
 ) -> DataFrame:
     """Export the nearest-neighbour estimates as a predictions CSV, and return its lines as read back.
 
+    ``output``, by default ``nearest_predictions`` in the work folder, is a folder or the name of a ``.csv`` file.
     Returns ``(row_no, user_id, business_id, stars)``, the stars limited to the star range.
     """
     work = Workspace(spark, data, work_dir)
+    output = output or work.path("nearest_predictions")
+    csv_export.check_output(spark, output)
     estimates = materialize(work.estimate(work.unlabelled_requests(), NEAREST).withColumnRenamed("cf_pred", "stars"))
-    output = work.path("nearest_predictions")
     csv_export.write_predictions(estimates, output, single_file)
     return csv_export.read_predictions(spark, output)
 

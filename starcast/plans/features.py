@@ -6,7 +6,6 @@ Encoders are fitted on the profiles in use: those that a rating or a request ref
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,11 +153,25 @@ def business_feature_table(spark: SparkSession, data: Data, work_dir: str | None
     return work.store("business_features", encoder.encode(profiles))
 
 
+def fit_encoders(spark: SparkSession, data: Data, work_dir: str | None = None, as_of: date = TENURE_DATE) -> DataFrame:
+    """Fit and save the encoders on the inputs that a model was trained on elsewhere, so that it can score here.
+
+    Returns ``(feature_no, feature)``, the layout of the vectors that they make.
+    """
+    work = Workspace(spark, data, work_dir)
+    encoders = work.publish("encoders", Encoders.fit(*map(work.profiles_in_use, KINDS), as_of))
+    return work.store("feature_names", _layout(spark, encoders.feature_names()))
+
+
+def _layout(spark: SparkSession, names: list[str]) -> DataFrame:
+    return literal_table(spark, list(enumerate(names)), "feature_no int, feature string")
+
+
 def prepare(work: Workspace, as_of: date = TENURE_DATE) -> Preparation:
     """Fit the neighbour model and the encoders on a run's inputs."""
 
     def encode_profiles() -> tuple[Encoders, ProfileFeatures]:
-        profiles = in_parallel(work.spark, *(partial(work.profiles_in_use, kind) for kind in KINDS))
+        profiles = [work.profiles_in_use(kind) for kind in KINDS]
         encoders = Encoders.fit(*profiles, as_of)
         return encoders, encoders.encode(*profiles)
 
@@ -174,11 +187,10 @@ def training_matrix(spark: SparkSession, data: Data, work_dir: str | None = None
     """
     work = Workspace(spark, data, work_dir)
     prepared = prepare(work)
-    names = literal_table(spark, list(enumerate(prepared.features.names)), "feature_no int, feature string")
     matrix, *_ = in_parallel(
         spark,
         lambda: work.store("training_matrix", prepared.training_matrix()),
-        lambda: work.store("feature_names", names),
+        lambda: work.store("feature_names", _layout(spark, prepared.features.names)),
         lambda: work.publish("encoders", prepared.encoders),
     )
     return matrix.drop("features")

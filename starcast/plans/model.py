@@ -19,10 +19,12 @@ from starcast.operators.external import ExternalTrees
 from starcast.operators.features import TENURE_DATE, Encoders, ProfileFeatures
 from starcast.operators.hybrid import HybridModel
 from starcast.operators.linear import LinearBlend
+from starcast.operators.named_trees import NamedTrees
 from starcast.plans.features import prepare
 from starcast.plans.workspace import MAIN_INPUTS, Data, Workspace
 from starcast.runtime import in_parallel, literal_table, materialize
 from starcast.sources import csv_export, versions
+from starcast.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,7 @@ def saved_model(work: Workspace) -> HybridModel:
 
 def _train(work: Workspace, settings: TreeSettings, as_of: date) -> TrainingSet:
     prepared = prepare(work, as_of)
-    training = prepared.training_set()
+    training = prepared.training_set(settings)
     model = HybridModel(prepared.encoders, BoostedTrees.fit(training, settings))
     with versions.publish(work.spark, work.model_folder) as path:
         model.save(work.spark, path)
@@ -98,12 +100,14 @@ def predict_ratings(
     Returns ``(line_no, user_id, business_id, cf_pred, stars)``.
     """
     work = Workspace(spark, data, work_dir, model_dir)
+    output = output or work.path("predictions")
+    csv_export.check_output(spark, output)
     predictions, _ = in_parallel(
         spark,
         lambda: materialize(_score(work, work.unlabelled_requests()).drop("raw_score")),
         lambda: work.set_invalid_rows_aside(*MAIN_INPUTS),
     )
-    csv_export.write_predictions(predictions, output or work.path("predictions"), single_file)
+    csv_export.write_predictions(predictions, output, single_file)
     return predictions
 
 
@@ -137,33 +141,67 @@ def score_with_saved_model(
     return work.store("scores", _score(work, pairs))
 
 
+def saved_encoders(work: Workspace) -> Encoders:
+    """The encoders that a model trained elsewhere depends on. Refitted ones would give its features a new meaning."""
+    if not work.is_published("encoders"):
+        raise FileNotFoundError(f"No encoders are saved in {work.folder}. Run training_matrix or fit_encoders there.")
+    return Encoders.load(work.spark, work.published("encoders"))
+
+
+def external_regressor(work: Workspace, model_file: str | None = None) -> ExternalTrees | NamedTrees:
+    """The model in a ``.json`` file of XGBoost, or else the ``named_trees``."""
+    if str(model_file).endswith(".json"):
+        return ExternalTrees.load(work.spark, model_file)
+    return named_trees(work, model_file)
+
+
+def named_trees(work: Workspace, model_file: str | None = None) -> NamedTrees:
+    """The model in a Parquet table or JSON-lines file of trees, by default the input ``model_trees``."""
+    return NamedTrees.of((Inputs(work.spark, model_trees=model_file) if model_file else work.inputs).model_trees())
+
+
+def _estimated_and_encoded(work: Workspace, encoders: Encoders, pairs: DataFrame) -> list:
+    return in_parallel(
+        work.spark,
+        lambda: work.estimate(pairs),
+        lambda: encoders.encode_for(pairs, work.profiles("user"), work.profiles("business")),
+    )
+
+
 def score_with_external_model(
     spark: SparkSession,
     data: Data,
-    model_file: str,
-    work_dir: str | None = None,
+    work_dir: str,
+    model_file: str | None = None,
     output: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
     """Predict and export every request with a regressor that was trained elsewhere and handed over as a file.
 
-    Give the ``work_dir`` in which ``training_matrix`` stored the rows it was trained on, so that the same
-    encoders are used. Failing that they are fitted on this run's inputs, which is right only while those
-    are the training inputs.
+    ``work_dir`` must hold the encoders of its training rows, saved by ``training_matrix`` or ``fit_encoders``;
+    nothing is refitted. Returns ``(line_no, user_id, business_id, cf_pred, raw_score, stars)``.
     """
     work = Workspace(spark, data, work_dir)
-    regressor = ExternalTrees.load(spark, model_file)
-    requests = work.unlabelled_requests()
-    if work.is_published("encoders"):
-        encoders = Encoders.load(spark, work.published("encoders"))
-        encoded = encoders.encode_for(requests, work.profiles("user"), work.profiles("business"))
-    else:
-        encoded = prepare(work).features
-    predictions = materialize(hybrid.predict(work.neighbors.estimate(requests), encoded, regressor))
-    csv_export.write_predictions(predictions, output or work.path("external_predictions"), single_file)
+    encoders, output = saved_encoders(work), output or work.path("external_predictions")
+    csv_export.check_output(spark, output)
+    regressor = external_regressor(work, model_file)
+    estimates, encoded = _estimated_and_encoded(work, encoders, work.unlabelled_requests())
+    predictions = materialize(hybrid.predict(estimates, encoded, regressor))
+    csv_export.write_predictions(predictions, output, single_file)
     return predictions
 
 
+def explain_predictions(spark: SparkSession, data: Data, work_dir: str, model_file: str | None = None) -> DataFrame:
+    """Split each score of the handed-over model into what the user, the business and the neighbours add.
+
+    Needs the saved encoders, as ``score_with_external_model`` does, and a table or JSON-lines file of trees. Returns
+    each distinct requested pair with the columns that ``NamedTrees.explain`` describes.
+    """
+    work = Workspace(spark, data, work_dir)
+    encoders, trees = saved_encoders(work), named_trees(work, model_file)
+    return trees.explain(*_estimated_and_encoded(work, encoders, work.requests().select(PAIR).distinct()))
+
+
 def rerank_recommendations(
     spark: SparkSession, data: Data, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -26,7 +26,8 @@ def data(small, tmp_path):
 def test_train_and_predict_from_files_like_from_tables(spark, run, small, data, tmp_path):
     requests, model_dir, output = f"{data}/score_requests.csv", f"{tmp_path}/model", tmp_path / "out.csv"
     run("train", data, requests, model_dir, "--trees", 2, "--as-of", "2025-06-01")
-    run("predict", data, requests, output, "--model-dir", model_dir)
+    for _ in range(2):
+        run("predict", data, requests, output, "--model-dir", model_dir)
     from_tables = sorted(model.predict_ratings(spark, small, model_dir=model_dir).collect())
     lines = [f"{row.user_id},{row.business_id},{row.stars}" for row in from_tables]
     assert output.read_text().splitlines() == ["user_id, business_id, stars", *lines]

@@ -65,7 +65,7 @@ def test_trees_after_the_best_iteration_are_left_out(spark, tmp_path):
 )
 def test_models_that_would_be_scored_wrongly_are_refused(spark, tmp_path, difference):
     rows = literal_table(spark, [], "features array<double>")
-    encoded = ProfileFeatures(rows, rows, ["x", "y"])
+    encoded = ProfileFeatures(rows, rows, ["x", "y"], 0, 0)
     with pytest.raises(ValueError):
         ExternalTrees.load(spark, model_file(tmp_path, **difference)).score(rows, encoded)
 
@@ -75,5 +75,5 @@ def test_later_requests_go_through_the_encoders_of_the_exported_matrix(spark, sm
     names = [name for _, name in sorted(Table(spark, f"{tmp_path}/feature_names").read().collect())]
     on_the_estimate = TWO_SPLITS | {"split_indices": [len(names) - 1] * 5, "split_conditions": [3, -1, 4, 1, 4]}
     path = model_file(tmp_path, [on_the_estimate], len(names), feature_names=names)
-    rows = model.score_with_external_model(spark, messy, path, str(tmp_path)).collect()
+    rows = model.score_with_external_model(spark, messy, str(tmp_path), path).collect()
     assert {(min(max(int(row.cf_pred), 2), 4), row.stars) for row in rows} == {(2, 1.0), (3, 2.5), (4, 5.0)}

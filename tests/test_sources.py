@@ -7,16 +7,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starcast.operators import cleaning
-from starcast.plans import ingest
+from starcast.plans import ingest, model
 from starcast.runtime import literal_table
 from starcast.sources import csv_export, parsing, schemas
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
 from starcast.sources.text import read_lines
 from tests import folders
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 PREDICTIONS = "line_no long, user_id string, business_id string, stars double"
 
@@ -68,6 +70,7 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
     lines = ["", " ", "null", "7", '"x"', "[]", f"[{good}]", good[:-1], good + "x", good + good, f"{good},{good}"]
     lines += [f"{good}]", good.replace('"', "'"), '{"business_id": "x",}', '{"business_id": "x", "stars": NaN}']
     lines += ['{"business_id": "x", "state": [1*]}', '{"business_id": "x", "hours": {]"a": "1"}}', good + "]}"]
+    lines += [f'],"items":[{good}', f'{good}],"items":[{good}', f'{good}],"items":[{good},{good}', f'{good}],"x":[7']
     rows = parse_businesses(spark, *lines)
     assert [(row.status, row.business_id) for row in rows] == [("malformed", None)] * len(lines)
     assert [row.status for row in parse_businesses(spark, f"\t{good} ", "{}")] == ["ok", "missing_id"]
@@ -138,10 +141,33 @@ def test_a_new_export_replaces_the_earlier_one_even_if_it_is_empty(spark, tmp_pa
     assert csv_export.read_predictions(spark, str(tmp_path)).count() == 0
 
 
-def test_a_named_csv_file_is_written_as_such_and_never_overwritten(spark, tmp_path):
-    table, path = literal_table(spark, [(1, "ann", "cafe", 4.25)], PREDICTIONS), tmp_path / "out.csv"
+def test_a_named_csv_file_is_replaced_only_by_a_complete_export(spark, tmp_path):
+    table, path = literal_table(spark, [(1, "ann", "cafe", 4.25)], PREDICTIONS), tmp_path / "out 1%.csv"
+    csv_export.write_predictions(table.union(table), str(path))
     csv_export.write_predictions(table, str(path))
-    with pytest.raises(FileExistsError):
-        csv_export.write_predictions(table.limit(0), str(path))
+    with pytest.raises(PySparkException):
+        csv_export.write_predictions(table.withColumn("user_id", F.raise_error("stopped")), str(path))
     assert path.read_text() == "user_id, business_id, stars\nann,cafe,4.25\n"
-    assert not any(entry.is_dir() for entry in tmp_path.iterdir())
+    assert list(tmp_path.iterdir()) == [path]
+
+
+@pytest.mark.parametrize("output", ["ratings.csv", "notes", "folder.csv"])
+def test_what_is_not_an_earlier_export_is_refused_before_any_input_is_read(spark, tmp_path, output):
+    (tmp_path / "folder.csv").mkdir()
+    for name in ("ratings.csv", "notes"):
+        (tmp_path / name).write_text("user_id,business_id,stars\n")
+    with pytest.raises(FileExistsError):
+        model.predict_ratings(spark, tmp_path / "no data", output=str(tmp_path / output))
+
+
+def test_a_text_input_is_read_and_parsed_once(spark, tmp_path):
+    path = tmp_path / "user_profiles.json"
+    path.write_text('{"user_id": "ann", "fans": 3}\nbroken')
+    inputs = Inputs(spark, str(tmp_path))
+    assert sorted(inputs.parsed_profiles("user_profiles").select("line_no", "raw_line").collect()) == [
+        (1, None),
+        (2, "broken"),
+    ]
+    path.write_text("")
+    assert inputs.profiles("user_profiles").first().fans == 3
+    assert "json" not in physical_plan(inputs.profiles("user_profiles")).lower()
