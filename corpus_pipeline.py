@@ -6,9 +6,12 @@ the columns that they were given, with ``n_chars`` brought up to date where text
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.documents import spread
 from starcast.llm.language import LanguageModel
 from starcast.llm.minhash import Resemblance
 from starcast.llm.near_duplicates import drop_near_duplicates
@@ -17,6 +20,8 @@ from starcast.llm.pii import default_tagger
 from starcast.llm.queries import is_held_out, packing_encoder
 from starcast.llm.repeats import remove_repeats
 from starcast.llm.staging import store
+from starcast.session import cluster_session, local_session
+from starcast.sources import files
 
 # Fifty words of four letters, so that a repeated passage of fifty words goes even if its words are short.
 SHORTEST_REPEAT_BYTES = 250
@@ -25,7 +30,8 @@ SHORTEST_REPEAT_BYTES = 250
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang`` and drop the texts that are rejected, which include those without a letter."""
     model = LanguageModel.fit(docs.where(~is_held_out()))
-    return model.identify(docs.select("text", F.struct("*").alias("row"))).where("NOT rejected").select("row.*")
+    identified = model.identify(spread(docs.select("text", F.struct("*").alias("row"))))
+    return identified.where("NOT rejected").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    spark = local_session(options.local) if options.local else cluster_session()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists")
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

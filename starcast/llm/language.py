@@ -36,7 +36,8 @@ class LanguageSettings:
     """The model's size, its training, and its rejection.
 
     The threshold is set so that a share ``false_rejections`` of the rightly named held-back texts fall below it, but
-    stays within ``threshold_range``. ``sample`` is shared equally between the languages.
+    stays within ``threshold_range``; above that, texts with a quotation or a footer in another language would go.
+    ``sample`` is shared equally between the languages.
     """
 
     sample: SampleBound = SampleBound(rows=4000, bytes=24 << 20)
@@ -46,7 +47,7 @@ class LanguageSettings:
     steps: int = 20_000
     learning_rate: float = 1.0
     false_rejections: float = 0.002
-    threshold_range: tuple[float, float] = (0.5, 0.8)
+    threshold_range: tuple[float, float] = (0.5, 0.6)
     seed: int = 0
 
 

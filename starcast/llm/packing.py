@@ -102,7 +102,7 @@ def pack_pieces(pieces: DataFrame, n_groups: int, capacity: int = 4096) -> DataF
     ship_package(pieces.sparkSession)
     placement = StructType.fromDDL("sequence_id long, offset long")
     pieces = pieces.select(*documents.columns_except(pieces, placement.names))
-    row_hash = F.xxhash64(*map(documents.column, pieces.columns))
+    row_hash = F.xxhash64(*(documents.column(name) for name, kind in pieces.dtypes if "map<" not in kind))
     grouped = pieces.repartitionById(n_groups, F.pmod(row_hash, F.lit(n_groups)).cast("int"))
     ordered = grouped.sortWithinPartitions(F.desc("length"), row_hash)
     return ordered.mapInArrow(partial(_pack_group, capacity=capacity), StructType([*pieces.schema, *placement]))
