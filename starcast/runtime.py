@@ -37,6 +37,8 @@ HASHED_VALUES = 4_000_000
 TASK_SPAN = 16
 MAX_TASKS = 1_000_000
 
+_SHIPPING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure Spark checkpoints into it.
@@ -83,14 +85,15 @@ def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors' Python workers, once per application, unless it came as an archive."""
     package, archive = Path(__file__).parent, scratch_folder(spark, "starcast-workers.zip")
-    if not package.is_dir() or files.exists(spark, archive):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as zipped:
-        for module in package.rglob("*.py"):
-            zipped.write(module, module.relative_to(package.parent))
-    files.write_bytes(spark, archive, content.getvalue())
-    spark.sparkContext.addPyFile(archive)
+    with _SHIPPING:
+        if not package.is_dir() or files.exists(spark, archive):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as zipped:
+            for module in package.rglob("*.py"):
+                zipped.write(module, module.relative_to(package.parent))
+        files.write_bytes(spark, archive, content.getvalue())
+        spark.sparkContext.addPyFile(archive)
 
 
 @contextmanager
