@@ -27,12 +27,15 @@ def sample_texts(rows: DataFrame, bound: SampleBound, balance_by: str | None = N
     The draw depends on the texts alone, so it is the same for any partitioning, and copies count once. With
     ``balance_by`` each value of that column gets an equal share of the bound.
     """
-    stratum = F.col(balance_by) if balance_by else F.lit(0)
-    eligible = rows.where(F.length("text") <= bound.bytes // 4).withColumn("stratum", stratum)
-    load = F.greatest(F.count("*") / bound.rows, F.sum(F.length("text")) / bound.bytes)
-    strata, n_strata = write_through(eligible.groupBy("stratum").agg(load.alias("load")))
-    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS)) / DRAWS * F.greatest(F.col("load") * n_strata, F.lit(1))
-    drawn = eligible.join(broadcast_if_small(strata, n_strata), "stratum").select(draw.alias("draw"), *rows.columns)
+    eligible = rows.where(F.length("text") <= bound.bytes // 4)
+    load = F.greatest(F.count("*") / bound.rows, F.sum(F.length("text")) / bound.bytes).alias("load")
+    if balance_by:
+        strata, n_strata = write_through(eligible.groupBy(balance_by).agg(load))
+        eligible, excess = eligible.join(broadcast_if_small(strata, n_strata), balance_by), F.col("load") * n_strata
+    else:
+        excess = F.lit(eligible.agg(load).first()[0])
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS)) / DRAWS * F.greatest(excess, F.lit(1))
+    drawn = eligible.select(draw.alias("draw"), *rows.columns)
     first = drawn.where("draw < 1").distinct().orderBy(*drawn.columns).limit(bound.rows)
     so_far = F.sum(F.length("text")).over(Window.orderBy(*drawn.columns))
     within = first.withColumn("so_far", so_far).where(F.col("so_far") <= bound.bytes)
