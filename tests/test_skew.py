@@ -19,8 +19,10 @@ from starcast.session import LOCAL_SETTINGS, SETTINGS
 N_ROWS = 60_000
 
 # Small data treated like large: nothing is broadcast, and partitions count as skewed from a few kilobytes on.
+# Spark splits them by bytes, so tiny blocks must not weigh more per row than large ones, as they do when compressed.
 AS_AT_SCALE = {
     "spark.sql.shuffle.partitions": 24,
+    "spark.shuffle.compress": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
