@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import documents
-from starcast.llm.tokenizing import TOKEN_ID, WordCache
+from starcast.llm.tokenizing import TOKEN_ID
+from starcast.llm.word_cache import WordCache
 
 # How GPT-2 and the vocabularies derived from it split a text before merging.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -152,9 +153,9 @@ class BytePairCodec:
     def __reduce__(self) -> tuple:
         return type(self), (self.vocabulary, self.pattern)
 
-    def encode_texts(self, texts: Iterable[bytes]) -> list[bytes]:
+    def encode_texts(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        return self._encode([text.decode(errors="surrogateescape") for text in texts])
+        return self._encode(texts)
 
     def decode_ids(self, ids: bytes) -> bytes:
         """The bytes that the ids spell. Raises ``ValueError`` for an id that the vocabulary lacks."""
@@ -191,11 +192,11 @@ class BytePairCodec:
     def _spellings(self) -> pa.Array:
         return pa.array(self.vocabulary.spellings, pa.binary())
 
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
+    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encoded = []
         for text in texts:
             tokens = []
-            for match in self._split(text):
+            for match in self._split(text.decode(errors="surrogateescape")):
                 tokens += PrefixTable(self.vocabulary, match[0].encode(errors="surrogateescape")).tokens()
             encoded.append(np.array(tokens, TOKEN_ID).tobytes())
         return encoded

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -155,7 +155,7 @@ def _retyped(ids: bytes, old: np.dtype | str, new: np.dtype | str) -> bytes:
 
 def _train_dictionary(texts: DataFrame, encoder: DocumentEncoder, id_type: str, compression: Compression) -> bytes:
     sample = [text for (text,) in sample_texts(texts.select("text"), compression.sample)]
-    arrays = [_retyped(encoder.encode([text])[0], TOKEN_ID, id_type) for text in sample]
+    arrays = [_retyped(ids, TOKEN_ID, id_type) for some in batched(sample, 100) for ids in encoder.encode(some)]
     try:
         trained = zstandard.train_dictionary(compression.dictionary_bytes, arrays, k=200, d=6, level=compression.level)
     except zstandard.ZstdError:

@@ -7,8 +7,7 @@ moves far more cheaply than an array and a trainer can map with ``np.frombuffer(
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -17,16 +16,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from starcast.llm import documents
+from starcast.llm.word_cache import Encode, WordCache, split_words
 
 TOKEN_ID = np.dtype("<u4")
 
-Encode = Callable[[Sequence[str]], list[bytes]]
-
-# A word with the white space before it. It ends only where a space or line feed follows a visible character.
-_SPACED_WORD = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
-
-# A tokenizer that joins tokens across such an end, or marks the start of a text, encodes this differently by words.
-_PROBE = "One of the  words, it's 12 345.\nNext:\n\n  (café) \t 東京 !\n"
+# A text with every kind of place at which ``split_words`` cuts.
+_PROBE = "One of the  words, it's 12 345.\nNext:\n\n  (café) é\n\t 東京 !\nend.Go,on\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -34,28 +29,6 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
-    """Encodes texts word by word, and each different word only once for as long as memory allows."""
-
-    ENTRY_BYTES = 150
-
-    def __init__(self, encode_words: Encode, max_bytes: int = 100 << 20) -> None:
-        self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text."""
-        if self._size > self._max_bytes:
-            self._known, self._size = {}, 0
-        split = [_SPACED_WORD.findall(text) for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        encoded = self._encode_words(new)
-        self._known.update(zip(new, encoded))
-        self._size += self.ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-
 class DocumentEncoder:
     """A tokenizer that ends every document with ``end_id`` and adds no other special token.
 
@@ -82,7 +55,7 @@ class DocumentEncoder:
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, with the end id."""
         end = np.array([self.end_id], TOKEN_ID).tobytes()
-        return [ids + end for ids in self._encode([text.decode(errors="replace") for text in texts])]
+        return [ids + end for ids in self._encode(texts)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -96,11 +69,21 @@ class DocumentEncoder:
 
     @cached_property
     def _encode(self) -> Encode:
-        by_words = WordCache(self._encode_whole).encode
-        return by_words if by_words([_PROBE]) == self._encode_whole([_PROBE]) else self._encode_whole
+        """By words if the tokenizer itself cuts at least there, which is true of most; else by whole texts."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None or not all(token.special for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return self._encode_whole
+
+        def pieces(text: str) -> list[str]:
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+
+        by_words = [piece for word in split_words([_PROBE.encode()])[0].to_pylist() for piece in pieces(word.decode())]
+        return WordCache(self._encode_whole).encode if by_words == pieces(_PROBE) else self._encode_whole
 
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 

@@ -17,7 +17,8 @@ from hypothesis import strategies as st
 
 from starcast.llm import queries
 from starcast.llm.token_store import TokenStore
-from starcast.llm.tokenizing import DocumentEncoder, WordCache, tokenize, vocabulary_file
+from starcast.llm.tokenizing import DocumentEncoder, tokenize, vocabulary_file
+from starcast.llm.word_cache import WordCache
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, as_docs, as_ids, prose, read_texts
 
@@ -52,9 +53,18 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
 
 def test_the_word_cache_forgets_when_it_is_full():
     asked = []
-    words = WordCache(lambda new: asked.extend(new) or [word.encode() for word in new], max_bytes=400)
-    assert [words.encode([text])[0] for text in ("a b b", "a c", "a")] == [b"a b b", b"a c", b"a"]
-    assert Counter(asked) == {"a": 2, " b": 1, " c": 1}
+    words = WordCache(lambda new: asked.extend(new) or [word.upper() for word in new], capacity=100)
+    many = b"".join(b" %d" % number for number in range(99))
+    for texts in ([b"a b b", b"", b"a, b"], [b"a c"], [], [b""], [many], [b"a"]):
+        assert words.encode(texts) == [text.upper() for text in texts]
+    assert Counter(asked[:4] + asked[-1:]) == {b"a": 2, b" b": 1, b",": 1, b" c": 1} and len(asked) == 104
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("ab ,", max_size=20).map(str.encode), max_size=3), max_size=8))
+def test_words_that_share_a_slot_are_not_confused(batches):
+    words = WordCache(lambda new: [word.upper() for word in new], capacity=6)
+    assert [words.encode(texts) for texts in batches] == [[text.upper() for text in texts] for texts in batches]
 
 
 @pytest.mark.parametrize("end_id", [2, 70_000], ids=["16 bits", "32 bits"])
