@@ -77,7 +77,8 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, ke
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = keep(entries.join(keep(entries.groupBy("bucket").count().where("count > 1")), "bucket"))
     wanted = keep(nodes.join(shared, "node", "left_semi").select("key", "node"))
-    candidates = keep(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+    # A hash join spares the corpus a sort, and each task holds only the keys of its own texts.
+    candidates = keep(texts.join(wanted.hint("shuffle_hash"), "key").select("node", "text").dropDuplicates(["node"]))
     spokes = keep(star_edges(shared, keep))
     links = keep(_confirmed(spokes.select("node", "centre").distinct(), candidates, resemblance))
     components = keep(_with_components(wanted.select("node"), connected_components(links)))
