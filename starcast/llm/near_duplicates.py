@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import documents
+from starcast.llm.linking import components_of
 from starcast.llm.minhash import Resemblance
 from starcast.llm.set_overlap import links_between_components
-from starcast.llm.staging import Store, store, temporary_tables
-from starcast.operators.components import connected_components
+from starcast.llm.staging import Store, detached, store, temporary_tables
+from starcast.runtime import materialize, materialize_counted
 
 
 def near_duplicate_groups(
@@ -65,8 +66,8 @@ def _grouped(docs: DataFrame, resemblance: Resemblance, id_col: str, text_col: s
         sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         nodes = sets.agg(first_key.alias("key"), F.first("buckets").alias("buckets"))
         nodes = keep(nodes.withColumn("node", F.monotonically_increasing_id()))
-        members = keep(_with_components(nodes.drop("buckets"), _components(nodes, texts, resemblance, keep)))
-        leaders = keep(members.groupBy("component").agg(first_key.alias("leader")))
+        members = materialize(_with_components(nodes.drop("buckets"), _components(nodes, texts, resemblance, keep)))
+        leaders = detached(members.groupBy("component").agg(first_key.alias("leader")))
         led = members.join(leaders, "component").select("fingerprint", "leader")
         rows = sketches.join(led, "fingerprint", "left")
         return store(rows.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader")))
@@ -75,25 +76,26 @@ def _grouped(docs: DataFrame, resemblance: Resemblance, id_col: str, text_col: s
 def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, keep: Store) -> DataFrame:
     """``(node, component)`` for at least the nodes that have a link."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = keep(entries.join(keep(entries.groupBy("bucket").count().where("count > 1")), "bucket"))
-    wanted = keep(nodes.join(shared, "node", "left_semi").select("key", "node"))
+    shared = keep(entries.join(detached(entries.groupBy("bucket").count().where("count > 1")), "bucket"))
+    wanted = nodes.join(shared, "node", "left_semi").select("key", "node")
     # A hash join spares the corpus a sort, and each task holds only the keys of its own texts.
     candidates = keep(texts.join(wanted.hint("shuffle_hash"), "key").select("node", "text").dropDuplicates(["node"]))
-    spokes = keep(star_edges(shared, keep))
-    links = keep(_confirmed(spokes.select("node", "centre").distinct(), candidates, resemblance))
-    components = keep(_with_components(wanted.select("node"), connected_components(links)))
+    spokes = materialize(star_edges(shared))
+    links = _confirmed(spokes.select("node", "centre").distinct(), candidates, resemblance)
+    components = keep(_with_components(candidates.select("node"), keep(components_of(links))))
 
-    placed = keep(spokes.join(components, "node").select("bucket", "node", "component"))
+    placed = spokes.join(components, "node")
     divided = placed.groupBy("bucket").agg(F.expr("min(component) != max(component) AS divided")).where("divided")
-    unsettled = keep(placed.join(keep(divided), "bucket").select("node", "component").distinct())
-    if unsettled.isEmpty():
+    unsettled = placed.join(detached(divided), "bucket").select("node", "component").distinct()
+    unsettled, n_unsettled = materialize_counted(unsettled)
+    if not n_unsettled:
         return components
-    merges = connected_components(links_between_components(unsettled.join(candidates, "node"), resemblance, keep))
+    merges = components_of(links_between_components(unsettled.join(candidates, "node"), resemblance, keep))
     merged = components.join(keep(merges.toDF("component", "merged")), "component", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def star_edges(entries: DataFrame, keep: Store) -> DataFrame:
+def star_edges(entries: DataFrame) -> DataFrame:
     """``(bucket, node, centre)`` for all members of a bucket but its centre, from ``(bucket, node, count)``.
 
     The centre is the member whose buckets are fullest. Among variants of one text that is the most typical one, and
@@ -102,7 +104,7 @@ def star_edges(entries: DataFrame, keep: Store) -> DataFrame:
     typical = entries.groupBy("node").agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
     offers = typical.select("node", "company", F.explode("buckets").alias("bucket"))
     centres = offers.groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS centre"))
-    return entries.join(keep(centres), "bucket").where("node != centre").select("bucket", "node", "centre")
+    return entries.join(detached(centres), "bucket").where("node != centre").select("bucket", "node", "centre")
 
 
 def _confirmed(edges: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:

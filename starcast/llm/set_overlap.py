@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm import documents
 from starcast.llm.minhash import Resemblance
-from starcast.llm.staging import Store
+from starcast.llm.staging import Store, detached
+from starcast.runtime import materialize
 
 # Each side of a tile holds about this many shingles.
 TILE_SHINGLES = 65_536
@@ -39,14 +40,14 @@ def links_between_components(
 ) -> DataFrame:
     """Pairs of components that connect all that the links among ``(node, component, text)`` connect."""
     sets = keep(_linkable_sets(texts, resemblance, keep))
-    members = keep(_gatherings(sets, resemblance, keep))
+    members = materialize(_gatherings(sets, resemblance))
     weights = members.groupBy("gathering", "component").agg(F.sum("n_shared").alias("weight"))
     layouts = weights.groupBy("gathering").agg(
         F.max_by("component", "weight").alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("n_rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("n_columns"),
     )
-    placed = members.join(keep(layouts.where("n_rows > 0")), "gathering")
+    placed = members.join(detached(layouts.where("n_rows > 0")), "gathering")
     in_row = "transform(sequence(0, n_columns - 1), j -> array(gathering, pmod(xxhash64(node), n_rows), j))"
     in_column = "transform(sequence(0, n_rows - 1), i -> array(gathering, i, pmod(xxhash64(node), n_columns)))"
     probes = placed.where("component != largest").selectExpr("node", f"explode({in_row}) AS tile", "true AS is_probe")
@@ -54,7 +55,7 @@ def links_between_components(
     tiles = probes.union(targets).join(sets, "node").select(*_Member._fields)
     compare = partial(_compare_tiles, resemblance=resemblance)
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")
-    return keep(documents.map_batches(dealt, compare, "x long, y long"))
+    return documents.map_batches(dealt, compare, "x long, y long")
 
 
 def _linkable_sets(texts: DataFrame, resemblance: Resemblance, keep: Store) -> DataFrame:
@@ -68,14 +69,14 @@ def _linkable_sets(texts: DataFrame, resemblance: Resemblance, keep: Store) -> D
     entries = hashed.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     mixed = F.min("component") != F.max("component")
     counts = entries.groupBy("shingle").agg(F.count("*").alias("n"), mixed.alias("mixed"))
-    useful = entries.join(keep(counts.where("mixed").drop("mixed")), "shingle")
+    useful = entries.join(detached(counts.where("mixed").drop("mixed")), "shingle")
     sets = useful.groupBy("node", "component", "size").agg(
         F.expr("sort_array(collect_list(struct(n, shingle))).shingle AS shared")
     )
     return sets.where(100 * F.size("shared").cast("long") >= resemblance.percent * F.col("size"))
 
 
-def _gatherings(sets: DataFrame, resemblance: Resemblance, keep: Store) -> DataFrame:
+def _gatherings(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``(gathering, node, component, n_shared)``, such that linked sets of two components meet in some gathering.
 
     A shingle's gathering is named after its first node, so the many shingles of one passage make only one.
@@ -86,7 +87,7 @@ def _gatherings(sets: DataFrame, resemblance: Resemblance, keep: Store) -> DataF
     )
     hosts = entries.groupBy("shingle").agg(F.min("node").alias("gathering"), F.min("size").alias("smallest"))
     hopeful = resemblance.links(F.col("n_shared") - F.col("skipped"), F.col("size"), F.col("smallest"))
-    joined = entries.join(keep(hosts), "shingle").where(hopeful)
+    joined = entries.join(detached(hosts), "shingle").where(hopeful)
     return joined.select("gathering", "node", "component", "n_shared").distinct()
 
 

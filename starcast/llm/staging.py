@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.runtime import scratch_folder, session_settings
 from starcast.sources import files
@@ -17,6 +18,9 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a step's table is written nothing reads its shuffle files again, and they can be as large as the corpus.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+GUESSED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table.
@@ -32,6 +36,22 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
-    """A ``store`` whose tables go to a folder made for this block and removed at its end."""
-    with files.staging_folder(spark, scratch_folder(spark)) as folder:
+    """A ``store`` whose tables go to a folder made for this block and removed at its end.
+
+    Within the block Spark broadcasts a side only once it has measured it. Its guesses go by file size, which is
+    hundreds of times too low for the shingles or anchors that are exploded from a compressed table.
+    """
+    limit = spark.conf.get(MEASURED_BROADCASTS, None) or spark.conf.get(GUESSED_BROADCASTS)
+    with (
+        session_settings(spark, {MEASURED_BROADCASTS: limit, GUESSED_BROADCASTS: "-1"}),
+        files.staging_folder(spark, scratch_folder(spark)) as folder,
+    ):
         yield partial(store, folder=folder)
+
+
+def detached(totals: DataFrame) -> DataFrame:
+    """An aggregation that can be joined back to its rows without being stored first.
+
+    Spark splits a hot key only in a join of two fresh shuffles, and a generator makes it forget the aggregation's.
+    """
+    return totals.select(F.inline(F.array(F.struct("*"))))

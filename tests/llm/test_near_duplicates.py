@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from starcast.llm import queries, queries_sql
+from starcast.llm.linking import components_of
 from starcast.llm.minhash import Resemblance
 from starcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, star_edges
 from starcast.llm.set_overlap import links_between_components
@@ -52,7 +53,15 @@ def test_hashed_and_spelled_out_sets_have_the_same_size():
 
 def test_a_bucket_proposes_one_edge_per_member(spark):
     entries = spark.range(3000).selectExpr("id % 2 AS bucket", "least(id, 2998) AS node", "1500 AS count")
-    assert star_edges(entries, store).groupBy("centre").count().collect() == [(2998, 2998)]
+    assert star_edges(entries).groupBy("centre").count().collect() == [(2998, 2998)]
+
+
+@pytest.mark.parametrize("links_per_task", [1000, 100])
+def test_components_do_not_depend_on_how_the_links_are_shared_out(spark, links_per_task):
+    chains = spark.range(300).selectExpr("id * 7 % 300", "id * 7 % 300 + 3")
+    rows = components_of(chains, links_per_task).collect()
+    assert sorted(node for node, _ in rows) == list(range(303))
+    assert len({component for _, component in rows}) == 3 and all(node % 3 == named % 3 for node, named in rows)
 
 
 def test_the_limit_is_inclusive_and_links_form_chains(spark):

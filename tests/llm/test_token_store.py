@@ -23,7 +23,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, as_docs, as_ids, prose, read_texts
 
 VOCABULARY = "byte_bpe_50k.json"
-AWKWARD_TEXTS = st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0\u180e\u2003\u200b\u0301'sΣa1.") | st.characters(codec="utf-8"))
+AWKWARD = st.sampled_from(" \n\t\r\x1c\x85\xa0\u180e\u2003\u200b\u0301'sΣa1.")
+AWKWARD_TEXTS = st.text(AWKWARD | st.characters(codec="utf-8"))
 
 
 @cache
