@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import documents
 from starcast.llm.hashing import PrefixHashes, run_starts
-from starcast.llm.staging import Store, store, temporary_tables
+from starcast.llm.staging import Store, detached, store, temporary_tables
 from starcast.llm.suffix_sort import sort_suffixes
 
 # Each pass over an oversized bucket cuts the windows of a context into this many ranges.
@@ -59,7 +59,7 @@ class _Context(NamedTuple):
 
 
 def find_repeats(
-    docs: DataFrame, min_length: int = 400, bucket_rows: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_length: int = 400, bucket_rows: int = 128, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of bytes covered by a string of ``min_length`` bytes that also starts elsewhere.
 
@@ -83,7 +83,7 @@ def cut_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, bucket_rows: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_length: int = 400, bucket_rows: int = 128, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with the spans of ``find_repeats`` cut from their texts, along with any character that a span splits.
 
@@ -153,10 +153,10 @@ def anchors_of(text: bytes, min_length: int) -> tuple[np.ndarray, np.ndarray, np
     return buckets[needed], places[needed], starts[needed], ends[needed]
 
 
-def _in_shared_buckets(rows: DataFrame, bucket_rows: int, keep: Store) -> DataFrame:
+def _in_shared_buckets(rows: DataFrame, bucket_rows: int) -> DataFrame:
     """The rows that are not alone in their bucket, with ``n_parts``, the number of parts that it needs."""
     sizes = rows.groupBy("bucket").count().where("count > 1")
-    return rows.join(keep(sizes.selectExpr("bucket", f"int(ceil(count / {bucket_rows})) AS n_parts")), "bucket")
+    return rows.join(detached(sizes.selectExpr("bucket", f"int(ceil(count / {bucket_rows})) AS n_parts")), "bucket")
 
 
 def _shared_contexts(texts: DataFrame, min_length: int, bucket_rows: int, keep: Store) -> DataFrame:
@@ -168,7 +168,7 @@ def _shared_contexts(texts: DataFrame, min_length: int, bucket_rows: int, keep:
     )
     anchors = keep(listed.select("key", F.inline(F.arrays_zip("bucket", "place", "start", "end"))))
     anchor = F.array("bucket", "n_parts", "start", "place", "end")
-    wanted = _in_shared_buckets(anchors, bucket_rows, keep).groupBy("key").agg(F.collect_set(anchor).alias("anchors"))
+    wanted = _in_shared_buckets(anchors, bucket_rows).groupBy("key").agg(F.collect_set(anchor).alias("anchors"))
     schema = documents.leading(texts, "key", "place long, before binary, after binary, bucket long, n_parts int")
     return documents.map_batches(texts.join(_hashed(keep(wanted)), "key"), _cut_contexts, schema)
 
@@ -205,7 +205,7 @@ def _repeated_stretches(contexts: DataFrame, min_length: int, bucket_rows: int,
         passed_on = outcome.where("bucket IS NOT NULL").drop("start", "end")
         if passed_on.isEmpty():
             return reduce(DataFrame.union, found)
-        contexts = _in_shared_buckets(passed_on, bucket_rows, keep)
+        contexts = _in_shared_buckets(passed_on, bucket_rows)
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch], min_length: int, next_width: int) -> Iterator[documents.Rows]:
