@@ -146,21 +146,26 @@ def _measurements(text: Column) -> Column:
     def total_length(strings: Column) -> Column:
         return F.length(F.concat_ws("", strings))
 
+    def is_cut_off(line: Column) -> Column:
+        trimmed = F.rtrim(F.replace(line, F.lit("\r")))
+        return trimmed.endswith("...") | trimmed.endswith("…")
+
     def measure(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
+        non_letters = F.regexp_replace(F.concat_ws("", words), r"\p{IsAlphabetic}+", "")
         values = {
             "n_words": F.size(words),
             "word_chars": total_length(words),
             "n_symbols": characters(r"#*$%&|<>"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
-            "n_letters": F.length(F.regexp_replace(F.concat_ws("", words), r"[^a-z\p{L}\p{M}]+", "")),
+            "n_letters": total_length(words) - F.length(non_letters),
             "n_capitals": characters(r"\p{Lu}"),
             "n_lines": F.size(lines),
             "line_chars": total_length(lines),
             "dup_line_chars": total_length(lines) - total_length(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(r"(\.\.\.|…)\s*+$"))),
+            "n_ellipsis_lines": F.size(F.filter(lines, is_cut_off)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
@@ -170,7 +175,22 @@ def _measurements(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
-    """Sorting a text's windows brings equal ones together; sorting their starts then shows how they overlap."""
+    """Sorting a text's windows brings equal ones together; sorting their starts then shows how they overlap.
+
+    Numbers sort much faster than strings. So each window is first a 32-bit hash above its start, and only those that
+    share their hash are spelled out and compared.
+    """
+
+    def key(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*(F.get(words, start + skip) for skip in range(width))).cast("long"), 32) + start
+
+    def suspects(keys: Column) -> Column:
+        def if_alike(one: Column, other: Column) -> Column:
+            return F.when(F.shiftright(one.bitwiseXOR(other), 32) == 0, F.array(one, other))
+
+        alike = F.array_distinct(F.flatten(F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), if_alike))))
+        starts = F.transform(alike, lambda own: own.bitwiseAND((1 << 32) - 1).cast("int"))
+        return F.filter(starts, lambda start: start + width <= F.size(words))
 
     def window(start: Column) -> Column:
         text = F.concat_ws(" ", *(words[start + skip] for skip in range(width)))
@@ -186,5 +206,5 @@ def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
         gains = F.transform(starts, lambda start, rank: F.least(start - F.get(starts, rank - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - width), window))
+    windows = F.sort_array(F.transform(_given(F.sort_array(F.transform(words, key)), suspects), window))
     return F.when(F.size(words) > width, _given(_given(windows, repeated), covered)).otherwise(0)
