@@ -13,12 +13,15 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from starcast.llm.hashing import run_starts
 
 LARGEST_IMPACT = 31
 
+# A posting is a row number of this type, which limits the size of a shard.
+POSTING = np.dtype("<u2")
+MAX_ROWS = 1 << 16
+
 # The proof is tried after these shares of a query's postings, and ends the reading if it leaves this share of the rows.
 PROOF_POINTS = np.array([0.4, 0.65, 0.8, 0.9, 1.0])
 RESCORED_SHARE = 0.03
@@ -46,17 +49,16 @@ class Shard:
     components: np.ndarray
     dimensions: np.ndarray
     values: np.ndarray
-    bounds: np.ndarray
     postings: np.ndarray
 
-    SCHEMA = (
-        "ids array<long>, components array<long>, dimensions array<int>, values array<double>, bounds array<int>, "
-        "postings array<int>"
-    )
+    SCHEMA = """ids array<long>, components array<long>,
+                dimensions array<long>, values array<double>, postings array<binary>"""
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> Shard:
         """Index the rows of a matrix. Each dimension has its own step, and an impact of 0 needs no posting."""
+        if len(ids) > MAX_ROWS:
+            raise ValueError(f"A shard holds at most {MAX_ROWS} rows.")
         steps = np.maximum(np.ceil(np.abs(vectors).max(axis=0) / LARGEST_IMPACT), 1)
         impacts = np.rint(vectors / steps).astype(np.int64)
         rows, dimensions = np.nonzero(impacts)
@@ -64,8 +66,8 @@ class Shard:
         order = np.lexsort((impacts, -np.abs(impacts), dimensions))
         rows, dimensions, impacts = rows[order], dimensions[order], impacts[order]
         starts = np.flatnonzero(run_starts(dimensions) | run_starts(impacts))
-        values, bounds = impacts[starts] * steps[dimensions[starts]], np.append(starts, len(rows))
-        return cls(ids, vectors.ravel(), np.int32(dimensions[starts]), values, np.int32(bounds), np.int32(rows))
+        postings = np.array([run.tobytes() for run in np.split(rows.astype(POSTING), starts)[1:]], object)
+        return cls(ids, vectors.ravel(), dimensions[starts], impacts[starts] * steps[dimensions[starts]], postings)
 
     def search(self, query: np.ndarray, k: int, excluded_id: int | None = None, floor: float = -np.inf) -> Hits:
         """The ``k`` highest inner products, ties to the smaller id. Rows below ``floor`` may be left out."""
@@ -80,7 +82,7 @@ class Shard:
         done = 0
         for stop in np.searchsorted(so_far, PROOF_POINTS * so_far[-1]).tolist():
             segments, done = order[done:stop], stop
-            rows = self._segments.take(segments).values.to_numpy()
+            rows = _rows_of(self.postings[segments])
             ceilings += np.bincount(rows, np.repeat(contributions[segments], self._sizes[segments]), len(ceilings))
             unread[segments] = 0
             # A row is in one segment per dimension, so it can gain at most the largest unread one of each.
@@ -113,11 +115,7 @@ class Shard:
 
     @cached_property
     def _sizes(self) -> np.ndarray:
-        return np.diff(self.bounds).astype(np.int64)
-
-    @cached_property
-    def _segments(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(self.bounds, self.postings)
+        return np.fromiter(map(len, self.postings), np.int64) // POSTING.itemsize
 
     @cached_property
     def _dimension_starts(self) -> np.ndarray:
@@ -127,5 +125,10 @@ class Shard:
     def _residuals(self) -> np.ndarray:
         residuals = self._vectors.astype(float)
         margin = ROUNDING_MARGIN * np.sqrt(self._width) * self._largest
-        residuals[self.postings, np.repeat(self.dimensions, self._sizes)] -= np.repeat(self.values, self._sizes)
+        posted = _rows_of(self.postings), np.repeat(self.dimensions, self._sizes)
+        residuals[posted] -= np.repeat(self.values, self._sizes)
         return np.linalg.norm(residuals, axis=1) + margin
+
+
+def _rows_of(postings: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join(postings.tolist()), POSTING)

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import documents
-from starcast.llm.impact_index import Shard
+from starcast.llm.impact_index import MAX_ROWS, Shard
 from starcast.llm.staging import store
 from starcast.operators.ordering import number_rows, top_k
+from starcast.runtime import task_count
 
-# The components in one shard and in one block of queries, and the shards that one task searches for a block.
+# The components in one shard and in one block of queries.
 SHARD_COMPONENTS = 1 << 19
-BLOCK_COMPONENTS = 1 << 14
-SHARDS_PER_TASK = 4
+BLOCK_COMPONENTS = 1 << 19
 
 
 def to_fixed_point(
@@ -79,15 +79,18 @@ class ImpactIndex:
         layout = "query_ids array<long>, queries array<long>"
         packed = documents.map_batches(distinct.repartition(n_packers), pack, layout)
         blocks = _numbered(packed, "block")
-        n_blocks, n_lanes = max(blocks.count(), 1), max(math.ceil(self.shards.count() / SHARDS_PER_TASK), 1)
+        n_blocks = max(blocks.count(), 1)
+        n_tasks = task_count(queries.sparkSession, n_blocks * self.shards.count(), least_per_task=2)
+        # A lane is the shards that one task searches for a block.
+        n_lanes = math.ceil(n_tasks / n_blocks)
         every_block = f"explode(sequence(0L, {n_blocks - 1})) AS block"
         lanes = self.shards.selectExpr("*", f"shard % {n_lanes} AS lane", every_block)
         asking = blocks.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
-        task = F.expr(f"int(block * {n_lanes} + lane)")
+        task = F.expr(f"block * {n_lanes} + lane")
         lanes, asking = (side.withColumn("task", task).drop("block", "lane") for side in (lanes, asking))
-        work = lanes.unionByName(asking, allowMissingColumns=True).repartitionById(n_blocks * n_lanes, "task")
+        work = lanes.unionByName(asking, allowMissingColumns=True)
         found = documents.map_batches(
-            work.sortWithinPartitions("task", "shard"),
+            work.repartitionById(n_tasks, F.expr(f"int(task % {n_tasks})")).sortWithinPartitions("task", "shard"),
             partial(_search_lanes, k=k, exclude_self=exclude_self),
             "query_id long, vec_id long, score long",
         )
@@ -108,7 +111,7 @@ def _matrices(batches: Iterator[pa.RecordBatch], max_components: int) -> Iterato
         for length in pc.unique(lengths).to_pylist():
             alike = batch.filter(pc.equal(lengths, length))
             ids, matrix = alike["vec_id"].to_numpy(), alike["vector"].flatten().to_numpy().reshape(len(alike), length)
-            n_parts = min(math.ceil(max(matrix.size, 1) / max_components), len(alike))
+            n_parts = min(math.ceil(max(matrix.size / max_components, len(alike) / MAX_ROWS)), len(alike))
             yield from zip(np.array_split(ids, n_parts), np.array_split(matrix, n_parts))
 
 
@@ -123,7 +126,7 @@ def _search_lanes(batches: Iterator[pa.RecordBatch], k: int, exclude_self: bool)
         queries = np.split(block["queries"].values.to_numpy(), len(query_ids))
         leaders: list[list[tuple[int, int]]] = [[] for _ in query_ids]
         for row in task:
-            shard = Shard(*(row[field.name].values.to_numpy() for field in fields(Shard)))
+            shard = Shard(*(row[field.name].values.to_numpy(zero_copy_only=False) for field in fields(Shard)))
             for query_id, query, best in zip(query_ids, queries, leaders):
                 floor = best[-1][1] if len(best) == k else -np.inf
                 hits = shard.search(query, k, query_id if exclude_self else None, floor)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from starcast.llm import queries, queries_sql
-from starcast.llm.impact_index import Shard
+from starcast.llm.impact_index import POSTING, Shard
 from starcast.llm.vector_search import ImpactIndex, to_fixed_point
 from starcast.runtime import literal_table
 from tests.comparing import assert_same_rows, run_sql
@@ -42,7 +42,7 @@ def test_the_proof_saves_reading_and_rescoring():
     shard = Shard.build(np.arange(5000), vectors)
     hits, with_floor = (shard.search(vectors[0], 10, 0, floor) for floor in (-math.inf, 2_000_000))
     assert list(zip(hits.ids, hits.scores)) == brute_force.best_rows(shard.ids, vectors, vectors[0], 10, 0)
-    assert with_floor.postings_read < hits.postings_read < 0.85 * len(shard.postings)
+    assert with_floor.postings_read < hits.postings_read < 0.85 * sum(map(len, shard.postings)) / POSTING.itemsize
     assert hits.rows_rescored <= 150
 
 
