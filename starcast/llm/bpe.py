@@ -4,6 +4,9 @@ A sequence of tokens is the BPE encoding of its bytes exactly if every two neigh
 two tokens (Berglund and van der Merwe, 2023). So of all tokens that end a prefix, exactly one can follow the last
 token of the prefix before it. Storing that one token per byte gives the encoding of every prefix. Appending bytes
 never changes an entry, and an edit changes only the entries near it.
+
+``PrefixTable`` is the table of one string that may grow or change. A corpus is millions of short pieces, whose tables
+``PrefixTables`` fills side by side.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import base64
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import documents
+from starcast.llm.array_memo import ArrayMemo
 from starcast.llm.tokenizing import TOKEN_ID
 from starcast.llm.word_cache import WordCache
 
@@ -29,6 +34,9 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 REMEMBERED_PAIRS = 1 << 17
 
+# A step over arrays costs as much as this many single entries, so the longest pieces of a batch get a table each.
+LEAST_SIDE_BY_SIDE = 64
+
 
 class Vocabulary:
     """Tokens by rank, and the two earlier tokens that each one is merged from.
@@ -46,7 +54,7 @@ class Vocabulary:
         self.endings: dict[bytes, int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
-        self.can_follow = self._stay_apart
+        self.can_follow = self.stay_apart
         for spelling, rank in sorted(ranks.items(), key=lambda item: (len(item[0]) > 1, item[1])):
             self._add(spelling, rank)
         self.__setstate__({})
@@ -61,7 +69,7 @@ class Vocabulary:
         return {name: value for name, value in vars(self).items() if name != "can_follow"}
 
     def __setstate__(self, state: dict) -> None:
-        vars(self).update(state, can_follow=lru_cache(REMEMBERED_PAIRS)(self._stay_apart))
+        vars(self).update(state, can_follow=lru_cache(REMEMBERED_PAIRS)(self.stay_apart))
 
     def _add(self, spelling: bytes, rank: int) -> None:
         if len(spelling) > 1:
@@ -73,7 +81,7 @@ class Vocabulary:
             self.endings.setdefault(spelling[start:], -1)
         self.spellings[rank], self.endings[spelling] = spelling, rank
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE, run on the bytes of two tokens, ends with those two.
 
         Their merges are undone, latest first. The two tokens that then face each other must never have a merge of
@@ -141,12 +149,76 @@ class PrefixTable:
             last_tokens.append(token)
 
 
+class PrefixTables:
+    """Fills the tables of many pieces together: the first entry of all of them, then the second, and so on.
+
+    Each piece walks an Aho-Corasick automaton, whose state is the longest ending of the bytes so far that begins some
+    token. That gives the longest token ending there, and shorter ones are tried until one can follow its predecessor.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, least_side_by_side: int = LEAST_SIDE_BY_SIDE) -> None:
+        self.vocabulary, self._n_alone = vocabulary, least_side_by_side - 1
+        spellings = [spelling or b"" for spelling in vocabulary.spellings]
+        self._beginnings = sorted({spelling[:end] for spelling in spellings for end in range(len(spelling) + 1)})
+        self._states = {beginning: state for state, beginning in enumerate(self._beginnings)}
+        self._lengths = np.array([len(spelling) for spelling in spellings])
+        self._longest = np.array([self._longest_token(beginning) for beginning in self._beginnings], np.int32)
+        self._next_shorter = np.array([self._longest_token(spelling[1:]) for spelling in spellings], np.int32)
+        self._advance, self._can_follow = ArrayMemo(self._next_state), ArrayMemo(vocabulary.stay_apart)
+
+    def tokens(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The encodings of all pieces end to end, and where that of each piece starts, followed by their length."""
+        bounds = np.cumsum([0, *map(len, pieces)])
+        last_tokens = self._fill(pieces, bounds)
+        ends_token = np.zeros(len(last_tokens), bool)
+        starts, ends = bounds[:-1], bounds[1:]
+        while (unfinished := starts < ends).any():
+            starts, ends = starts[unfinished], ends[unfinished]
+            ends_token[ends - 1] = True
+            ends = ends - self._lengths[last_tokens[ends - 1]]
+        places = np.flatnonzero(ends_token)
+        return last_tokens[places].astype(TOKEN_ID), np.searchsorted(places, bounds)
+
+    def _fill(self, pieces: Sequence[bytes], bounds: np.ndarray) -> np.ndarray:
+        data, lengths = np.frombuffer(b"".join(pieces), np.uint8), np.diff(bounds)
+        last_tokens = np.zeros(len(data), np.int32)
+        alone, together = np.split(np.argsort(-lengths, kind="stable"), [self._n_alone])
+        for piece in alone.tolist():
+            last_tokens[bounds[piece] : bounds[piece + 1]] = PrefixTable(self.vocabulary, pieces[piece]).last_tokens
+        starts, states = bounds[together], np.zeros(len(together), np.int32)
+        n_longer = len(together) - np.cumsum(np.bincount(lengths[together]))
+        for done, count in enumerate(n_longer[:-1].tolist()):
+            places = starts[:count] + done
+            states = self._advance(states[:count], data.take(places))
+            candidates = self._longest.take(states)
+            while len(places):
+                last_tokens[places] = candidates
+                widths = self._lengths.take(candidates)
+                inner = np.flatnonzero(widths <= done)
+                predecessors = last_tokens.take((places - widths).take(inner))
+                refused = inner[self._can_follow(predecessors, candidates.take(inner)) == 0]
+                places, candidates = places.take(refused), self._next_shorter.take(candidates.take(refused))
+        return last_tokens
+
+    def _next_state(self, state: int, byte: int) -> int:
+        ending = self._beginnings[state] + bytes([byte])
+        while ending not in self._states:
+            ending = ending[1:]
+        return self._states[ending]
+
+    def _longest_token(self, data: bytes) -> int:
+        """The longest token that ``data`` ends with, or -1 if it is empty."""
+        while (token := self.vocabulary.endings.get(data, -1)) < 0 and data:
+            data = data[1:]
+        return token
+
+
 class BytePairCodec:
     """Encodes each match of a split pattern on its own, without special tokens, and decodes ids to bytes."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = GPT2_PATTERN) -> None:
         self.vocabulary, self.pattern = vocabulary, pattern
-        self._split = regex.compile(pattern).finditer
+        self._splitter = regex.compile(pattern)
         # No match of the usual pattern runs from a word into the space after it. Of other patterns that is unknown.
         self._encode = WordCache(self._encode_whole).encode if pattern == GPT2_PATTERN else self._encode_whole
 
@@ -192,11 +264,20 @@ class BytePairCodec:
     def _spellings(self) -> pa.Array:
         return pa.array(self.vocabulary.spellings, pa.binary())
 
+    @cached_property
+    def _tables(self) -> PrefixTables:
+        return PrefixTables(self.vocabulary)
+
+    def _matches(self, text: str) -> list[str]:
+        return [match[0] for match in self._splitter.finditer(text)]
+
     def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        encoded = []
+        # ``findall`` is faster, but returns whole matches only for a pattern without groups.
+        split = self._matches if self._splitter.groups else self._splitter.findall
+        pieces, first_pieces = [], [0]
         for text in texts:
-            tokens = []
-            for match in self._split(text.decode(errors="surrogateescape")):
-                tokens += PrefixTable(self.vocabulary, match[0].encode(errors="surrogateescape")).tokens()
-            encoded.append(np.array(tokens, TOKEN_ID).tobytes())
-        return encoded
+            pieces += split(text.decode("utf-8", "surrogateescape"))
+            first_pieces.append(len(pieces))
+        tokens, starts = self._tables.tokens([piece.encode("utf-8", "surrogateescape") for piece in pieces])
+        ids = tokens.tobytes()
+        return [ids[start:end] for start, end in pairwise((starts[first_pieces] * TOKEN_ID.itemsize).tolist())]

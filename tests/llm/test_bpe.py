@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import queries
-from starcast.llm.bpe import BytePairCodec, PrefixTable, Vocabulary
+from starcast.llm.array_memo import ArrayMemo
+from starcast.llm.bpe import BytePairCodec, PrefixTable, PrefixTables, Vocabulary
 from starcast.llm.tokenizing import vocabulary_file
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, as_docs, as_ids, prose, read_texts
@@ -30,6 +31,11 @@ def codec(name=MULTILINGUAL):
     return BytePairCodec(Vocabulary.from_file(vocabulary_file(name)))
 
 
+@cache
+def tables(least_side_by_side):
+    return PrefixTables(codec().vocabulary, least_side_by_side)
+
+
 def merge_pair_by_pair(data):
     ranks, parts = codec().vocabulary.endings, [bytes([value]) for value in data]
     while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if ranks.get(a + b, -1) >= 0]:
@@ -71,6 +77,26 @@ def test_an_edit_gives_the_table_of_the_edited_bytes(period, new, start, n_remov
     assert table.last_tokens == PrefixTable(table.vocabulary, edited).last_tokens
 
 
+@pytest.mark.parametrize("least_side_by_side", [1, 3])
+@settings(deadline=None)
+@given(pieces=st.lists(REPETITIVE_BYTES | TEXTS.map(str.encode) | st.binary(), max_size=8))
+def test_tables_filled_side_by_side_encode_each_piece_on_its_own(least_side_by_side, pieces):
+    tokens, starts = tables(least_side_by_side).tokens(pieces)
+    assert [tokens[start:end].tolist() for start, end in pairwise(starts)] == list(map(merge_pair_by_pair, pieces))
+
+
+def test_a_memo_stays_right_when_its_arguments_displace_each_other():
+    memo, random = ArrayMemo(lambda first, second: 100 * first + second, slot_bits=3), np.random.default_rng(0)
+    for _ in range(20):
+        first, second = random.integers(6, size=(2, 50))
+        assert memo(first, second).tolist() == (100 * first + second).tolist()
+
+
+def test_a_pattern_with_groups_is_split_into_whole_matches():
+    (ids,) = BytePairCodec(codec().vocabulary, r"( ?)(\S+)").encode_texts([b"it's here"])
+    assert as_ids(ids) == merge_pair_by_pair(b"it's") + merge_pair_by_pair(b" here")
+
+
 def test_an_edit_recomputes_only_its_surroundings():
     table = PrefixTable(codec().vocabulary, prose(5000, 1).encode())
     assert table.replace(100, 105, b"edited") < 2 * table.vocabulary.longest
