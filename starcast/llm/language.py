@@ -13,11 +13,12 @@ from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.llm import documents
 from starcast.llm.calibration import fit_temperature, softmax
 from starcast.llm.hashing import run_starts
+from starcast.llm.model_files import load_fields, save_fields
 from starcast.llm.sampling import SampleBound, sample_texts
 
 UNDETERMINED = "und"
@@ -94,6 +95,18 @@ class LanguageModel:
         model._descend(_excerpts(training, random))
         return model._calibrated(held_back, random) if held_back else model
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add this model, with its settings and calibration, to a folder as its newest version."""
+        save_fields(spark, folder, "language model", self)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that was last saved to a folder."""
+        fields = load_fields(spark, folder, "language model")
+        settings = fields.pop("settings")
+        settings |= {"sample": SampleBound(**settings["sample"]), "threshold_range": tuple(settings["threshold_range"])}
+        return cls(LanguageSettings(**settings), tuple(fields.pop("languages")), **fields)
+
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add, or replace, ``lang_pred``, its probability ``score``, and ``rejected`` if that is below the threshold.
 

@@ -12,11 +12,12 @@ from functools import cache
 from itertools import batched, islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.llm import documents
 from starcast.llm.crf import SkipChainCrf
 from starcast.llm.hashing import run_starts
+from starcast.llm.model_files import load_fields, save_fields
 from starcast.llm.pii_examples import made_up_examples
 from starcast.llm.pii_features import BUCKET_BITS, Tokens, tokenize
 from starcast.llm.pii_patterns import Span, pattern_spans
@@ -46,6 +47,17 @@ class PiiTagger:
             batches.append((tokens.graph, labels))
         return cls(SkipChainCrf.fit(batches, 1 << BUCKET_BITS, len(kinds) + 1), kinds)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add this tagger to a folder as its newest version. It holds weights of hashed features, and no example."""
+        save_fields(spark, folder, "personal data tagger", self.field, kinds=self.kinds)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PiiTagger:
+        """The tagger that was last saved to a folder."""
+        potentials = load_fields(spark, folder, "personal data tagger")
+        kinds = tuple(potentials.pop("kinds"))
+        return cls(SkipChainCrf(**potentials), kinds)
+
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """For each text its pattern spans and then the field's, by kind and start. The latter never overlap any."""
         found, tokens = [pattern_spans(text) for text in texts], tokenize(texts)

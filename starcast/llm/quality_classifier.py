@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import documents
 from starcast.llm.calibration import fit_sigmoid, sigmoid
 from starcast.llm.hashing import PrefixHashes, distinct, run_starts, word_hashes
+from starcast.llm.model_files import load_fields, save_fields
 from starcast.llm.sampling import SampleBound, sample_texts
 from starcast.llm.staging import temporary_tables
 from starcast.runtime import ship_package
@@ -85,6 +86,17 @@ class QualityClassifier:
         model = cls._separating(training, counts, settings)
         return model._calibrated([(text, good) for text, good, held in sample if held])
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add this classifier, with its settings, to a folder as its newest version."""
+        save_fields(spark, folder, "quality classifier", self)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        """The classifier that was last saved to a folder."""
+        fields = load_fields(spark, folder, "quality classifier")
+        settings = fields.pop("settings")
+        return cls(ClassifierSettings(SampleBound(**settings.pop("sample")), **settings), **fields)
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add, or replace, ``score``: the probability of label 1, from the whole text alone. Null counts as empty."""
         shipped = docs.sparkSession.sparkContext.broadcast(self)
