@@ -19,9 +19,10 @@ from starcast.llm.packing import pack_documents
 from starcast.llm.pii import default_tagger
 from starcast.llm.queries import is_held_out, packing_encoder
 from starcast.llm.repeats import remove_repeats
-from starcast.llm.staging import store
+from starcast.llm.staging import store_at
+from starcast.runtime import scratch_folder
 from starcast.session import cluster_session, local_session
-from starcast.sources import files
+from starcast.sources import files, versions
 
 # Fifty words of four letters, so that a repeated passage of fifty words goes even if its words are short.
 SHORTEST_REPEAT_BYTES = 250
@@ -63,12 +64,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back for the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    The results go to a new folder, unless ``work_dir`` names one. There a stage is skipped if its result is complete
+    and was made from the same input files, so a stopped run goes on where it was. Take a new folder after changing
+    a stage itself.
+    """
+    work_dir, table = work_dir or scratch_folder(spark), f"{sf_dir}/documents.parquet"
+    made_from = files.fingerprint(spark, table)
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}"
+        if not versions.is_published(spark, folder, made_from=made_from):
+            with versions.publish(spark, folder, made_from=made_from) as path:
+                store_at(stage(spark, spark.read.parquet(table), sf_dir), path)
+        made_from = table = versions.current(spark, folder).path
+    return spark.read.parquet(table)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -80,12 +91,13 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a stopped run can be resumed")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     options = parser.parse_args()
     spark = local_session(options.local) if options.local else cluster_session()
     if files.exists(spark, options.output):
         parser.error(f"{options.output} exists")
-    run(spark, options.data).write.parquet(options.output)
+    run(spark, options.data, options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

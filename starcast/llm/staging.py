@@ -27,8 +27,12 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
     In a join of two stored tables Spark broadcasts a side if it is small, and otherwise splits any hot key.
     """
+    return store_at(rows, f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(rows.sparkSession))
+
+
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` once into a table at ``path``, which must be free."""
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark)
     with session_settings(spark, RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

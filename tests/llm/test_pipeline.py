@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from starcast.llm.staging import store
 from starcast.runtime import literal_table
+from tests.failures import Interrupted, stop_after_writing
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, as_docs, as_ids, prose
 
@@ -52,3 +53,27 @@ def test_whole_runs(spark, tmp_path, rows, kept):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
     assert {row.doc_id for row in packed.collect()} == kept
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_afresh(spark, tmp_path, monkeypatch):
+    calls, table = [], f"{tmp_path}/documents.parquet"
+
+    def adding(amount):
+        def stage(spark, docs, sf_dir):
+            calls.append(amount)
+            return docs.selectExpr(f"id + {amount} AS id")
+
+        return f"add_{amount}", stage
+
+    def run():
+        return sorted(row.id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [adding(10), adding(100)])
+    spark.range(2).write.parquet(table)
+    with stop_after_writing("add_10"), pytest.raises(Interrupted):
+        run()
+    # Made-up remains of a stage that was stopped while writing.
+    spark.range(7).write.parquet(f"{tmp_path}/work/add_100/v00000001")
+    assert run() == run() == [110, 111] and calls == [10, 100]
+    spark.range(2, 3).write.parquet(table, mode="append")
+    assert run() == [110, 111, 112] and calls == [10, 100, 10, 100]
