@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns that they were given, with ``n_chars`` brought up to date where texts change.
+the columns that they were given, with ``n_chars`` brought up to date where texts change. Other columns may have any
+name and hold nulls, texts are read whole however long they are, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -29,29 +30,42 @@ SHORTEST_REPEAT_BYTES = 250
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang`` and drop the texts that are rejected, which include those without a letter."""
+    """Learn the languages from ``lang`` and drop the texts that are rejected, which include those without a letter.
+
+    Null and empty texts therefore go. A row with a null ``lang`` or id is judged like any other but not learned from,
+    and repeated rows share a verdict. If no row can be learned from, no language is known and every row goes.
+    """
     model = LanguageModel.fit(docs.where(~is_held_out()))
     identified = model.identify(spread(docs.select("text", F.struct("*").alias("row"))))
     return identified.where("NOT rejected").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80% of their five-word shingles, keep the document with the smallest id."""
+    """Of each group linked by 80% of their five-word shingles, keep the document with the smallest id.
+
+    A repeated row stays once, and a null id loses to any other. Null and empty texts are linked with nothing.
+    """
     return drop_near_duplicates(docs, Resemblance(percent=80, shingle_words=5))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs twice, and drop the documents of which that leaves nothing."""
+    """Cut every long passage that occurs twice, and drop the documents of which that leaves nothing.
+
+    All occurrences are cut, those in repeated rows too. Null, empty and short texts stay as they are.
+    """
     return _recounted(remove_repeats(docs, SHORTEST_REPEAT_BYTES))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders such as ``[EMAIL]``."""
+    """Replace personal data by placeholders such as ``[EMAIL]``. Every row stays, and a null text stays null."""
     return _recounted(default_tagger().redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, piece, start, length, ids, sequence_id, offset)`` for sequences of at most 4,096 tokens."""
+    """``(doc_id, piece, start, length, ids, sequence_id, offset)`` for sequences of at most 4,096 tokens.
+
+    Every row gives its own pieces, whatever its id. A null or empty text gives one piece, the end id.
+    """
     return pack_documents(docs, packing_encoder(), capacity=4096)
 
 

@@ -98,6 +98,7 @@ def pack_pieces(pieces: DataFrame, n_groups: int, capacity: int = 4096) -> DataF
 
     The pieces of a sequence follow each other without gaps from offset 0. Equal lengths are taken in the order of a
     hash of their row, so the packing is the same on every run. Sequence ids are unique but not consecutive.
+    That hash also picks the group, so copies of a text are spread as long as their ids differ.
     """
     ship_package(pieces.sparkSession)
     placement = StructType.fromDDL("sequence_id long, offset long")

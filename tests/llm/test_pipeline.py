@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -55,6 +57,23 @@ def test_whole_runs(spark, tmp_path, rows, kept):
     assert {row.doc_id for row in packed.collect()} == kept
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", []),
+        ("near_dedup", [1, 2, 3]),
+        ("suffix_dedup", [1, 2, 3, 3, None]),
+        ("pii", [1, 2, 3, 3, None]),
+        ("packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_on_its_own_with_nulls_in_every_column(spark, tmp_path, name, kept):
+    texts = [(1, None), (2, ""), (3, "A short text."), (3, "A short text."), (None, "A short text.")]
+    docs = literal_table(spark, [(*row, None, None, None) for row in texts], SCHEMA)
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept)
+
+
 def test_a_stopped_run_resumes_and_new_documents_start_it_afresh(spark, tmp_path, monkeypatch):
     calls, table = [], f"{tmp_path}/documents.parquet"
 
