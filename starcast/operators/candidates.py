@@ -9,9 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators import co_ratings
 from starcast.operators.co_ratings import every_block, own_block
-from starcast.operators.matrix import RatingMatrix
-from starcast.runtime import as_lookup, broadcast_if_small, is_small, materialize, stored_lookup, task_count
+from starcast.operators.matrix import Packing, RatingMatrix
+from starcast.runtime import (
+    as_lookup,
+    broadcast_if_small,
+    is_small,
+    materialize,
+    materialize_counted,
+    shuffle_partitions,
+    task_count,
+)
 
 # Choosing a route per target costs a few passes over the ratings and links. It pays off once going through
 # every user's history would give this many times as many rows.
@@ -19,55 +28,114 @@ ROUTING_GAIN = 16
 
 CANDIDATES_PER_TASK = 100_000
 
+# A history or a business's links travel as one array up to the length of this many tiles.
+TILES_PER_ARRAY = 4
+
+# An array is searched from its start, so links are filed in this many short ones.
+DRAWERS = 16
+
 
 def rated_links(
-    targets: DataFrame, n_candidates: float, matrix: RatingMatrix, links: DataFrame, n_links: int, both_ways: bool
-) -> DataFrame:
-    """Join each target to the links from ``a`` to a business ``b`` that the user rated, adding ``stars_b``.
+    targets: DataFrame, n_candidates: float, matrix: RatingMatrix, links: DataFrame, n_links: int
+) -> list[DataFrame]:
+    """Join each target to the links between ``a`` and a business ``b`` that the user rated, adding ``stars_b``.
+
+    All rows of a target are in the same one of the returned tables. A table with a column ``part`` is partitioned by
+    ``(a, part)``, so ranking or grouping it by target and part needs no shuffle.
 
     Args:
         targets: Distinct ``(rater, a)`` with ``user_n``, the length of the user's history.
         n_candidates: At least the sum of those lengths.
-        links: At most ``n_links`` rows with distinct keys ``a <= b``.
-        both_ways: Whether a link also leads from ``b`` to ``a``, with its other columns unchanged. If not,
-            links from a business to itself are not followed either.
+        links: At most ``n_links`` rows with distinct keys ``a <= b``. A link also leads from ``b`` to ``a``, with its
+            other columns unchanged.
     """
-    rated = matrix.cells.select(
-        "rater", own_block("business").alias("block"), F.expr("business AS b"), F.expr("stars AS stars_b")
-    )
+    rated = _rated(matrix.cells)
     by_ends = links.withColumnsRenamed({"a": "low", "b": "high"})
     is_linked = F.expr("low = least(a, b) AND high = greatest(a, b)")
 
-    def possible(candidates: DataFrame) -> DataFrame:
-        return candidates if both_ways else candidates.where("a < b")
-
-    def through_history(some: DataFrame) -> DataFrame:
+    def candidates_of(some: DataFrame) -> DataFrame:
         blocks = some.withColumn("block", every_block())
-        candidates = possible(blocks.join(broadcast_if_small(rated, matrix.n_ratings), ["rater", "block"]))
-        return candidates.join(as_lookup(by_ends, n_links), is_linked).drop("low", "high")
+        return blocks.join(broadcast_if_small(rated, matrix.n_ratings), ["rater", "block"])
 
     routing_limit = ROUTING_GAIN * (matrix.n_ratings + 2 * n_links)
     if is_small(rated, matrix.n_ratings):
-        # No shuffle will spread the targets, and Spark would size their tasks by the few rows going in.
-        tasks = task_count(matrix.spark, min(n_candidates, routing_limit), CANDIDATES_PER_TASK)
-        targets = targets.repartition(tasks, "rater")
+        if n_candidates <= routing_limit:
+            # No shuffle will spread the targets, and Spark would size their tasks by the few rows going in.
+            spread = targets.repartition(task_count(matrix.spark, n_candidates, CANDIDATES_PER_TASK), "rater")
+            return [candidates_of(spread).join(as_lookup(by_ends, n_links), is_linked).drop("low", "high")]
     elif is_small(rated, n_candidates):
         # A small batch is sent to the ratings and the links, which are then only scanned.
-        candidates = possible(F.broadcast(targets).join(rated, "rater"))
-        return F.broadcast(candidates).join(by_ends, is_linked).drop("low", "high")
-    if n_candidates <= routing_limit:
-        return through_history(targets)
+        candidates = F.broadcast(targets).join(rated, "rater")
+        return [F.broadcast(candidates).join(by_ends, is_linked).drop("low", "high")]
+
+    outgoing = by_ends.selectExpr(
+        "inline(slice(array(struct(low AS a, high AS b), struct(high AS a, low AS b)), 1, if(low = high, 1, 2)))",
+        *links.drop("a", "b").columns,
+    )
+    longest = TILES_PER_ARRAY * co_ratings.TILE
+    is_short = f"user_n <= {longest}"
+    loads = targets.groupBy("a").agg(
+        F.expr(f"int(ceil(sum(if({is_short}, user_n, 0)) / {CANDIDATES_PER_TASK})) AS parts"),
+        F.expr("max(user_n) AS heaviest"),
+    )
+    sizes, n_sizes = materialize_counted(outgoing.groupBy("a").agg(F.expr("count(*) AS degree")).join(loads, "a"))
+    routed = materialize(targets.join(as_lookup(sizes.drop("heaviest"), n_sizes), "a"))
+
+    def links_from(businesses: str, *columns: str) -> DataFrame:
+        return outgoing.join(as_lookup(sizes.where(businesses).select("a", *columns), n_sizes), "a")
 
-    # Each target walks its shorter list and looks into the other, so neither a tireless user nor a business
+    fits_arrays = F.expr(f"{is_short} AND degree <= {longest}")
+    listed = links_from(f"parts > 0 AND degree <= {longest}", "parts")
+    through_arrays = _through_arrays(routed.where(fits_arrays), matrix, longest, listed, 2 * n_links)
+
+    # Any other target walks its shorter list and looks into the other, so neither a tireless user nor a business
     # linked to all others multiplies the rows.
-    outgoing = links
-    if both_ways:
-        outgoing = links.unionByName(by_ends.where("low < high").withColumnsRenamed({"high": "a", "low": "b"}))
-    degrees = stored_lookup(outgoing.groupBy("a").agg(F.expr("count(*) AS degree")))
-    routed = materialize(targets.join(degrees, "a"))
-    through_links = (
-        routed.where("degree < user_n")
-        .join(broadcast_if_small(outgoing, 2 * n_links), "a")
-        .join(as_lookup(rated, matrix.n_ratings), ["rater", "b"])
+    others, long_lists = routed.where(~fits_arrays), as_lookup(links_from(f"degree > {longest}"), 2 * n_links)
+    walked = candidates_of(others.where("degree >= user_n")).join(long_lists, ["a", "b"])
+    if matrix.longest_history > longest:
+        walked = walked.unionByName(
+            others.where("degree < user_n")
+            .join(links_from(f"heaviest > greatest(degree, {longest})"), "a")
+            .join(as_lookup(_rated(matrix.cells.where(f"NOT {is_short}")), matrix.n_ratings), ["rater", "b"])
+        )
+    return [through_arrays, walked]
+
+
+def _rated(cells: DataFrame) -> DataFrame:
+    block = own_block("business").alias("block")
+    return cells.select("rater", block, F.expr("business AS b"), F.expr("stars AS stars_b"))
+
+
+def _through_arrays(
+    targets: DataFrame, matrix: RatingMatrix, longest: int, outgoing: DataFrame, n_outgoing: int
+) -> DataFrame:
+    """Send each target to the links of its business with its history packed into one row, and compare them there.
+
+    A much requested business deals its targets into ``parts``, each of which gets a copy of its links.
+    """
+    packing, place = Packing.of(matrix), ["a", "part"]
+    n_candidates = targets.selectExpr("coalesce(sum(user_n), 0)").first()[0]
+    needed = task_count(matrix.spark, n_candidates + n_outgoing, CANDIDATES_PER_TASK)
+    tasks = max(needed, shuffle_partitions(matrix.spark))
+    short = matrix.cells.where(f"user_n <= {longest}").select("rater", packing.pack())
+    histories = short.groupBy("rater").agg(F.expr("collect_list(entry) AS history"))
+    sent = (
+        targets.withColumn("part", F.expr("int(pmod(xxhash64(rater), parts))"))
+        .join(histories.hint("merge"), "rater")
+        .repartition(tasks, *place)
+    )
+    measures = outgoing.drop("a", "b", "parts").columns
+    drawers = f"transform(sequence(0, {DRAWERS - 1}), drawer -> filter(links, link -> link.b % {DRAWERS} = drawer))"
+    lists = (
+        outgoing.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .repartition(tasks, *place)
+        .groupBy(place)
+        .agg(F.collect_list(F.struct("b", *measures)).alias("links"))
+        .withColumn("links", F.expr(drawers))
+        .withColumn("linked", F.expr("transform(links, drawer -> drawer.b)"))
     )
-    return through_history(routed.where("degree >= user_n")).unionByName(through_links)
+    candidates = packing.unpack(sent.join(lists.hint("shuffle_hash"), place), "history")
+    drawer = f"int(b % {DRAWERS})"
+    found = candidates.withColumn("found", F.expr(f"int(array_position(linked[{drawer}], b))")).where("found > 0")
+    of_link = (f"links[{drawer}][found - 1].{name} AS {name}" for name in measures)
+    return found.selectExpr(*targets.columns, "part", "b", "stars_b", *of_link)

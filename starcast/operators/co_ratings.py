@@ -1,11 +1,12 @@
 """Sums over the raters that two businesses share: the one step whose work is not linear in the ratings.
 
-A user with d ratings adds to d(d - 1)/2 business pairs. Three exact measures keep that in hand:
+A user with d ratings adds to d(d - 1)/2 business pairs. Four exact measures keep that in hand:
 
 * Businesses with too few raters to be in any supported pair are dropped first.
 * A long history is cut into tiles that go to different tasks, so no task pairs more than about
-  ``TILE`` by ``TILE`` ratings of one user. Popular businesses need no such care, because each task sums its
-  own pairs before the shuffle.
+  ``TILE`` by ``TILE`` ratings of one user.
+* Most pairs lack support, so pairs are not shuffled. Each belongs to its less rated business, which is sent the rest
+  of its raters' histories as packed arrays and sums its pairs in place. A popular business does so in several parts.
 * A user whose pairs would outweigh everyone else's is not paired at all. Each business holds back its
   heaviest such raters, fewer than a pair needs, so every supported pair is still found through another
   rater. The held-back ratings are then looked up for the pairs found. This is the prefix filter of
@@ -15,19 +16,24 @@ A user with d ratings adds to d(d - 1)/2 business pairs. Three exact measures ke
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ids import restrict
-from starcast.operators.matrix import RatingMatrix
+from starcast.operators.matrix import Packing, RatingMatrix
 from starcast.operators.ordering import top_k
 from starcast.runtime import broadcast_if_small, materialize, materialize_counted, stored_lookup, task_count
 
 TILE = 1024
 PAIRS_PER_TASK = 250_000
 
+# A task holds the sums of all its pairs in memory.
+SUMS_PER_TASK = 500_000
+RATERS_PER_PART = 10_000
+
 # A user dominates once their squared number of ratings is this many times the number of all ratings.
 DOMINANCE = 32
 
@@ -56,24 +62,24 @@ def co_rating_sums(
     min_common: int,
     around: DataFrame | None = None,
     hold_back: HoldBack | None = None,
+    terms: Mapping[str, str] = TERMS,
 ) -> DataFrame:
-    """The ``TERMS`` summed for every two businesses, keys ``a < b``, with ``min_common`` shared raters.
+    """The ``terms`` summed for every two businesses, keys ``a < b``, with ``min_common`` shared raters.
 
     Args:
         around: Rows with a ``business_id``. If given, only pairs with one of these businesses are computed.
         hold_back: Overrides which ratings are looked up. It changes the cost and never the result.
+        terms: SQL over ``stars_a`` and ``stars_b`` for each sum. It must include the count ``n``.
     """
     limit, n_dominant, n_pairs = _pairing_load(matrix)
     hold_back = hold_back or HoldBack(raters=min(n_dominant, min_common - 1), longer_than=limit)
     if not 0 <= hold_back.raters < min_common:
         raise ValueError("A business must hold back fewer raters than a pair needs.")
     cells = _mark_wanted(matrix, around).where(f"business_n >= {min_common} AND user_n > 1")
-    tasks = task_count(matrix.spark, n_pairs, PAIRS_PER_TASK)
+    pairing = _Pairing(Packing.of(matrix), n_pairs, terms)
     if hold_back.raters:
-        sums = _sums_with_lookups(cells, tasks, min_common, hold_back)
-    else:
-        sums = _add_up(_terms(_co_ratings(cells, tasks)))
-    return sums.where(f"n >= {min_common}")
+        return _sums_with_lookups(cells, pairing, min_common, hold_back)
+    return pairing.sums(cells, min_common)
 
 
 def own_block(business: str) -> Column:
@@ -102,31 +108,65 @@ def _mark_wanted(matrix: RatingMatrix, around: DataFrame | None) -> DataFrame:
     return matrix.cells.join(wanted, "business", "left").fillna({"wanted": False})
 
 
-def _co_ratings(cells: DataFrame, tasks: int) -> DataFrame:
-    """``(a, b, stars_a, stars_b)`` once for every user and two of their businesses, one of them wanted."""
-    tile = ["rater", "row", "column"]
-    first = cells.where("wanted").select(
-        "rater", own_block("business").alias("row"), every_block().alias("column"), "business", "stars"
-    )
-    second = cells.select(
-        "rater",
-        every_block().alias("row"),
-        own_block("business").alias("column"),
-        F.expr("business AS other"),
-        F.expr("stars AS other_stars"),
-        F.expr("wanted AS other_wanted"),
-    )
-    # The partition count is fixed because adaptive execution would size tasks by this join's small input.
-    joined = first.repartition(tasks, *tile).hint("merge").join(second.repartition(tasks, *tile), tile)
-    return joined.where("business < other OR NOT other_wanted").selectExpr(
-        "least(business, other) AS a",
-        "greatest(business, other) AS b",
-        "if(business < other, stars, other_stars) AS stars_a",
-        "if(business < other, other_stars, stars) AS stars_b",
-    )
-
-
-def _sums_with_lookups(cells: DataFrame, tasks: int, min_common: int, hold_back: HoldBack) -> DataFrame:
+@dataclass(frozen=True)
+class _Pairing:
+    """Sums ``terms`` over about ``n_pairs`` pairs of ratings.
+
+    The partition counts are fixed because adaptive execution would size tasks by their small, packed input.
+    """
+
+    packing: Packing
+    n_pairs: float
+    terms: Mapping[str, str]
+
+    def sums(self, cells: DataFrame, min_common: int) -> DataFrame:
+        """The sums of the pairs that have a wanted business and ``min_common`` shared raters in ``cells``."""
+        tasks = task_count(cells.sparkSession, self.n_pairs * len(self.terms), SUMS_PER_TASK)
+        received = self._partners(cells).repartition(tasks, "business", "part")
+        co_ratings = self.packing.unpack(received, "partners").selectExpr(
+            "business",
+            "part",
+            "b",
+            "if(business < b, stars, stars_b) AS stars_a",
+            "if(business < b, stars_b, stars) AS stars_b",
+        )
+        # Saying that no term is null shortens the code that Spark generates for the sums.
+        sums = (F.expr(f"sum(coalesce({term}, 0)) AS {name}") for name, term in self.terms.items())
+        parts = co_ratings.groupBy("business", "part", "b").agg(*sums).where(f"part > 0 OR n >= {min_common}")
+        ordered = parts.selectExpr("least(business, b) AS a", "greatest(business, b) AS b", *self.terms)
+        return self.add_up(ordered, min_common)
+
+    def add_up(self, partial_sums: DataFrame, min_common: int) -> DataFrame:
+        """The totals of the pairs that reach ``min_common`` shared raters."""
+        totals = partial_sums.groupBy("a", "b").agg(*(F.expr(f"sum({name}) AS {name}") for name in self.terms))
+        return totals.where(f"n >= {min_common}")
+
+    def _partners(self, cells: DataFrame) -> DataFrame:
+        """Per rating and tile, the user's ratings of more rated businesses. An undivided business has ``part`` 0."""
+        tile = ["rater", "row", "column"]
+        blocks = cells.select("*", own_block("business").alias("block"), every_block().alias("other"))
+        placed = blocks.withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+        cell = "business_n", "business", "stars", "block", "wanted"
+        tiles = (
+            placed.select(*tile, *cell)
+            .repartition(task_count(cells.sparkSession, self.n_pairs, PAIRS_PER_TASK), *tile)
+            .groupBy(tile)
+            .agg(F.sort_array(F.collect_list(F.struct(*cell, self.packing.pack()))).alias("cells"))
+        )
+        is_partner = "(row = column OR other.block != cell.block) AND (cell.wanted OR other.wanted)"
+        parts = f"ceil(cell.business_n / {RATERS_PER_PART})"
+        rating = f"""struct(
+            cell.business AS business,
+            cell.stars AS stars,
+            int(if({parts} = 1, 0, 1 + pmod(xxhash64(rater), {parts}))) AS part,
+            if(row = column AND cell.wanted,
+               slice(entries, place + 2, size(cells)),
+               filter(slice(cells, place + 2, size(cells)), other -> {is_partner}).entry) AS partners)"""
+        ratings = f"inline(transform(cells, (cell, place) -> {rating}))"
+        return tiles.withColumn("entries", F.col("cells.entry")).selectExpr(ratings).where("size(partners) > 0")
+
+
+def _sums_with_lookups(cells: DataFrame, pairing: _Pairing, min_common: int, hold_back: HoldBack) -> DataFrame:
     """Pair all but the held-back ratings, then add those to the pairs that can still reach their support.
 
     All businesses rank their raters in the same order, so two businesses together hold back at most
@@ -137,8 +177,7 @@ def _sums_with_lookups(cells: DataFrame, tasks: int, min_common: int, hold_back:
     places = top_k(heavy, ["business"], [F.desc("user_n"), "rater"], hold_back.raters, "place")
     heavy, n_heavy = materialize_counted(heavy.join(places.select(*cell, "place"), cell, "left"))
     held, not_held = heavy.where("place IS NOT NULL"), heavy.where("place IS NULL").drop("place")
-    paired = _add_up(_terms(_co_ratings(cells.where(~is_heavy).unionByName(not_held), tasks)))
-    found = materialize(paired.where(f"n >= {min_common - hold_back.raters}"))
+    found = materialize(pairing.sums(cells.where(~is_heavy).unionByName(not_held), min_common - hold_back.raters))
 
     def side(ratings: DataFrame, key: str) -> DataFrame:
         return broadcast_if_small(ratings.selectExpr("rater", f"business AS {key}", f"stars AS stars_{key}"), n_heavy)
@@ -146,12 +185,6 @@ def _sums_with_lookups(cells: DataFrame, tasks: int, min_common: int, hold_back:
     pairs = found.select("a", "b")
     held_by_a = pairs.join(side(held, "a"), "a").join(side(heavy, "b"), ["rater", "b"])
     only_by_b = pairs.join(side(held, "b"), "b").join(side(not_held, "a"), ["rater", "a"])
-    return _add_up(found.unionByName(_terms(held_by_a)).unionByName(_terms(only_by_b)))
-
-
-def _terms(co_ratings: DataFrame) -> DataFrame:
-    return co_ratings.selectExpr("a", "b", *(f"{term} AS {name}" for name, term in TERMS.items()))
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("a", "b").agg(*(F.expr(f"sum({name}) AS {name}") for name in TERMS))
+    terms = (f"{term} AS {name}" for name, term in pairing.terms.items())
+    looked_up = held_by_a.unionByName(only_by_b).selectExpr("a", "b", *terms)
+    return pairing.add_up(found.unionByName(looked_up), min_common)

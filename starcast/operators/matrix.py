@@ -6,11 +6,12 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import DEFAULT_STARS
 from starcast.operators.cleaning import PAIR
+from starcast.operators.ordering import number_rows
 from starcast.runtime import as_lookup, in_parallel, is_small, materialize, materialize_counted, materialize_measured
 from starcast.sources import files
 
@@ -55,15 +56,10 @@ class RatingMatrix:
             .agg(F.expr("count(*) AS user_n"), F.expr("sum(stars) AS user_total"))
             .withColumn("rater", F.monotonically_increasing_id())
         )
-        by_business = (
-            ratings.groupBy("business_id")
-            .agg(
-                F.expr("count(*) AS business_n"),
-                F.expr("sum(stars) AS business_total"),
-                F.expr("sum(stars * stars) AS business_squares"),
-            )
-            .orderBy("business_id")
-            .withColumn("business", F.monotonically_increasing_id())
+        by_business = ratings.groupBy("business_id").agg(
+            F.expr("count(*) AS business_n"),
+            F.expr("sum(stars) AS business_total"),
+            F.expr("sum(stars * stars) AS business_squares"),
         )
         (users, sizes), (businesses, n_businesses) = in_parallel(
             ratings.sparkSession,
@@ -74,7 +70,7 @@ class RatingMatrix:
                 longest_history=F.expr("coalesce(max(user_n), 0)"),
                 history_squares=F.expr("coalesce(sum(pow(user_n, 2)), 0)"),
             ),
-            lambda: materialize_counted(by_business),
+            lambda: number_rows(by_business, ["business_id"], "business"),
         )
         log.info("%d ratings by %d users of %d businesses", n_ratings, sizes["n_users"], n_businesses)
         cells = (
@@ -130,3 +126,29 @@ class RatingMatrix:
     def business_lookup(self, *columns: str) -> DataFrame:
         """SQL expressions over ``businesses``, ready to be joined to a larger table."""
         return as_lookup(self.businesses.selectExpr(*columns), self.n_businesses)
+
+
+@dataclass(frozen=True)
+class Packing:
+    """A business key and its whole stars as one number, so that a history can travel as a compact array."""
+
+    lowest: int
+    span: int
+    sql_type: str
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix) -> Packing:
+        """The narrowest packing that holds every cell of the matrix."""
+        bounds = matrix.cells.selectExpr("max(business)", "min(stars)", "max(stars)").first()
+        last, lowest, highest = (int(bound or 0) for bound in bounds)
+        span = highest - lowest + 1
+        return cls(lowest, span, "int" if (last + 1) * span < 2**31 else "bigint")
+
+    def pack(self) -> Column:
+        """The ``entry`` for a row's ``business`` and ``stars``."""
+        return F.expr(f"{self.sql_type}(business * {self.span} + (stars - {self.lowest})) AS entry")
+
+    def unpack(self, rows: DataFrame, entries: str) -> DataFrame:
+        """Replace the array ``entries`` by one row for each, with its business ``b`` and ``stars_b``."""
+        fields = {"b": F.expr(f"entry div {self.span}"), "stars_b": F.expr(f"int(entry % {self.span} + {self.lowest})")}
+        return rows.withColumn("entry", F.explode(entries)).withColumns(fields).drop(entries, "entry")

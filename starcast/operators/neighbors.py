@@ -19,7 +19,7 @@ from starcast.operators.cleaning import PAIR
 from starcast.operators.co_ratings import TERMS, co_rating_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import BUSINESS_PAIR, MIN_COMMON, Weighting, with_businesses, with_similarity
-from starcast.operators.voting import CAUTIOUS, TARGET, VoteRule, count_votes, decide, select_voters
+from starcast.operators.voting import CAUTIOUS, TARGET, VoteRule, count_neighbors, count_votes, decide, select_voters
 from starcast.runtime import as_lookup, materialize_counted, materialize_measured, stored_lookup
 from starcast.sources import files
 
@@ -109,12 +109,8 @@ class NeighborModel:
             "rater", "business AS a", "user_n", "stars AS stars_a"
         )
         links = self.links.where(f"a < b AND n > {rule.min_common}")
-        reached = rated_links(targets, self.matrix.history_squares, self.matrix, links, self.n_links, both_ways=False)
-        others = reached.withColumns({name: F.expr(f"{name} - {term}") for name, term in TERMS.items()})
-        # Hiding either rating takes the same rater out of the pair, so one weight serves both.
-        neighbors = with_similarity(others, self.weighting).selectExpr(
-            "rater", "stack(2, a, b, stars_b, b, a, stars_a) AS (a, b, stars_b)", "n", "weight"
-        )
+        reached = rated_links(targets, self.matrix.history_squares, self.matrix, links, self.n_links)
+        neighbors = [self._without_own_terms(table) for table in reached]
         votes = as_lookup(count_votes(neighbors, {"_cf": rule}), self.matrix.n_ratings)
         voted = cells.selectExpr("rater", "business AS a", "stars").join(votes, TARGET, "left")
         rows = self.matrix.name(voted.withColumnRenamed("a", "business")).withColumns(
@@ -144,8 +140,7 @@ class NeighborModel:
         """For each distinct pair, its counts of candidates and neighbours and its vote before the gate."""
         self._require_links(rule)
         located, neighbors, _ = self._locate(pairs.select(PAIR).distinct())
-        neighbors = neighbors.where(f"n >= {rule.min_common}")
-        votes = count_votes(neighbors, {"_cf": rule}).join(neighbors.groupBy(TARGET).count(), TARGET)
+        votes = count_votes(neighbors, {"_cf": rule}).join(count_neighbors(neighbors, rule.min_common), TARGET)
         num, den = F.expr("coalesce(_cf.num, 0)"), F.expr("coalesce(_cf.den, 0)")
         return located.join(stored_lookup(votes), TARGET, "left").select(
             *PAIR,
@@ -156,7 +151,7 @@ class NeighborModel:
             F.when(den >= NOISE, denoise(F.try_divide(num, den))).alias("vote"),
         )
 
-    def _locate(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    def _locate(self, pairs: DataFrame) -> tuple[DataFrame, list[DataFrame], int]:
         """The pairs with their keys and totals, the weighted neighbours of the distinct ones, and the row count."""
         located, sizes = materialize_measured(
             self.matrix.locate(pairs).withColumnRenamed("business", "a"),
@@ -166,9 +161,20 @@ class NeighborModel:
         known = located.where(f"rater IS NOT NULL AND business_n >= {self.min_common}")
         weights = with_similarity(self.links, self.weighting).select("a", "b", "n", "weight")
         targets = known.select(*TARGET, "user_n").distinct()
-        neighbors = rated_links(targets, sizes["n_candidates"], self.matrix, weights, self.n_links, both_ways=True)
+        neighbors = rated_links(targets, sizes["n_candidates"], self.matrix, weights, self.n_links)
         return located, neighbors, sizes["n_rows"]
 
+    def _without_own_terms(self, reached: DataFrame) -> DataFrame:
+        """Weigh each link with the target's rater taken out. In its sums, ``a`` is the business with the lower key."""
+        ordered = {
+            "neighbor_stars": F.col("stars_b"),
+            "stars_a": F.expr("if(a < b, stars_a, stars_b)"),
+            "stars_b": F.expr("if(a < b, stars_b, stars_a)"),
+        }
+        remaining = {name: F.expr(f"{name} - {term}") for name, term in TERMS.items()}
+        weighed = with_similarity(reached.withColumns(ordered).withColumns(remaining), self.weighting)
+        return weighed.withColumn("stars_b", F.col("neighbor_stars"))
+
     def _require_links(self, *rules: VoteRule) -> None:
         if any(rule.min_common < self.min_common for rule in rules):
             raise ValueError(f"This model links only businesses with {self.min_common} or more shared raters.")

@@ -1,13 +1,14 @@
 """From a target's weighted neighbours to its estimate: who votes, and which mean stands in for a weak vote.
 
 A target is a user and a business by their keys, ``(rater, a)``. A neighbour is a business ``b`` with the user's
-``stars_b``, its ``n`` shared raters and its ``weight``.
+``stars_b``, its ``n`` shared raters and its ``weight``. Neighbours come as the tables of ``rated_links``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +61,27 @@ CAUTIOUS = VoteRule()
 NEAREST = VoteRule(lowest=False, gate=NOISE)
 
 
-def select_voters(neighbors: DataFrame, rules: Collection[VoteRule]) -> DataFrame:
+def select_voters(neighbors: Sequence[DataFrame], rules: Collection[VoteRule]) -> DataFrame:
     """The neighbours that vote under any rule, with a ``neighbor_rank`` for each distinct ``(min_common, sign)``."""
+    return reduce(DataFrame.unionByName, (_ranked(table, rules).drop("part") for table in neighbors))
+
+
+def count_neighbors(neighbors: Sequence[DataFrame], min_common: int) -> DataFrame:
+    """Per target the ``count`` of its neighbours with ``min_common`` shared raters."""
+    counts = (table.where(f"n >= {min_common}").groupBy(_target_in(table)).count() for table in neighbors)
+    return reduce(DataFrame.unionByName, (table.drop("part") for table in counts))
+
+
+def _target_in(neighbors: DataFrame) -> list[str]:
+    """The columns to group by. A target has one ``part``; naming it lets Spark keep the partitions as they are."""
+    return [*TARGET, "part"] if "part" in neighbors.columns else TARGET
+
+
+def _ranked(neighbors: DataFrame, rules: Collection[VoteRule]) -> DataFrame:
+    target = _target_in(neighbors)
     rankings = sorted({(rule.min_common, rule.sign) for rule in rules})
     # Spark sorts fastest when the first key alone tells most rows apart, which a hash of the target does.
-    group, columns = ["spread", *TARGET], [f"xxhash64({', '.join(TARGET)}) AS spread"]
+    group, columns = ["spread", *target], [f"xxhash64({', '.join(TARGET)}) AS spread"]
     if len(rankings) == 1:
         ((min_common, sign),) = rankings
         columns += [f"{min_common} AS min_common", f"{sign} AS sign"]
@@ -72,19 +89,20 @@ def select_voters(neighbors: DataFrame, rules: Collection[VoteRule]) -> DataFram
         values = ", ".join(f"{min_common}, {sign}" for min_common, sign in rankings)
         columns += [f"stack({len(rankings)}, {values}) AS (min_common, sign)"]
         group += ["min_common", "sign"]
-    eligible = neighbors.selectExpr(*TARGET, "b", "stars_b", "n", "weight", *columns).where("n >= min_common")
+    eligible = neighbors.selectExpr(*target, "b", "stars_b", "n", "weight", *columns).where("n >= min_common")
     order = [comparable(F.expr("sign * weight")), "b"]
     return top_k(eligible, group, order, max(rule.k for rule in rules), "neighbor_rank")
 
 
-def count_votes(neighbors: DataFrame, rules: Mapping[str, VoteRule]) -> DataFrame:
+def count_votes(neighbors: Sequence[DataFrame], rules: Mapping[str, VoteRule]) -> DataFrame:
     """Per target and named rule a struct: its ``voters``, their weighted stars ``num`` and their weights ``den``."""
     votes = []
     for name, rule in rules.items():
         voting = f"FILTER (WHERE min_common = {rule.min_common} AND sign = {rule.sign} AND neighbor_rank <= {rule.k})"
         sums = f"count(*) {voting} AS voters, sum(weight * stars_b) {voting} AS num, sum(abs(weight)) {voting} AS den"
         votes.append(F.expr(f"struct({sums}) AS {name}"))
-    return select_voters(neighbors, rules.values()).groupBy("spread", *TARGET).agg(*votes).drop("spread")
+    counted = (_ranked(table, rules.values()).groupBy("spread", *_target_in(table)).agg(*votes) for table in neighbors)
+    return reduce(DataFrame.unionByName, (table.drop("spread", "part") for table in counted))
 
 
 def fallback_mean(default: float = DEFAULT_STARS) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -47,3 +48,11 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The names of the columns that go into each shuffle of the plan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
