@@ -1,13 +1,15 @@
 """Collaborative models that are fitted in turns: offsets per user and business, and latent factors.
 
-Each turn joins the ratings to the other side's current values and sums per user or business. The sums are
-taken in every task before the shuffle, so a business with a third of all ratings costs no more than any
-other third. MLlib's ALS would gather that business's ratings in one block, and is limited to 32-bit ids.
+Each turn joins the ratings to the other side's current values and sums per user or business. A large group is
+summed in parts by many tasks, so a business with a third of all ratings costs no more than any other third.
+MLlib's ALS would gather that business's ratings in one block, and is limited to 32-bit ids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import denoise
 from starcast.functions.stars import clamp_stars
-from starcast.operators.co_ratings import own_block
 from starcast.operators.matrix import RatingMatrix
-from starcast.runtime import as_lookup, materialize, stored_lookup
+from starcast.runtime import is_small, materialize, stored_lookup, task_count
 
 # An offset is shrunk as if its owner had this many further ratings that it explains nothing of.
 OFFSET_PENALTY = 5.0
@@ -27,6 +28,11 @@ OFFSET_PENALTY = 5.0
 # popular business could grow almost freely, and with them fit the noise in every one of its raters.
 PENALTY_PER_RATING = 0.1
 
+RATINGS_PER_TASK = 50_000
+
+# The most ratings of one user or business that are brought together in one task.
+LARGEST_GROUP = 10_000
+
 
 @dataclass(frozen=True)
 class OffsetModel:
@@ -87,16 +93,16 @@ class FactorModel:
         start += [f"xxhash64({seed}, {place}, business_id) / pow(2, 64)" for place in range(rank)]
         businesses = matrix.businesses.selectExpr("business", f"array({', '.join(start)}) AS weights")
         penalties = [OFFSET_PENALTY] + [penalty] * rank
-        # With a user's ratings in one task, their sums are complete before they are shuffled.
-        by_user = matrix.cells.repartition("rater", own_block("business"))
-        centred = materialize(by_user.selectExpr("rater", "business", f"stars - {mean} AS centred"))
+        tasks = task_count(matrix.spark, matrix.n_ratings, RATINGS_PER_TASK)
 
-        def refit(key: str, other_key: str, others: DataFrame, n_others: int) -> DataFrame:
-            return _solve(centred.join(as_lookup(others, n_others * rank), other_key), key, penalties)
+        def refit(key: str, count: str, other_key: str, others: DataFrame, n_others: int) -> DataFrame:
+            cells = matrix.cells.selectExpr(key, other_key, "stars", f"{count} > {LARGEST_GROUP} AS large")
+            joined = _with_weights(cells, key, other_key, others, n_others * rank, tasks)
+            return _solve([rows.withColumn("centred", F.expr(f"stars - {mean}")) for rows in joined], key, penalties)
 
         for _ in range(iterations):
-            users = refit("rater", "business", businesses, matrix.n_businesses)
-            businesses = refit("business", "rater", users, matrix.n_users)
+            users = refit("rater", "user_n", "business", businesses, matrix.n_businesses)
+            businesses = refit("business", "business_n", "rater", users, matrix.n_users)
         factors = f"slice(weights, 2, {rank})"
         return cls(
             matrix.users.join(users, "rater").selectExpr(
@@ -115,14 +121,30 @@ class FactorModel:
         return rows.select(*pairs.columns, stars.alias("stars"))
 
 
-def _solve(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:
+def _with_weights(
+    cells: DataFrame, key: str, other_key: str, others: DataFrame, n_factors: int, tasks: int
+) -> list[DataFrame]:
+    """The cells with the other side's ``weights``: those of ordinary groups by ``key``, and the ``large`` ones.
+
+    The sums of a group take several times the room of one rating with its weights. So an ordinary group is brought
+    together and solved in place, and only a large one is worth summing in parts before the shuffle.
+    """
+    ordinary, large = cells.where("NOT large"), cells.where("large")
+    if is_small(others, n_factors):
+        return [rows.join(F.broadcast(others), other_key) for rows in (ordinary.repartition(tasks, key), large)]
+    # A merge join emits the copies of the same weights one after another, so the shuffle compresses them.
+    others = others.hint("merge")
+    return [ordinary.join(others, other_key).repartition(tasks, key), large.join(others, other_key)]
+
+
+def _solve(ratings: Sequence[DataFrame], key: str, penalties: list[float]) -> DataFrame:
     """Each ``key``'s best ``weights``, an offset and then its factors, given the other side's ``weights``."""
     size = len(penalties)
     rows, columns = np.triu_indices(size)
     factors = [f"factor_{place}" for place in range(1, size)]
     # Nothing here is null. Saying so keeps the code that Spark generates for the many sums short enough to be
     # compiled, which triples its speed.
-    terms = ratings.selectExpr(
+    terms = (
         key,
         "coalesce(centred - weights[0], 0) AS target",
         *(f"coalesce(weights[{place}], 0) AS {name}" for place, name in enumerate(factors, start=1)),
@@ -142,5 +164,6 @@ def _solve(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:
         solutions = np.linalg.solve(systems + np.diag(penalties), values[:, -size:, None]).ravel()
         return pa.ListArray.from_arrays(np.arange(len(values) + 1) * size, solutions)
 
-    sums = terms.groupBy(key).agg(F.expr(f"array({', '.join(moments)}) AS sums"))
+    summed = F.expr(f"array({', '.join(moments)}) AS sums")
+    sums = reduce(DataFrame.union, (rows.selectExpr(*terms).groupBy(key).agg(summed) for rows in ratings))
     return materialize(sums.select(key, solve_normal_equations("sums").alias("weights")))
