@@ -47,3 +47,8 @@ def test_a_checkpoint_frees_the_shuffle_files_behind_it(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def test_the_training_matrix_keeps_the_rows_of_a_business_together(prepared, cluster_like):
+    rows = prepared.training_matrix().selectExpr("spark_partition_id()", "business_id", "user_id").collect()
+    assert len(rows) == prepared.neighbors.matrix.n_ratings and rows == sorted(rows)
