@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starcast import runtime
+from starcast.plans import model
 from starcast.plans.features import prepare
 from starcast.plans.workspace import Workspace
 
@@ -37,3 +38,22 @@ def test_only_the_training_rows_are_on_disk_while_the_trees_grow(cluster_like, s
     training = prepared.training_set()
     assert len(new_checkpoints() - before) == 1
     assert training.rows.count() == prepared.neighbors.matrix.n_ratings
+
+
+@pytest.fixture
+def training_sets(monkeypatch):
+    """The stored training rows, by their folder. Holding them keeps Spark's own cleaner away."""
+    made = {}
+
+    def recording(rows):
+        stored = runtime.materialize(rows)
+        made[Path(urlparse(stored._jdf.logicalPlan().rdd().getCheckpointFile().get()).path)] = stored
+        return stored
+
+    monkeypatch.setattr("starcast.operators.boosting.materialize", recording)
+    return made
+
+
+def test_scoring_does_not_keep_the_training_rows(spark, unrated, tmp_path, training_sets):
+    assert model.predict_ratings(spark, unrated, str(tmp_path)).count() == 2
+    assert [folder.exists() for folder in training_sets] == [False]
