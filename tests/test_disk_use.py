@@ -11,6 +11,7 @@ from starcast import runtime
 from starcast.plans import model
 from starcast.plans.features import prepare
 from starcast.plans.workspace import Workspace
+from starcast.streaming import scoring
 
 
 @pytest.fixture
@@ -57,3 +58,11 @@ def training_sets(monkeypatch):
 def test_scoring_does_not_keep_the_training_rows(spark, unrated, tmp_path, training_sets):
     assert model.predict_ratings(spark, unrated, str(tmp_path)).count() == 2
     assert [folder.exists() for folder in training_sets] == [False]
+
+
+def test_an_answered_batch_leaves_no_checkpoint(spark, unrated, new_checkpoints):
+    def answer(requests):
+        return runtime.materialize(requests).selectExpr("*", "4D AS stars")
+
+    answers = scoring._answer_requests(Workspace(spark, unrated), None, "answers", answer, "stars double")
+    assert answers.count() == 2 and not new_checkpoints()
