@@ -8,10 +8,12 @@ from urllib.parse import urlparse
 import pytest
 
 from starcast import runtime
+from starcast.operators.neighbors import NeighborModel
 from starcast.plans import model
 from starcast.plans.features import prepare
 from starcast.plans.workspace import Workspace
 from starcast.streaming import scoring
+from tests.test_neighbors import LENIENT, as_frame, as_pairs, assert_matches_brute_force, skewed_ratings
 
 
 @pytest.fixture
@@ -66,3 +68,13 @@ def test_an_answered_batch_leaves_no_checkpoint(spark, unrated, new_checkpoints)
 
     answers = scoring._answer_requests(Workspace(spark, unrated), None, "answers", answer, "stars double")
     assert answers.count() == 2 and not new_checkpoints()
+
+
+def test_the_pairs_to_estimate_are_kept_once(cluster_like, new_checkpoints):
+    ratings = skewed_ratings()
+    fitted = NeighborModel.fit(as_frame(cluster_like, ratings))
+    before = new_checkpoints()
+    estimates = fitted.estimate(as_pairs(cluster_like, [("u1", "b1"), ("u2", "hot")]), LENIENT)
+    # The located pairs, the sizes of their businesses and their routes.
+    assert len(new_checkpoints() - before) == 3
+    assert_matches_brute_force(estimates.collect(), ratings, LENIENT)
