@@ -9,7 +9,7 @@ import pytest
 
 from starcast import runtime
 from starcast.operators.neighbors import NeighborModel
-from starcast.plans import model
+from starcast.plans import lifecycle, model
 from starcast.plans.features import prepare
 from starcast.plans.workspace import Workspace
 from starcast.streaming import scoring
@@ -62,6 +62,11 @@ def test_scoring_does_not_keep_the_training_rows(spark, unrated, tmp_path, train
     assert [folder.exists() for folder in training_sets] == [False]
 
 
+def test_retraining_keeps_the_rows_of_neither_model(spark, unrated, tmp_path, training_sets):
+    assert lifecycle.retrain_and_promote(spark, unrated, str(tmp_path)).count() == 2
+    assert [folder.exists() for folder in training_sets] == [False, False]
+
+
 def test_an_answered_batch_leaves_no_checkpoint(spark, unrated, new_checkpoints):
     def answer(requests):
         return runtime.materialize(requests).selectExpr("*", "4D AS stars")
