@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starcast.operators import candidates
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.plans import accuracy
@@ -23,3 +24,15 @@ def test_a_matrix_saved_without_user_totals_in_its_cells_still_loads(spark, tmp_
 def test_errors_by_branch_shuffle_no_rating_with_its_ids(cluster_like, small):
     shuffles = [set(columns) for columns in shuffled_columns(accuracy.cf_error_by_branch(cluster_like, small))]
     assert shuffles and not any("user_id" in columns and columns & {"stars", "cf_pred"} for columns in shuffles)
+
+
+def test_businesses_with_the_same_raters_are_searched_in_the_same_task(cluster_like):
+    ratings = cluster_like.range(100 * 3 * 8).selectExpr(
+        "string(id div 8) AS user_id", "concat(id div 24, '-', id % 8) AS business_id", "int(1 + id % 5) AS stars"
+    )
+    fitted = NeighborModel.fit(ratings.where("user_id % 3 = 0 OR business_id NOT LIKE '%-7'"))
+    matrix, links = fitted.matrix, fitted.links.select("a", "b", "n")
+    targets = matrix.cells.selectExpr("rater", "business AS a", "user_n")
+    found, _ = candidates.rated_links(targets, matrix.history_squares, matrix, links, fitted.n_links)
+    places = found.selectExpr("rater", "spark_partition_id()").collect()
+    assert (len(places), len(set(places))) == (300 * 7 * 7, 300)
