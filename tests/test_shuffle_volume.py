@@ -7,7 +7,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.plans import accuracy
 from tests.comparing import assert_same_rows, shuffled_columns
-from tests.test_neighbors import as_frame, skewed_ratings
+from tests.test_neighbors import as_frame, as_pairs, skewed_ratings
 
 
 def test_estimates_get_their_business_id_after_the_last_shuffle(cluster_like):
@@ -36,3 +36,9 @@ def test_businesses_with_the_same_raters_are_searched_in_the_same_task(cluster_l
     found, _ = candidates.rated_links(targets, matrix.history_squares, matrix, links, fitted.n_links)
     places = found.selectExpr("rater", "spark_partition_id()").collect()
     assert (len(places), len(set(places))) == (300 * 7 * 7, 300)
+
+
+def test_ordinary_histories_reach_the_search_only_packed(cluster_like):
+    fitted = NeighborModel.fit(as_frame(cluster_like, skewed_ratings()))
+    shuffles = shuffled_columns(fitted.estimate(as_pairs(cluster_like, [("u1", "hot")])))
+    assert shuffles and not any("block" in columns for columns in shuffles)
