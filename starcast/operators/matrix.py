@@ -129,6 +129,16 @@ class RatingMatrix:
         with_users = keyed.join(as_lookup(self.users.select("rater", "user_id"), self.n_users), "rater", "left")
         return with_users.join(self.business_lookup("business", "business_id"), "business", "left")
 
+    def with_profiles(self, keyed: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+        """Add the fields of both profiles to rows with ``rater`` and ``business``; null where there is no profile.
+
+        Each profile's id is turned into its key once, so the many rows never carry the text.
+        """
+        users = self.users.select("rater", "user_id").join(users, "user_id").drop("user_id")
+        businesses = self.businesses.select("business", "business_id").join(businesses, "business_id")
+        with_users = keyed.join(as_lookup(users, self.n_users), "rater", "left")
+        return with_users.join(as_lookup(businesses.drop("business_id"), self.n_businesses), "business", "left")
+
     def business_lookup(self, *columns: str) -> DataFrame:
         """SQL expressions over ``businesses``, ready to be joined to a larger table."""
         return as_lookup(self.businesses.selectExpr(*columns), self.n_businesses)

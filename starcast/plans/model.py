@@ -320,12 +320,9 @@ def linear_stack_predict(spark: SparkSession, data: Data, work_dir: str | None =
     work = Workspace(spark, data, work_dir)
     users = work.profiles("user").select("user_id", "average_stars")
     businesses = work.profiles("business").selectExpr("business_id", "stars AS business_stars")
-
-    def with_averages(estimates: DataFrame) -> DataFrame:
-        return estimates.join(users, "user_id", "left").join(businesses, "business_id", "left")
-
-    training = with_averages(work.neighbors.estimate_left_out())
+    training = work.neighbors.matrix.with_profiles(work.neighbors.estimate_left_out(keyed=True), users, businesses)
     blend = LinearBlend.fit(training, ["cf_pred", "average_stars", "business_stars"], label="stars")
     stars = clamp_stars(work.publish("linear_blend", blend).score())
-    requests = with_averages(work.neighbors.estimate(work.unlabelled_requests()))
+    estimates = work.neighbors.estimate(work.unlabelled_requests())
+    requests = estimates.join(users, "user_id", "left").join(businesses, "business_id", "left")
     return requests.select("line_no", *PAIR, "cf_pred", stars.alias("stars"))

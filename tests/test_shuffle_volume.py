@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starcast.operators import candidates
+from starcast.operators import candidates, linear
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
-from starcast.plans import accuracy
+from starcast.plans import accuracy, model
 from tests.comparing import assert_same_rows, shuffled_columns
 from tests.test_neighbors import as_frame, as_pairs, skewed_ratings
 
@@ -42,3 +42,26 @@ def test_ordinary_histories_reach_the_search_only_packed(cluster_like):
     fitted = NeighborModel.fit(as_frame(cluster_like, skewed_ratings()))
     shuffles = shuffled_columns(fitted.estimate(as_pairs(cluster_like, [("u1", "hot")])))
     assert shuffles and not any("block" in columns for columns in shuffles)
+
+
+def first_arguments(monkeypatch, module, name):
+    """A list that fills with the first argument of each call of the named function."""
+    seen, original = [], getattr(module, name)
+
+    def recording(rows, *arguments, **options):
+        seen.append(rows)
+        return original(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, name, recording)
+    return seen
+
+
+def assert_ratings_travel_without_ids(rows):
+    of_ratings = [columns for columns in shuffled_columns(rows) if "stars" in columns]
+    assert of_ratings and not any({"user_id", "business_id"} & set(columns) for columns in of_ratings)
+
+
+def test_the_blend_joins_profiles_by_key(cluster_like, small, monkeypatch):
+    seen = first_arguments(monkeypatch, linear, "materialize_measured")
+    model.linear_stack_predict(cluster_like, small)
+    assert_ratings_travel_without_ids(*seen)
