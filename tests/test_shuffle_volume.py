@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starcast.operators import candidates, drift, linear
+from starcast.operators import candidates, co_ratings, drift, linear
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.plans import accuracy, lifecycle, model
@@ -26,6 +26,12 @@ def test_errors_by_branch_shuffle_no_rating_with_its_ids(cluster_like, small):
     assert shuffles and not any("user_id" in columns and columns & {"stars", "cf_pred"} for columns in shuffles)
 
 
+def test_the_finished_sums_of_ordinary_businesses_are_not_shuffled(cluster_like):
+    sums = co_ratings.co_rating_sums(RatingMatrix.of(as_frame(cluster_like, skewed_ratings())), 3)
+    shuffles = shuffled_columns(sums)
+    assert shuffles and not any("b" in columns for columns in shuffles)
+
+
 def test_businesses_with_the_same_raters_are_searched_in_the_same_task(cluster_like):
     ratings = cluster_like.range(100 * 3 * 8).selectExpr(
         "string(id div 8) AS user_id", "concat(id div 24, '-', id % 8) AS business_id", "int(1 + id % 5) AS stars"
