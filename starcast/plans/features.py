@@ -214,6 +214,5 @@ def feature_summary(spark: SparkSession, data: Data, work_dir: str | None = None
     of_user, of_business = features.PLAIN_USER_FEATURES, features.PLAIN_BUSINESS_FEATURES + features.DAY_FLAGS
     users = features.with_plain_user_features(work.profiles("user")).select("user_id", *of_user)
     businesses = features.with_plain_business_features(work.profiles("business")).select("business_id", *of_business)
-    estimates = work.neighbors.estimate_left_out()
-    rows = estimates.join(users, "user_id", "left").join(businesses, "business_id", "left")
+    rows = work.neighbors.matrix.with_profiles(work.neighbors.estimate_left_out(keyed=True), users, businesses)
     return quality.feature_summary(rows, [*of_user, *of_business, "cf_pred"], label="stars")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starcast.operators import candidates, co_ratings, drift, linear
+from starcast.operators import candidates, co_ratings, drift, linear, quality
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
-from starcast.plans import accuracy, lifecycle, model
+from starcast.plans import accuracy, features, lifecycle, model
 from tests.comparing import assert_same_rows, shuffled_columns
 from tests.test_neighbors import as_frame, as_pairs, skewed_ratings
 
@@ -77,3 +77,9 @@ def test_drift_weighs_profiles_without_naming_every_rating(cluster_like, small,
     seen = first_arguments(monkeypatch, drift, "with_weights")
     lifecycle.feature_drift(cluster_like, small)
     assert_ratings_travel_without_ids(*seen)
+
+
+def test_the_feature_summary_joins_profiles_by_key(cluster_like, small, monkeypatch):
+    seen = first_arguments(monkeypatch, quality, "feature_summary")
+    features.feature_summary(cluster_like, small)
+    assert_ratings_travel_without_ids(*seen)
