@@ -5,6 +5,7 @@ from __future__ import annotations
 from starcast.operators import candidates, co_ratings, drift, linear, quality
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
+from starcast.operators.voting import VoteRule, deciding_votes
 from starcast.plans import accuracy, features, lifecycle, model
 from tests.comparing import assert_same_rows, shuffled_columns
 from tests.test_neighbors import as_frame, as_pairs, skewed_ratings
@@ -50,6 +51,12 @@ def test_ordinary_histories_reach_the_search_only_packed(cluster_like):
     assert shuffles and not any("block" in columns for columns in shuffles)
 
 
+def test_only_votes_that_count_keep_their_sums(spark):
+    found = spark.range(2).selectExpr("id AS rater", "0 AS a", "1 AS b", "1 + 4 * id AS stars_b", "3 n", "1D weight")
+    votes = deciding_votes([found], {"vote": VoteRule(k=1, gate=2.0)})
+    assert sorted(votes.collect()) == [(0, 0, (1, None, None)), (1, 0, (1, 5.0, 1.0))]
+
+
 def first_arguments(monkeypatch, module, name):
     """A list that fills with the first argument of each call of the named function."""
     seen, original = [], getattr(module, name)
