@@ -139,7 +139,8 @@ class NeighborModel:
         _, neighbors, _ = self._locate(pairs)
         selected = select_voters(neighbors, [rule])
         names = self.matrix.business_lookup("business AS b", "business_id AS neighbor_id")
-        return self.matrix.name(selected.join(names, "b").withColumnRenamed("a", "business")).select(
+        named = self.matrix.name(selected.withColumnRenamed("a", "business"))
+        return named.join(names, "b").select(
             *PAIR,
             "neighbor_rank",
             "neighbor_id",

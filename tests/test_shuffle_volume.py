@@ -57,6 +57,12 @@ def test_only_votes_that_count_keep_their_sums(spark):
     assert sorted(votes.collect()) == [(0, 0, (1, None, None)), (1, 0, (1, 5.0, 1.0))]
 
 
+def test_voters_get_their_own_id_after_the_last_shuffle(cluster_like):
+    fitted = NeighborModel.fit(as_frame(cluster_like, skewed_ratings()))
+    shuffles = shuffled_columns(fitted.voters(as_pairs(cluster_like, [("u1", "hot")])))
+    assert shuffles and not any({"neighbor_id", "weight"} <= set(columns) for columns in shuffles)
+
+
 def first_arguments(monkeypatch, module, name):
     """A list that fills with the first argument of each call of the named function."""
     seen, original = [], getattr(module, name)
