@@ -27,6 +27,14 @@ def test_errors_by_branch_shuffle_no_rating_with_its_ids(cluster_like, small):
     assert shuffles and not any("user_id" in columns and columns & {"stars", "cf_pred"} for columns in shuffles)
 
 
+def test_unused_totals_do_not_stop_the_business_keys_from_being_broadcast(spark, monkeypatch):
+    ratings, plans = skewed_ratings(), []
+    monkeypatch.setattr("starcast.runtime.BROADCAST_VALUES", 3 * len({business for _, business in ratings}))
+    monkeypatch.setattr("starcast.operators.matrix.materialize", plans.append)
+    RatingMatrix.of(as_frame(spark, ratings))
+    assert not any("business_id" in columns for columns in shuffled_columns(plans[0]))
+
+
 def test_the_finished_sums_of_ordinary_businesses_are_not_shuffled(cluster_like):
     sums = co_ratings.co_rating_sums(RatingMatrix.of(as_frame(cluster_like, skewed_ratings())), 3)
     shuffles = shuffled_columns(sums)
