@@ -13,6 +13,7 @@ from starcast.plans import lifecycle, model
 from starcast.plans.features import prepare
 from starcast.plans.workspace import Workspace
 from starcast.streaming import scoring
+from tests.comparing import shuffled_columns
 from tests.test_neighbors import LENIENT, as_frame, as_pairs, assert_matches_brute_force, skewed_ratings
 
 
@@ -83,3 +84,18 @@ def test_the_pairs_to_estimate_are_kept_once(cluster_like, new_checkpoints):
     # The located pairs, the sizes of their businesses and their routes.
     assert len(new_checkpoints() - before) == 3
     assert_matches_brute_force(estimates.collect(), ratings, LENIENT)
+
+
+def test_training_rows_are_written_beside_one_shuffle_and_no_search(spark, small, new_checkpoints, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_VALUES", 100)
+    prepared, seen = prepare(Workspace(spark, small)), []
+    before = new_checkpoints()
+
+    def recording(rows):
+        seen.append((sum("stars" in columns for columns in shuffled_columns(rows)), len(new_checkpoints() - before)))
+        return runtime.materialize(rows)
+
+    monkeypatch.setattr("starcast.operators.boosting.materialize", recording)
+    prepared.training_set()
+    # The estimates by key, those with their users' features, and the popular businesses.
+    assert seen == [(1, 3)]
