@@ -99,3 +99,15 @@ def test_training_rows_are_written_beside_one_shuffle_and_no_search(spark, small
     prepared.training_set()
     # The estimates by key, those with their users' features, and the popular businesses.
     assert seen == [(1, 3)]
+
+
+def test_a_later_batch_waits_for_the_model_and_is_made_distinct_once(spark, unrated, tmp_path, monkeypatch):
+    seen, estimate = [], NeighborModel.estimate
+
+    def recording(self, pairs):
+        seen.append((Workspace(spark, unrated, str(tmp_path)).is_published("model"), shuffled_columns(pairs)))
+        return estimate(self, pairs)
+
+    monkeypatch.setattr(NeighborModel, "estimate", recording)
+    model.score_with_saved_model(spark, unrated, str(tmp_path))
+    assert seen == [(True, [])]
