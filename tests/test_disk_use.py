@@ -111,3 +111,8 @@ def test_a_later_batch_waits_for_the_model_and_is_made_distinct_once(spark, unra
     monkeypatch.setattr(NeighborModel, "estimate", recording)
     model.score_with_saved_model(spark, unrated, str(tmp_path))
     assert seen == [(True, [])]
+
+
+def test_an_evaluation_stores_only_what_the_trees_read(spark, unrated, tmp_path, training_sets):
+    assert model.evaluate_predictions(spark, unrated, str(tmp_path)).first().n_total == 1
+    assert [rows.columns for rows in training_sets.values()] == [["stars", "inputs"]]
