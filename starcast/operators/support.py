@@ -27,8 +27,8 @@ def count_support(rated: DataFrame, around: DataFrame | None = None) -> DataFram
     return pair_sums(matrix, around=around).selectExpr(*BUSINESS_PAIR, "n", "sum_ab AS old_n")
 
 
-def changed_support(support: DataFrame, rated: DataFrame, added: DataFrame) -> DataFrame:
-    """The rows to upsert into ``support`` when the distinct, new ratings ``added`` join ``rated``.
+def changed_support(support: DataFrame, rated: DataFrame, added: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows for ``support`` when the distinct, new ratings ``added`` join ``rated``, and whether they are all of it.
 
     Each new rating is paired with its own user's history, whatever the popularity of its business. Stored pairs
     take those increments, and only the others are counted. The stored tables are scanned, not shuffled.
@@ -37,7 +37,7 @@ def changed_support(support: DataFrame, rated: DataFrame, added: DataFrame) -> D
     histories = materialize(everything.join(stored_lookup(distinct_ids("user_id", added)), "user_id"))
     per_user = histories.groupBy("user_id").agg(F.expr("double(count_if(new)) * count(*) AS n_pairs"))
     if per_user.selectExpr("coalesce(sum(n_pairs), 0)").first()[0] > PAIRS_PER_RATING * rated.count():
-        return count_support(everything, around=added)
+        return count_support(everything), True
 
     others = histories.selectExpr("user_id", "business_id AS other", "new AS other_new")
     pairs = histories.where("new").join(others, "user_id").where("NOT other_new OR business_id < other")
@@ -46,7 +46,7 @@ def changed_support(support: DataFrame, rated: DataFrame, added: DataFrame) -> D
     stored = support.join(broadcast_if_small(increments, n_increments), BUSINESS_PAIR)
     raised = materialize(stored.selectExpr(*BUSINESS_PAIR, "n + count AS n", "old_n"))
     unknown = increments.join(broadcast_if_small(raised, n_increments), BUSINESS_PAIR, "left_anti")
-    return raised.unionByName(_recount(unknown.select(BUSINESS_PAIR), everything).where(f"n >= {MIN_COMMON}"))
+    return raised.unionByName(_recount(unknown.select(BUSINESS_PAIR), everything).where(f"n >= {MIN_COMMON}")), False
 
 
 def _recount(pairs: DataFrame, rated: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def bias_baseline_predict(spark: SparkSession, data: Data) -> DataFrame:
     Returns each request with ``user_offset``, ``business_offset`` and their sum with the mean, ``stars``.
     """
     work = Workspace(spark, data)
-    return OffsetModel.fit(RatingMatrix.of(work.ratings())).predict(work.unlabelled_requests())
+    return OffsetModel.fit(RatingMatrix.of(work.ratings_by_user())).predict(work.unlabelled_requests())
 
 
 def latent_factor_predict(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def latent_factor_predict(spark: SparkSession, data: Data, work_dir: str | None
     ``factors`` or ``baseline``.
     """
     work = Workspace(spark, data, work_dir)
-    matrix = RatingMatrix.of(work.ratings())
+    matrix = RatingMatrix.of(work.ratings_by_user())
     fitted = FactorModel.fit(matrix)
     stored = in_parallel(
         spark,

@@ -19,7 +19,7 @@ def co_rating_support(spark: SparkSession, data: Data) -> DataFrame:
 
     Returns ``(business_a, business_b, n)``, the smaller id first.
     """
-    return similarity.pair_support(RatingMatrix.of(Workspace(spark, data).ratings()))
+    return similarity.pair_support(RatingMatrix.of(Workspace(spark, data).ratings_by_user()))
 
 
 def business_similarity(spark: SparkSession, data: Data, work_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def business_similarity(spark: SparkSession, data: Data, work_dir: str | None =
     ``yy`` sum the products and squares of the centred ratings of the ``n`` shared raters.
     """
     work = Workspace(spark, data, work_dir)
-    return work.store("similarity", similarity.similarities(RatingMatrix.of(work.ratings())))
+    return work.store("similarity", similarity.similarities(RatingMatrix.of(work.ratings_by_user())))
 
 
 def similar_businesses(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,7 +37,7 @@ def similar_businesses(spark: SparkSession, data: Data) -> DataFrame:
 
     Returns ``(business_id, similar_rank, similar_id, n_shared, sim)``. Only positive similarities are listed.
     """
-    return similarity.most_similar(RatingMatrix.of(Workspace(spark, data).ratings()))
+    return similarity.most_similar(RatingMatrix.of(Workspace(spark, data).ratings_by_user()))
 
 
 def approx_similar_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_similar_pairs(spark: SparkSession, data: Data) -> DataFrame:
     The saving comes from pruning pairs that cannot reach the support, so none is missed and
     ``sim_estimate`` is in fact exact.
     """
-    pairs = similarity.strong_pairs(RatingMatrix.of(Workspace(spark, data).ratings()))
+    pairs = similarity.strong_pairs(RatingMatrix.of(Workspace(spark, data).ratings_by_user()))
     return pairs.selectExpr(*similarity.BUSINESS_PAIR, "sim AS sim_estimate")
 
 
@@ -55,7 +55,7 @@ def similarity_clusters(spark: SparkSession, data: Data, min_sim: float = 0.9) -
 
     Returns ``(business_id, cluster_id, cluster_size)``; a cluster is named after its smallest id.
     """
-    matrix = RatingMatrix.of(Workspace(spark, data).ratings())
+    matrix = RatingMatrix.of(Workspace(spark, data).ratings_by_user())
     links = similarity.at_least(similarity.similarities(matrix), min_sim).select(similarity.BUSINESS_PAIR)
     return components.clusters(matrix.businesses.select("business_id"), links)
 
@@ -67,7 +67,7 @@ def recommend_businesses(spark: SparkSession, data: Data, work_dir: str | None =
     to the business, and ``score`` is their mean weighted by similarity.
     """
     work = Workspace(spark, data, work_dir)
-    return work.store("recommendations", _recommendations(RatingMatrix.of(work.ratings())))
+    return work.store("recommendations", _recommendations(RatingMatrix.of(work.ratings_by_user())))
 
 
 def recommendation_hit_rate(spark: SparkSession, data: Data) -> DataFrame:
@@ -77,7 +77,7 @@ def recommendation_hit_rate(spark: SparkSession, data: Data) -> DataFrame:
     with a hit (``hit_rate``) and the share of liked pairs that were listed (``recall``).
     """
     work = Workspace(spark, data)
-    matrix = RatingMatrix.of(work.ratings())
+    matrix = RatingMatrix.of(work.ratings_by_user())
     liked = changes.newest_events(work.events()).where(f"stars >= {LIKED_STARS}")
     liked = materialize(liked.select(PAIR).join(matrix.ratings, PAIR, "left_anti"))
     return recommend.hit_rates(_recommendations(matrix, users=liked), liked)

@@ -10,7 +10,7 @@ from starcast.operators.cleaning import PAIR
 from starcast.operators.similarity import BUSINESS_PAIR
 from starcast.operators.support import changed_support, count_support
 from starcast.plans.workspace import Data, Workspace
-from starcast.runtime import materialize_counted
+from starcast.runtime import materialize_counted, sieve
 from starcast.sources import parsing
 from starcast.streaming.sinks import add_to_totals, for_each_batch, read_log, run_streams, to_log
 from starcast.streaming.sources import table_stream, upload_stream
@@ -113,17 +113,22 @@ def stream_co_rating_support(
     work = Workspace(spark, data, work_dir)
     rated = work.table("live_support_ratings", PAIR)
     support = work.table("live_support", BUSINESS_PAIR)
-    stored = rated.read_or_create(lambda: work.ratings().selectExpr(*PAIR, "true AS initial"))
+    # Side by side, the ratings of a user take the room of one user id, in the table and in any shuffle by user.
+    stored = rated.read_or_create(
+        lambda: work.ratings_by_user().selectExpr(*PAIR, "true AS initial").sortWithinPartitions("user_id")
+    )
     support.read_or_create(lambda: count_support(stored))
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        added = events.distinct().join(rated.rows_for(events.distinct()), PAIR, "left_anti")
+        added = events.distinct().join(sieve(rated.read(), events, PAIR), PAIR, "left_anti")
         added, n_added = materialize_counted(added.withColumn("initial", F.lit(False)))
         if not n_added:
             return
         # The counts come first: until they are written, a replay must still find these ratings new.
         if not support.has_batch(batch_id):
-            support.upsert(changed_support(support.read(), rated.read(), added), batch_id)
+            counts, whole = changed_support(support.read(), rated.read(), added)
+            write = support.replace if whole else support.upsert
+            write(counts, batch_id)
         rated.upsert(added, batch_id)
 
     events = cleaning.valid_events(table_stream(work.inputs, "rating_events"))
