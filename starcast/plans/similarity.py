@@ -8,7 +8,7 @@ from starcast.operators import changes, components, recommend, similarity
 from starcast.operators.cleaning import PAIR
 from starcast.operators.matrix import RatingMatrix
 from starcast.plans.workspace import Data, Workspace
-from starcast.runtime import materialize
+from starcast.runtime import materialize, sieve
 
 # A new rating of at least this many stars means that the user liked the business.
 LIKED_STARS = 4
@@ -79,7 +79,8 @@ def recommendation_hit_rate(spark: SparkSession, data: Data) -> DataFrame:
     work = Workspace(spark, data)
     matrix = RatingMatrix.of(work.ratings_by_user())
     liked = changes.newest_events(work.events()).where(f"stars >= {LIKED_STARS}")
-    liked = materialize(liked.select(PAIR).join(matrix.ratings, PAIR, "left_anti"))
+    liked = materialize(liked.select(PAIR))
+    liked = materialize(liked.join(sieve(matrix.ratings, liked, PAIR), PAIR, "left_anti"))
     return recommend.hit_rates(_recommendations(matrix, users=liked), liked)
 
 

@@ -10,6 +10,7 @@ from starcast import runtime
 from starcast.operators import cleaning, matrix, shares, similarity
 from starcast.operators.cleaning import PAIR
 from starcast.operators.matrix import RatingMatrix
+from starcast.plans import similarity as similarity_jobs
 from starcast.streaming import ratings as rating_streams
 from starcast.streaming import ratings_sql
 from tests.comparing import assert_same_rows, physical_plan, run_sql, shuffled_columns
@@ -57,3 +58,17 @@ def test_support_that_was_counted_afresh_is_read_without_a_join(spark, small, mo
     counts = rating_streams.stream_co_rating_support(spark, small)
     assert "Join" not in physical_plan(counts)
     assert_same_rows(counts, run_sql(ratings_sql.CURRENT_SUPPORT, small))
+
+
+def test_only_possible_matches_are_joined_to_the_liked_pairs(spark, small, monkeypatch):
+    shares_passed = []
+
+    def recording(table, wanted, keys):
+        passed = runtime.sieve(table, wanted, keys)
+        shares_passed.append(passed.count() / table.count())
+        return passed
+
+    for module in ("plans.similarity", "operators.recommend"):
+        monkeypatch.setattr(f"starcast.{module}.sieve", recording)
+    assert similarity_jobs.recommendation_hit_rate(spark, small).count() == 3
+    assert len(shares_passed) == 2 and max(shares_passed) < 0.1
