@@ -52,3 +52,17 @@ def test_a_checkpoint_frees_the_shuffle_files_behind_it(spark):
 def test_the_training_matrix_keeps_the_rows_of_a_business_together(prepared, cluster_like):
     rows = prepared.training_matrix().selectExpr("spark_partition_id()", "business_id", "user_id").collect()
     assert len(rows) == prepared.neighbors.matrix.n_ratings and rows == sorted(rows)
+
+
+def test_the_scoring_matrix_keeps_the_rows_of_a_business_together(prepared, cluster_like, small, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_VALUES", 100)
+    work = Workspace(cluster_like, small)
+    matrix = prepared.scoring_matrix(work.unlabelled_requests())
+    rows = matrix.selectExpr("spark_partition_id()", "business_id", "business_stars").collect()
+    places = [row[:2] for row in rows]
+    assert len(rows) == work.requests().count() and places == sorted(places)
+
+
+def test_the_ids_in_use_for_training_or_scoring_are_found_once(spark, small):
+    files = Workspace(spark, small).profiles_in_use("user").inputFiles()
+    assert files and all("user_profiles" in file for file in files)
