@@ -11,6 +11,7 @@ from starcast.operators.neighbors import NeighborModel
 from starcast.operators.voting import VoteRule, deciding_votes
 from starcast.plans import accuracy, features, lifecycle, model
 from starcast.plans.workspace import Workspace
+from starcast.sources import csv_export, text
 from tests.comparing import assert_same_rows, physical_plan, shuffled_columns
 from tests.test_neighbors import as_frame, as_pairs, skewed_ratings
 
@@ -132,3 +133,11 @@ def test_links_enter_the_search_in_the_order_of_their_keys(cluster_like):
     fitted = NeighborModel.fit(as_frame(cluster_like, skewed_ratings()))
     plan = physical_plan(fitted.voters(as_pairs(cluster_like, [("u1", "hot")])))
     assert re.search(r"Sort \[a#[^,]*, part#[^,]*, b#", plan)
+
+
+def test_an_export_is_read_back_without_a_second_copy_of_its_text(spark, tmp_path, monkeypatch):
+    rows = spark.range(1, 3).selectExpr("id AS line_no", "'ann' AS user_id", "'cafe' AS business_id", "id + 0.5D stars")
+    csv_export.write_predictions(rows, f"{tmp_path}/export")
+    seen = first_arguments(monkeypatch, text, "write_through")
+    assert sorted(csv_export.read_predictions(spark, f"{tmp_path}/export").collect()) == rows.collect()
+    assert seen and not any("raw_line" in stored.columns for stored in seen)
