@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from starcast.operators import candidates, co_ratings, drift, linear, quality
+from starcast.operators import candidates, co_ratings, drift, linear, neighbors, quality
 from starcast.operators import features as encoding
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
@@ -141,3 +141,11 @@ def test_an_export_is_read_back_without_a_second_copy_of_its_text(spark, tmp_pat
     seen = first_arguments(monkeypatch, text, "write_through")
     assert sorted(csv_export.read_predictions(spark, f"{tmp_path}/export").collect()) == rows.collect()
     assert seen and not any("raw_line" in stored.columns for stored in seen)
+
+
+def test_comparing_estimators_drops_each_id_once_it_has_its_key(cluster_like, small, monkeypatch):
+    seen = first_arguments(monkeypatch, neighbors, "materialize_measured")
+    accuracy.compare_estimators(cluster_like, small)
+    (located,) = seen
+    assert not {"user_id", "business_id"} & set(located.columns)
+    assert sum({"user_id", "business_id"} <= set(columns) for columns in shuffled_columns(located)) == 1
