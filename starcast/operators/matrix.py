@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.functions.stars import DEFAULT_STARS
 from starcast.operators.cleaning import PAIR
 from starcast.operators.ordering import number_rows
-from starcast.operators.shares import SHARE, with_shares
+from starcast.operators.shares import ROWS_PER_SHARE, SHARE, with_shares
 from starcast.runtime import (
     as_lookup,
     in_parallel,
@@ -60,7 +60,7 @@ class RatingMatrix:
     def of(cls, ratings: DataFrame) -> RatingMatrix:
         """Build the matrix from ``(user_id, business_id, stars)`` with one row per pair.
 
-        Users get their keys and totals where their ratings meet, so the ratings are shuffled by user just once. Those
+        Users get their keys and totals where their ratings meet, so these are shuffled by user id just once. Those
         of ``clean_ratings_by_user`` have met already.
         """
         histories, by_user = _histories(ratings)
@@ -83,12 +83,16 @@ class RatingMatrix:
             lambda: number_rows(by_business, ["business_id"], "business"),
         )
         log.info("%d ratings by %d users of %d businesses", sizes["n_ratings"], sizes["n_users"], n_businesses)
+        keys = businesses.drop("business_total", "business_squares")
         cells = (
             histories.where("user_id IS NOT NULL")
             .select("rater", "user_n", "user_total", F.inline("rated"))
-            .join(as_lookup(businesses.drop("business_total", "business_squares"), n_businesses), "business_id")
+            .join(as_lookup(keys, n_businesses), "business_id")
             .select("rater", "business", "stars", "user_n", "user_total", "business_n")
         )
+        if not is_small(keys, n_businesses):
+            # The join has scattered each history. Together again, it is packed before any later shuffle.
+            cells = cells.repartition("rater", F.expr(f"pmod(xxhash64(business), ceil(user_n / {ROWS_PER_SHARE}))"))
         return cls(ratings, materialize(cells), users, businesses, n_businesses=n_businesses, **sizes)
 
     @classmethod
@@ -160,7 +164,8 @@ def _histories(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each share of a history as an array ``rated`` beside its user's key and totals, and those once per user."""
     with transient_checkpoints(ratings.sparkSession) as keep:
         if "share" not in ratings.columns:
-            ratings, _ = with_shares(materialize(ratings.select(*PAIR, "stars")))
+            ratings, _ = materialize_counted(ratings.select(*PAIR, "stars"))
+            ratings, _ = with_shares(ratings)
         grouped = ratings.groupBy(SHARE).agg(
             F.expr("count(*) AS user_n"),
             F.expr("sum(stars) AS user_total"),
