@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from starcast import runtime
+from starcast.operators import evaluation
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.plans import lifecycle, model
 from starcast.plans.features import prepare
@@ -116,3 +118,56 @@ def test_a_later_batch_waits_for_the_model_and_is_made_distinct_once(spark, unra
 def test_an_evaluation_stores_only_what_the_trees_read(spark, unrated, tmp_path, training_sets):
     assert model.evaluate_predictions(spark, unrated, str(tmp_path)).first().n_total == 1
     assert [rows.columns for rows in training_sets.values()] == [["stars", "inputs"]]
+
+
+def test_an_export_is_checked_beside_no_table_but_the_predictions(spark, unrated, tmp_path, monkeypatch):
+    made, seen = [], []
+    checkpoint, match = type(spark.range(0)).checkpoint, evaluation.match_predictions
+
+    def holding(rows):
+        made.append(stored := checkpoint(rows))
+        return stored
+
+    def recording(*arguments, **options):
+        folders = (urlparse(rows._jdf.logicalPlan().rdd().getCheckpointFile().get()).path for rows in made)
+        seen.extend(rows.columns for rows, folder in zip(made, folders) if Path(folder).exists())
+        return match(*arguments, **options)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", holding)
+    monkeypatch.setattr(evaluation, "match_predictions", recording)
+    assert model.evaluate_predictions(spark, unrated, str(tmp_path)).first().n_total == 1
+    # The other table has one row for each split of the export.
+    assert seen[:-1] == [["line_no", "user_id", "business_id", "cf_pred", "stars"]]
+
+
+def test_training_rows_made_in_slices_are_the_same_and_in_the_same_places(cluster_like, small, monkeypatch):
+    prepared = prepare(Workspace(cluster_like, small))
+    monkeypatch.setattr("starcast.operators.features.ROWS_PER_TASK", 100)
+    monkeypatch.setattr("starcast.operators.features.ROWS_PER_PART", 40)
+    whole = prepared.training_set()
+    monkeypatch.setattr(runtime, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(runtime, "SLICES", 2)
+    sliced = prepared.training_set()
+    assert len(sliced.slices) == 2 and all(rows.count() < 0.7 * whole.n_rows for rows in sliced.slices)
+    found, expected = (training.rows.selectExpr("spark_partition_id()", "*").collect() for training in (sliced, whole))
+    assert found == expected
+
+
+def test_a_search_in_slices_loses_no_vote_and_needs_no_copy_of_the_ratings(cluster_like, new_checkpoints):
+    ratings = skewed_ratings()
+    fitted = NeighborModel.of(RatingMatrix.of(as_frame(cluster_like, ratings), keep_copy=False))
+    # The cells, users, businesses and links.
+    assert len(new_checkpoints()) == 4 and fitted.matrix.ratings.count() == len(ratings)
+    assert_matches_brute_force(fitted.estimate_left_out(LENIENT, n_slices=3).collect(), ratings, LENIENT, hide=True)
+
+
+def test_a_job_keeps_its_result_and_what_it_computed_for_its_caller(spark, new_checkpoints):
+    shared, held = runtime.once(lambda: runtime.materialize(spark.range(2))), []
+
+    def job():
+        own = runtime.once(lambda: runtime.materialize(spark.range(3)))
+        held.extend(runtime.in_parallel(spark, own, shared, lambda: runtime.materialize(spark.range(4))))
+        return runtime.materialize(held[0].union(held[1]).union(held[2]))
+
+    result = runtime.only_result(spark, job)
+    assert len(new_checkpoints()) == 2 and (result.count(), shared().count()) == (9, 2)
