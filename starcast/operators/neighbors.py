@@ -43,6 +43,8 @@ from starcast.sources import files
 # With less pairing work than this, computing all links is quicker than finding out which are needed.
 WORTH_NARROWING = 100_000_000
 
+_N_CANDIDATES = "coalesce(sum(double(user_n)), 0)"
+
 
 @dataclass(frozen=True)
 class NeighborModel:
@@ -121,12 +123,33 @@ class NeighborModel:
         self._require_links(*rules.values())
         located, neighbors, n_rows = self._locate(pairs, without, max(rule.min_common for rule in rules.values()))
         votes = as_lookup(deciding_votes(neighbors, rules), n_rows * len(rules))
-        rows = located.join(votes, TARGET, "left").withColumns(
-            {"user_mean": F.expr("user_total / user_n"), "business_mean": F.expr("business_total / business_n")}
-        )
+        rows = _with_means(located.join(votes, TARGET, "left"))
         estimates = (decide(name, rule).alias(name) for name, rule in rules.items())
         return rows.select(*pairs.drop(*without).columns, "user_mean", "business_mean", *estimates)
 
+    def predict(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
+        """Add the ``cf_pred`` of ``estimate`` but no ``branch``, so that only the votes that count need be found.
+
+        Under a high gate all voters of such a vote have strong links, so it also counts if only those are searched.
+        The few targets that pass in this way are then searched again with all their links, which decides.
+        """
+        self._require_links(rule)
+        located, sizes = self._with_keys(pairs)
+        known, n_candidates = located.where(f"user_n >= {rule.k}"), sizes["n_candidates"]
+        links = self._weights(rule.min_common).where(f"n >= {rule.min_common}")
+        most_stars = self.matrix.cells.selectExpr("coalesce(max(abs(bigint(stars))), 0)").first()[0]
+        least = rule.least_weight(self.weighting.most, most_stars)
+        with transient_checkpoints(self.matrix.spark) as keep:
+            if least > 0:
+                hopeful = self._counting_votes(known, n_candidates, links.where(F.abs("weight") > least), rule)
+                known = known.select(*TARGET, "user_n", "business_n").join(as_lookup(*hopeful), TARGET, "left_semi")
+                known, measured = materialize_measured(known, n_candidates=F.expr(_N_CANDIDATES))
+                n_candidates = measured["n_candidates"]
+            votes, n_votes = self._counting_votes(known, n_candidates, links, rule)
+            keep(votes)
+        rows = _with_means(located.join(as_lookup(votes, n_votes), TARGET, "left"))
+        return rows.select(*pairs.columns, decide("_cf", rule)["cf_pred"].alias("cf_pred"))
+
     def estimate_left_out(self, rule: VoteRule = CAUTIOUS, keyed: bool = False, n_slices: int = 1) -> DataFrame:
         """Estimate every rating as if it were hidden: ``(user_id, business_id, stars, branch, cf_pred)``.
 
@@ -194,25 +217,41 @@ class NeighborModel:
     def _locate(
         self, pairs: DataFrame, without: Sequence[str] = (), enough: int | None = None
     ) -> tuple[DataFrame, list[DataFrame], int]:
-        """The pairs with their keys and totals, the weighted neighbours of the distinct ones, and the row count.
+        """The pairs with their keys and totals, the weighted neighbours of the distinct ones, and the row count."""
+        located, sizes = self._with_keys(pairs, without)
+        return located, self._search(located, sizes["n_candidates"], self._weights(enough)), sizes["n_rows"]
 
-        A vote only asks whether a link has ``enough`` shared raters. If that is given, a larger ``n`` is reported as
-        ``enough``, which costs almost nothing to shuffle.
-        """
+    def _with_keys(self, pairs: DataFrame, without: Sequence[str] = ()) -> tuple[DataFrame, dict]:
         with transient_checkpoints(self.matrix.spark) as keep:
             located, sizes = materialize_measured(
                 self.matrix.locate(pairs).drop(*without).withColumnRenamed("business", "a"),
                 n_rows=F.expr("count(*)"),
-                n_candidates=F.expr("coalesce(sum(double(user_n)), 0)"),
+                n_candidates=F.expr(_N_CANDIDATES),
             )
             keep(located)
-        known = located.where(f"rater IS NOT NULL AND business_n >= {self.min_common}")
+        return located, sizes
+
+    def _weights(self, enough: int | None) -> DataFrame:
+        """The links as ``(a, b, n, weight)``.
+
+        A vote only asks whether a link has ``enough`` shared raters. If that is given, a larger ``n`` is reported as
+        ``enough``, which costs almost nothing to shuffle.
+        """
         weights = with_similarity(self.links, self.weighting).select("a", "b", "n", "weight")
-        if enough:
-            weights = weights.withColumn("n", F.least("n", F.lit(enough)))
-        targets = known.select(*TARGET, "user_n").distinct()
-        neighbors = rated_links(targets, sizes["n_candidates"], self.matrix, weights, self.n_links)
-        return located, neighbors, sizes["n_rows"]
+        return weights.withColumn("n", F.least("n", F.lit(enough))) if enough else weights
+
+    def _search(self, located: DataFrame, n_candidates: float, weights: DataFrame) -> list[DataFrame]:
+        known = located.where(f"rater IS NOT NULL AND business_n >= {self.min_common}")
+        return rated_links(known.select(*TARGET, "user_n").distinct(), n_candidates, self.matrix, weights, self.n_links)
+
+    def _counting_votes(
+        self, located: DataFrame, n_candidates: float, weights: DataFrame, rule: VoteRule
+    ) -> tuple[DataFrame, int]:
+        """The votes ``_cf`` over these links that pass the gate, stored, and their number."""
+        with transient_checkpoints(self.matrix.spark) as keep:
+            votes = deciding_votes(self._search(located, n_candidates, weights), {"_cf": rule})
+            stored, n_votes = materialize_counted(votes.where("_cf.num IS NOT NULL"))
+            return keep(stored), n_votes
 
     def _without_own_terms(self, reached: DataFrame) -> DataFrame:
         """Weigh each link with the target's rater taken out. In its sums, ``a`` is the business with the lower key."""
@@ -228,3 +267,9 @@ class NeighborModel:
     def _require_links(self, *rules: VoteRule) -> None:
         if any(rule.min_common < self.min_common for rule in rules):
             raise ValueError(f"This model links only businesses with {self.min_common} or more shared raters.")
+
+
+def _with_means(located: DataFrame) -> DataFrame:
+    return located.withColumns(
+        {"user_mean": F.expr("user_total / user_n"), "business_mean": F.expr("business_total / business_n")}
+    )

@@ -38,6 +38,11 @@ class Weighting:
         """The weight for a similarity."""
         return sim * F.when(sim < 0, self.damp).otherwise(self.boost)
 
+    @property
+    def most(self) -> float:
+        """The largest size that a weight can have."""
+        return max(abs(self.boost), abs(self.damp))
+
 
 def with_businesses(sums: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Add the ids ``business_a`` and ``business_b`` and the means ``mean_a`` and ``mean_b`` to pair sums."""

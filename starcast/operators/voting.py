@@ -56,6 +56,13 @@ class VoteRule:
         """The factor on the weights that puts the voters first in ascending order."""
         return 1 if self.lowest else -1
 
+    def least_weight(self, most_weight: float, most_stars: int) -> float:
+        """A size that every weight in a vote that counts exceeds, given the largest sizes of weights and stars.
+
+        It is what the gate still asks of one voter when all others give their most, less a margin for rounding.
+        """
+        return self.gate / max(most_stars, 1) - (self.k - 1) * most_weight - 1000 * NOISE
+
 
 CAUTIOUS = VoteRule()
 NEAREST = VoteRule(lowest=False, gate=NOISE)

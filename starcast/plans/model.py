@@ -18,11 +18,12 @@ from starcast.operators.evaluation import error, labelled, rmse
 from starcast.operators.external import ExternalTrees
 from starcast.operators.features import TENURE_DATE, Encoders
 from starcast.operators.hybrid import HybridModel
+from starcast.operators.ids import KINDS
 from starcast.operators.linear import LinearBlend
 from starcast.operators.named_trees import NamedTrees
 from starcast.plans.features import prepare
 from starcast.plans.workspace import MAIN_INPUTS, Data, Workspace
-from starcast.runtime import in_parallel, literal_table, materialize, materialize_only, only_result
+from starcast.runtime import in_parallel, literal_table, materialize, materialize_only, only_result, sieve
 from starcast.sources import csv_export, versions
 from starcast.sources.inputs import Inputs
 
@@ -168,11 +169,9 @@ def named_trees(work: Workspace, model_file: str | None = None) -> NamedTrees:
 
 
 def _estimated_and_encoded(work: Workspace, encoders: Encoders, pairs: DataFrame) -> list:
-    return in_parallel(
-        work.spark,
-        lambda: work.estimate(pairs),
-        lambda: encoders.encode_for(pairs, work.profiles("user"), work.profiles("business")),
-    )
+    """The estimates of requested pairs, and features for them. Profiles are only sieved: their join is exact anyway."""
+    profiles = [sieve(work.profiles(kind), work.requests(), [f"{kind}_id"]) for kind in KINDS]
+    return in_parallel(work.spark, lambda: work.neighbors_for(pairs).predict(pairs), lambda: encoders.encode(*profiles))
 
 
 def score_with_external_model(

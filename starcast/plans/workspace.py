@@ -135,9 +135,13 @@ class Workspace:
 
     def estimate(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> DataFrame:
         """The neighbour estimates of one batch. Unless all links are at hand, only its businesses' are computed."""
+        return self.neighbors_for(pairs, rule).estimate(pairs, rule)
+
+    def neighbors_for(self, pairs: DataFrame, rule: VoteRule = CAUTIOUS) -> NeighborModel:
+        """A neighbour model that can answer for these pairs under this rule."""
         if rule.min_common >= MIN_COMMON and self._has_current_neighbors():
-            return self.neighbors.estimate(pairs, rule)
-        return NeighborModel.fit(self.ratings_by_user(), rule.min_common, around=pairs).estimate(pairs, rule)
+            return self.neighbors
+        return NeighborModel.fit(self.ratings_by_user(), rule.min_common, around=pairs)
 
     def _load_or_fit_neighbors(self) -> NeighborModel:
         if not self._lasting:
